@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.columns import number_columns
 from pricewright.operators import profiling
 from pricewright.operators.categories import class_balance
 from pricewright.queries.inputs import SPECS_AND_PRICE
@@ -28,8 +27,7 @@ def data_inspection_report(spark: SparkSession, data_dir: str, output_dir: str |
     offers = read_table(spark, data_dir, "offers")
     require_unique_names(offers.columns)
     Folder.for_run(spark, "data_inspection_report", output_dir).report(data_types=dict(offers.dtypes))
-    content = offers.drop("offer_id")
-    return profiling.inspect_table(content, number_columns(content))
+    return profiling.inspect_table(offers.drop("offer_id"), ["in_stock", *SPECS_AND_PRICE])
 
 
 def column_type_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
