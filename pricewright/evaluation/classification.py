@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.numbers import finite
 from pricewright.functions.sql import array, literal, quoted, stacked, total
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import running_totals
 from pricewright.runtime import store

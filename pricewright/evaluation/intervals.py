@@ -18,13 +18,14 @@ from pricewright.models.base import Estimator, TrainingSet
 from pricewright.models.batches import map_features, reduce_batches, row_products
 from pricewright.models.linear import LinearEstimator
 from pricewright.models.moments import Moments, moments_by, variables
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.splitting import bootstrap_copies
-from pricewright.runtime import checkpoint, map_concurrently, store
+from pricewright.runtime import checkpoint, map_concurrently, spread, store
 
 _DRAW_LEVELS = 1 << 16
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 128
+_POINTS_WORTH_A_TASK = 5_000
 
 
 def residual_intervals(scored: DataFrame, groups: Sequence[str], confidence: float = 0.95) -> DataFrame:
@@ -55,7 +56,10 @@ def bootstrap_intervals(
     if isinstance(estimator, LinearEstimator):
         refits = [estimator.solve(moments) for moments in _resampled_moments(train, n_resamples, seed)]
         weights = np.array([[*refit.coefficients, refit.intercept] for refit in refits]).T.copy()
-        bounded = predicted.withColumn("bounds", map_features(partial(_bounds, weights, levels), several=True))
+        points = store(train.shuffled.select("features").distinct())
+        bounds = map_features(partial(_bounds, weights, levels), several=True)
+        per_point = spread(points.frame, points.n_rows, _POINTS_WORTH_A_TASK, "features").withColumn("bounds", bounds)
+        bounded = attach(predicted, store(per_point), ["features"])
     else:
         refit = partial(_refitted_predictions, train, estimator)
         predictions = reduce(DataFrame.union, map_concurrently(train.spark, refit, range(seed, seed + n_resamples)))

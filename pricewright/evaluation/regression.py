@@ -16,7 +16,8 @@ from pricewright.functions.columns import as_number
 from pricewright.functions.normal import kurtosis_score, normal_quantile, skewness_score
 from pricewright.functions.numbers import rounded
 from pricewright.functions.sql import aliased, literal, quote, quoted, stacked
-from pricewright.operators.distributions import Distribution, aggregate
+from pricewright.operators.distributions import Distribution
+from pricewright.operators.frames import aggregate, apply_stages
 from pricewright.operators.ranking import row_numbers
 from pricewright.runtime import store
 
@@ -115,12 +116,9 @@ def qq_points(scored: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
     # Counting from the nearer end keeps the quantiles symmetric and precise in the upper tail.
     depth = "least(position, group_size + 1 - position)"
     tail = f"IF({depth} = 1, -expm1(ln(0.5D) / group_size), ({depth} - 0.3175D) / (group_size + 0.365D))"
-    return (
-        row_numbers(residuals, groups, ["residual", quote(key)])
-        .selectExpr("*", f"{tail} AS tail")
-        .selectExpr("*", f"sign(group_size + 1 - 2 * position) * {normal_quantile('tail')} AS quantile")
-        .selectExpr(*identity, "position", "residual", f"{rounded('quantile')} AS normal_quantile")
-    )
+    ranked = apply_stages(row_numbers(residuals, groups, ["residual", quote(key)]), normal_quantile(tail, "_lower"))
+    mirrored = rounded("sign(group_size + 1 - 2 * position) * _lower")
+    return ranked.selectExpr(*identity, "position", "residual", f"{mirrored} AS normal_quantile")
 
 
 def compare_distributions(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -50,6 +50,12 @@ def is_time(df: DataFrame, column: str) -> bool:
     return isinstance(column_type(df, column), (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
+def is_nested(df: DataFrame, column: str) -> bool:
+    """Whether the column holds arrays, maps or other compound values."""
+    kind = column_type(df, column)
+    return not isinstance(kind, T.AtomicType) or isinstance(kind, T.VariantType)
+
+
 def number_columns(df: DataFrame) -> list[str]:
     """The columns stored as numbers, in table order."""
     return [column for column in df.columns if is_number(df, column)]
@@ -66,6 +72,16 @@ def is_missing(df: DataFrame, column: str) -> str:
     return f"({comparable(df, column)} IS NULL)"
 
 
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Two 64-bit hashes that stand in for a row's values, so that counting them shuffles 16 bytes a row.
+
+    Among a trillion different rows, the chance that any two share both is about 1e-15.
+    """
+    # The hash skips nulls, so on its own it would confuse (null, 1) with (1, null).
+    parts = ", ".join(f"{is_missing(df, column)}, {comparable(df, column)}" for column in columns)
+    return [f"xxhash64({seed}, {parts})" for seed in (1, 2)]
+
+
 def as_number(df: DataFrame, column: str) -> str:
     """The column as a finite double or null; text is parsed and true counts as 1."""
     if is_text(df, column):

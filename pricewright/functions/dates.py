@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pricewright.functions.numbers import rounded
-from pricewright.functions.sql import literal
+from pricewright.functions.numbers import is_spelled_as, rounded
 
 _ISO_DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
@@ -23,7 +22,7 @@ _CYCLE_LENGTHS = {"month": 12, "dayofweek": 7, "hour": 24}
 
 def parse_time(text: str) -> str:
     """`yyyy-MM-dd`, optionally followed by a space and `HH:mm:ss`, as a wall-clock time; else null."""
-    return f"IF({text} RLIKE {literal(_ISO_DATE_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return f"IF({is_spelled_as(text, _ISO_DATE_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
 def time_part(time: str, part: str) -> str:

@@ -36,15 +36,21 @@ def two_sided_z(confidence: float) -> float:
     return NormalDist().inv_cdf((1 + confidence) / 2)
 
 
-def normal_quantile(probability: str) -> str:
-    """The value below which a standard normal variable falls with the given probability."""
-    offset = f"({probability} - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
-    return f"""CASE
-        WHEN abs({offset}) <= 0.425D THEN {offset} * {_rational(_CENTRE, f"0.180625D - {offset} * {offset}")}
-        WHEN {depth} <= 5 THEN sign({offset}) * {_rational(_TAIL, f"{depth} - 1.6D")}
-        ELSE sign({offset}) * {_rational(_FAR_TAIL, f"{depth} - 5D")}
-    END"""
+def normal_quantile(probability: str, name: str) -> list[dict[str, str]]:
+    """Successive projections that put the standard normal quantile of a probability into the column `name`.
+
+    As one expression it would repeat its argument fifty times and be too large to compile.
+    """
+
+    def by_region(centre: str, tail: str, far_tail: str) -> str:
+        return f"CASE WHEN abs(_offset) <= 0.425D THEN {centre} WHEN _depth <= 5 THEN {tail} ELSE {far_tail} END"
+
+    tails = (f"sign(_offset) * {_rational(coefficients, '_x')}" for coefficients in (_TAIL, _FAR_TAIL))
+    return [
+        {"_offset": f"({probability}) - 0.5D", "_depth": f"sqrt(-ln(least({probability}, 1 - ({probability}))))"},
+        {"_x": by_region("0.180625D - _offset * _offset", "_depth - 1.6D", "_depth - 5D")},
+        {name: by_region(f"_offset * {_rational(_CENTRE, '_x')}", *tails)},
+    ]
 
 
 def skewness_score(count: str, skewness: str) -> str:
@@ -74,7 +80,7 @@ def kurtosis_score(count: str, excess_kurtosis: str) -> str:
 
 
 def _rational(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:
-    numerator, denominator = (_polynomial(side, f"({x})") for side in coefficients)
+    numerator, denominator = (_polynomial(side, x) for side in coefficients)
     return f"({numerator} / {denominator})"
 
 

@@ -10,19 +10,23 @@ EDGE_TOLERANCE = 1e-9
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def is_finite(value: str) -> str:
-    """Whether a double is neither NaN nor infinite. Spark sorts NaN above infinity."""
-    return f"(abs({value}) < double('inf'))"
+def finite(value: str) -> str:
+    """The double itself, or null where it is NaN or infinite.
 
+    Zero times an infinity is NaN. Unlike a conditional, this form lets Spark compute the value once in
+    a method of its own, which keeps the generated code of wide tables small enough to be compiled.
+    """
+    return f"nanvl(({value}) + 0D * ({value}), NULL)"
 
-def finite(value: str) -> str:
-    """The double itself, or null where it is NaN or infinite."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+
+def is_spelled_as(text: str, pattern: str) -> str:
+    """Whether text fits the pattern of a number or date. A plain comparison rules out words first."""
+    return f"({text} < ':' AND {text} RLIKE {literal(pattern)})"
 
 
 def parse_number(text: str) -> str:
     """Text as a finite decimal number, else null. Stricter than a cast, which reads '52d' as 52."""
-    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    return finite(f"try_cast(IF({is_spelled_as(text, _DECIMAL_NUMBER)}, {text}, NULL) AS DOUBLE)")
 
 
 def quotient(numerator: str, denominator: str) -> str:

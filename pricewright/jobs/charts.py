@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.columns import as_number, is_missing, is_number, number_columns, require_columns
-from pricewright.functions.sql import all_of, array
+from pricewright.functions.columns import as_number, is_number, number_columns, require_columns
+from pricewright.functions.sql import all_of, array, quote
 from pricewright.operators import charts
 from pricewright.operators.correlation import correlation_table, correlations
 from pricewright.operators.distributions import histogram, long_values
@@ -121,4 +121,5 @@ def serve_charts(df: DataFrame, key: str, requests: Sequence[Mapping[str, Any]],
 
 
 def _all_present(df: DataFrame, columns: Sequence[str]) -> str:
-    return all_of([f"{as_number(df, c)} IS NOT NULL" if is_number(df, c) else f"NOT {is_missing(df, c)}" for c in columns])
+    values = (as_number(df, column) if is_number(df, column) else quote(column) for column in columns)
+    return all_of([f"{value} IS NOT NULL" for value in values])

@@ -8,13 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 
 from pricewright.operators.categories import target_by_category
-from pricewright.operators.correlation import (
-    Correlation,
-    correlation_table,
-    correlations,
-    strongest_first,
-    with_target,
-)
+from pricewright.operators.correlation import Correlation, correlation_table, correlations, strongest_first, with_target
 from pricewright.operators.distributions import Distribution, histogram, long_values
 from pricewright.operators.profiling import ColumnRoles, infer_roles
 from pricewright.runtime import concurrently, small_frame
@@ -75,6 +69,6 @@ def _write_column_tables(df: DataFrame, target: str, roles: ColumnRoles, output:
     rows = ({"column_name": c, "column_type": role, "n_missing": roles.n_missing[c]} for c, role in roles.roles.items())
     schema = "column_name string, column_type string, n_missing bigint"
     output.write_table("columns", small_frame(df.sparkSession, rows, schema))
-    charted = [column for column, n in roles.n_categories.items() if n < _CHARTED_BELOW_VALUES]
+    charted = [column for column in roles.having("categorical") if roles.n_distinct[column] < _CHARTED_BELOW_VALUES]
     if charted:
         output.write_table("target_by_category", target_by_category(df, charted[:_MOST_CATEGORY_CHARTS], target))

@@ -18,7 +18,7 @@ Shared = TypeVar("Shared")
 
 # Iterative learners pay per task and per pass, so their partitions are large: enough rows to be
 # worth a task, and few enough feature values to sit in its memory.
-_FEWEST_ROWS = 25_000
+_FEWEST_ROWS = 40_000
 _MOST_VALUES = 16_000_000
 
 

@@ -16,7 +16,7 @@ from pricewright.functions.sql import array, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.linear import LinearModel
 from pricewright.models.trees import RandomForest, TreeEnsemble, tree_settings, with_vectors
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.runtime import map_concurrently, store
 
 

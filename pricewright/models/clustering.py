@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,7 +12,7 @@ from pricewright.functions.sql import array, literal, quote, total
 from pricewright.models.base import TrainingSet
 from pricewright.models.preprocessing import Dataset
 from pricewright.models.trees import with_vectors
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.runtime import map_concurrently, small_frame, store
 
 

@@ -9,14 +9,17 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from pricewright.functions.numbers import finite
 from pricewright.functions.sql import literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.moments import Moments, moments_by
 
+_TERMS_PER_METHOD = 16
 _RANK_TOLERANCE = 1e-12
 _STEP_TOLERANCE = 1e-12
 _MAX_STEPS = 50_000
@@ -32,8 +35,9 @@ class LinearModel(Predictor):
     @property
     def expression(self) -> str:
         """The prediction as a SQL expression over `features`."""
-        terms = [f"features[{i}] * {literal(weight)}" for i, weight in enumerate(self.coefficients) if weight]
-        return total([literal(self.intercept), *terms])
+        terms = [f"get(features, {i}) * {literal(weight)}" for i, weight in enumerate(self.coefficients) if weight]
+        # Each `finite` becomes a method of its own, so a wide model still compiles.
+        return total([literal(self.intercept), *(finite(total(part)) for part in batched(terms, _TERMS_PER_METHOD))])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.expression} AS prediction")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.sql import literal
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.batches import feature_matrix
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import fits_one_task, top_per_group
 from pricewright.operators.splitting import uniform_draw
@@ -53,8 +53,10 @@ class NearestNeighbours(Estimator):
 
     def _fit(self, train: TrainingSet) -> NeighbourModel:
         # Of rows with equal features only the k lowest keys can ever be chosen, however many there are.
-        points = top_per_group(train.rows, ["features"], "key", self.k).select("key", "features", "label")
-        return NeighbourModel(store(points), self)
+        # Leading with a hash spares the sort most of its comparisons of whole arrays.
+        hashed = train.rows.selectExpr("*", "xxhash64(features) AS point")
+        points = top_per_group(hashed, ["point", "features"], "key", self.k)
+        return NeighbourModel(store(points.select("key", "features", "label")), self)
 
 
 @dataclass(frozen=True)

@@ -42,12 +42,14 @@ class NeuralNetwork(Estimator):
     """Minimises the squared error by local SGD (Stich, 2019).
 
     Every partition runs mini-batch Adam on its own rows from the same weights, and the results are
-    averaged by row count. That takes one job per average instead of one per gradient step.
+    averaged by row count. That takes one job per average instead of one per gradient step. A partition
+    makes one pass per average, or several if it is too small to give `steps_per_average` batches.
     """
 
     hidden_units: int = 100
     n_averages: int = 8
-    passes_per_average: int = 4
+    steps_per_average: int = 250
+    max_passes: int = 200
     batch_size: int = 200
     learning_rate: float = 0.01
     seed: int = 42
@@ -61,8 +63,9 @@ class NeuralNetwork(Estimator):
         random = np.random.default_rng(self.seed)
         shapes = [(train.width + 1, self.hidden_units), (self.hidden_units + 1,)]
         layers = [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in shapes]
+        most_passes = max(1, self.max_passes // self.n_averages)
         for rate in self.learning_rate * np.geomspace(1, _FINAL_RATE_SHARE, self.n_averages):
-            descend = partial(_descend, layers, rate, self.passes_per_average, self.batch_size)
+            descend = partial(_descend, layers, rate, self.batch_size, self.steps_per_average, most_passes)
             n_rows, *sums = reduce_partitions(rows, descend, lambda a, b: [x + y for x, y in zip(a, b)])
             layers = [layer / n_rows for layer in sums]
         hidden, output = layers[0], layers[1] * unit
@@ -71,14 +74,20 @@ class NeuralNetwork(Estimator):
 
 
 def _descend(
-    start: Sequence[np.ndarray], rate: float, passes: int, batch_size: int, partition: Iterable[pa.RecordBatch]
+    start: Sequence[np.ndarray],
+    rate: float,
+    batch_size: int,
+    wanted_steps: int,
+    most_passes: int,
+    partition: Iterable[pa.RecordBatch],
 ) -> list:
     """Train on one partition; return its row count and the layers, each multiplied by that count."""
     rows = pa.Table.from_batches(partition)
     features, labels = feature_matrix(rows["features"]), rows["label"].to_numpy()
     layers = [layer.copy() for layer in start]
     momenta, variances = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    for step, first in enumerate(list(range(0, len(rows), batch_size)) * passes, 1):
+    one_pass = list(range(0, len(rows), batch_size))
+    for step, first in enumerate(one_pass * min(most_passes, math.ceil(wanted_steps / len(one_pass))), 1):
         batch = slice(first, first + batch_size)
         gradients = _gradients(*layers, features[batch], labels[batch])
         size = rate * math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MOMENTUM_DECAY**step)

@@ -12,15 +12,18 @@ from pricewright.functions.sql import aliased, all_of, array, literal, quote, qu
 from pricewright.models.base import TrainingSet
 from pricewright.operators import encoding, missing, scaling
 from pricewright.operators.categories import RareCategoryMerger, Vocabulary, vocabularies
+from pricewright.operators.frames import Stage, apply_stages, with_expressions
 from pricewright.operators.missing import Imputer
 from pricewright.operators.outliers import Clipper, OutlierFilter
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splitting import split_name
-from pricewright.operators.steps import Stage, apply_stages, require_choice, with_expressions
+from pricewright.operators.steps import require_choice
 from pricewright.operators.summaries import summarize
-from pricewright.runtime import checkpoint, concurrently, partitions_for
+from pricewright.runtime import checkpoint, concurrently, spread
 from pricewright.sources.folders import Folder
 
+_ROWS_WORTH_A_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class PreprocessingOptions:
@@ -95,10 +98,8 @@ class Dataset:
 
     def checkpointed(self) -> Dataset:
         """The same data computed once and spread over the cores, for jobs that fit or score repeatedly."""
-        rows, n_rows = self.rows, self.train.n_rows
-        wanted = partitions_for(rows.sparkSession, n_rows, smallest=10_000, largest=max(n_rows, 1))
-        rows = checkpoint(rows.repartition(wanted, "key") if rows.rdd.getNumPartitions() < wanted else rows)
-        return replace(self, rows=rows, train=TrainingSet(_training_part(rows), self.train.width, n_rows))
+        rows = checkpoint(spread(self.rows, self.train.n_rows, _ROWS_WORTH_A_TASK, "key"))
+        return replace(self, rows=rows, train=TrainingSet(_training_part(rows), self.train.width, self.train.n_rows))
 
 
 def prepare(

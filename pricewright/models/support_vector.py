@@ -7,7 +7,7 @@ the loss still covers every training row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,8 +35,11 @@ class KernelModel(Predictor):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         landmarks, gamma, weights = np.array(self.landmarks), self.gamma, np.array(self.weights)
-        predicted = map_features(lambda features: (_design(features, landmarks, gamma) * weights).sum(axis=1))
-        return rows.withColumn("prediction", predicted)
+
+        def predict(features: np.ndarray) -> np.ndarray:
+            return (_design(features, landmarks, gamma, row_products) * weights).sum(axis=1)
+
+        return rows.withColumn("prediction", map_features(predict))
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,10 @@ class SupportVectorRegression(Estimator):
         return KernelModel(landmarks.tolist(), gamma, weights.tolist())
 
 
-def _design(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+def _design(features: np.ndarray, landmarks: np.ndarray, gamma: float, multiply: Callable = np.matmul) -> np.ndarray:
     """Each row's kernel value with every landmark, followed by a constant 1."""
     norms = np.square(features).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
-    kernel = np.exp(-gamma * np.maximum(norms - 2 * row_products(features, landmarks.T.copy()), 0))
+    kernel = np.exp(-gamma * np.maximum(norms - 2 * multiply(features, landmarks.T.copy()), 0))
     return np.column_stack([kernel, np.ones(len(features))])
 
 

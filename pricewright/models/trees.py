@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.sql import literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.runtime import map_concurrently, store
 from pricewright.sources.folders import Folder
 
@@ -133,6 +133,8 @@ class RandomForest(Estimator):
         return tree_settings(part, self.max_depth, self.seed) | {
             "minInstancesPerNode": self.min_samples_leaf,
             "featureSubsetStrategy": str(self.max_features),
+            "cacheNodeIds": True,
+            "checkpointInterval": -1,
         }
 
 

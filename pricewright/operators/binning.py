@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_number
 from pricewright.functions.numbers import EDGE_TOLERANCE
 from pricewright.functions.sql import literal, total
-from pricewright.operators.distributions import aggregate, column_quantiles
+from pricewright.operators.distributions import column_quantiles
+from pricewright.operators.frames import Stage, aggregate
 from pricewright.operators.ranking import fits_one_task
-from pricewright.operators.steps import FittedStep, Stage, require_choice
+from pricewright.operators.steps import FittedStep, require_choice
 from pricewright.operators.summaries import summarize
 from pricewright.runtime import Stored, map_concurrently, store
 

@@ -15,10 +15,10 @@ from pricewright.functions.aggregates import mean, sample_std
 from pricewright.functions.columns import as_category, as_number, is_number
 from pricewright.functions.numbers import percent
 from pricewright.functions.sql import literal, stacked
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import Stage, aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import row_numbers, top_per_group
-from pricewright.operators.steps import FittedStep, Stage
+from pricewright.operators.steps import FittedStep
 from pricewright.runtime import store
 
 OTHER = "Other"

@@ -14,7 +14,8 @@ from pricewright.functions.columns import as_number, is_missing
 from pricewright.functions.normal import two_sided_z
 from pricewright.functions.numbers import equal_width_bin
 from pricewright.functions.sql import all_of, literal, quoted, stacked
-from pricewright.operators.distributions import QUARTILES, Distribution, aggregate, density_curve, long_values
+from pricewright.operators.distributions import QUARTILES, Distribution, density_curve, long_values
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.summaries import Summary, summarize
 from pricewright.runtime import concurrently, small_frame, store

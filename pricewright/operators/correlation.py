@@ -15,19 +15,11 @@ from pyspark.sql import DataFrame
 from pricewright.functions.aggregates import pearson
 from pricewright.functions.columns import as_number
 from pricewright.functions.sql import stacked
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import cut_into_ranges, running_totals
 from pricewright.operators.steps import require_choice
-from pricewright.runtime import (
-    Stored,
-    checkpoint,
-    concurrently,
-    map_concurrently,
-    small_frame,
-    store,
-    task_rows,
-)
+from pricewright.runtime import Stored, checkpoint, concurrently, map_concurrently, small_frame, store, task_rows
 
 # Pair number to the rows it has and its coefficient.
 _Coefficients = dict[int, tuple[int, float | None]]
@@ -114,8 +106,9 @@ def _kendall(values: DataFrame) -> _Coefficients:
     """Tau-b from counts of tied and discordant couples; no couple of rows is ever formed."""
     rows = _pair_rows(values, list(combinations(values.columns, 2)))
     cells = store(aggregate(rows, ["pair", "x", "y"], {"n": "count(1)"}))
-    sides = stacked([("'x'", "x", "0D"), ("'y'", "0D", "y"), ("'both'", "x", "y")], ["side", "x", "y"])
-    tied = aggregate(cells.frame.selectExpr("pair", "n", sides), ["pair", "side", "x", "y"], {"n": "sum(n)"})
+    sides = cells.frame.selectExpr("pair", "n", stacked([("'x'", "x"), ("'y'", "y")], ["side", "value"]))
+    tied_on_one_side = aggregate(sides, ["pair", "side", "value"], {"n": "sum(n)"}).drop("value")
+    tied = tied_on_one_side.union(cells.frame.selectExpr("pair", "'both'", "n"))
     totals = {"n": "sum(n)", "squares": "sum(CAST(n AS DECIMAL(18)) * n)", "n_cells": "count(1)"}
     ties = {(row.pair, row.side): row for row in aggregate(tied, ["pair", "side"], totals).collect()}
     discordant = _discordant_couples(cells, max((row.n_cells for row in ties.values()), default=0))
@@ -156,20 +149,21 @@ def _discordant_couples(cells: Stored, most_per_pair: int) -> Counter[int]:
 
 def _count_within(cells: DataFrame, groups: Sequence[str]) -> Counter[int]:
     def count(group: pa.Table) -> pa.Table:
-        x, y, n = (group[name].to_numpy() for name in ("x", "y", "n"))
-        order = np.lexsort((y, x))
-        return pa.table({"pair": group["pair"][:1], "n": [_inversions(y[order], n[order].astype(float))]})
+        ranks = (np.unique(group[side].to_numpy(), return_inverse=True)[1] for side in ("x", "y"))
+        coarser, finer = sorted(ranks, key=np.max)
+        order = np.lexsort((coarser, finer))
+        weights = group["n"].to_numpy().astype(float)
+        return pa.table({"pair": group["pair"][:1], "n": [_inversions(coarser[order], weights[order])]})
 
     counted = cells.groupBy(*groups).applyInArrow(count, "pair int, n double")
     return Counter(dict(aggregate(counted, ["pair"], {"n": "sum(n)"}).collect()))
 
 
-def _inversions(values: np.ndarray, weights: np.ndarray) -> float:
-    """The weighted number of couples in which the larger value comes first.
+def _inversions(ranks: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted number of couples in which the higher rank comes first.
 
     Each couple is counted at the highest bit in which the two ranks differ.
     """
-    ranks = np.unique(values, return_inverse=True)[1]
     found = 0.0
     for bit in reversed(range(int(ranks.max()).bit_length())):
         prefix = ranks >> (bit + 1)

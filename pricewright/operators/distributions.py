@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.functions.aggregates import sample_std, varies
 from pricewright.functions.columns import as_number
 from pricewright.functions.numbers import equal_width_bin, outside, rounded
-from pricewright.functions.sql import aliased, literal, quoted, stacked
+from pricewright.functions.sql import literal, quoted, stacked
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import running_totals
 from pricewright.runtime import small_frame, store
@@ -26,11 +26,6 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
 
-def aggregate(df: DataFrame, groups: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
-    """One row per group with the named SQL aggregates."""
-    return df.groupBy(*quoted(groups)).agg(*map(F.expr, aliased(expressions)))
-
-
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One (`keep`..., column_name, value) row per row and column, each value read as a number."""
     cells = [(literal(column), as_number(df, column)) for column in columns]

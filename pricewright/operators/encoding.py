@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_category, is_boolean, is_number
 from pricewright.functions.sql import aliased, literal, quote, quoted
 from pricewright.operators.categories import Vocabulary, vocabularies
+from pricewright.operators.frames import Stage, with_expressions
 from pricewright.operators.lookup import attach
 from pricewright.operators.profiling import distinct_counts, infer_roles
 from pricewright.operators.ranking import row_numbers
-from pricewright.operators.steps import Stage, require_choice, with_expressions
+from pricewright.operators.steps import require_choice
 from pricewright.runtime import Stored, map_concurrently, store
 
 METHODS = ("auto", "onehot", "label")

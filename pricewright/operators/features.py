@@ -17,9 +17,10 @@ from pricewright.functions.columns import as_number, comparable, number_columns
 from pricewright.functions.numbers import finite, quotient
 from pricewright.functions.sql import quote
 from pricewright.operators.correlation import correlations, strongest_first, with_target
-from pricewright.operators.distributions import Distribution, aggregate
+from pricewright.operators.distributions import Distribution
+from pricewright.operators.frames import Stage, aggregate
 from pricewright.operators.lookup import attach
-from pricewright.operators.steps import Stage, require_choice
+from pricewright.operators.steps import require_choice
 from pricewright.operators.summaries import summarize
 from pricewright.runtime import Stored, map_concurrently, store
 

@@ -11,8 +11,9 @@ from pricewright.functions.columns import as_category, as_number, column_type, c
 from pricewright.functions.sql import all_of, array, literal
 from pricewright.operators.categories import most_frequent
 from pricewright.operators.distributions import column_quantiles
+from pricewright.operators.frames import Stage
 from pricewright.operators.profiling import infer_roles
-from pricewright.operators.steps import FittedStep, Stage, require_choice
+from pricewright.operators.steps import FittedStep, require_choice
 from pricewright.operators.summaries import summarize
 from pricewright.runtime import concurrently
 

@@ -11,7 +11,8 @@ from pricewright.functions.columns import as_number
 from pricewright.functions.numbers import clamp, outside
 from pricewright.functions.sql import all_of, array, literal, quote, stacked, total
 from pricewright.operators.distributions import Distribution, column_quantiles
-from pricewright.operators.steps import FittedStep, Stage
+from pricewright.operators.frames import Stage
+from pricewright.operators.steps import FittedStep
 from pricewright.operators.summaries import Summary, summarize
 from pricewright.runtime import checkpoint, small_frame
 

@@ -12,18 +12,20 @@ from pricewright.functions.columns import (
     as_category,
     as_number,
     comparable,
+    fingerprint,
     is_boolean,
     is_missing,
+    is_nested,
     is_number,
     is_text,
     is_time,
 )
 from pricewright.functions.dates import parse_time
 from pricewright.functions.numbers import parse_number, percent
-from pricewright.functions.sql import array, literal, quote, stacked
-from pricewright.operators.categories import category_counts
-from pricewright.operators.distributions import Distribution, aggregate
+from pricewright.functions.sql import aliased, array, literal, quote, stacked
+from pricewright.operators.distributions import Distribution
 from pricewright.operators.duplicates import count_distinct_rows
+from pricewright.operators.frames import aggregate
 from pricewright.runtime import concurrently, small_frame
 
 ROLES = ("numeric", "categorical", "datetime", "text", "binary", "id")
@@ -33,15 +35,14 @@ ROLES = ("numeric", "categorical", "datetime", "text", "binary", "id")
 class ColumnRoles:
     """The role of every column, with the figures behind it.
 
-    `numeric_shares` is the share of the rows in which a text column holds a number, and `n_categories`
-    counts the values of the categorical columns.
+    `numeric_shares` is the share of the rows in which a text column holds a number.
     """
 
     roles: Mapping[str, str]
     n_rows: int
     n_missing: Mapping[str, int]
-    numeric_shares: Mapping[str, float | None]
-    n_categories: Mapping[str, int]
+    n_distinct: Mapping[str, int]
+    numeric_shares: Mapping[str, float]
 
     def having(self, *roles: str) -> list[str]:
         """The columns with any of the given roles, in table order."""
@@ -53,36 +54,44 @@ class ColumnRoles:
         return {role: found[role] for role in ROLES}
 
 
-def infer_roles(df: DataFrame, min_numeric_share: float = 0.7, max_categories: int = 20) -> ColumnRoles:
+def infer_roles(
+    df: DataFrame, min_numeric_share: float = 0.7, max_categories: int = 20, exact_counts: bool = False
+) -> ColumnRoles:
     """Classify every column from its values, in one pass and without shuffling them.
 
-    Only small distinct counts matter here, and a theta sketch counts exactly until it is full.
+    Roles depend only on small distinct counts, and a theta sketch counts exactly until it is full.
+    `exact_counts` pays for a shuffle to get the large ones right too.
     """
     if not df.columns:
         return ColumnRoles({}, 0, {}, {}, {})
-    sketch_bits = max(6, max_categories.bit_length() + 1)
-    (row,) = df.selectExpr(*(_facts(df, column, sketch_bits) for column in df.columns)).collect()
-    facts = dict(zip(df.columns, row))
-    roles, shares = {}, {}
-    for column, fact in facts.items():
-        shares[column] = fact.n_numbers / fact.n_rows if is_text(df, column) and fact.n_rows else None
-        holds_numbers = shares[column] is not None and shares[column] >= min_numeric_share
-        roles[column] = "numeric" if holds_numbers else _role(df, column, fact, max_categories)
-    return ColumnRoles(
-        roles,
-        n_rows=row[0].n_rows,
-        n_missing={column: fact.n_rows - fact.n_values for column, fact in facts.items()},
-        numeric_shares=shares,
-        n_categories={column: facts[column].n_distinct for column in roles if roles[column] == "categorical"},
+    countable = [column for column in df.columns if not is_nested(df, column)]
+    sketch_bits = dict.fromkeys([] if exact_counts else countable, max(6, max_categories.bit_length() + 1))
+    (row,), counted = concurrently(
+        df.sparkSession,
+        df.selectExpr(*(_facts(df, column, sketch_bits.get(column)) for column in df.columns)).collect,
+        lambda: distinct_counts(df, countable if exact_counts else []),
     )
+    facts, n_rows = dict(zip(df.columns, row)), row[0].n_rows
+    n_distinct = {column: counted.get(column, facts[column].n_distinct) for column in countable}
+    shares = {column: facts[column].n_numbers / n_rows for column in countable if is_text(df, column) and n_rows}
+    roles = {
+        column: "numeric"
+        if column in shares and shares[column] >= min_numeric_share
+        else _role(df, column, fact, n_distinct.get(column), max_categories)
+        for column, fact in facts.items()
+    }
+    n_missing = {column: n_rows - fact.n_values for column, fact in facts.items()}
+    return ColumnRoles(roles, n_rows, n_missing, n_distinct, shares)
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The exact number of different non-missing values of each column."""
+    """The number of different non-missing values of each column."""
     if not columns:
         return {}
-    found = dict(category_counts(df, columns).groupBy("column_name").count().collect())
-    return {column: found.get(column, 0) for column in columns}
+    cells = [(str(place), is_missing(df, column), *fingerprint(df, [column])) for place, column in enumerate(columns)]
+    values = df.selectExpr(stacked(cells, ["place", "missing", "high", "low"])).where("NOT missing").drop("missing")
+    found = dict(values.distinct().groupBy("place").count().collect())
+    return {column: found.get(place, 0) for place, column in enumerate(columns)}
 
 
 def missing_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
@@ -181,27 +190,27 @@ def resolve_target(columns: Sequence[str], wanted: str | None = None) -> str:
     return candidates[0]
 
 
-def _facts(df: DataFrame, column: str, sketch_bits: int) -> str:
+def _facts(df: DataFrame, column: str, sketch_bits: int | None) -> str:
     value, text = comparable(df, column), is_text(df, column)
-    countable = text or is_number(df, column) or is_boolean(df, column)
     sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {sketch_bits})"
-    return f"""named_struct(
-        'n_rows', count(1),
-        'n_values', count({value}),
-        'n_distinct', {f"theta_sketch_estimate({sketch})" if countable else "NULL"},
-        'n_numbers', {f"count({parse_number(value)})" if text else "0"},
-        'n_times', {f"count({parse_time(value)})" if text else "0"}
-    ) AS {quote(column)}"""
+    facts = {
+        "n_rows": "count(1)",
+        "n_values": f"count({value})",
+        "n_distinct": f"theta_sketch_estimate({sketch})" if sketch_bits else "NULL",
+        "n_numbers": f"count({parse_number(value)})" if text else "0",
+        "n_times": f"count({parse_time(value)})" if text else "0",
+    }
+    return f"struct({', '.join(aliased(facts))}) AS {quote(column)}"
 
 
-def _role(df: DataFrame, column: str, fact: Row, max_categories: int) -> str:
+def _role(df: DataFrame, column: str, fact: Row, n_distinct: int | None, max_categories: int) -> str:
     named_as_id = column.lower().endswith("id")
     if is_time(df, column) or 0 < fact.n_times == fact.n_values:
         return "datetime"
     if is_number(df, column) or is_boolean(df, column):
-        if fact.n_distinct + (fact.n_values < fact.n_rows) <= 2:
+        if n_distinct + (fact.n_values < fact.n_rows) <= 2:
             return "binary"
         return "id" if named_as_id else "numeric"
-    if is_text(df, column) and fact.n_distinct <= max(2, max_categories):
-        return "binary" if fact.n_distinct <= 2 else "categorical"
+    if is_text(df, column) and n_distinct <= max(2, max_categories):
+        return "binary" if n_distinct <= 2 else "categorical"
     return "id" if named_as_id else "text"

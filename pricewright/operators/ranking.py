@@ -8,17 +8,22 @@ joins the ranges up, so a group that holds most of the rows still uses the whole
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.sql import quoted
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
-from pricewright.runtime import Stored, store, task_rows
+from pricewright.runtime import Stored, checkpoint, store, task_rows
 
 # Beyond one range per core, ranges grow to this multiple of the single-task limit before more are added.
 _RANGE_GROWTH = 16
+# Counts up by one from row to row within a partition.
+_ROW_ID = "monotonically_increasing_id()"
 
 
 def fits_one_task(table: Stored) -> bool:
@@ -40,21 +45,12 @@ def cut_into_ranges(table: Stored, order: Sequence[str | Column], name: str = "_
 
 def row_numbers(table: Stored, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add `position`, from 1 within each group, and `group_size`. `order` must leave no ties."""
-    keys = quoted(groups)
     if fits_one_task(table):
-        group = Window.partitionBy(*keys)
-        position = F.row_number().over(group.orderBy(*order)).cast("long")
-        return table.frame.coalesce(1).withColumns({"position": position, "group_size": F.count("*").over(group)})
-
-    ranges = cut_into_ranges(table, [*keys, *order])
-    rows = store(ranges.withColumn("_row", F.monotonically_increasing_id())).frame
-    runs = rows.groupBy("_range", *keys).agg(F.expr("min(_row) AS _first"), F.expr("count(1) AS _n"))
-    offsets = _windowed_totals(runs, keys, ["_range"], ["_n"]).selectExpr(
-        "_range", *keys, "_n_before - _first + 1 AS _shift", "_n_total AS group_size"
-    )
-    return attach(rows, store(offsets), ["_range", *groups]).selectExpr(
-        *quoted(table.frame.columns), "_row + _shift AS position", "group_size"
-    )
+        counted = _windowed_totals(table.frame.coalesce(1).selectExpr("*", "1L AS _n"), groups, order, ["_n"])
+    else:
+        ranges = cut_into_ranges(table, [*quoted(groups), *order])
+        counted = _join_up(ranges.selectExpr("*", "1L AS _n", f"{_ROW_ID} AS _n_so_far"), groups, ["_n"])
+    return counted.selectExpr(*quoted(table.frame.columns), "_n_before + 1 AS position", "_n_total AS group_size")
 
 
 def running_totals(
@@ -62,22 +58,23 @@ def running_totals(
 ) -> DataFrame:
     """For each weight `w` add `w_before`, its sum over the group's earlier rows, and `w_total`.
 
-    `order` must leave no ties; weights must not be null.
+    `order` must leave no ties. Weights are longs or doubles and never null.
     """
-    keys = quoted(groups)
     if fits_one_task(table):
-        return _windowed_totals(table.frame.coalesce(1), keys, order, weights)
-
-    rows = store(cut_into_ranges(table, [*keys, *order])).frame
-    runs = rows.groupBy("_range", *keys).agg(*(F.expr(f"sum({w}) AS _run_{w}") for w in weights))
-    offsets = store(_windowed_totals(runs, keys, ["_range"], [f"_run_{w}" for w in weights]))
-    earlier = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumns({f"_within_{w}": F.sum(w).over(earlier) for w in weights})
-    return attach(within, offsets, ["_range", *groups]).selectExpr(
-        *quoted(table.frame.columns),
-        *(f"_run_{w}_before + coalesce(_within_{w}, 0) AS {w}_before" for w in weights),
-        *(f"_run_{w}_total AS {w}_total" for w in weights),
-    )
+        return _windowed_totals(table.frame.coalesce(1), groups, order, weights)
+
+    def add_sums_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A window per range would shuffle and sort the rows again, though they are already in place.
+        carried = dict.fromkeys(weights, 0)
+        for batch in batches:
+            for weight in weights:
+                sums = np.cumsum(np.append(carried[weight], batch[weight].to_numpy()))
+                batch, carried[weight] = batch.append_column(f"{weight}_so_far", pa.array(sums[:-1])), sums[-1]
+            yield batch
+
+    ranges = cut_into_ranges(table, [*quoted(groups), *order])
+    schema = ranges.selectExpr("*", *(f"{weight} + 0L AS {weight}_so_far" for weight in weights)).schema
+    return _join_up(ranges.mapInArrow(add_sums_so_far, schema), groups, weights)
 
 
 def top_per_group(df: DataFrame, groups: Sequence[str], order: str, n: int) -> DataFrame:
@@ -89,10 +86,24 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order: str, n: int) -> D
     return df.selectExpr("*", f"row_number() OVER ({window}) AS position").where(f"position <= {n}")
 
 
+def _join_up(ranges: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Turn each weight's `w_so_far`, which runs through a sorted range, into sums that run through a group."""
+    rows = checkpoint(ranges.selectExpr("*", f"{_ROW_ID} AS _row"))
+    sums = {f"{w}_run": f"sum({w})" for w in weights} | {f"{w}_first": f"min_by({w}_so_far, _row)" for w in weights}
+    run = ["_range", *groups]
+    offsets = _windowed_totals(aggregate(rows, run, sums), groups, ["_range"], [f"{w}_run" for w in weights])
+    helpers = {"_range", *(f"{w}_so_far" for w in weights)}
+    return attach(rows, store(offsets), run).selectExpr(
+        *quoted(column for column in ranges.columns if column not in helpers),
+        *(f"{w}_run_before + ({w}_so_far - {w}_first) AS {w}_before" for w in weights),
+        *(f"{w}_run_total AS {w}_total" for w in weights),
+    )
+
+
 def _windowed_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], weights: Sequence[str]
+    df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], weights: Sequence[str]
 ) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
+    ordered = Window.partitionBy(*quoted(groups)).orderBy(*order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums, zero = {w: F.expr(f"sum({w})") for w in weights}, F.lit(0)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_number
 from pricewright.functions.sql import literal
 from pricewright.operators.distributions import column_quantiles
-from pricewright.operators.steps import FittedStep, Stage, require_choice
+from pricewright.operators.frames import Stage
+from pricewright.operators.steps import FittedStep, require_choice
 from pricewright.operators.summaries import Summary, summarize
 
 METHODS = ("standard", "minmax", "robust")

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.columns import comparable
 from pricewright.functions.sql import literal, quote, total
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate, with_expressions
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import row_numbers, running_totals
-from pricewright.operators.steps import with_expressions
 from pricewright.runtime import Stored, store
 
 

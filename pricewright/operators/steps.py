@@ -3,25 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Column name to the SQL expression that computes it.
-Stage = dict[str, str]
-
-
-def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns in a single projection."""
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else df
-
-
-def apply_stages(df: DataFrame, stages: Iterable[Stage]) -> DataFrame:
-    """Apply projections in order; each sees the columns of those before it."""
-    for stage in stages:
-        df = with_expressions(df, stage)
-    return df
+from pricewright.operators.frames import Stage, with_expressions
 
 
 def require_choice(setting: str, value: object, choices: Iterable[str]) -> None:

@@ -5,23 +5,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from pricewright.functions.aggregates import mean, population_variance
 from pricewright.functions.columns import as_number
+from pricewright.functions.sql import aliased, stacked
+from pricewright.operators.frames import aggregate
+
+# An aggregate over more columns outgrows Spark's code generation and runs ten times slower,
+# so a wider row is folded into several rows of this many.
+_COLUMNS_PER_BANK = 8
 
 
 @dataclass(frozen=True)
 class Summary:
     """Statistics of a column's finite values; they are None if it has none."""
 
-    n_rows: int
-    n_values: int
-    mean: float | None
-    variance: float | None
-    min: float | None
-    max: float | None
+    n_rows: int = 0
+    n_values: int = 0
+    mean: float | None = None
+    variance: float | None = None
+    min: float | None = None
+    max: float | None = None
 
     @property
     def missing_share(self) -> float:
@@ -55,10 +62,16 @@ def summarize(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """Summarise the columns, read as numbers, in a single aggregation."""
     if not columns:
         return {}
-    values = df.selectExpr(*(f"{as_number(df, column)} AS v{i}" for i, column in enumerate(columns)))
-    statistics = [
-        f"struct(count(1), count({v}), {mean(v)}, {population_variance(v)}, min({v}), max({v})) AS {v}"
-        for v in values.columns
-    ]
-    (row,) = values.selectExpr(*statistics).collect()
-    return {column: Summary(*found) for column, found in zip(columns, row)}
+    banks = list(batched(columns, _COLUMNS_PER_BANK))
+    slots = [f"v{index}" for index in range(len(banks[0]))]
+    statistics = {
+        v: f"struct(count(1), count({v}), {mean(v)}, {population_variance(v)}, min({v}), max({v}))" for v in slots
+    }
+    values = [[as_number(df, column) for column in bank] + ["NULL"] * (len(slots) - len(bank)) for bank in banks]
+    if len(banks) == 1:
+        rows = df.selectExpr(*aliased(dict(zip(slots, values[0])))).selectExpr("0 AS bank", *aliased(statistics))
+    else:
+        folded = stacked([[str(bank), *cells] for bank, cells in enumerate(values)], ["bank", *slots])
+        rows = aggregate(df.selectExpr(folded), ["bank"], statistics)
+    found = {column: cell for bank, *cells in rows.collect() for column, cell in zip(banks[bank], cells)}
+    return {column: Summary(*found.get(column, ())) for column in columns}

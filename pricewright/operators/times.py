@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_number, as_time, is_text, is_time
 from pricewright.functions.dates import cyclical, time_part
 from pricewright.functions.sql import literal, quote, stacked
-from pricewright.operators.distributions import aggregate
-from pricewright.operators.steps import Stage, require_choice, with_expressions
+from pricewright.operators.frames import Stage, aggregate, with_expressions
+from pricewright.operators.steps import require_choice
 from pricewright.runtime import checkpoint
 
 CALENDAR_PARTS = ("year", "month", "day", "dayofweek", "quarter")

@@ -16,7 +16,7 @@ from pricewright.functions.sql import array, literal
 from pricewright.functions.text import extract_number
 from pricewright.operators.binning import Binner
 from pricewright.operators.features import interactions, powers, ratios
-from pricewright.operators.steps import Stage, apply_stages, with_expressions
+from pricewright.operators.frames import Stage, apply_stages, with_expressions
 from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
 from pricewright.runtime import JOB_ERRORS, describe_error
 

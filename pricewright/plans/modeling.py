@@ -90,8 +90,7 @@ class ModelingPlan:
         for spelled, grid in ranges.items() if isinstance(ranges, Mapping) else ():
             name, estimator = _recognise(spelled, models) or (None, None)
             if name in estimators and isinstance(grid, Mapping):
-                known = {setting.name for setting in fields(estimator)}
-                grids[name] = {p: values for p, values in grid.items() if p in known and values and isinstance(values, list)}
+                grids[name] = _usable_part(grid, estimator)
                 ignored += [f"{spelled}.{parameter}" for parameter in grid if parameter not in grids[name]]
         chosen = list(dict.fromkeys(filter(None, wanted.values()))) or defaults["evaluation_metrics"]
         return cls(estimators, chosen, grids, ignored)
@@ -112,6 +111,11 @@ class ModelingPlan:
         return estimators
 
 
+def _usable_part(grid: Mapping[str, object], estimator: Estimator) -> Grid:
+    known = {setting.name for setting in fields(estimator)}
+    return {name: values for name, values in grid.items() if name in known and values and isinstance(values, list)}
+
+
 def _recognise[Meaning](name: str, fragments: Mapping[str, Meaning]) -> Meaning | None:
     squeezed = re.sub(r"[^a-z0-9]", "", name.lower())
     return next((meaning for fragment, meaning in fragments.items() if fragment in squeezed), None)

@@ -44,7 +44,8 @@ def model_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
 def residual_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each model's residuals and test them for normality; write them and their histograms."""
     output = Folder.for_run(spark, "residual_diagnostics", output_dir)
-    rows = output.write_table("residuals", _quotes(spark, data_dir).selectExpr("*", f"{regression.RESIDUAL} AS residual"))
+    residuals = _quotes(spark, data_dir).selectExpr("*", f"{regression.RESIDUAL} AS residual")
+    rows = output.write_table("residuals", residuals)
     output.write_table("histograms", histogram(rows.withColumnRenamed("residual", "value"), MODEL_AND_SPLIT))
     return regression.residual_summary(rows, MODEL_AND_SPLIT)
 

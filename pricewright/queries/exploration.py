@@ -10,7 +10,7 @@ from pricewright.operators import charts
 from pricewright.operators.categories import target_by_category, top_categories
 from pricewright.operators.correlation import correlation_table, correlations
 from pricewright.operators.distributions import density_curve, histogram, long_values
-from pricewright.operators.times import resample
+from pricewright.operators.times import resample, resample_within_days
 from pricewright.queries.inputs import PRICE, SPECS, SPECS_AND_PRICE
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import read_table
@@ -109,6 +109,12 @@ def price_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumnRenamed("mean", "mean_price")
 
 
+def hourly_price_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean price of every hour, keeping hours without offers, to show when listings stall."""
+    means = resample_within_days(read_table(spark, data_dir, "offers"), "listed_at", PRICE, minutes=60)
+    return means.withColumnRenamed("mean", "mean_price")
+
+
 def chart_request_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check a list of chart requests against the offers, write each chart's data and record the failures."""
     output = Folder.for_run(spark, "chart_request_batch", output_dir)

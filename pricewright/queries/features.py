@@ -16,7 +16,7 @@ from pricewright.operators import features, scaling, times
 from pricewright.operators.binning import Binner
 from pricewright.operators.categories import RareCategoryMerger
 from pricewright.operators.encoding import encode_categories, label_encode
-from pricewright.operators.steps import with_expressions
+from pricewright.operators.frames import with_expressions
 from pricewright.operators.summaries import summarize
 from pricewright.queries.inputs import PRICE, SPECS, in_layout
 from pricewright.runtime import concurrently, small_frame

@@ -14,7 +14,7 @@ from pricewright.models.base import Estimator, Predictor
 from pricewright.models.classifiers import LogisticRegression, class_number, has_several_classes
 from pricewright.models.clustering import find_segments
 from pricewright.models.fitted import FittedModel
-from pricewright.models.linear import ElasticNet, Lasso, LeastSquares, LinearEstimator, Ridge
+from pricewright.models.linear import ElasticNet, Lasso, LeastSquares, LinearEstimator, LinearModel, Ridge
 from pricewright.models.moments import moments_by
 from pricewright.models.neighbours import NearestNeighbours
 from pricewright.models.neural import NeuralNetwork
@@ -22,17 +22,9 @@ from pricewright.models.preprocessing import Dataset, prepare
 from pricewright.models.support_vector import SupportVectorRegression
 from pricewright.models.trees import DecisionTree, GradientBoosting, RandomForest
 from pricewright.operators.features import interactions, powers
-from pricewright.operators.steps import with_expressions
+from pricewright.operators.frames import with_expressions
 from pricewright.queries.features import SPEC_TEXT_FEATURES
-from pricewright.queries.inputs import (
-    PRICE,
-    SPECS,
-    SPECS_AND_PRICE,
-    TEST_LAPTOPS,
-    TEST_OFFERS,
-    laptop_dataset,
-    offer_dataset,
-)
+from pricewright.queries.inputs import PRICE, SPECS_AND_PRICE, TEST_LAPTOPS, TEST_OFFERS, laptop_dataset, offer_dataset
 from pricewright.runtime import concurrently, small_frame
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import read_table
@@ -78,7 +70,7 @@ def gradient_boosting_regression(spark: SparkSession, data_dir: str, output_dir:
 
 def adaboost_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every offer's price with up to 100 trees that concentrate on the worst-predicted offers."""
-    dataset = offer_dataset(spark, data_dir)
+    dataset = offer_dataset(spark, data_dir).checkpointed()
     model = _fit(dataset, AdaBoost())
     prices = _report_prices(_scored(dataset, model), Folder.for_run(spark, "adaboost_regression", output_dir))
     return prices.selectExpr("*", f"{len(model.trees) if model else 0} AS n_trees")
@@ -125,13 +117,17 @@ def logistic_status_classifier(spark: SparkSession, data_dir: str, output_dir: s
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the catalogue's features, one-hot ones included, by their importance in a random forest."""
-    dataset = laptop_dataset(spark, data_dir)
-    forest = FittedModel(dataset.preprocessor, RandomForest().fit(dataset.train))
-    ranking = forest.importances(spark).selectExpr("*", "position <= 20 AS in_top_20")
+    importances = _importances(laptop_dataset(spark, data_dir), RandomForest())
+    ranking = importances.selectExpr("*", "position <= 20 AS in_top_20")
     Folder.for_run(spark, "feature_importance_ranking", output_dir).write_csv("importances", ranking)
     return ranking
 
 
+def linear_feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each maker, type, memory size and system adds to the price in the catalogue's ridge model."""
+    return _importances(laptop_dataset(spark, data_dir), Ridge()).withColumnRenamed("importance", "coefficient")
+
+
 def price_segments_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover four price segments, cheapest first, by clustering offers on price and main specs."""
     offers = read_table(spark, data_dir, "offers")
@@ -154,6 +150,12 @@ def _coefficients(dataset: Dataset, estimators: Mapping[str, LinearEstimator]) -
     return small_frame(dataset.train.spark, rows, schema)
 
 
+def _importances(dataset: Dataset, estimator: Estimator) -> DataFrame:
+    """The model's features by weight; without rows to learn from, none has any."""
+    predictor = _fit(dataset, estimator) or LinearModel(0.0, [0.0] * dataset.train.width)
+    return FittedModel(dataset.preprocessor, predictor).importances(dataset.train.spark)
+
+
 def _fit(dataset: Dataset, estimator: Estimator) -> Predictor | None:
     return estimator.fit(dataset.train) if dataset.train.n_rows else None
 
@@ -164,7 +166,7 @@ def _scored(dataset: Dataset, model: Predictor | None) -> DataFrame:
 
 
 def _predict_offers(data_dir: str, estimator: Estimator, output: Folder) -> DataFrame:
-    dataset = offer_dataset(output.spark, data_dir)
+    dataset = offer_dataset(output.spark, data_dir).checkpointed()
     return _report_prices(_scored(dataset, _fit(dataset, estimator)), output)
 
 

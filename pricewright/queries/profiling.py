@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators import profiling
 from pricewright.operators.categories import class_balance
 from pricewright.queries.inputs import SPECS_AND_PRICE
-from pricewright.runtime import concurrently, map_concurrently, small_frame
+from pricewright.runtime import map_concurrently, small_frame
 from pricewright.sources.files import require_unique_names
 from pricewright.sources.folders import Folder
-from pricewright.sources.tables import LAPTOP_SPECS, read_table
+from pricewright.sources.tables import UPLOAD_SCHEMA, read_table
 from pricewright.sources.uploads import ingest_uploads
 
-UPLOAD_SCHEMA = f"{LAPTOP_SPECS}, seller_note string, price double"
-
 
 def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read uploaded laptop files, each by its own header, into one typed table; quarantine the unreadable."""
@@ -32,24 +32,20 @@ def data_inspection_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def column_type_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each column of the offers and laptops as numeric, categorical, datetime, text, binary or id."""
-
-    def examine(name: str) -> list:
-        df = read_table(spark, data_dir, name)
-        return concurrently(spark, lambda: profiling.infer_roles(df), lambda: profiling.distinct_counts(df, df.columns))
-
-    names = ["offers", "laptops"]
-    found = dict(zip(names, map_concurrently(spark, examine, names)))
+    tables = {name: read_table(spark, data_dir, name) for name in ("offers", "laptops")}
+    examine = partial(profiling.infer_roles, exact_counts=True)
+    found = dict(zip(tables, map_concurrently(spark, examine, tables.values())))
     output = Folder.for_run(spark, "column_type_inference", output_dir)
-    output.report(columns_per_type={name: roles.counts() for name, (roles, _) in found.items()})
+    output.report(columns_per_type={name: roles.counts() for name, roles in found.items()})
     rows = (
         {
             "table_name": name,
             "column_name": column,
             "column_type": role,
-            "n_distinct": distinct[column],
-            "numeric_share": roles.numeric_shares[column],
+            "n_distinct": roles.n_distinct[column],
+            "numeric_share": roles.numeric_shares.get(column),
         }
-        for name, (roles, distinct) in found.items()
+        for name, roles in found.items()
         for column, role in roles.roles.items()
     )
     schema = "table_name string, column_name string, column_type string, n_distinct bigint, numeric_share double"

@@ -25,8 +25,10 @@ from pricewright.queries.inputs import (
     offer_dataset,
     publish_price_model,
 )
+from pricewright.runtime import concurrently
 from pricewright.sources.folders import Folder
-from pricewright.sources.tables import read_table
+from pricewright.sources.tables import UPLOAD_SCHEMA, read_table
+from pricewright.sources.uploads import ingest_uploads
 
 OFFER_FEATURE_PLAN = """{
   "interaction_features": [["ram_gb", "cpu_speed"], ["ram_gb", "bezel"]],
@@ -108,15 +110,16 @@ def price_tuning_run(spark: SparkSession, data_dir: str, output_dir: str | None
 def planned_regression_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the offer price under the default plans, saving four models and a JSON report."""
     run = run_planned(spark, read_table(spark, data_dir, "offers"), output_dir, key="offer_id", is_test=TEST_OFFERS)
-    return run.results.selectExpr("model_name", f"{literal(run.target)} AS target_column", "status", *_SCORES, "is_best")
+    target = f"{literal(run.target)} AS target_column"
+    return run.results.selectExpr("model_name", target, "status", *_SCORES, "is_best")
 
 
 def planned_classification_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell an offer's segment from its specs with three planned classifiers, and choose the most accurate."""
     run = run_planned(spark, read_table(spark, data_dir, "offers"), output_dir, SEGMENT_PLANS, "offer_id", TEST_OFFERS)
-    n_classes = literal(len(run.report["preprocessing"]["classes"]))
+    sizes = ("n_train", "n_test", f"{literal(len(run.report['preprocessing']['classes']))} AS n_classes")
     scores = ("train_accuracy", "test_accuracy", "test_f1", "test_roc_auc")
-    return run.results.selectExpr("model_name", "status", "n_train", "n_test", f"{n_classes} AS n_classes", *scores, "is_best")
+    return run.results.selectExpr("model_name", "status", *sizes, *scores, "is_best")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,3 +133,15 @@ def batch_price_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     model = publish_price_model(spark, data_dir, output)
     requests = read_table(spark, data_dir, "new_laptops")
     return score_table(spark, requests, model.path, output.path, keep=["request_id", "listing_id"])
+
+
+def uploaded_laptop_pricing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price every readable line of the uploaded files, and show how far the seller's own price lies above."""
+    output = Folder.for_run(spark, "uploaded_laptop_pricing", output_dir)
+    model, _ = concurrently(
+        spark,
+        lambda: publish_price_model(spark, data_dir, output),
+        lambda: ingest_uploads(read_table(spark, data_dir, "upload_lines"), UPLOAD_SCHEMA, output),
+    )
+    priced = score_table(spark, (output / "loaded").path, model.path, output.path, ["file_id", "line_no", "price"])
+    return priced.selectExpr("*", "price - predicted_price AS premium")

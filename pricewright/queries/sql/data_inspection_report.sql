@@ -10,7 +10,8 @@ WITH content AS (
     UNPIVOT (SELECT count(COLUMNS(*)) FROM content) ON COLUMNS(*) INTO NAME column_name VALUE n_present
 ), finite AS (
     SELECT column_name, value::DOUBLE AS value
-    FROM offers UNPIVOT (value FOR column_name IN (in_stock, ram_gb, storage_gb, cpu_speed, screen, weight_kg, final_price))
+    FROM offers
+    UNPIVOT (value FOR column_name IN (in_stock, ram_gb, storage_gb, cpu_speed, screen, weight_kg, final_price))
     WHERE isfinite(value)
 ), fenced AS (
     SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9 AS is_outlier
@@ -22,7 +23,8 @@ WITH content AS (
 ), described AS (
     SELECT column_name, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, min(q1) AS q25,
         median(value) AS median, min(q3) AS q75, max(value) AS max, count(*) FILTER (is_outlier) AS iqr_outliers
-    FROM (SELECT unnest(['in_stock', 'ram_gb', 'storage_gb', 'cpu_speed', 'screen', 'weight_kg', 'final_price']) AS column_name)
+    FROM (SELECT unnest(['in_stock', 'ram_gb', 'storage_gb', 'cpu_speed', 'screen', 'weight_kg', 'final_price'])
+        AS column_name)
     LEFT JOIN fenced USING (column_name)
     GROUP BY column_name
 ), sized AS (

@@ -16,11 +16,16 @@ WITH cleaned AS (
     GROUP BY ALL
 )
 SELECT offer_id,
-    IF(2 * count(ram_gb) OVER () < count(*) OVER (), NULL, coalesce(ram_gb, avg(ram_gb) OVER ())) AS ram_gb,
-    IF(2 * count(storage_gb) OVER () < count(*) OVER (), NULL, coalesce(storage_gb, avg(storage_gb) OVER ())) AS storage_gb,
-    IF(2 * count(cpu_speed) OVER () < count(*) OVER (), NULL, coalesce(cpu_speed, avg(cpu_speed) OVER ())) AS cpu_speed,
-    IF(2 * count(screen) OVER () < count(*) OVER (), NULL, coalesce(screen, avg(screen) OVER ())) AS screen,
-    IF(2 * count(weight_kg) OVER () < count(*) OVER (), NULL, coalesce(weight_kg, avg(weight_kg) OVER ())) AS weight_kg,
+    IF(2 * count(ram_gb) OVER () < count(*) OVER (), NULL,
+        coalesce(ram_gb, avg(ram_gb) OVER ())) AS ram_gb,
+    IF(2 * count(storage_gb) OVER () < count(*) OVER (), NULL,
+        coalesce(storage_gb, avg(storage_gb) OVER ())) AS storage_gb,
+    IF(2 * count(cpu_speed) OVER () < count(*) OVER (), NULL,
+        coalesce(cpu_speed, avg(cpu_speed) OVER ())) AS cpu_speed,
+    IF(2 * count(screen) OVER () < count(*) OVER (), NULL,
+        coalesce(screen, avg(screen) OVER ())) AS screen,
+    IF(2 * count(weight_kg) OVER () < count(*) OVER (), NULL,
+        coalesce(weight_kg, avg(weight_kg) OVER ())) AS weight_kg,
     IF(2 * count(status) OVER () < count(*) OVER (), NULL,
         coalesce(status, (SELECT mode FROM modes WHERE column_name = 'status'))) AS status,
     IF(2 * count(brand) OVER () < count(*) OVER (), NULL,

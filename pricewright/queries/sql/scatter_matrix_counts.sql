@@ -4,7 +4,8 @@ WITH finite AS (
     WHERE isfinite(value)
 ), binned AS (
     SELECT offer_id, column_name,
-        list_position(['ram_gb', 'storage_gb', 'cpu_speed', 'screen', 'weight_kg', 'final_price'], column_name) AS place,
+        list_position(['ram_gb', 'storage_gb', 'cpu_speed', 'screen', 'weight_kg', 'final_price'], column_name)
+            AS place,
         IF(lo = hi, 0, least(29, floor(30 * (value - lo) / (hi - lo) + 1e-9)))::INT AS bin
     FROM finite
     JOIN (SELECT column_name, min(value) AS lo, max(value) AS hi FROM finite GROUP BY ALL) USING (column_name)

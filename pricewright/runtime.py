@@ -59,6 +59,15 @@ def partitions_for(spark: SparkSession, n_rows: int, smallest: int, largest: int
     return max(1, worthwhile, math.ceil(n_rows / largest))
 
 
+def spread(df: DataFrame, n_rows: int, rows_per_task: int, *keys: str) -> DataFrame:
+    """Deal a scan or checkpoint out by `keys` if it has too few partitions to use the cores for costly work.
+
+    A large table has more partitions than there are cores, and is returned as it is.
+    """
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task)
+    return df.repartition(wanted, *keys) if wanted > 1 and 2 * df.rdd.getNumPartitions() <= wanted else df
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

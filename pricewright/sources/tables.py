@@ -8,6 +8,8 @@ LAPTOP_SPECS = (
     "company string, typename string, inches double, screenresolution string, cpu string, "
     "ram string, memory string, gpu string, opsys string, weight string"
 )
+# What is read from the lines of an uploaded file.
+UPLOAD_SCHEMA = f"{LAPTOP_SPECS}, seller_note string, price double"
 
 SCHEMAS = {
     "offers": (

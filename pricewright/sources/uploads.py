@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pricewright.functions.numbers import parse_number
 from pricewright.functions.sql import array, literal, quote, quoted
 from pricewright.operators.lookup import attach
-from pricewright.runtime import store
+from pricewright.runtime import spread, store
 from pricewright.sources.files import COUNTER_MARK, blank_to_null
 from pricewright.sources.folders import Folder
 
@@ -23,8 +23,8 @@ from pricewright.sources.folders import Folder
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WHOLE_LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _NEXT_FIELD = literal(rf",({_FIELD})")
-_CARRIAGE_RETURN = literal(r"\r\z")
 _BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
+_LINES_WORTH_A_TASK = 20_000
 
 
 def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
@@ -34,12 +34,11 @@ def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
     not ok have null data columns and carry their `raw_line` and a `reason` instead.
     """
     columns = T.StructType.fromDDL(schema)
-    lines = lines.selectExpr(
-        "file_id", "line_no", "line", f"regexp_replace(line, {_CARRIAGE_RETURN}, '') AS text"
-    )
+    without_return = "IF(endswith(line, chr(13)), left(line, length(line) - 1), line)"
+    lines = lines.selectExpr("file_id", "line_no", "line", f"{without_return} AS text")
     layouts = store(_file_layouts(lines, columns.names))
     judged = (
-        attach(lines, layouts, ["file_id"])
+        attach(spread(lines, lines.count(), _LINES_WORTH_A_TASK, "file_id", "line_no"), layouts, ["file_id"])
         .where("line_no > header_no AND text != ''")
         .selectExpr("*", f"{_split_fields('text')} AS fields")
         .selectExpr(

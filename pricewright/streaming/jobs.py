@@ -21,7 +21,7 @@ from pricewright.functions.columns import as_number, as_time
 from pricewright.functions.sql import quote, quoted
 from pricewright.jobs.scoring import PREDICTION
 from pricewright.models.fitted import FittedModel
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.sources.folders import Folder
 from pricewright.streaming.keyed_table import KeyedTable
 
@@ -72,7 +72,12 @@ def track_daily_prices(
     rows = offers.selectExpr(
         f"date({as_time(offers, time)}) AS day", quote(group), f"{as_number(offers, price)} AS price"
     )
-    figures = {"n_values": "count(1)", "mean_price": mean("price"), "min_price": "min(price)", "max_price": "max(price)"}
+    figures = {
+        "n_values": "count(1)",
+        "mean_price": mean("price"),
+        "min_price": "min(price)",
+        "max_price": "max(price)",
+    }
     return _maintain(aggregate(rows.dropna(), ["day", group], figures), ["day", group], output, every)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pricewright.functions.sql import literal, quote, quoted
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.sources.folders import Folder
 
 

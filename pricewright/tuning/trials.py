@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.evaluation.regression import as_loss
+from pricewright.evaluation.regression import HIGHER_IS_BETTER
 from pricewright.functions.numbers import finite
 from pricewright.functions.sql import literal, quote, stacked
-from pricewright.operators.distributions import aggregate
+from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import running_totals, top_per_group
 from pricewright.runtime import store
@@ -28,11 +28,7 @@ def history_of(tuned: Mapping[str, Mapping[str, Search]]) -> DataFrame:
     tables, n_earlier = [], 0
     searches = ((model, method, search) for model, found in tuned.items() for method, search in found.items())
     for search_id, (model, method, search) in enumerate(searches, 1):
-        metric = search.validation.metric
-        train, test = (
-            [[-as_loss(metric, getattr(fold, side)) for fold in trial.scores.folds] for trial in search.trials]
-            for side in ("fitted", "held_out")
-        )
+        sign = "+" if search.validation.metric in HIGHER_IS_BETTER else "-"
         tables.append(
             search.results().selectExpr(
                 f"trial_no + {literal(n_earlier)} AS trial_id",
@@ -40,8 +36,8 @@ def history_of(tuned: Mapping[str, Mapping[str, Search]]) -> DataFrame:
                 f"{literal(model)} AS model_name",
                 f"{literal(method)} AS method",
                 "params",
-                f"element_at({literal(train)}, trial_no) AS train_scores",
-                f"element_at({literal(test)}, trial_no) AS test_scores",
+                f"transform(train_scores, score -> {sign}score) AS train_scores",
+                f"transform(cv_scores, score -> {sign}score) AS test_scores",
             )
         )
         n_earlier += len(search.trials)
@@ -111,7 +107,10 @@ def parameter_interaction(history: DataFrame, rows: str, columns: str) -> DataFr
 
 def compare_methods(history: DataFrame) -> DataFrame:
     """The best trial of each model and method. `is_kept` marks the grid search's, else the random one's."""
-    best = {"n_trials": "count(1)", "best": "min_by(struct(trial_id, error, params), struct(round(error, 6), trial_id))"}
+    best = {
+        "n_trials": "count(1)",
+        "best": "min_by(struct(trial_id, error, params), struct(round(error, 6), trial_id))",
+    }
     rivals = "PARTITION BY model_name, IF(method IN ('grid', 'random'), NULL, method)"
     return aggregate(_good_trials(history), ["model_name", "method"], best).selectExpr(
         "model_name",

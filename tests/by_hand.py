@@ -61,9 +61,10 @@ def mse(model: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
     return float(np.mean((y - predict(model, x)) ** 2))
 
 
-def request_prices(data_dir: str) -> pd.DataFrame:
+def request_prices(data_dir: str, requests: pd.DataFrame | None = None) -> pd.DataFrame:
     """The price requests with the `predicted_price` of a ridge model of the whole catalogue."""
-    laptops, requests = load(data_dir, "laptops").dropna(subset="price"), load(data_dir, "new_laptops")
+    laptops = load(data_dir, "laptops").dropna(subset="price")
+    requests = load(data_dir, "new_laptops") if requests is None else requests
 
     def features(table: pd.DataFrame) -> np.ndarray:
         blocks = [standardised(table[["inches"]].astype(float), laptops[["inches"]].astype(float))]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import json
 import math
-from collections.abc import Iterable, Sequence
+import pkgutil
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pricewright import queries
 from pricewright.models.base import TrainingSet
 from pricewright.runtime import small_frame
 from pricewright.sources.tables import SCHEMAS
@@ -23,6 +28,18 @@ from pricewright.sources.tables import SCHEMAS
 NAN, INF = math.nan, math.inf
 
 
+@cache
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    names = [found.name for found in pkgutil.iter_modules(queries.__path__) if found.name != "inputs"]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{queries.__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A DataFrame of tuples in three partitions, so that partial results have to be merged."""
     names = T.StructType.fromDDL(schema).names

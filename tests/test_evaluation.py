@@ -11,6 +11,7 @@ from pricewright.evaluation.validation import CrossValidation
 from pricewright.functions.normal import normal_quantile
 from pricewright.models.linear import Ridge
 from pricewright.models.trees import DecisionTree
+from pricewright.operators.frames import apply_stages
 from pricewright.queries.evaluation import bootstrap_prediction_intervals, residual_qq_points
 from tests import by_hand
 from tests.support import assert_same_rows, frame, load, read_json, to_pandas, training_set
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows, frame, load, read_json, to_pandas, t
 
 def test_the_normal_quantile_is_precise_far_into_the_tails(spark):
     chances = [1e-300, 1e-13, 1e-5, 0.07, 0.08, 0.5, 0.9, 0.975, 1 - 1e-12]
-    found = frame(spark, "p double", zip(chances)).selectExpr("p", normal_quantile("p")).collect()
+    found = apply_stages(frame(spark, "p double", zip(chances)), normal_quantile("p", "z")).select("p", "z").collect()
     assert_same_rows(found, [(p, NormalDist().inv_cdf(p)) for p in chances], tolerance=1e-13)
 
 

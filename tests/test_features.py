@@ -8,8 +8,8 @@ import pytest
 from pricewright.operators import features, times
 from pricewright.operators.binning import Binner
 from pricewright.operators.encoding import encode_categories
+from pricewright.operators.frames import with_expressions
 from pricewright.operators.scaling import Scaler
-from pricewright.operators.steps import with_expressions
 from pricewright.queries.features import bins_kmeans, scale_numeric_columns
 from tests.support import assert_same_rows, frame, load, read_json, rows_of, to_pandas
 
@@ -29,7 +29,7 @@ def test_kmeans_bins_agree_with_lloyds_iterations_on_the_rows(any_size, awkward_
 
 @pytest.mark.parametrize("strategy", ["uniform", "quantile", "kmeans"])
 def test_bins_take_custom_labels_and_cope_with_flat_columns(spark, strategy):
-    df = frame(spark, "x double, flat int, empty double", [(1.0, 7, None), (2.0, 7, None), (9.0, 7, None), (10.0, 7, None)])
+    df = frame(spark, "x double, flat int, empty double", [(x, 7, None) for x in (1.0, 2.0, 9.0, 10.0)])
     binned = Binner.fit(df, df.columns, 2, strategy, labels=["low", "high"]).transform(df).drop("flat", "empty")
     assert_same_rows(binned.collect(), [(x, "low" if x < 5 else "high", "low", None) for x in (1.0, 2.0, 9.0, 10.0)])
 

@@ -13,6 +13,7 @@ from pricewright.jobs.scoring import score_table
 from pricewright.models.fitted import FittedModel
 from pricewright.queries import runs
 from pricewright.queries.inputs import offer_dataset, publish_price_model
+from pricewright.queries.models import linear_feature_effects
 from pricewright.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_same_rows, load, to_pandas
@@ -66,7 +67,8 @@ def test_the_leaderboard_ranks_eight_models(spark, medium_tables):
 
 def test_the_leaderboard_takes_a_subset_by_name(spark, small_tables, output):
     dataset = offer_dataset(spark, small_tables)
-    assert {row.model_name for row in run_leaderboard(dataset, output, ["ridge", "lasso"]).collect()} == {"ridge", "lasso"}
+    found = run_leaderboard(dataset, output, ["ridge", "lasso"])
+    assert {row.model_name for row in found.collect()} == {"ridge", "lasso"}
     with pytest.raises(ValueError, match="model must be one of"):
         run_leaderboard(dataset, output, ["crystal_ball"])
 
@@ -78,6 +80,22 @@ def test_every_request_is_priced_by_the_saved_model(spark, tables, request):
     assert_same_rows(runs.batch_price_scoring(spark, data_dir).drop("listing_id").collect(), expected)
 
 
+def test_uploaded_laptops_are_priced_like_requests(spark, awkward_tables, output):
+    found = to_pandas(runs.uploaded_laptop_pricing(spark, awkward_tables, output.path), ["file_id", "line_no"])
+    loaded = to_pandas(output.read_table("loaded"), ["file_id", "line_no"])
+    expected = by_hand.request_prices(awkward_tables, loaded)
+    assert len(found) == len(loaded) > 100
+    np.testing.assert_allclose(found.predicted_price, expected.predicted_price)
+    np.testing.assert_allclose(found.premium, expected.price - expected.predicted_price)
+
+
+def test_feature_effects_are_the_price_differences_of_the_scoring_model(spark, awkward_tables):
+    effects = to_pandas(linear_feature_effects(spark, awkward_tables), "feature").coefficient
+    twins = load(awkward_tables, "new_laptops").iloc[[0, 0]].assign(ram=["8GB", "16GB"])
+    small, large = by_hand.request_prices(awkward_tables, twins).predicted_price
+    assert effects["ram_16GB"] - effects["ram_8GB"] == pytest.approx(large - small)
+
+
 def test_scoring_writes_nothing_without_its_model_or_columns(spark, small_tables, output, tmp_path):
     requests, scores = read_table(spark, small_tables, "new_laptops"), tmp_path / "scores"
     with pytest.raises(FileNotFoundError):
@@ -94,6 +112,7 @@ def test_the_command_line_trains_on_one_csv_and_scores_another(spark, output, tm
     (tmp_path / "train.csv").write_text("\n".join([",Maker,Ram GB,Price", *lines]))
     (tmp_path / "new.csv").write_text("RAM GB,MAKER\n5,B\n")
     main(f"train --input {tmp_path}/train.csv --output {tmp_path}/run --target Price --models linear lasso".split())
-    main(f"score --input {tmp_path}/new.csv --model {tmp_path}/run/best_model --output {tmp_path} --include-inputs".split())
+    model = tmp_path / "run" / "best_model"
+    main(f"score --input {tmp_path}/new.csv --model {model} --output {tmp_path} --include-inputs".split())
     assert_same_rows(output.read_table("predictions").collect(), [(5, "B", 550.0)])
     assert output.read_table("run/predictions/linear").where("split = 'test'").count() == 12

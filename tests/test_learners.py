@@ -45,7 +45,8 @@ SMALL_ESTIMATORS = [
 def predictions(spark, medium_tables):
     """Each single-model query's rows, beside the real price and the features."""
     names = ["adaboost_regression", *ERROR_SHARE_LIMITS]
-    found = map_concurrently(spark, lambda name: to_pandas(getattr(models, name)(spark, medium_tables), "offer_id"), names)
+    tables = map_concurrently(spark, lambda name: getattr(models, name)(spark, medium_tables), names)
+    found = [to_pandas(table, "offer_id") for table in tables]
     ids, x, y, trains = by_hand.offers(medium_tables)
     for table in found:
         assert table.index.tolist() == ids.tolist() and table.split.eq("train").tolist() == trains.tolist()

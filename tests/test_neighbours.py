@@ -47,7 +47,8 @@ def test_tiny_cells_a_hot_point_and_far_queries_change_nothing(any_size):
     queries = np.vstack([points[:40], random.normal(2.5, 2, (60, 3)), random.normal(40, 1, (60, 3))])
     model = NearestNeighbours(k=4, points_per_cell=25).fit(training_set(any_size, points, np.arange(600)))
     found = to_pandas(model.with_neighbours(training_set(any_size, queries, np.zeros(160)).rows), "key")
-    assert [keys.tolist() for keys in found.neighbour_keys] == [nearest_by_hand(points, q, 4)[0].tolist() for q in queries]
+    expected = [nearest_by_hand(points, query, 4)[0] for query in queries]
+    np.testing.assert_array_equal(np.stack(found.neighbour_keys), expected)
 
 
 def test_fewer_training_rows_than_neighbours_are_all_used(spark):

@@ -159,7 +159,10 @@ def test_models_and_metrics_are_recognised_in_loose_spelling():
 def test_a_planned_run_survives_a_failing_model_and_saves_the_rest(spark, small_tables, output, tmp_path):
     plans = Plans(
         dataset='The target: {"target_column": "PRICE", "recommended_visualizations": ["scatter", "pie"]}',
-        feature={"text_extraction": [{"column": "ram", "patterns": {"gb": "([0-9]+)"}}], "polynomial_features": {"columns": ["price"]}},
+        feature={
+            "text_extraction": [{"column": "ram", "patterns": {"gb": "([0-9]+)"}}],
+            "polynomial_features": {"columns": ["price"]},
+        },
         preprocessing="The planner is busy",
         modeling={
             "model_types": ["DecisionTreeRegressor", "Ridge"],
@@ -182,7 +185,8 @@ def test_default_plans_model_the_offer_price(spark, medium_tables):
     offers = load(medium_tables, "offers").dropna(subset="final_price")
     test, train = offers.final_price[offers.offer_id % 5 == 0], offers.final_price[offers.offer_id % 5 != 0]
     assert found.index.tolist() == ["Lasso", "LinearRegression", "RandomForest", "Ridge"]
-    assert found[["target_column", "status", "n_train", "n_test"]].eq(["final_price", "ok", len(train), len(test)]).all().all()
+    assert found.target_column.eq("final_price").all() and found.status.eq("ok").all()
+    assert found.n_train.eq(len(train)).all() and found.n_test.eq(len(test)).all()
     assert (found.test_mae < 0.6 * (test - train.mean()).abs().mean()).all()
     assert found.index[found.is_best].tolist() == [found.test_rmse.idxmin()]
     np.testing.assert_allclose(found.test_r2, 1 - found.test_rmse**2 / test.var(ddof=0))

@@ -72,7 +72,8 @@ def test_odd_upload_lines(spark):
         (3, 2, "1"),
         (4, 1, "only a header"),
     ]
-    parsed = parse_uploads(frame(spark, "file_id int, line_no int, line string", lines), "seller_note string, price double")
+    uploads = frame(spark, "file_id int, line_no int, line string", lines)
+    parsed = parse_uploads(uploads, "seller_note string, price double")
     assert_same_rows(
         parsed.drop("reason", "raw_line").collect(),
         [
@@ -93,7 +94,8 @@ def test_a_csv_file_gets_tidy_names_and_narrow_types(spark, tmp_path):
     df = load_table(spark, str(tmp_path / "in.csv"))
     assert df.dtypes == [("type_name", "string"), ("ram", "bigint"), ("inches", "double"), ("touch", "boolean")]
     numbered, key = with_row_key(df, None)
-    assert [row[1:] for row in numbered.orderBy(key).collect()] == [('Note, "book"', 8, 13.3, True), (None, None, 15.0, False)]
+    in_order = [row[1:] for row in numbered.orderBy(key).collect()]
+    assert in_order == [('Note, "book"', 8, 13.3, True), (None, None, 15.0, False)]
 
 
 def test_names_that_clash_after_cleaning_are_an_error(spark):
