@@ -12,7 +12,8 @@ from pricewright.functions.columns import as_number, is_number, number_columns,
 from pricewright.functions.sql import all_of, array, quote
 from pricewright.operators import charts
 from pricewright.operators.correlation import correlation_table, correlations
-from pricewright.operators.distributions import histogram, long_values
+from pricewright.operators.distributions import long_values
+from pricewright.operators.histograms import histogram
 from pricewright.operators.profiling import missing_report
 from pricewright.operators.steps import require_choice
 from pricewright.runtime import JOB_ERRORS, describe_error, map_concurrently, small_frame

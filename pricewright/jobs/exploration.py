@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 
 from pricewright.operators.categories import target_by_category
 from pricewright.operators.correlation import Correlation, correlation_table, correlations, strongest_first, with_target
-from pricewright.operators.distributions import Distribution, histogram, long_values
+from pricewright.operators.distributions import ColumnDistribution, long_values
+from pricewright.operators.histograms import histogram
 from pricewright.operators.profiling import ColumnRoles, infer_roles
 from pricewright.runtime import concurrently, small_frame
 from pricewright.sources.folders import Folder
@@ -37,7 +38,7 @@ def explore(
     columns = [*features, target]
 
     def shapes() -> dict[str, dict]:
-        boxes = Distribution.of_columns(df, columns).box_summary().collect()
+        boxes = ColumnDistribution(df, columns, with_shape=True).box_summary().collect()
         found = {box.column_name: box.asDict() | _skew(box) | {"iqr_outliers": box.n_outliers} for box in boxes}
         bars = histogram(long_values(df, [target]), ["column_name"], with_log=bool(found[target].get("is_skewed")))
         output.write_table("target_histogram", bars)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
+from pricewright.functions.numbers import finite
 from pricewright.functions.sql import array, literal
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.trees import tree_settings, with_vectors
@@ -28,16 +29,19 @@ class WeightedMedian(Predictor):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         ballots = array(
-            f"named_struct('value', {tree}, 'vote', {literal(vote)})" for tree, vote in zip(self.trees, self.votes)
+            f"named_struct('value', {finite(tree)}, 'vote', {literal(vote)})"
+            for tree, vote in zip(self.trees, self.votes)
         )
+        # Walk up the sorted ballots until their votes have made up what is short of one half.
         median = f"""aggregate(
-            sort_array({ballots}),
-            named_struct('value', 0D, 'short', {literal(sum(self.votes) / 2)}),
+            _ballots,
+            named_struct('value', _ballots[0].value, 'short', {literal(sum(self.votes) / 2)}),
             (so_far, ballot) -> IF(
                 so_far.short > 0, named_struct('value', ballot.value, 'short', so_far.short - ballot.vote), so_far
             )
         ).value"""
-        return rows.selectExpr("*", f"{median} AS prediction")
+        voted = rows.selectExpr("*", f"sort_array({ballots}) AS _ballots")
+        return voted.selectExpr("*", f"{median} AS prediction").drop("_ballots")
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Hashable
+from dataclasses import asdict, replace
 from typing import Any, Self, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.runtime import checkpoint, partitions_for
+from pricewright.operators.frames import aggregate
+from pricewright.runtime import Stored, checkpoint, partitions_for, store
 from pricewright.sources.folders import Folder
 
 Shared = TypeVar("Shared")
@@ -50,13 +51,24 @@ class TrainingSet:
     @property
     def shuffled(self) -> DataFrame:
         """The rows in a random order that depends only on their keys, checkpointed for many passes."""
-        return self.once("shuffled", lambda: self.lay_out(self.rows, self.n_rows, ["key"]))
+        return self.once("shuffled", lambda: self._lay_out(self.rows, self.n_rows))
 
-    def lay_out(self, df: DataFrame, n_rows: int, identity: Sequence[str]) -> DataFrame:
-        """Checkpoint rows in hash order of their `identity` columns, so that seeded learners repeat."""
-        n_partitions = partitions_for(self.spark, n_rows, _FEWEST_ROWS, _MOST_VALUES // (self.width + 2))
-        draw = F.xxhash64(*identity)
-        return checkpoint(df.repartition(n_partitions, draw).sortWithinPartitions(draw))
+    def points(self, per_label: bool = False) -> Stored:
+        """One row per distinct feature array, or also label, with its rows as `weight` and their mean label.
+
+        Squared-error trees and k-means depend on nothing else, and specs repeat heavily, so their many
+        passes read a table that grows far slower than the input.
+        """
+
+        def build() -> Stored:
+            figures = {"key": "min(key)", "weight": "double(count(1))"}
+            if per_label:
+                points = store(aggregate(self.rows, ["features", "label"], figures))
+            else:
+                points = store(aggregate(self.rows, ["features"], figures | {"label": "avg(label)"}))
+            return replace(points, frame=self._lay_out(points.frame, points.n_rows))
+
+        return self.once(("points", per_label), build)
 
     def subset(self, condition: str, n_rows: int | None = None) -> TrainingSet:
         """The rows that meet a condition. They share this set's checkpoint instead of making their own."""
@@ -68,6 +80,12 @@ class TrainingSet:
 
         return self.once(("subset", condition), build)
 
+    def _lay_out(self, df: DataFrame, n_rows: int) -> DataFrame:
+        """Checkpoint rows in the hash order of their keys, so that seeded learners repeat."""
+        n_partitions = partitions_for(self.spark, n_rows, _FEWEST_ROWS, _MOST_VALUES // (self.width + 2))
+        draw = F.xxhash64("key")
+        return checkpoint(df.repartition(n_partitions, draw).sortWithinPartitions(draw))
+
 
 class Predictor(ABC):
     """A fitted model. One that is a dataclass of plain values needs no saving code of its own."""

@@ -16,8 +16,7 @@ from pricewright.functions.sql import array, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.linear import LinearModel
 from pricewright.models.trees import RandomForest, TreeEnsemble, tree_settings, with_vectors
-from pricewright.operators.frames import aggregate
-from pricewright.runtime import map_concurrently, store
+from pricewright.runtime import map_concurrently
 
 
 def class_number(df: DataFrame, target: str, classes: Sequence[str]) -> str:
@@ -128,8 +127,7 @@ class GradientBoostingClassifier(Estimator):
 
     def _fit(self, train: TrainingSet) -> OneAgainstRest:
         n_classes = _count_classes(train)
-        distinct = store(aggregate(train.rows, ["features", "label"], {"weight": "double(count(1))"}))
-        points = with_vectors(train.lay_out(distinct.frame, distinct.n_rows, ["features", "label"]))
+        points = with_vectors(train.points(per_label=True).frame)
 
         def boost(number: int) -> Model:
             learner = classification.GBTClassifier(

@@ -13,7 +13,7 @@ from pricewright.models.base import TrainingSet
 from pricewright.models.preprocessing import Dataset
 from pricewright.models.trees import with_vectors
 from pricewright.operators.frames import aggregate
-from pricewright.runtime import map_concurrently, small_frame, store
+from pricewright.runtime import map_concurrently, small_frame
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,10 @@ def find_segments(dataset: Dataset, k: int = 4, n_starts: int = 3, seed: int = 4
 
 def _best_centres(train: TrainingSet, k: int, n_starts: int, seed: int) -> list[list[float]]:
     """The tightest of several k-means runs over the distinct points, each weighted by its rows."""
-    distinct = store(aggregate(train.rows, ["features"], {"weight": "double(count(1))"}))
+    distinct = train.points()
     if distinct.n_rows <= k:
         return [row.features for row in distinct.frame.collect()]
-    points = with_vectors(train.lay_out(distinct.frame, distinct.n_rows, ["features"]))
+    points = with_vectors(distinct.frame)
 
     def cluster(start: int) -> KMeansModel:
         settings = {"k": k, "seed": seed + start, "initSteps": 3, "maxIter": 300, "tol": 1e-3}

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.sql import literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
-from pricewright.operators.frames import aggregate
-from pricewright.runtime import map_concurrently, store
+from pricewright.runtime import map_concurrently
 from pricewright.sources.folders import Folder
 
 # MLlib's depth limit, which stands in for "no limit".
@@ -98,7 +97,7 @@ class DecisionTree(Estimator):
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
         settings = tree_settings(0, self.max_depth, self.seed) | _point_weights(train, self.min_samples_leaf)
-        return TreeEnsemble([regression.DecisionTreeRegressor(**settings).fit(_weighted_points(train))])
+        return TreeEnsemble([regression.DecisionTreeRegressor(**settings).fit(with_vectors(train.points().frame))])
 
 
 @dataclass(frozen=True)
@@ -134,7 +133,7 @@ class RandomForest(Estimator):
             "minInstancesPerNode": self.min_samples_leaf,
             "featureSubsetStrategy": str(self.max_features),
             "cacheNodeIds": True,
-            "checkpointInterval": -1,
+            "checkpointInterval": 20,
         }
 
 
@@ -154,7 +153,7 @@ class GradientBoosting(Estimator):
         if self.subsample < 1:
             rows, leaves = with_vectors(train.shuffled), {"minInstancesPerNode": self.min_samples_leaf}
         else:
-            rows, leaves = _weighted_points(train), _point_weights(train, self.min_samples_leaf)
+            rows, leaves = with_vectors(train.points().frame), _point_weights(train, self.min_samples_leaf)
         learner = regression.GBTRegressor(
             **tree_settings(0, self.max_depth, self.seed),
             **leaves,
@@ -167,20 +166,6 @@ class GradientBoosting(Estimator):
         return TreeEnsemble([learner.fit(rows)])
 
 
-def _weighted_points(train: TrainingSet) -> DataFrame:
-    """One row per distinct feature array, with its row count and mean label.
-
-    Splits and leaves under squared error depend on nothing else, and specs repeat heavily, so the
-    learner's many passes read a table that grows far slower than the input.
-    """
-
-    def build() -> DataFrame:
-        points = store(aggregate(train.rows, ["features"], {"weight": "double(count(1))", "label": "avg(label)"}))
-        return with_vectors(train.lay_out(points.frame, points.n_rows, ["features"]))
-
-    return train.once("weighted points", build)
-
-
 def _point_weights(train: TrainingSet, min_samples_leaf: int) -> dict[str, Any]:
     """Settings that make MLlib count the rows behind the points when it sizes a leaf."""
     share = min((min_samples_leaf - 0.5) / train.n_rows, np.nextafter(0.5, 0))

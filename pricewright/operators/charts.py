@@ -14,8 +14,9 @@ from pricewright.functions.columns import as_number, is_missing
 from pricewright.functions.normal import two_sided_z
 from pricewright.functions.numbers import equal_width_bin
 from pricewright.functions.sql import all_of, literal, quoted, stacked
-from pricewright.operators.distributions import QUARTILES, Distribution, density_curve, long_values
+from pricewright.operators.distributions import QUARTILES, ColumnDistribution, Distribution, long_values
 from pricewright.operators.frames import aggregate
+from pricewright.operators.histograms import density_curve
 from pricewright.operators.lookup import attach
 from pricewright.operators.summaries import Summary, summarize
 from pricewright.runtime import concurrently, small_frame, store
@@ -96,7 +97,7 @@ def scatter_grid(df: DataFrame, columns: Sequence[str], bins: int = 30, groups:
 
 def suggested_bins(df: DataFrame, column: str, most: int = 1000) -> int:
     """A histogram's bin count: the larger of Sturges' and the Freedman-Diaconis rule, up to `most`."""
-    (shape,) = Distribution.of_columns(df, [column]).summary().collect()
+    (shape,) = ColumnDistribution(df, [column]).summary().collect()
     if not shape.n_values:
         return 1
     width = 2 * (shape.q3 - shape.q1) / shape.n_values ** (1 / 3)

@@ -1,6 +1,10 @@
-"""Exact quantiles, box statistics, histograms and density curves per group.
+"""Exact quantiles, moments and box statistics per group, without sorting or shuffling the rows.
 
-These operators read long tables: group columns beside a `value` that is finite or null.
+Spark's `percentile` gathers all distinct values of a group in one task's memory. Here a first pass
+counts the values in narrow buckets, which shows the few buckets that a quantile or a fence can lie
+in. A second pass counts the single values of just those; it is skipped if they hold only one each.
+
+The input is a long table: group columns beside a `value` that is finite or null.
 """
 
 from __future__ import annotations
@@ -9,21 +13,38 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.aggregates import sample_std, varies
+from pricewright.functions.aggregates import mean, population_variance
 from pricewright.functions.columns import as_number
-from pricewright.functions.numbers import equal_width_bin, outside, rounded
-from pricewright.functions.sql import literal, quoted, stacked
+from pricewright.functions.numbers import EDGE_TOLERANCE, outside
+from pricewright.functions.sql import aliased, literal, quoted, stacked
 from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import running_totals
-from pricewright.runtime import small_frame, store
+from pricewright.runtime import Stored, checkpoint, small_frame, store
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Values are pooled in cells of 1/64 bandwidth and kernels end at 9 bandwidths. Together that moves
-# a density by under 0.3%, however many values there are.
-_CELLS_PER_BANDWIDTH = 64
-_KERNEL_REACH = 9
+# The 256th root serves as a logarithm that is several times cheaper. Buckets are ordered like their values,
+# and under 1% wide at everyday magnitudes. All doubles fill a million, which bounds a window over them.
+_BUCKET = f"int(sign(value) * 32768 * {'sqrt(' * 8}abs(value){')' * 8})"
+_BUCKET_STATISTICS = {
+    "n": "count(value)",
+    "low": "min(value)",
+    "high": "max(value)",
+    "centre": mean("value"),
+    "m2": population_variance("value"),
+}
+_BUCKET_SHAPE = {
+    "m3": f"coalesce(skewness(value), 0D) * pow({population_variance('value')}, 1.5D)",
+    "m4": f"coalesce(kurtosis(value) + 3, 0D) * pow({population_variance('value')}, 2)",
+}
+_VARIES = "min(low) < max(high)"
+# The central moments of a group from those of its pieces, each `shift` away from the group's mean.
+_POOLED_MOMENTS = {
+    "m2": "m2 + pow(shift, 2)",
+    "m3": "m3 + 3 * shift * m2 + pow(shift, 3)",
+    "m4": "m4 + 4 * shift * m3 + 6 * pow(shift, 2) * m2 + pow(shift, 4)",
+}
 
 
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -33,158 +54,134 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 class Distribution:
-    """How often each value occurs in each group, counted once and reused for every exact statistic.
+    """The values of a long table in groups. A group whose values are all null is kept.
 
-    Spark's `percentile` gathers all distinct values of a group in one task's memory. Here they stay
-    spread over the cluster, and a quantile is read off their running counts.
+    Skewness and kurtosis nearly double the cost of the first pass, and are null unless `with_shape`.
     """
 
-    def __init__(self, values: DataFrame, groups: Sequence[str]):
-        self.groups = list(groups)
-        counts = {"n": "count(value)", "mass": "coalesce(count(value) * value, 0D)"}
-        self._counts = store(aggregate(values, [*groups, "value"], counts))
-
-    @classmethod
-    def of_columns(cls, df: DataFrame, columns: Sequence[str]) -> Distribution:
-        """The distribution of each column, grouped by `column_name`, even if the table is empty."""
-        names = ({"column_name": column} for column in columns)
-        every_column = small_frame(df.sparkSession, names, "column_name string, value double")
-        return cls(long_values(df, columns).union(every_column), ["column_name"])
+    def __init__(self, values: DataFrame, groups: Sequence[str], with_shape: bool = False):
+        self._values, self._groups = values, list(groups)
+        self._per_group = f"PARTITION BY {', '.join(quoted(groups))}"
+        self._shape = _BUCKET_SHAPE if with_shape else dict.fromkeys(_BUCKET_SHAPE, "double(NULL)")
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-        """Per group: n_values, mean, min, max, std, std_pop, skewness, kurtosis and the named quantiles.
+        """Per group: n_values, mean, min, max, the named quantiles, std, std_pop, skewness and kurtosis.
 
         Quantiles interpolate linearly; skewness and excess kurtosis use population moments.
         """
-        ranked = running_totals(self._counts, self.groups, ["value"], ["n", "mass"])
-        centred = ranked.selectExpr("*", "value - try_divide(mass_total, n_total) AS deviation")
-        moments = {
-            f"m{power}": f"IF({varies('value')}, sum(n * pow(deviation, {power})) / sum(n), 0D)"
-            for power in (2, 3, 4)
+        return self._summarise(self._pieces([self._bracket(level) for level in quantiles.values()]), quantiles)
+
+    def box_summary(self, reach: float = 1.5) -> DataFrame:
+        """`summary` with fences `reach` interquartile ranges out, whiskers and `n_outliers`."""
+
+        def fence(near: str, far: str) -> str:
+            return f"{near} + {literal(reach)} * ({near} - {far})"
+
+        q1, median, q3 = (self._bracket(level) for level in QUARTILES.values())
+        fences = [(fence(near[0], far[1]), fence(near[1], far[0])) for near, far in ((q1, q3), (q3, q1))]
+        pieces = self._pieces([q1, median, q3, *fences])
+        fenced = self._summarise(pieces, QUARTILES).selectExpr(
+            "*", f"{fence('q1', 'q3')} AS lower_fence", f"{fence('q3', 'q1')} AS upper_fence"
+        )
+        beyond = outside("low", "lower_fence", "upper_fence")
+        extremes = {
+            "whisker_low": f"least(min(IF({beyond}, NULL, low)), first(q1))",
+            "whisker_high": f"greatest(max(IF({beyond}, NULL, high)), first(q3))",
+            "n_outliers": f"sum(IF({beyond}, n, 0))",
         }
-        basics = {
+        carried = {name: f"first({name})" for name in fenced.columns if name not in self._groups}
+        judged = attach(pieces.selectExpr(*quoted(self._groups), "n", "low", "high"), store(fenced), self._groups)
+        return aggregate(judged, self._groups, carried | extremes)
+
+    def _bracket(self, level: float) -> tuple[str, str]:
+        """The least and the most that a quantile can be, as window expressions over a group's buckets."""
+        window = f"OVER ({self._per_group})"
+        return f"{_at_rank('low', level, 0)} {window}", f"{_at_rank('high', level, 1)} {window}"
+
+    def _pieces(self, spans: Sequence[tuple[str, str]]) -> DataFrame:
+        """Each group's buckets with running counts; those that touch a span are split into single values."""
+        cell, margin = [*self._groups, "bucket"], literal(2 * EDGE_TOLERANCE)
+        touched = " OR ".join(f"high >= {start} - {margin} AND low <= {end} + {margin}" for start, end in spans)
+        buckets = checkpoint(
+            aggregate(self._in_buckets(self._values), cell, _BUCKET_STATISTICS | self._shape)
+            .selectExpr(
+                "*",
+                f"sum(n) OVER ({self._per_group} ORDER BY bucket) - n AS n_earlier",
+                f"sum(n) OVER ({self._per_group}) AS n_values",
+                f"try_divide(sum(n * centre) OVER ({self._per_group}), sum(n) OVER ({self._per_group})) AS mean",
+            )
+            .selectExpr("*", f"(low < high AND ({touched or 'FALSE'})) IS TRUE AS is_split")
+        )
+        split = store(buckets.where("is_split").selectExpr(*quoted(cell), "n_earlier", "n_values", "mean"))
+        if not split.n_rows:
+            return buckets
+
+        members = attach(self._in_buckets(self._values_of(split)), split, cell).where("n_earlier IS NOT NULL")
+        shared = {name: f"first({name})" for name in ("n_earlier", "n_values", "mean")}
+        counts = store(aggregate(members, [*cell, "value"], {"n": "count(1)"} | shared))
+        as_buckets = dict.fromkeys(["low", "high", "centre"], "value") | dict.fromkeys(_POOLED_MOMENTS, "0D")
+        single_values = running_totals(counts, cell, ["value"], ["n"]).selectExpr(
+            *quoted(cell), "n", *aliased(as_buckets), "n_earlier + n_before AS n_earlier", "n_values", "mean"
+        )
+        return buckets.where("NOT is_split").drop("is_split").unionByName(single_values)
+
+    def _in_buckets(self, values: DataFrame) -> DataFrame:
+        return values.selectExpr(*quoted(self._groups), "value", f"{_BUCKET} AS bucket")
+
+    def _values_of(self, buckets: Stored) -> DataFrame:
+        """The part of the long table that has to be read again to see the values of these buckets."""
+        return self._values
+
+    def _summarise(self, pieces: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+        figures = {
             "n_values": "sum(n)",
-            "mean": f"IF({varies('value')}, sum(mass) / sum(n), min(value))",
-            "min": "min(value)",
-            "max": "max(value)",
+            "mean": f"IF({_VARIES}, first(mean), min(low))",
+            "min": "min(low)",
+            "max": "max(high)",
+            **{name: _quantile(level) for name, level in quantiles.items()},
         }
-        levels = {name: _quantile(level) for name, level in quantiles.items()}
-        return aggregate(centred, self.groups, basics | moments | levels).selectExpr(
-            *quoted([*self.groups, *basics, *levels]),
+        moments = {name: f"IF({_VARIES}, sum(n * ({term})) / sum(n), 0D)" for name, term in _POOLED_MOMENTS.items()}
+        return aggregate(pieces.selectExpr("*", "centre - mean AS shift"), self._groups, figures | moments).selectExpr(
+            *quoted([*self._groups, *figures]),
             "IF(n_values > 1, sqrt(m2 * n_values / (n_values - 1)), NULL) AS std",
             "IF(n_values > 0, sqrt(m2), NULL) AS std_pop",
             "try_divide(m3, pow(m2, 1.5D)) AS skewness",
             "try_divide(m4, m2 * m2) - 3 AS kurtosis",
         )
 
-    def box_summary(self, reach: float = 1.5) -> DataFrame:
-        """`summary` with fences `reach` interquartile ranges out, whiskers and `n_outliers`."""
-        margin = f"{literal(reach)} * (q3 - q1)"
-        fenced = store(
-            self.summary().selectExpr("*", f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence")
-        )
-        beyond = outside("value", "lower_fence", "upper_fence")
-        extremes = {
-            "whisker_low": f"least(min(IF({beyond}, NULL, value)), first(q1))",
-            "whisker_high": f"greatest(max(IF({beyond}, NULL, value)), first(q3))",
-            "n_outliers": f"sum(IF({beyond}, n, 0))",
-        }
-        carried = {name: f"first({name})" for name in fenced.frame.columns if name not in self.groups}
-        return aggregate(attach(self._counts.frame, fenced, self.groups), self.groups, carried | extremes)
+
+class ColumnDistribution(Distribution):
+    """The distribution of each column, grouped by `column_name`, even if the table is empty."""
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], with_shape: bool = False):
+        names = ({"column_name": column} for column in columns)
+        every_column = small_frame(df.sparkSession, names, "column_name string, value double")
+        super().__init__(long_values(df, columns).union(every_column), ["column_name"], with_shape)
+        self._table = df
+
+    def _values_of(self, buckets: Stored) -> DataFrame:
+        return long_values(self._table, sorted({name for (name,) in buckets.frame.select("column_name").collect()}))
 
 
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], levels: Sequence[float]
-) -> dict[str, list[float]]:
+def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
     """The exact quantiles of each column that has values."""
     if not columns:
         return {}
     names = {f"level{index}": level for index, level in enumerate(levels)}
-    summary = Distribution(long_values(df, columns), ["column_name"]).summary(names)
+    summary = ColumnDistribution(df, columns).summary(names)
     found = summary.where("n_values > 0").selectExpr("column_name", *names).collect()
     return {row[0]: list(row[1:]) for row in found}
 
 
-def histogram(values: DataFrame, groups: Sequence[str], bins: int = 30, with_log: bool = False) -> DataFrame:
-    """Equal-width bins per group, empty ones included: scale, bin, bin_start, bin_end, n_values.
+def _rank(level: float) -> str:
+    return f"(n_values - 1) * {literal(float(level))}"
 
-    `with_log` adds a second histogram, on scale 'log', for the groups whose values are all positive.
-    """
-    keys = quoted(groups)
-    values = values.where("value IS NOT NULL")
-    ranges = store(aggregate(values, groups, {"low": "min(value)", "high": "max(value)"}))
-    scales = [("'linear'", "value", "low", "high"), ("'log'", "ln(value)", "ln(low)", "ln(high)")]
-
-    def on_each_scale(rows: DataFrame) -> DataFrame:
-        scaled = stacked(scales if with_log else scales[:1], ["scale", "value", "low", "high"])
-        padding = "IF(low = high, 0.5D, 0D)"
-        return (
-            rows.selectExpr(*keys, scaled)
-            .where("low IS NOT NULL")
-            .selectExpr(*keys, "scale", "value", f"low - {padding} AS low", f"high + {padding} AS high")
-        )
 
-    axis = [*keys, "scale", "low", "high"]
-    filled = on_each_scale(attach(values, ranges, groups)).selectExpr(
-        *axis, f"{equal_width_bin('value', 'low', 'high', bins)} AS bin", "1L AS n"
-    )
-    empty = on_each_scale(ranges.frame.selectExpr("*", "low AS value")).selectExpr(
-        *axis, f"explode(sequence(0, {bins - 1})) AS bin", "0L AS n"
-    )
-    cells = {
-        "bin_start": rounded(f"first(low) + bin * (first(high) - first(low)) / {bins}"),
-        "bin_end": rounded(f"first(low) + (bin + 1) * (first(high) - first(low)) / {bins}"),
-        "n_values": "sum(n)",
-    }
-    return aggregate(filled.union(empty), [*groups, "scale", "bin"], cells)
-
-
-def density_curve(values: DataFrame, groups: Sequence[str], points: int = 200, cut: float = 3.0) -> DataFrame:
-    """A Gaussian kernel density per group, with Scott's bandwidth: point, x, bandwidth, density.
-
-    The curve runs `cut` bandwidths past the extremes. Groups without two different values have none.
-    """
-    keys = quoted(groups)
-    values = values.where("value IS NOT NULL")
-    spreads = {
-        "n_values": "count(1)",
-        "bandwidth": f"{sample_std('value')} * pow(count(1), -0.2D)",
-        "low": "min(value)",
-        "high": "max(value)",
-    }
-    grids = store(
-        aggregate(values, groups, spreads)
-        .where("bandwidth > 0")
-        .selectExpr(
-            *keys,
-            "n_values",
-            "bandwidth",
-            f"low - {literal(cut)} * bandwidth AS origin",
-            f"(high - low + 2 * {literal(cut)} * bandwidth) / {points - 1} AS step",
-        )
-    )
-    in_cells = (
-        attach(values, grids, groups)
-        .where("bandwidth IS NOT NULL")
-        .selectExpr("*", f"floor((value - origin) / bandwidth * {_CELLS_PER_BANDWIDTH}) AS cell")
-    )
-    cells = aggregate(in_cells, [*groups, "cell"], {"n": "count(1)", "centre": "avg(value - origin)"})
-    first = f"int(greatest(0, floor((centre - {_KERNEL_REACH} * bandwidth) / step)))"
-    last = f"int(least({points - 1}, ceil((centre + {_KERNEL_REACH} * bandwidth) / step)))"
-    kernel = "exp(-0.5D * pow((point * step - centre) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))"
-    axis = [*keys, "bandwidth", "origin", "step"]
-    reached = (
-        attach(cells, grids, groups)
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS point")
-        .selectExpr(*axis, "point", f"n / n_values * {kernel} AS share")
-    )
-    floor = grids.frame.selectExpr(*axis, f"explode(sequence(0, {points - 1})) AS point", "0D AS share")
-    curve = {"x": "first(origin + point * step)", "bandwidth": "first(bandwidth)", "density": "sum(share)"}
-    return aggregate(reached.union(floor), [*groups, "point"], curve)
+def _at_rank(end: str, level: float, step: int) -> str:
+    """One end of the piece that holds the value just below a quantile (step 0) or just above it (step 1)."""
+    return f"max(IF(n_earlier <= floor({_rank(level)}) + {step}, {end}, NULL))"
 
 
 def _quantile(level: float) -> str:
-    """The linearly interpolated quantile, as an aggregate over values with running counts."""
-    rank = f"(n_total - 1) * {literal(float(level))}"
-    below, above = (f"max(IF(n_before <= floor({rank}) + {step}, value, NULL))" for step in (0, 1))
-    return f"{below} + max({rank} - floor({rank})) * ({above} - {below})"
+    below, above = (_at_rank("low", level, step) for step in (0, 1))
+    return f"{below} + max({_rank(level)} % 1) * ({above} - {below})"

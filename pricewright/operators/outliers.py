@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_number
 from pricewright.functions.numbers import clamp, outside
 from pricewright.functions.sql import all_of, array, literal, quote, stacked, total
-from pricewright.operators.distributions import Distribution, column_quantiles
+from pricewright.operators.distributions import ColumnDistribution, column_quantiles
 from pricewright.operators.frames import Stage
 from pricewright.operators.steps import FittedStep
 from pricewright.operators.summaries import Summary, summarize
@@ -28,7 +28,7 @@ class Outliers:
 def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = 1.5) -> Outliers:
     """Find the values that lie more than `reach` interquartile ranges outside the quartiles."""
     n_rows = df.count()
-    boxes = Distribution.of_columns(df, columns).box_summary(reach).collect()
+    boxes = ColumnDistribution(df, columns).box_summary(reach).collect()
     report = small_frame(
         df.sparkSession,
         (box.asDict() for box in boxes),

@@ -23,7 +23,7 @@ from pricewright.functions.columns import (
 from pricewright.functions.dates import parse_time
 from pricewright.functions.numbers import parse_number, percent
 from pricewright.functions.sql import aliased, array, literal, quote, stacked
-from pricewright.operators.distributions import Distribution
+from pricewright.operators.distributions import ColumnDistribution
 from pricewright.operators.duplicates import count_distinct_rows
 from pricewright.operators.frames import aggregate
 from pricewright.runtime import concurrently, small_frame
@@ -124,7 +124,7 @@ def inspect_table(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
         df.sparkSession,
         lambda: missing_counts(df),
         lambda: count_distinct_rows(df),
-        lambda: Distribution.of_columns(df, numeric).box_summary().collect() if numeric else [],
+        lambda: ColumnDistribution(df, numeric).box_summary().collect() if numeric else [],
     )
     shape = {"n_rows": n_rows, "duplicate_rows": n_rows - n_distinct, "rows_complete": not any(gaps.values())}
     statistics = {

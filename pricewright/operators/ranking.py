@@ -22,8 +22,6 @@ from pricewright.runtime import Stored, checkpoint, store, task_rows
 
 # Beyond one range per core, ranges grow to this multiple of the single-task limit before more are added.
 _RANGE_GROWTH = 16
-# Counts up by one from row to row within a partition.
-_ROW_ID = "monotonically_increasing_id()"
 
 
 def fits_one_task(table: Stored) -> bool:
@@ -49,7 +47,9 @@ def row_numbers(table: Stored, groups: Sequence[str], order: Sequence[str | Colu
         counted = _windowed_totals(table.frame.coalesce(1).selectExpr("*", "1L AS _n"), groups, order, ["_n"])
     else:
         ranges = cut_into_ranges(table, [*quoted(groups), *order])
-        counted = _join_up(ranges.selectExpr("*", "1L AS _n", f"{_ROW_ID} AS _n_so_far"), groups, ["_n"])
+        # Within a partition, this id counts up by one from row to row.
+        numbered = ranges.selectExpr("*", "1L AS _n", "monotonically_increasing_id() AS _n_so_far")
+        counted = _join_up(numbered, groups, ["_n"])
     return counted.selectExpr(*quoted(table.frame.columns), "_n_before + 1 AS position", "_n_total AS group_size")
 
 
@@ -58,7 +58,7 @@ def running_totals(
 ) -> DataFrame:
     """For each weight `w` add `w_before`, its sum over the group's earlier rows, and `w_total`.
 
-    `order` must leave no ties. Weights are longs or doubles and never null.
+    `order` must leave no ties. Weights are counts, never null or negative.
     """
     if fits_one_task(table):
         return _windowed_totals(table.frame.coalesce(1), groups, order, weights)
@@ -73,7 +73,7 @@ def running_totals(
             yield batch
 
     ranges = cut_into_ranges(table, [*quoted(groups), *order])
-    schema = ranges.selectExpr("*", *(f"{weight} + 0L AS {weight}_so_far" for weight in weights)).schema
+    schema = ranges.selectExpr("*", *(f"bigint({weight}) AS {weight}_so_far" for weight in weights)).schema
     return _join_up(ranges.mapInArrow(add_sums_so_far, schema), groups, weights)
 
 
@@ -88,8 +88,8 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order: str, n: int) -> D
 
 def _join_up(ranges: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Turn each weight's `w_so_far`, which runs through a sorted range, into sums that run through a group."""
-    rows = checkpoint(ranges.selectExpr("*", f"{_ROW_ID} AS _row"))
-    sums = {f"{w}_run": f"sum({w})" for w in weights} | {f"{w}_first": f"min_by({w}_so_far, _row)" for w in weights}
+    rows = checkpoint(ranges)
+    sums = {f"{w}_run": f"sum({w})" for w in weights} | {f"{w}_first": f"min({w}_so_far)" for w in weights}
     run = ["_range", *groups]
     offsets = _windowed_totals(aggregate(rows, run, sums), groups, ["_range"], [f"{w}_run" for w in weights])
     helpers = {"_range", *(f"{w}_so_far" for w in weights)}

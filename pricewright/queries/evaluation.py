@@ -9,7 +9,7 @@ from pricewright.evaluation.classification import classification_metrics as scor
 from pricewright.evaluation.intervals import bootstrap_intervals, interval_coverage, residual_intervals
 from pricewright.evaluation.validation import CrossValidation
 from pricewright.models.linear import Ridge
-from pricewright.operators.distributions import histogram
+from pricewright.operators.histograms import histogram
 from pricewright.operators.lookup import attach
 from pricewright.operators.splitting import consecutive_folds
 from pricewright.queries.inputs import KEY_WITHOUT_LAST_DIGIT, offer_dataset

@@ -9,7 +9,8 @@ from pricewright.jobs.exploration import explore
 from pricewright.operators import charts
 from pricewright.operators.categories import target_by_category, top_categories
 from pricewright.operators.correlation import correlation_table, correlations
-from pricewright.operators.distributions import density_curve, histogram, long_values
+from pricewright.operators.distributions import long_values
+from pricewright.operators.histograms import density_curve, histogram
 from pricewright.operators.times import resample, resample_within_days
 from pricewright.queries.inputs import PRICE, SPECS, SPECS_AND_PRICE
 from pricewright.sources.folders import Folder

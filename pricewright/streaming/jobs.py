@@ -9,9 +9,11 @@ stops; with `every`, such as '1 minute', it keeps running.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -47,8 +49,15 @@ def price_requests(
     requests: DataFrame, model: FittedModel, key: str, keep: Sequence[str], output: Folder, every: str | None = None
 ) -> StreamJob:
     """Append one (`key`, `keep`..., predicted_price) row per distinct request to `predictions`."""
+
+    def thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Streaming deduplication has no partial step, so all copies of a request would meet in one task.
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
     # Pricing first leaves only these few columns to shuffle; the state holds nothing but the keys.
-    priced = model.predict(requests, PREDICTION).select(*quoted([key, *keep, PREDICTION])).dropDuplicates([key])
+    priced = model.predict(requests, PREDICTION).select(*quoted([key, *keep, PREDICTION]))
+    priced = priced.mapInArrow(thin_out_copies, priced.schema).dropDuplicates([key])
     path = (output / "predictions").path
     query = _start(priced.writeStream.format("parquet").option("path", path), output, every, growing_state=True)
     return StreamJob(query, lambda: output.spark.read.schema(priced.schema).parquet(path))

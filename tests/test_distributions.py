@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from pricewright.jobs.charts import serve_charts
-from pricewright.operators.distributions import Distribution, density_curve, long_values
+from pricewright.operators.distributions import Distribution, long_values
+from pricewright.operators.histograms import density_curve
 from pricewright.queries.exploration import eda_report, price_density_curve, price_violin_data
 from pricewright.queries.profiling import approx_column_profile
 from tests.support import frame, load, read_json, to_pandas
@@ -30,6 +31,28 @@ def test_quantiles_agree_with_numpy(any_size):
     assert found.n_values["none"] == 0 and found.loc["none"].drop("n_values").isna().all()
 
 
+def test_box_statistics_and_moments_agree_with_numpy_at_any_magnitude(any_size):
+    random = np.random.default_rng(8)
+    groups = {
+        "one_bucket": 1e9 + random.standard_t(3, 900),
+        "around_zero": np.append(random.standard_t(2, 2000), [0.0] * 50).round(2),
+        "dense_at_the_fences": -100 + random.laplace(size=3000),
+        "tiny_to_huge": 10.0 ** random.uniform(-30, 30, 300),
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
+    distribution = Distribution(frame(any_size, "g string, value double", rows), ["g"], with_shape=True)
+    for box in distribution.box_summary().collect():
+        values = groups[box.g]
+        q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+        inside = values[(values >= q1 - 1.5 * (q3 - q1) - 1e-9) & (values <= q3 + 1.5 * (q3 - q1) + 1e-9)]
+        z = (values - values.mean()) / values.std()
+        assert (box.q1, box.median, box.q3) == pytest.approx((q1, median, q3), rel=1e-14, abs=0)
+        assert (box.whisker_low, box.whisker_high) == (inside.min(), inside.max())
+        assert box.n_outliers == len(values) - len(inside) > 0
+        expected = (values.std(ddof=1), np.mean(z**3), np.mean(z**4) - 3)
+        assert (box.std, box.skewness, box.kurtosis) == pytest.approx(expected, rel=1e-5, abs=1e-5)
+
+
 def test_price_density_is_close_to_the_exact_estimate(any_size, awkward_tables):
     prices = load(awkward_tables, "offers").final_price.dropna().to_numpy()
     assert_density(to_pandas(price_density_curve(any_size, awkward_tables), "point"), prices, 200, 3)
