@@ -13,7 +13,6 @@ from pricewright.functions.sql import all_of, array, quote
 from pricewright.operators import charts
 from pricewright.operators.correlation import correlation_table, correlations
 from pricewright.operators.distributions import long_values
-from pricewright.operators.histograms import histogram
 from pricewright.operators.profiling import missing_report
 from pricewright.operators.steps import require_choice
 from pricewright.runtime import JOB_ERRORS, describe_error, map_concurrently, small_frame
@@ -23,6 +22,7 @@ from pricewright.sources.folders import Folder, safe_name
 _COLUMN_COUNTS = {
     "histogram": (1, 1),
     "distribution": (1, 1),
+    "density": (1, 1),
     "count": (1, 2),
     "box": (1, 2),
     "violin": (2, 2),
@@ -34,6 +34,7 @@ _COLUMN_COUNTS = {
     "correlation": (2, None),
     "missing_values": (0, None),
 }
+_MEASURING_LAST_COLUMN = ("density", "box", "violin", "bar", "line")
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Chart:
         fewest, most = _COLUMN_COUNTS[kind]
         if not fewest <= len(columns) <= (most or len(columns)):
             raise ValueError(f"A {kind} chart cannot be drawn from {len(columns)} usable column(s)")
-        measured = columns if kind == "scatter" else columns[-1:] if kind in ("box", "violin", "bar", "line") else []
+        measured = columns if kind == "scatter" else columns[-1:] if kind in _MEASURING_LAST_COLUMN else []
         if not set(measured) <= set(numeric):
             raise ValueError(f"A {kind} chart needs numbers in {' and '.join(measured)}")
         is_count = kind in ("histogram", "distribution") and not numeric
@@ -70,8 +71,9 @@ class Chart:
         groups = columns[:-1] + hues
         match self.kind:
             case "histogram" | "distribution":
-                values, bins = charts.grouped_values(df, hues, columns[0]), charts.suggested_bins(df, columns[0])
-                return histogram(values, ["column_name", *hues], bins, with_log=self.kind == "distribution")
+                return charts.histograms(df, hues, columns[0], with_log=self.kind == "distribution")
+            case "density":
+                return charts.densities(df, hues, columns[0])
             case "count":
                 return charts.cross_counts(df, columns + hues)
             case "box":

@@ -14,6 +14,7 @@ from pricewright.functions.numbers import finite
 from pricewright.functions.sql import array, literal
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.trees import tree_settings, with_vectors
+from pricewright.operators.frames import with_expressions
 from pricewright.runtime import checkpoint
 
 _TREES_BETWEEN_CHECKPOINTS = 5
@@ -58,12 +59,13 @@ class AdaBoost(Estimator):
 
     def _fit(self, train: TrainingSet) -> WeightedMedian:
         learner = DecisionTreeRegressor(weightCol="weight", **tree_settings(0, self.max_depth, self.seed))
-        rows = train.shuffled.selectExpr("features", "label", "1D AS weight")
+        rows = train.shuffled.selectExpr("*", "1D AS weight")
         trees, votes = [], []
         while len(trees) < self.n_estimators:
             if trees and len(trees) % _TREES_BETWEEN_CHECKPOINTS == 0:
                 rows = checkpoint(rows)
-            tree = _as_sql(learner.fit(with_vectors(rows)))
+            weighted = TrainingSet(rows, train.width).points().frame if train.is_large else rows
+            tree = _as_sql(learner.fit(with_vectors(weighted)))
             errors = rows.selectExpr("*", f"abs(label - {tree}) AS error")
             ((worst, typical, mean_weight),) = errors.selectExpr(
                 "max(error)", "sum(weight * error) / sum(weight)", "avg(weight)"
@@ -76,7 +78,7 @@ class AdaBoost(Estimator):
             trees.append(tree)
             votes.append(self.learning_rate * math.log((1 - loss) / loss))
             relief = f"exp({literal(votes[-1])} * (error / {literal(worst)} - 1))"
-            rows = errors.selectExpr("features", "label", f"weight / {literal(mean_weight)} * {relief} AS weight")
+            rows = with_expressions(errors, {"weight": f"weight / {literal(mean_weight)} * {relief}"}).drop("error")
         return WeightedMedian(trees, votes)
 
 

@@ -11,8 +11,9 @@ from typing import Any, Self, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.aggregates import varies
 from pricewright.operators.frames import aggregate
-from pricewright.runtime import Stored, checkpoint, partitions_for, store
+from pricewright.runtime import Stored, checkpoint, partitions_for, store, task_rows
 from pricewright.sources.folders import Folder
 
 Shared = TypeVar("Shared")
@@ -53,22 +54,27 @@ class TrainingSet:
         """The rows in a random order that depends only on their keys, checkpointed for many passes."""
         return self.once("shuffled", lambda: self._lay_out(self.rows, self.n_rows))
 
-    def points(self, per_label: bool = False) -> Stored:
-        """One row per distinct feature array, or also label, with its rows as `weight` and their mean label.
+    @property
+    def is_large(self) -> bool:
+        """Whether there are enough rows for a shuffle that merges repeated ones to pay off."""
+        return self.n_rows > task_rows(self.spark)
+
+    def points(self, apart: str = "0") -> Stored:
+        """One row per distinct feature array and value of `apart`, with its rows' `weight` and mean label.
 
         Squared-error trees and k-means depend on nothing else, and specs repeat heavily, so their many
         passes read a table that grows far slower than the input.
         """
 
         def build() -> Stored:
-            figures = {"key": "min(key)", "weight": "double(count(1))"}
-            if per_label:
-                points = store(aggregate(self.rows, ["features", "label"], figures))
-            else:
-                points = store(aggregate(self.rows, ["features"], figures | {"label": "avg(label)"}))
+            weight = "weight" if "weight" in self.rows.columns else "1D"
+            label = f"IF({varies('label')}, sum({weight} * label) / sum({weight}), min(label))"
+            rows = self.rows.selectExpr("*", f"{apart} AS _apart").where(f"{weight} > 0")
+            figures = {"key": "min(key)", "weight": f"sum({weight})", "label": label}
+            points = store(aggregate(rows, ["features", "_apart"], figures).drop("_apart"))
             return replace(points, frame=self._lay_out(points.frame, points.n_rows))
 
-        return self.once(("points", per_label), build)
+        return self.once(("points", apart), build)
 
     def subset(self, condition: str, n_rows: int | None = None) -> TrainingSet:
         """The rows that meet a condition. They share this set's checkpoint instead of making their own."""

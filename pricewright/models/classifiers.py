@@ -70,11 +70,12 @@ class LogisticRegression(Estimator):
         _count_classes(train)
         model = classification.LogisticRegression(
             featuresCol="_vector",
+            weightCol="weight",
             regParam=1 / (self.cost * train.n_rows),
             standardization=False,
             tol=self.tolerance,
             maxIter=500,
-        ).fit(with_vectors(train.shuffled))
+        ).fit(with_vectors(train.points(apart="label").frame))
         intercepts, coefficients = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
         if len(intercepts) == 1:
             intercepts, coefficients = np.pad(intercepts, (1, 0)), np.pad(coefficients, ((1, 0), (0, 0)))
@@ -110,7 +111,7 @@ class RandomForestClassifier(RandomForest):
 
     def _fit(self, train: TrainingSet) -> VotingForest:
         _count_classes(train)
-        return VotingForest(*self._grow_parts(train, classification.RandomForestClassifier))
+        return VotingForest(*self._grow_parts(train, classification.RandomForestClassifier, apart="label"))
 
     def _part_settings(self, part: int) -> dict[str, Any]:
         return super()._part_settings(part) | {"probabilityCol": f"_chance{part}", "rawPredictionCol": ""}
@@ -127,7 +128,7 @@ class GradientBoostingClassifier(Estimator):
 
     def _fit(self, train: TrainingSet) -> OneAgainstRest:
         n_classes = _count_classes(train)
-        points = with_vectors(train.points(per_label=True).frame)
+        points = with_vectors(train.points(apart="label").frame)
 
         def boost(number: int) -> Model:
             learner = classification.GBTClassifier(
@@ -143,7 +144,7 @@ class GradientBoostingClassifier(Estimator):
 
 
 def _label_range(train: TrainingSet) -> tuple[float | None, float | None]:
-    return train.once("label range", lambda: tuple(train.shuffled.selectExpr("min(label)", "max(label)").first()))
+    return train.once("label range", lambda: tuple(train.rows.selectExpr("min(label)", "max(label)").first()))
 
 
 def _count_classes(train: TrainingSet) -> int:

@@ -96,6 +96,11 @@ class Dataset:
         """The test rows."""
         return self.rows.where("split = 'test'")
 
+    @property
+    def test_set(self) -> TrainingSet:
+        """The test rows as a set to fit on, for cross-validating a chosen setting within them."""
+        return TrainingSet(self.test.drop("split"), self.train.width)
+
     def checkpointed(self) -> Dataset:
         """The same data computed once and spread over the cores, for jobs that fit or score repeatedly."""
         rows = checkpoint(spread(self.rows, self.train.n_rows, _ROWS_WORTH_A_TASK, "key"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -96,8 +97,9 @@ class DecisionTree(Estimator):
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
-        settings = tree_settings(0, self.max_depth, self.seed) | _point_weights(train, self.min_samples_leaf)
-        return TreeEnsemble([regression.DecisionTreeRegressor(**settings).fit(with_vectors(train.points().frame))])
+        rows, leaves = _learner_input(train, self.min_samples_leaf)
+        learner = regression.DecisionTreeRegressor(**tree_settings(0, self.max_depth, self.seed), **leaves)
+        return TreeEnsemble([learner.fit(rows)])
 
 
 @dataclass(frozen=True)
@@ -105,32 +107,38 @@ class RandomForest(Estimator):
     """The mean of trees that each see their own bootstrap resample of all rows.
 
     `max_features` is 'all', 'sqrt', 'log2' or a share, and says how many features a split may try.
+
+    Every row is drawn a Poisson(1) number of times. In a large training set, rows with identical
+    features are dealt into `bundles` that share their draws (Chamandy et al., 2012), so the cost follows
+    the distinct specs instead of the rows. With `bundles=None` all rows are always drawn one by one.
     """
 
     n_estimators: int = 100
     max_depth: int | None = 10
     min_samples_leaf: int = 1
     max_features: str | float = "all"
+    bundles: int | None = 16
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
         return TreeEnsemble(*self._grow_parts(train, regression.RandomForestRegressor))
 
-    def _grow_parts(self, train: TrainingSet, learner: type) -> tuple[list[Model], list[float]]:
+    def _grow_parts(self, train: TrainingSet, learner: type, apart: str = "0") -> tuple[list[Model], list[float]]:
+        bundle = f"struct({apart}, pmod(hash(key), {self.bundles}))" if self.bundles and train.is_large else None
+        rows, leaves = _learner_input(train, self.min_samples_leaf, bundle)
         starts = range(0, self.n_estimators, _TREES_PER_PART)
         sizes = [min(_TREES_PER_PART, self.n_estimators - start) for start in starts]
 
         def grow(part: int) -> Model:
-            settings = self._part_settings(part) | {"numTrees": sizes[part]}
+            settings = self._part_settings(part) | leaves | {"numTrees": sizes[part]}
             identity = (replace(self, n_estimators=sizes[part]), part)
-            return train.once(identity, lambda: learner(**settings).fit(with_vectors(train.shuffled)))
+            return train.once(identity, lambda: learner(**settings).fit(rows))
 
         parts = map_concurrently(train.spark, grow, range(len(sizes)))
         return parts, [size / self.n_estimators for size in sizes]
 
     def _part_settings(self, part: int) -> dict[str, Any]:
         return tree_settings(part, self.max_depth, self.seed) | {
-            "minInstancesPerNode": self.min_samples_leaf,
             "featureSubsetStrategy": str(self.max_features),
             "cacheNodeIds": True,
             "checkpointInterval": 20,
@@ -150,10 +158,7 @@ class GradientBoosting(Estimator):
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
-        if self.subsample < 1:
-            rows, leaves = with_vectors(train.shuffled), {"minInstancesPerNode": self.min_samples_leaf}
-        else:
-            rows, leaves = with_vectors(train.points().frame), _point_weights(train, self.min_samples_leaf)
+        rows, leaves = _learner_input(train, self.min_samples_leaf, None if self.subsample < 1 else "0")
         learner = regression.GBTRegressor(
             **tree_settings(0, self.max_depth, self.seed),
             **leaves,
@@ -166,7 +171,11 @@ class GradientBoosting(Estimator):
         return TreeEnsemble([learner.fit(rows)])
 
 
-def _point_weights(train: TrainingSet, min_samples_leaf: int) -> dict[str, Any]:
-    """Settings that make MLlib count the rows behind the points when it sizes a leaf."""
-    share = min((min_samples_leaf - 0.5) / train.n_rows, np.nextafter(0.5, 0))
-    return {"weightCol": "weight", "minWeightFractionPerNode": float(share)}
+def _learner_input(
+    train: TrainingSet, min_samples_leaf: int, apart: str | None = "0"
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Weighted points, or single rows if `apart` is None, and the settings that size a leaf in rows."""
+    if apart is None:
+        return with_vectors(train.shuffled), {"minInstancesPerNode": min_samples_leaf}
+    share = min((min_samples_leaf - 0.5) / train.n_rows, math.nextafter(0.5, 0))
+    return with_vectors(train.points(apart).frame), {"weightCol": "weight", "minWeightFractionPerNode": share}

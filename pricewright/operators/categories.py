@@ -40,11 +40,15 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(present, ["column_name", "category"], {"n_rows": "count(1)"})
 
 
-def top_categories(df: DataFrame, columns: Sequence[str], n: int = 10) -> DataFrame:
-    """The `n` most frequent values of each column, with their percentage of all rows."""
-    top = top_per_group(category_counts(df, columns), ["column_name"], "n_rows DESC, category", n)
+def top_categories(df: DataFrame, columns: Sequence[str], n: int | None = 10) -> DataFrame:
+    """The `n` most frequent values of each column, or all for None, with their percentage of all rows."""
+    counts = category_counts(df, columns)
+    if n is None:
+        top = row_numbers(store(counts), ["column_name"], [F.desc("n_rows"), "category"])
+    else:
+        top = top_per_group(counts, ["column_name"], "n_rows DESC, category", n)
     share = percent("n_rows", literal(df.count()))
-    return top.selectExpr("column_name", "position", "category", "n_rows", f"{share} AS percent")
+    return top.selectExpr("column_name", "int(position) AS position", "category", "n_rows", f"{share} AS percent")
 
 
 def class_balance(df: DataFrame, targets: Sequence[str]) -> DataFrame:

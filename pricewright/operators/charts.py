@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,10 +13,10 @@ from pricewright.functions.aggregates import mean, sample_std
 from pricewright.functions.columns import as_number, is_missing
 from pricewright.functions.normal import two_sided_z
 from pricewright.functions.numbers import equal_width_bin
-from pricewright.functions.sql import all_of, literal, quoted, stacked
+from pricewright.functions.sql import aliased, all_of, literal, quote, quoted, stacked, unused_name
 from pricewright.operators.distributions import QUARTILES, ColumnDistribution, Distribution, long_values
 from pricewright.operators.frames import aggregate
-from pricewright.operators.histograms import density_curve
+from pricewright.operators.histograms import density_curve, histogram
 from pricewright.operators.lookup import attach
 from pricewright.operators.summaries import Summary, summarize
 from pricewright.runtime import concurrently, small_frame, store
@@ -27,36 +27,51 @@ def cross_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     return aggregate(_with_groups(df, groups), groups, {"n_rows": "count(1)"})
 
 
-def grouped_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The long table of a column's finite values, from the rows that have all group values."""
-    return long_values(_with_groups(df, groups), [value], keep=groups).where("value IS NOT NULL")
+def histograms(df: DataFrame, groups: Sequence[str], value: str, with_log: bool = False) -> DataFrame:
+    """A histogram per group, with a bin count that suits the column."""
+    bins = suggested_bins(df, value)
+    return _per_group(df, groups, value, lambda values, keys: histogram(values, keys, bins, with_log))
+
+
+def densities(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """A smooth density curve per group."""
+    return _per_group(df, groups, value, density_curve)
 
 
 def means_with_interval(df: DataFrame, groups: Sequence[str], value: str, confidence: float = 0.95) -> DataFrame:
     """Line and bar data: n_values, mean and the normal confidence interval of the mean per group."""
-    z = round(two_sided_z(confidence), 6)
-    statistics = {"n_values": "count(1)", "mean": mean("value"), "std": sample_std("value")}
-    margin = f"{literal(z)} * std / sqrt(n_values)"
-    return aggregate(grouped_values(df, groups, value), groups, statistics).selectExpr(
-        *quoted(groups), "n_values", "mean", f"mean - {margin} AS ci_low", f"mean + {margin} AS ci_high"
-    )
+    margin = f"{literal(round(two_sided_z(confidence), 6))} * {sample_std('value')} / sqrt(count(1))"
+    statistics = {
+        "n_values": "count(1)",
+        "mean": mean("value"),
+        "ci_low": f"{mean('value')} - {margin}",
+        "ci_high": f"{mean('value')} + {margin}",
+    }
+    return _per_group(df, groups, value, lambda values, keys: aggregate(values, keys, statistics))
 
 
 def box_statistics(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Box-plot data per group: quartiles, whiskers within 1.5 interquartile ranges and outlier counts."""
-    boxes = Distribution(grouped_values(df, groups, value), list(groups) or ["column_name"]).box_summary()
-    return boxes.selectExpr(*quoted(groups), "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+
+    def boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+        summary = Distribution(values, keys).box_summary()
+        return summary.selectExpr(*keys, "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+
+    return _per_group(df, groups, value, boxes)
 
 
 def violins(df: DataFrame, groups: Sequence[str], value: str, points: int = 100) -> DataFrame:
     """Violin data per group: a density curve, with the exact quartiles repeated along it."""
-    values = grouped_values(df, groups, value)
-    curves, quartiles = concurrently(
-        df.sparkSession,
-        lambda: density_curve(values, groups, points, cut=2.0),
-        lambda: store(Distribution(values, groups).summary().selectExpr(*quoted(groups), *QUARTILES)),
-    )
-    return attach(curves.drop("bandwidth"), quartiles, groups)
+
+    def shapes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+        curves, quartiles = concurrently(
+            df.sparkSession,
+            lambda: density_curve(values, keys, points, cut=2.0),
+            lambda: store(Distribution(values, keys).summary().selectExpr(*keys, *QUARTILES)),
+        )
+        return attach(curves.drop("bandwidth"), quartiles, keys)
+
+    return _per_group(df, groups, value, shapes)
 
 
 @dataclass(frozen=True)
@@ -114,5 +129,22 @@ def _bin_centre(ranges: Mapping[str, Summary], side: str, bins: int) -> str:
     return f"CASE column_{side} {' '.join(cases)} END" if cases else "double(NULL)"
 
 
+def _per_group(
+    df: DataFrame, groups: Sequence[str], value: str, describe: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Apply an operator on long tables to a column's finite values, from the rows that have all group values.
+
+    The group columns take neutral names meanwhile, since a table may well have one called `value` or `n`.
+    """
+    slots = {f"_group{index}": quote(group) for index, group in enumerate(groups)}
+    rows = _with_groups(df, groups).selectExpr(*aliased(slots), quote(value))
+    values = long_values(rows, [value], keep=list(slots)).where("value IS NOT NULL")
+    keys = list(slots) or ["column_name"]
+    described = describe(values, keys)
+    figures = [column for column in described.columns if column not in keys]
+    names = {unused_name(group, figures): slot for group, slot in zip(groups, slots)}
+    return described.selectExpr(*aliased(names), *figures)
+
+
 def _with_groups(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     return df.where(all_of([f"NOT {is_missing(df, group)}" for group in groups]))

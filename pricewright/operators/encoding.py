@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from pricewright.functions.columns import as_category, is_boolean, is_number
-from pricewright.functions.sql import aliased, literal, quote, quoted
+from pricewright.functions.sql import aliased, literal, quote, quoted, unused_name
 from pricewright.operators.categories import Vocabulary, vocabularies
 from pricewright.operators.frames import Stage, with_expressions
 from pricewright.operators.lookup import attach
@@ -81,13 +81,6 @@ def encode_categories(
     return Encoded(coded.selectExpr(*untouched, *aliased(encoded)), list(encoded))
 
 
-def unused_name(name: str, taken: Iterable[str]) -> str:
-    """`name`, numbered if need be: to Spark, `kind_Gaming` and `kind_gaming` are the same column."""
-    used = {other.lower() for other in taken}
-    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
-    return next(candidate for candidate in candidates if candidate.lower() not in used)
-
-
 def _is_integer_flag(df: DataFrame, column: str, values: Vocabulary) -> bool:
     whole = is_number(df, column) and all(float(v).is_integer() and abs(float(v)) < 2**31 for v in values.counts)
     return not values.n_missing and (whole or is_boolean(df, column))

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.evaluation import regression
 from pricewright.evaluation.classification import classification_metrics as score_classifiers
 from pricewright.evaluation.intervals import bootstrap_intervals, interval_coverage, residual_intervals
-from pricewright.evaluation.validation import CrossValidation
+from pricewright.evaluation.validation import CrossValidation, cross_validate
 from pricewright.models.linear import Ridge
 from pricewright.operators.histograms import histogram
 from pricewright.operators.lookup import attach
-from pricewright.operators.splitting import consecutive_folds
 from pricewright.queries.inputs import KEY_WITHOUT_LAST_DIGIT, offer_dataset
 from pricewright.runtime import concurrently, small_frame, store
 from pricewright.sources.folders import Folder
@@ -118,7 +117,7 @@ def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a ridge model of the price over five consecutive folds of the offers."""
     train, rows = offer_dataset(spark, data_dir, is_test="FALSE").train, []
     if train.n_rows >= 5:
-        (scores,) = CrossValidation(train, consecutive_folds(train.rows, "key", n_folds=5)).score([Ridge()])
+        scores = cross_validate(train, Ridge(), n_folds=5)
         overall = {"mean_mse": scores.held_out.mean, "std_mse": scores.held_out.std}
         rows = [{"fold": s.fold, "n_rows": s.n_held_out, "mse": s.held_out} | overall for s in scores.folds]
     return small_frame(spark, rows, "fold int, n_rows bigint, mse double, mean_mse double, std_mse double")

@@ -35,12 +35,12 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     into text. `multi_line` allows line breaks inside quotes, at the price of one task per file.
     """
     options = {"escape": '"', "multiLine": multi_line}
+    # Read as data, the header keeps the blank and repeated names that Spark would otherwise replace.
     header = spark.read.csv(path, **options).first()
     if header is None:
         raise ValueError(f"{path} has no header")
     fields = [f"field{index}" for index in range(len(header))]
-    schema = ", ".join(f"{field} string" for field in fields)
-    text = spark.read.csv(path, schema=schema, header=True, **options)
+    text = spark.read.csv(path, header=True, **options).toDF(*fields)
     text = text.selectExpr(*(f"{blank_to_null(field)} AS {field}" for field in fields))
     types = text.selectExpr(array(map(_narrowest_type, fields))).first()[0]
     return text.selectExpr(

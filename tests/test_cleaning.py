@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricewright.operators.categories import RareCategoryMerger, most_frequent, vocabularies
+from pricewright.operators.categories import RareCategoryMerger, most_frequent, top_categories, vocabularies
 from pricewright.operators.duplicates import deduplicate, duplicate_counts
 from pricewright.operators.missing import Imputer, treat_missing_values
 from pricewright.operators.outliers import Clipper, OutlierFilter, iqr_outliers, zscore_outliers
@@ -75,6 +75,12 @@ def test_tied_numeric_categories_take_the_smallest_number_and_keep_their_type(sp
     assert_same_rows(Imputer.fit(df, categorical=["cores"]).transform(df).collect(), [(9,), (9,), (10,)])
 
 
+def test_all_categories_can_be_listed_with_halves_going_to_even(spark):
+    df = spark.range(800).selectExpr("CASE WHEN id < 1 THEN 'one' WHEN id < 4 THEN 'three' END AS kind")
+    expected = [("kind", 1, "three", 3, 0.38), ("kind", 2, "one", 1, 0.12)]
+    assert rows_of(top_categories(df, ["kind"], n=None)) == expected
+
+
 def test_a_vocabulary_that_is_too_large_is_refused(spark):
     with pytest.raises(ValueError, match="label codes"):
         vocabularies(spark.range(5000), ["id"])

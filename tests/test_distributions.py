@@ -105,19 +105,20 @@ def test_exploration_writes_its_chart_tables(spark, small_tables, output):
 
 def test_every_kind_of_chart_is_served_and_failures_are_recorded(spark, output, tmp_path):
     rows = [(key, "ab"[key % 2], "xyz"[key % 3], float(key % 7 + 1), key * 2.0 if key else None) for key in range(40)]
-    df = frame(spark, "id int, kind string, `shop name` string, size double, price double", rows)
+    df = frame(spark, "id int, value string, `shop name` string, size double, price double", rows)
     good = [
-        {"kind": "distribution", "columns": ["size"], "hue": "kind"},
+        {"kind": "distribution", "columns": ["size"], "hue": "value"},
         {"kind": "box", "columns": ["price"]},
-        {"kind": "violinplot", "columns": ["kind", "price"], "hue": "shop name"},
-        {"kind": "bar", "columns": ["shop name", "price"], "hue": "kind"},
-        {"kind": "scatter", "columns": ["size", "price"], "hue": "kind"},
+        {"kind": "violinplot", "columns": ["value", "price"], "hue": "shop name"},
+        {"kind": "bar", "columns": ["shop name", "price"], "hue": "value"},
+        {"kind": "scatter", "columns": ["size", "price"], "hue": "value"},
         {"kind": "correlation"},
         {"kind": "missing_values"},
+        {"kind": "density", "columns": ["price"], "hue": "value"},
     ]
-    bad = [{"kind": "line", "columns": ["size", "absent"]}, {"kind": "pair", "columns": ["kind"]}, {"colour": "red"}]
+    bad = [{"kind": "line", "columns": ["size", "absent"]}, {"kind": "pair", "columns": ["value"]}, {"colour": "red"}]
     found = to_pandas(serve_charts(df, "id", good + bad, output), "request_no")
     assert found.chart.eq("error").tolist() == [False] * len(good) + [True] * len(bad)
     sizes = [output.read_table(table).count() for table in found.table_name.dropna()]
-    assert sizes[1:4] == [1, 600, 6] and sizes[5:] == [3, 1]
+    assert sizes[1:4] == [1, 600, 6] and sizes[5:] == [3, 1, 400]
     assert "absent" in read_json(tmp_path / "requests.json")[len(good)]["reason"]

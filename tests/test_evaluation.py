@@ -7,12 +7,13 @@ import pytest
 
 from pricewright.evaluation.intervals import bootstrap_intervals
 from pricewright.evaluation.regression import residual_summary
-from pricewright.evaluation.validation import CrossValidation
+from pricewright.evaluation.validation import CrossValidation, cross_validate, learning_curve
 from pricewright.functions.normal import normal_quantile
 from pricewright.models.linear import Ridge
 from pricewright.models.trees import DecisionTree
 from pricewright.operators.frames import apply_stages
 from pricewright.queries.evaluation import bootstrap_prediction_intervals, residual_qq_points
+from pricewright.queries.inputs import offer_dataset
 from tests import by_hand
 from tests.support import assert_same_rows, frame, load, read_json, to_pandas, training_set
 
@@ -76,3 +77,17 @@ def test_cross_validation_in_other_metrics(spark, metric):
         expected = {"rmse": squared**0.5, "r2": 1 - squared / y[held_out].var(), "mae": np.abs(errors).mean()}
         assert score.held_out == pytest.approx(expected[metric])
     assert len(scores.folds) == 3
+
+
+def test_a_setting_can_be_cross_validated_within_the_test_rows(spark, small_tables):
+    dataset = offer_dataset(spark, small_tables)
+    sizes = [fold.n_held_out for fold in cross_validate(dataset.test_set, Ridge(), seed=42).folds]
+    assert sizes == [len(part) for part in np.array_split(range(dataset.test.count()), 5)]
+
+
+def test_a_random_learning_curve_closes_the_gap_between_the_errors(spark):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(200, 20))
+    curve = to_pandas(learning_curve(training_set(spark, x, x[:, 0] + random.normal(size=200)), Ridge(), 4), "step")
+    assert curve.mean_train_rows.tolist() == [40, 80, 120, 160]
+    assert (curve.valid_mse_mean - curve.train_mse_mean).is_monotonic_decreasing

@@ -8,6 +8,7 @@ import pytest
 
 from pricewright.functions.columns import as_number
 from pricewright.models.adaboost import AdaBoost, WeightedMedian
+from pricewright.models.classifiers import RandomForestClassifier
 from pricewright.models.fitted import FittedModel
 from pricewright.models.linear import ElasticNet
 from pricewright.models.neighbours import NearestNeighbours
@@ -100,6 +101,21 @@ def test_the_leaf_size_counts_rows_and_not_distinct_points(spark):
     assert leaves == [{0.0, 4.0}, {3.0}]
 
 
+def test_merging_repeated_rows_leaves_adaboost_and_forests_as_they_were(spark, crowded):
+    random = np.random.default_rng(7)
+    x = random.integers(0, 4, (3000, 2)).astype(float)
+    y = x @ [100, 10] + random.normal(0, 5, 3000)
+
+    def predictions_of(estimator, labels):
+        sets = [training_set(session, x, labels) for session in (spark, crowded)]
+        assert [train.is_large for train in sets] == [False, True]
+        return [to_pandas(estimator.fit(train).transform(train.rows), "key").prediction for train in sets]
+
+    np.testing.assert_allclose(*predictions_of(AdaBoost(n_estimators=3), y))
+    np.testing.assert_allclose(*predictions_of(RandomForest(n_estimators=25), y), atol=0.5)
+    np.testing.assert_array_equal(*predictions_of(RandomForestClassifier(n_estimators=25), x[:, 0] % 3))
+
+
 def test_support_vectors_shrug_off_gross_outliers(spark):
     x = np.linspace(-2, 2, 400)[:, None]
     y = np.sin(2 * x[:, 0]) + np.where(np.arange(400) % 20 == 0, 8.0, 0.0)
