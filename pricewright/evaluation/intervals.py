@@ -17,7 +17,7 @@ from pricewright.functions.sql import literal, quoted
 from pricewright.models.base import Estimator, TrainingSet
 from pricewright.models.batches import map_features, reduce_batches, row_products
 from pricewright.models.linear import LinearEstimator
-from pricewright.models.moments import Moments, moments_by, variables
+from pricewright.models.moments import Moments, variables
 from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.splitting import bootstrap_copies
@@ -25,7 +25,6 @@ from pricewright.runtime import checkpoint, map_concurrently, spread, store
 
 _DRAW_LEVELS = 1 << 16
 _ROWS_AT_ONCE = 128
-_POINTS_WORTH_A_TASK = 5_000
 
 
 def residual_intervals(scored: DataFrame, groups: Sequence[str], confidence: float = 0.95) -> DataFrame:
@@ -52,13 +51,13 @@ def bootstrap_intervals(
     far fewer.
     """
     levels = [(1 - confidence) / 2, (1 + confidence) / 2]
-    predicted = estimator.fit(train).transform(train.shuffled)
+    predicted = estimator.fit(train).transform(train.parallel)
     if isinstance(estimator, LinearEstimator):
         refits = [estimator.solve(moments) for moments in _resampled_moments(train, n_resamples, seed)]
         weights = np.array([[*refit.coefficients, refit.intercept] for refit in refits]).T.copy()
-        points = store(train.shuffled.select("features").distinct())
+        points = store(train.parallel.select("features").distinct())
         bounds = map_features(partial(_bounds, weights, levels), several=True)
-        per_point = spread(points.frame, points.n_rows, _POINTS_WORTH_A_TASK, "features").withColumn("bounds", bounds)
+        per_point = spread(points.frame, points.n_rows, ["features"]).withColumn("bounds", bounds)
         bounded = attach(predicted, store(per_point), ["features"])
     else:
         refit = partial(_refitted_predictions, train, estimator)
@@ -71,15 +70,15 @@ def bootstrap_intervals(
 def _refitted_predictions(train: TrainingSet, estimator: Estimator, seed: int) -> DataFrame:
     # Negative seeds keep these draws apart from that of a train/test split.
     copies = f"posexplode(array_repeat(0, {bootstrap_copies('key', -1 - seed)})) AS (copy, unused)"
-    resample = train.shuffled.selectExpr("*", copies).selectExpr("xxhash64(key, copy) AS key", "features", "label")
+    resample = train.parallel.selectExpr("*", copies).selectExpr("xxhash64(key, copy) AS key", "features", "label")
     refit = estimator.fit(TrainingSet(resample, train.width))
-    return checkpoint(refit.transform(train.shuffled).select("key", "prediction"))
+    return checkpoint(refit.transform(train.parallel).select("key", "prediction"))
 
 
 def _resampled_moments(train: TrainingSet, n_resamples: int, seed: int) -> list[Moments]:
     """The moments of every resample that is not empty."""
-    centre = train.once("moments", lambda: moments_by(train.rows)[0]).mean
-    rows = train.shuffled.selectExpr("features", "label", f"xxhash64({literal(seed)}, key) AS draw")
+    centre = train.moments.mean
+    rows = train.parallel.selectExpr("features", "label", f"xxhash64({literal(seed)}, key) AS draw")
     sums = reduce_batches(rows, partial(_resampled_products, centre, n_resamples), np.add)
     first, second = np.triu_indices(len(centre) + 1)
     products = np.empty((n_resamples, len(centre) + 1, len(centre) + 1))

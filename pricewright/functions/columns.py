@@ -83,9 +83,12 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def as_number(df: DataFrame, column: str) -> str:
-    """The column as a finite double or null; text is parsed and true counts as 1."""
+    """The column as a finite double or null; text is parsed and true counts as 1.
+
+    The expression stays valid if a saved model later meets the column under another type.
+    """
     if is_text(df, column):
-        return parse_number(quote(column))
+        return parse_number(f"string({quote(column)})")
     return finite(f"try_cast({quote(column)} AS DOUBLE)")
 
 

@@ -19,7 +19,7 @@ from pricewright.runtime import JOB_ERRORS, describe_error, map_concurrently, sm
 from pricewright.sources.folders import Folder, safe_name
 
 # The fewest and most columns that each kind of chart takes.
-_COLUMN_COUNTS = {
+COLUMN_COUNTS = {
     "histogram": (1, 1),
     "distribution": (1, 1),
     "density": (1, 1),
@@ -51,12 +51,12 @@ class Chart:
     def resolved(self, df: DataFrame) -> Chart:
         """The chart that can be drawn from `df` for this request, or a ValueError that says why not."""
         kind, columns = self.kind.lower().removesuffix("plot"), list(self.columns)
-        require_choice("chart", kind, _COLUMN_COUNTS)
+        require_choice("chart", kind, COLUMN_COUNTS)
         require_columns(df, [*columns, *self._hues])
         numeric = [column for column in columns if is_number(df, column)]
         if kind in ("pair", "heatmap", "correlation"):
             columns = numeric if columns else number_columns(df)
-        fewest, most = _COLUMN_COUNTS[kind]
+        fewest, most = COLUMN_COUNTS[kind]
         if not fewest <= len(columns) <= (most or len(columns)):
             raise ValueError(f"A {kind} chart cannot be drawn from {len(columns)} usable column(s)")
         measured = columns if kind == "scatter" else columns[-1:] if kind in _MEASURING_LAST_COLUMN else []

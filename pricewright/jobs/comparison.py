@@ -124,7 +124,7 @@ def save_with_importances(model: FittedModel, folder: Folder) -> None:
 def run_leaderboard(dataset: Dataset, output: Folder, models: Sequence[str] | None = None) -> DataFrame:
     """Rank the standard regressors, or those named, by test R2; write `results` and save `best_model`."""
     estimators = pick(sorted(models or LEADERBOARD), {**REGRESSORS, **LEADERBOARD})
-    ranked = best_first(compare_models(dataset.checkpointed(), estimators), "r2")
+    ranked = best_first(compare_models(dataset.spread_out(), estimators), "r2")
     results = results_table(output.spark, ranked, HEADLINE_METRICS).drop("status", "is_best")
     output.write_csv("results", results)
     save_with_importances(ranked[0].model, output / "best_model")

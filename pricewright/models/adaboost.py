@@ -59,7 +59,7 @@ class AdaBoost(Estimator):
 
     def _fit(self, train: TrainingSet) -> WeightedMedian:
         learner = DecisionTreeRegressor(weightCol="weight", **tree_settings(0, self.max_depth, self.seed))
-        rows = train.shuffled.selectExpr("*", "1D AS weight")
+        rows = (train.parallel if train.is_large else train.shuffled).selectExpr("*", "1D AS weight")
         trees, votes = [], []
         while len(trees) < self.n_estimators:
             if trees and len(trees) % _TREES_BETWEEN_CHECKPOINTS == 0:

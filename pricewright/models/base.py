@@ -6,18 +6,17 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable
 from dataclasses import asdict, replace
-from typing import Any, Self, TypeVar
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.aggregates import varies
+from pricewright.models.moments import Moments, moments_by
 from pricewright.operators.frames import aggregate
-from pricewright.runtime import Stored, checkpoint, partitions_for, store, task_rows
+from pricewright.runtime import Stored, checkpoint, partitions_for, spread, store, task_rows
 from pricewright.sources.folders import Folder
 
-Shared = TypeVar("Shared")
-
 # Iterative learners pay per task and per pass, so their partitions are large: enough rows to be
 # worth a task, and few enough feature values to sit in its memory.
 _FEWEST_ROWS = 40_000
@@ -37,7 +36,7 @@ class TrainingSet:
         self._shared: dict[Hashable, Any] = {} if n_rows is None else {"n_rows": n_rows}
         self._locks: dict[Hashable, threading.Lock] = {}
 
-    def once(self, name: Hashable, build: Callable[[], Shared]) -> Shared:
+    def once[Shared](self, name: Hashable, build: Callable[[], Shared]) -> Shared:
         """Build something from the rows on first use only, even if several threads ask at once."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._shared:
@@ -49,11 +48,21 @@ class TrainingSet:
         """The number of rows."""
         return self.once("n_rows", self.rows.count)
 
+    @property
+    def parallel(self) -> DataFrame:
+        """The rows in enough partitions to keep the cores busy. A large table is not moved for this."""
+        return self.once("parallel", lambda: spread(self.rows, self.n_rows, ["key"]))
+
     @property
     def shuffled(self) -> DataFrame:
         """The rows in a random order that depends only on their keys, checkpointed for many passes."""
         return self.once("shuffled", lambda: self._lay_out(self.rows, self.n_rows))
 
+    @property
+    def moments(self) -> Moments:
+        """The sufficient statistics of linear models."""
+        return self.once("moments", lambda: moments_by(self.rows)[0])
+
     @property
     def is_large(self) -> bool:
         """Whether there are enough rows for a shuffle that merges repeated ones to pay off."""
@@ -77,9 +86,11 @@ class TrainingSet:
         return self.once(("points", apart), build)
 
     def subset(self, condition: str, n_rows: int | None = None) -> TrainingSet:
-        """The rows that meet a condition. They share this set's checkpoint instead of making their own."""
+        """The rows that meet a condition. Subsets of a small set share its shuffled checkpoint."""
 
         def build() -> TrainingSet:
+            if self.is_large:
+                return TrainingSet(self.rows.where(condition), self.width, n_rows)
             part = TrainingSet(self.shuffled.where(condition), self.width, n_rows)
             part.once("shuffled", lambda: part.rows)
             return part

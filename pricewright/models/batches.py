@@ -7,15 +7,12 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain, islice
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Partial = TypeVar("Partial")
-
 _MERGE_FAN_IN = 64
 _CHUNK_ROWS = 512
 
@@ -46,7 +43,7 @@ def map_features(compute: Callable[[np.ndarray], np.ndarray], several: bool = Fa
     return F.arrow_udf(on_batch, "array<double>" if several else "double")("features")
 
 
-def reduce_partitions(
+def reduce_partitions[Partial](
     df: DataFrame,
     summarise: Callable[[Iterable[pa.RecordBatch]], Partial],
     merge: Callable[[Partial, Partial], Partial],
@@ -76,7 +73,7 @@ def reduce_partitions(
     return reduce(merge, found) if found else None
 
 
-def reduce_batches(
+def reduce_batches[Partial](
     df: DataFrame, summarise: Callable[[pa.RecordBatch], Partial], merge: Callable[[Partial, Partial], Partial]
 ) -> Partial | None:
     """`reduce_partitions` for summaries that can be taken one batch at a time."""

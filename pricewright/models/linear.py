@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pricewright.functions.numbers import finite
 from pricewright.functions.sql import literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
-from pricewright.models.moments import Moments, moments_by
+from pricewright.models.moments import Moments
 
 _TERMS_PER_METHOD = 16
 _RANK_TOLERANCE = 1e-12
@@ -67,7 +67,7 @@ class LinearEstimator(Estimator):
         return LinearModel(float(intercept), (weights + 0.0).tolist())
 
     def _fit(self, train: TrainingSet) -> LinearModel:
-        return self.solve(train.once("moments", lambda: moments_by(train.rows)[0]))
+        return self.solve(train.moments)
 
     @abstractmethod
     def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray: ...

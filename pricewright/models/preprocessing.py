@@ -22,8 +22,6 @@ from pricewright.operators.summaries import summarize
 from pricewright.runtime import checkpoint, concurrently, spread
 from pricewright.sources.folders import Folder
 
-_ROWS_WORTH_A_TASK = 5_000
-
 
 @dataclass(frozen=True)
 class PreprocessingOptions:
@@ -101,9 +99,16 @@ class Dataset:
         """The test rows as a set to fit on, for cross-validating a chosen setting within them."""
         return TrainingSet(self.test.drop("split"), self.train.width)
 
+    def spread_out(self) -> Dataset:
+        """The same data in enough partitions to keep the cores busy while costly models score it."""
+        return self._with_rows(spread(self.rows, self.train.n_rows, ["key"]))
+
     def checkpointed(self) -> Dataset:
-        """The same data computed once and spread over the cores, for jobs that fit or score repeatedly."""
-        rows = checkpoint(spread(self.rows, self.train.n_rows, _ROWS_WORTH_A_TASK, "key"))
+        """The same data, spread out and computed only once, for sources or features that are slow to read."""
+        dataset = self.spread_out()
+        return self._with_rows(checkpoint(self.rows)) if dataset.rows is self.rows else dataset
+
+    def _with_rows(self, rows: DataFrame) -> Dataset:
         return replace(self, rows=rows, train=TrainingSet(_training_part(rows), self.train.width, self.train.n_rows))
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pricewright.functions.sql import literal
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.batches import feature_matrix, map_features, reduce_batches, row_products
-from pricewright.models.moments import moments_by
 
 # Distances from the edge of the tube below this, in label deviations, are smoothed over.
 _SMOOTHING = 1e-3
@@ -60,13 +59,13 @@ class SupportVectorRegression(Estimator):
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> KernelModel:
-        n, mean, scatter = train.once("moments", lambda: moments_by(train.shuffled)[0])
+        n, mean, scatter = train.moments
         *feature_variances, label_variance = np.diag(scatter) / n
         gamma = self.gamma or float(1 / (sum(feature_variances) or 1.0))
         unit = float(np.sqrt(label_variance))
-        rows = train.shuffled.selectExpr("features", f"(label - {literal(mean[-1])}) / {literal(unit or 1.0)} AS label")
+        rows = train.parallel.selectExpr("features", f"(label - {literal(mean[-1])}) / {literal(unit or 1.0)} AS label")
 
-        drawn = train.shuffled.orderBy(F.xxhash64(F.lit(self.seed), "key")).limit(self.n_landmarks)
+        drawn = train.parallel.orderBy(F.xxhash64(F.lit(self.seed), "key")).limit(self.n_landmarks)
         landmarks = np.unique([row.features for row in drawn.collect()], axis=0)
         norm = np.pad(_design(landmarks, landmarks, gamma)[:, :-1], (0, 1)) / self.cost
 

@@ -80,7 +80,7 @@ def running_totals(
 def top_per_group(df: DataFrame, groups: Sequence[str], order: str, n: int) -> DataFrame:
     """The first `n` rows of each group under the SQL sort order `order`, numbered in `position`.
 
-    Spark applies the limit before the shuffle too, so a group brings at most `n` rows per input task.
+    Spark applies a limit of up to 1000 before the shuffle too, so a group brings at most `n` rows per task.
     """
     window = f"PARTITION BY {', '.join(quoted(groups))} ORDER BY {order}"
     return df.selectExpr("*", f"row_number() OVER ({window}) AS position").where(f"position <= {n}")

@@ -63,7 +63,8 @@ def _setting(value: Any, default: Any) -> Any:
 
 def _same_json_type(value: Any, default: Any) -> bool:
     if isinstance(default, list):
-        return isinstance(value, list) and all(not default or _same_json_type(item, default[0]) for item in value)
+        is_list = isinstance(value, (list, tuple))
+        return is_list and all(not default or _same_json_type(item, default[0]) for item in value)
     return type(value) is type(default) or {type(value), type(default)} == {int, float}
 
 

@@ -33,6 +33,8 @@ EXPRESSION_WORDS = frozenset(
 )
 _EXPRESSION_PIECE = re.compile(r"'[^'\\$]*'|`([^`$]+)`|\d+\.?\d*(?:[eE][+-]?\d+)?(?!\w)|([A-Za-z_]\w*)")
 _OPERATORS = re.compile(r"(?!.*(?:--|/\*))[\s()+*/%<>=!,.-]*", re.DOTALL)
+# The highest degree or number of bins that a plan may ask for.
+_LARGEST_COUNT = 256
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def _entries(plan: Plan) -> Iterator[tuple[str, Callable[[DataFrame, Any], Stage
         "other_transformations": (_named_expression, named.items() if isinstance(named, Mapping) else _listed(named)),
         "interaction_features": (lambda df, pair: interactions(df, [pair]), _listed(plan["interaction_features"])),
         "polynomial_features": (
-            lambda df, column: powers(df, [column], int(polynomial["degree"]), "{column}_pow{power}"),
+            lambda df, column: powers(df, [column], _count(polynomial["degree"]), "{column}_pow{power}"),
             _listed(polynomial["columns"]),
         ),
         "ratio_features": (
@@ -92,8 +94,16 @@ def _entries(plan: Plan) -> Iterator[tuple[str, Callable[[DataFrame, Any], Stage
             yield section, build, entry
 
 
-def _listed(entries: Any) -> list:
-    return entries if isinstance(entries, list) else [] if entries is None else [entries]
+def _listed(entries: Any) -> Sequence:
+    if entries is None:
+        return []
+    return entries if isinstance(entries, (list, tuple)) else [entries]
+
+
+def _count(value: Any) -> int:
+    if value not in range(1, _LARGEST_COUNT + 1):
+        raise ValueError(f"{value!r} is not a whole number from 1 to {_LARGEST_COUNT}")
+    return int(value)
 
 
 def _extracted_numbers(df: DataFrame, entry: Mapping[str, Any]) -> Stage:
@@ -123,5 +133,5 @@ def _named_expression(df: DataFrame, entry: Any) -> Stage:
 
 
 def _bins(df: DataFrame, entry: Mapping[str, Any]) -> Stage:
-    settings = {"n_bins": int(entry.get("n_bins", 5)), "strategy": entry.get("strategy", "quantile")}
+    settings = {"n_bins": _count(entry.get("n_bins", 5)), "strategy": entry.get("strategy", "quantile")}
     return Binner.fit(df, [entry["column"]], **settings, labels=entry.get("labels")).expressions(df)

@@ -9,21 +9,22 @@ from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
 
 
 def preprocessing_options(plan: str | Plan | None) -> PreprocessingOptions:
-    """The settings of a plan, with defaults for absent keys; an unknown method is a ValueError.
+    """The settings of a plan, in any letter case and with defaults for absent keys; an unknown method is a ValueError.
 
     Models cannot take gaps, so those that a strategy does not drop are always filled.
     """
     plan = read_plan(plan, DEFAULT_PLANS["preprocessing"])
     gaps, outliers, encoding = plan["missing_values"], plan["outlier_handling"], plan["categorical_encoding"]
-    require_choice("strategy", gaps["strategy"], STRATEGIES)
+    strategy = gaps["strategy"].lower()
+    require_choice("strategy", strategy, STRATEGIES)
     return PreprocessingOptions(
-        drop_incomplete_rows=gaps["strategy"] == "drop_rows",
-        max_missing_share=gaps["threshold"] if gaps["strategy"] in ("auto", "drop_columns") else 1.0,
-        numeric_fill=gaps["numeric_strategy"],
-        category_fill=gaps["categorical_strategy"],
-        outliers=outliers["method"],
+        drop_incomplete_rows=strategy == "drop_rows",
+        max_missing_share=gaps["threshold"] if strategy in ("auto", "drop_columns") else 1.0,
+        numeric_fill=gaps["numeric_strategy"].lower(),
+        category_fill=gaps["categorical_strategy"].lower(),
+        outliers=outliers["method"].lower(),
         outlier_threshold=outliers["threshold"],
-        scaling=plan["numerical_scaling"]["method"],
-        encoding=encoding["method"],
+        scaling=plan["numerical_scaling"]["method"].lower(),
+        encoding=encoding["method"].lower(),
         drop_first=encoding["drop_first"],
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.columns import as_category, as_number, is_number, is_text, require_columns
 from pricewright.functions.sql import quote
-from pricewright.jobs.charts import serve_charts
+from pricewright.jobs.charts import COLUMN_COUNTS, serve_charts
 from pricewright.jobs.comparison import Outcome, best_first, compare_models, results_table, save_with_importances
 from pricewright.jobs.exploration import explore
 from pricewright.models.classifiers import class_number
@@ -133,7 +134,7 @@ def _describe(
     else:
         findings["numeric_columns"] = explore(df, target, numeric, output, roles).collect()
     if wishes := plan["recommended_visualizations"]:
-        requests = [_chart_request(wish, target, numeric) for wish in wishes]
+        requests = [_chart_request(wish, df.columns, target, numeric) for wish in wishes]
         findings["charts"] = serve_charts(df, key, requests, output / "charts").collect()
     summary = {
         "shape": [roles.n_rows, len(df.columns)],
@@ -144,12 +145,19 @@ def _describe(
     return {"dataset_info": summary, "eda": findings}
 
 
-def _chart_request(wish: Any, target: str, numeric: Sequence[str]) -> Any:
-    """A request as given, or for a bare kind of chart, that chart of the target."""
+def _chart_request(wish: Any, columns: Sequence[str], target: str, numeric: Sequence[str]) -> Any:
+    """A request as given, or one made from the kind and the columns that a phrase names.
+
+    In a phrase such as 'screen against price', 'price' means the target. A bare kind charts the target.
+    """
     if not isinstance(wish, str):
         return wish
-    others = {"correlation": numeric, "pair": numeric, "scatter": numeric[:1]}.get(wish.lower(), [])
-    return {"kind": wish, "columns": [] if wish == "missing_values" else [*others, target]}
+    words, meanings = re.findall(r"\w+", wish.lower()), {"price": target} | {column: column for column in columns}
+    named = [meanings[word] for word in words if word in meanings]
+    kinds = [word for word in words if word.removesuffix("plot") in COLUMN_COUNTS]
+    kind = kinds[0] if kinds else {1: "histogram", 2: "scatter"}.get(len(named), wish)
+    others = {"correlation": numeric, "pair": numeric, "scatter": numeric[:1]}.get(kind, [])
+    return {"kind": kind, "columns": named if named or kind == "missing_values" else [*others, target]}
 
 
 def _modeling_section(ranked: Sequence[Outcome], plan: ModelingPlan) -> dict[str, Any]:

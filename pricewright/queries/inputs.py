@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,15 @@ def laptop_dataset(spark: SparkSession, data_dir: str, is_test: str = "FALSE") -
 def publish_price_model(spark: SparkSession, data_dir: str, output: Folder) -> Folder:
     """The folder of the ridge model that prices new laptops, fitted on the whole catalogue.
 
-    A model already in `output` is kept, so that a resumed stream goes on with the same one.
+    A complete model already in `output` is kept, so that a resumed stream goes on with the same one.
+    Each attempt saves under a new name, so that one which crashed is not in the way.
     """
-    if "model" not in output.folders_holding("model.json"):
-        dataset = laptop_dataset(spark, data_dir)
-        FittedModel(dataset.preprocessor, Ridge().fit(dataset.train)).save(output / "model")
-    return output / "model"
+    models = output / "models"
+    if complete := models.folders_holding("model.json"):
+        return models / complete[0]
+    dataset, folder = laptop_dataset(spark, data_dir), models / uuid.uuid4().hex
+    FittedModel(dataset.preprocessor, Ridge().fit(dataset.train)).save(folder)
+    return folder
 
 
 def in_layout(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:

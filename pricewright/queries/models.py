@@ -70,7 +70,7 @@ def gradient_boosting_regression(spark: SparkSession, data_dir: str, output_dir:
 
 def adaboost_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every offer's price with up to 100 trees that concentrate on the worst-predicted offers."""
-    dataset = offer_dataset(spark, data_dir).checkpointed()
+    dataset = offer_dataset(spark, data_dir).spread_out()
     model = _fit(dataset, AdaBoost())
     prices = _report_prices(_scored(dataset, model), Folder.for_run(spark, "adaboost_regression", output_dir))
     return prices.selectExpr("*", f"{len(model.trees) if model else 0} AS n_trees")
@@ -166,7 +166,7 @@ def _scored(dataset: Dataset, model: Predictor | None) -> DataFrame:
 
 
 def _predict_offers(data_dir: str, estimator: Estimator, output: Folder) -> DataFrame:
-    dataset = offer_dataset(output.spark, data_dir).checkpointed()
+    dataset = offer_dataset(output.spark, data_dir).spread_out()
     return _report_prices(_scored(dataset, _fit(dataset, estimator)), output)
 
 

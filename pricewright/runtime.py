@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, TypeVar
+from typing import Any
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -22,9 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.functions.sql import quote
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 TASK_ROWS_SETTING = "spark.pricewright.taskRows"
 BROADCAST_BYTES_SETTING = "spark.pricewright.broadcastBytes"
 
@@ -59,13 +56,15 @@ def partitions_for(spark: SparkSession, n_rows: int, smallest: int, largest: int
     return max(1, worthwhile, math.ceil(n_rows / largest))
 
 
-def spread(df: DataFrame, n_rows: int, rows_per_task: int, *keys: str) -> DataFrame:
-    """Deal a scan or checkpoint out by `keys` if it has too few partitions to use the cores for costly work.
+def spread(df: DataFrame, n_rows: int, keys: Sequence[str], rows_per_task: int = 5_000) -> DataFrame:
+    """Ready a scan or checkpoint for costly work, by dealing it out if it would leave most cores idle.
 
     A large table has more partitions than there are cores, and is returned as it is.
     """
     wanted = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task)
-    return df.repartition(wanted, *keys) if wanted > 1 and 2 * df.rdd.getNumPartitions() <= wanted else df
+    if wanted > 1 and 2 * df.rdd.getNumPartitions() <= wanted:
+        return checkpoint(df.repartition(wanted, *keys))
+    return df
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -144,7 +143,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def map_concurrently(
+def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark action per item side by side and return the results in order."""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.functions.numbers import parse_number
-from pricewright.functions.sql import array, literal, quote, quoted
+from pricewright.functions.sql import array, literal, quote
 from pricewright.operators.lookup import attach
-from pricewright.runtime import spread, store
+from pricewright.runtime import checkpoint, concurrently, spread, store
 from pricewright.sources.files import COUNTER_MARK, blank_to_null
 from pricewright.sources.folders import Folder
 
@@ -24,6 +24,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WHOLE_LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _NEXT_FIELD = literal(rf",({_FIELD})")
 _BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
+_EVIDENCE = ("is_header", "reason", "raw_line")
 _LINES_WORTH_A_TASK = 20_000
 
 
@@ -31,15 +32,16 @@ def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
     """Turn (file_id, line_no, line) rows into the columns of `schema`, one row per data line.
 
     A file's lowest line is its header. `status` is 'ok', 'bad_line' or 'bad_header'; rows that are
-    not ok have null data columns and carry their `raw_line` and a `reason` instead.
+    not ok have null data columns and carry their `raw_line` and a `reason` instead. A bad header also
+    gets a row of its own, marked by `is_header`.
     """
     columns = T.StructType.fromDDL(schema)
     without_return = "IF(endswith(line, chr(13)), left(line, length(line) - 1), line)"
     lines = lines.selectExpr("file_id", "line_no", "line", f"{without_return} AS text")
     layouts = store(_file_layouts(lines, columns.names))
     judged = (
-        attach(spread(lines, lines.count(), _LINES_WORTH_A_TASK, "file_id", "line_no"), layouts, ["file_id"])
-        .where("line_no > header_no AND text != ''")
+        attach(spread(lines, lines.count(), ["file_id", "line_no"], _LINES_WORTH_A_TASK), layouts, ["file_id"])
+        .where("IF(line_no = header_no, header_fault IS NOT NULL, text != '')")
         .selectExpr("*", f"{_split_fields('text')} AS fields")
         .selectExpr(
             "*",
@@ -54,25 +56,29 @@ def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
         "line_no",
         "CASE WHEN reason IS NULL THEN 'ok' WHEN header_fault IS NULL THEN 'bad_line' "
         "ELSE 'bad_header' END AS status",
+        "line_no = header_no AS is_header",
         "reason",
         "IF(reason IS NULL, NULL, line) AS raw_line",
         *(f"IF(reason IS NULL, get(fields, places[{i}] - 1), NULL) AS cell{i}" for i in range(len(columns))),
     )
     typed = [f"{_typed(f'cell{i}', field.dataType)} AS {quote(field.name)}" for i, field in enumerate(columns)]
-    return cells.selectExpr("file_id", "line_no", "status", *typed, "reason", "raw_line")
+    return cells.selectExpr("file_id", "line_no", "status", *typed, *_EVIDENCE)
 
 
 def ingest_uploads(lines: DataFrame, schema: str, output: Folder) -> DataFrame:
     """Write the readable lines to `loaded` and the rest to `quarantine`; return every line's outcome."""
-    parsed = store(parse_uploads(lines, schema))
-    columns = quoted(T.StructType.fromDDL(schema).names)
-    output.write_table("loaded", parsed.frame.where("status = 'ok'").select("file_id", "line_no", *columns))
-    rejected = parsed.frame.where("status != 'ok'").select("file_id", "line_no", "status", "reason", "raw_line")
-    reasons = dict(output.write_table("quarantine", rejected).groupBy("reason").count().collect())
-    output.report(
-        rows_loaded=parsed.n_rows - sum(reasons.values()), columns_loaded=len(columns), quarantined=reasons
+    parsed = checkpoint(parse_uploads(lines, schema))
+    outcomes = parsed.where("NOT is_header").drop(*_EVIDENCE)
+    loaded = outcomes.where("status = 'ok'").drop("status")
+    rejected = parsed.where("status != 'ok'").selectExpr("file_id", "line_no", "status", *_EVIDENCE)
+    counts, *_ = concurrently(
+        output.spark,
+        lambda: dict(outcomes.groupBy("status").count().collect()),
+        lambda: output.write_table("loaded", loaded),
+        lambda: output.write_table("quarantine", rejected),
     )
-    return parsed.frame.drop("reason", "raw_line")
+    output.report(rows_loaded=counts.pop("ok", 0), columns_loaded=loaded.columns, rows_quarantined=counts)
+    return outcomes
 
 
 def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from pricewright.models.fitted import FittedModel
 from pricewright.models.preprocessing import PreprocessingOptions, Preprocessor, prepare
+from pricewright.plans.documents import find_plan
 from pricewright.plans.features import fit_feature_plan
 from pricewright.plans.modeling import ModelingPlan
 from pricewright.plans.preprocessing import preprocessing_options
@@ -91,10 +92,11 @@ def test_failing_and_unsafe_entries_are_skipped(spark):
         "other_transformations": expressions | {"fine": "x + 1"},
         "text_extraction": [{"column": "title", "patterns": {"n": pattern}} for pattern in ("([0-9]", "[0-9]+")],
         "interaction_features": [["x", "absent"], ["x"]],
-        "binning": [{"column": "x", "strategy": "magic"}, "x"],
+        "polynomial_features": {"columns": ["x"], "degree": 1e12},
+        "binning": [{"column": "x", "strategy": "magic"}, {"column": "x", "n_bins": 2.5}, "x"],
     }
     recipe = fit_feature_plan(df, plan)
-    assert recipe.added == ["fine"] and len(recipe.skipped) == len(expressions) + 6
+    assert recipe.added == ["fine"] and len(recipe.skipped) == len(expressions) + 8
 
 
 def test_an_unreadable_preprocessing_plan_gives_the_defaults():
@@ -129,6 +131,13 @@ def test_preprocessing_settings(raw_rows, settings, n_train, extreme, gappy):
     np.testing.assert_allclose(np.stack(found.features[[100, 101]]), [extreme, gappy])
 
 
+def test_preprocessing_accepts_columns_that_arrive_under_another_type(spark):
+    train = frame(spark, "id int, battery string, ram int, y double", [(1, "40", 4, 1.0), (2, "n/a", 8, 2.0)])
+    fitted = prepare(train, "id", "y", ["battery", "ram"], options=PreprocessingOptions(scaling="none")).preprocessor
+    later = frame(spark, "battery double, ram string", [(55.5, "?")])
+    assert fitted.transform(later, {}).first().features == [55.5, 6.0]
+
+
 def test_preprocessing_that_leaves_no_feature_is_an_error(raw_rows):
     with pytest.raises(ValueError, match="No feature remains"):
         prepare(raw_rows, "id", "y", ["x"], ["kind"], options=PreprocessingOptions(max_missing_share=0.01))
@@ -180,6 +189,17 @@ def test_a_planned_run_survives_a_failing_model_and_saves_the_rest(spark, small_
     assert to_pandas(priced, "request_id").prediction.std() > 100
 
 
+def test_a_run_can_be_driven_by_stored_replies(spark, small_tables):
+    replies = load(small_tables, "plan_replies").dropna()
+    readable = replies[replies.reply.map(find_plan).notna()]
+    fullest = {stage: max(texts, key=lambda t: len(find_plan(t))) for stage, texts in readable.groupby("stage").reply}
+    plans = Plans(**fullest | {"modeling": '{"model_types": ["Ridge"]}'})
+    run = run_planned(spark, read_table(spark, small_tables, "offers"), None, plans, "offer_id")
+    assert run.target == "final_price" and run.results.first().test_r2 > 0.3
+    assert run.report["feature_engineering"]["features_added"]
+    assert {chart.chart for chart in run.report["eda"]["charts"]} == {"histogram", "scatter"}
+
+
 def test_default_plans_model_the_offer_price(spark, medium_tables):
     found = to_pandas(runs.planned_regression_run(spark, medium_tables), "model_name")
     offers = load(medium_tables, "offers").dropna(subset="final_price")

@@ -53,7 +53,7 @@ def test_uploads_agree_with_reading_line_by_line(any_size, medium_tables, output
     assert_same_rows(found.collect(), expected)
     n_ok = sum(row[2] == "ok" for row in expected)
     assert output.read_table("loaded").count() == read_json(tmp_path / "report.json")["rows_loaded"] == n_ok
-    assert output.read_table("quarantine").dropna().count() == len(expected) - n_ok > 0
+    assert output.read_table("quarantine").where("NOT is_header").dropna().count() == len(expected) - n_ok > 0
 
 
 def test_odd_upload_lines(spark):
@@ -74,8 +74,9 @@ def test_odd_upload_lines(spark):
     ]
     uploads = frame(spark, "file_id int, line_no int, line string", lines)
     parsed = parse_uploads(uploads, "seller_note string, price double")
+    assert rows_of(parsed.where("is_header").select("file_id", "raw_line")) == [(2, "price,Price"), (3, '"price')]
     assert_same_rows(
-        parsed.drop("reason", "raw_line").collect(),
+        parsed.where("NOT is_header").drop("is_header", "reason", "raw_line").collect(),
         [
             (1, 6, "ok", 'a, "b" \\', 1000.0),
             (1, 8, "ok", None, None),
