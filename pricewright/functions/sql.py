@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import numbers
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain, count
+from itertools import batched, chain, count
 from typing import Any
 
 # Quotes and backslashes are escaped differently depending on parser settings, and `${...}` is substituted.
 _SPECIAL_IN_TEXT = frozenset("'\\$")
+# A longer chain of one operator is bracketed in parts, or it would nest too deeply for the analyzer.
+_LONGEST_CHAIN = 32
 
 
 def quote(name: str) -> str:
@@ -56,12 +58,12 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
 
 def total(terms: Sequence[str]) -> str:
     """The sum of the terms, 0 if there are none."""
-    return _balanced("+", terms) if terms else "0"
+    return _chained("+", terms) if terms else "0"
 
 
 def all_of(conditions: Sequence[str]) -> str:
     """The conjunction of the conditions, true if there are none."""
-    return _balanced("AND", conditions) if conditions else "TRUE"
+    return _chained("AND", conditions) if conditions else "TRUE"
 
 
 def stacked(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
@@ -70,9 +72,7 @@ def stacked(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
     return f"stack({len(rows)}, {cells}) AS ({', '.join(quoted(names))})"
 
 
-def _balanced(operator: str, terms: Sequence[str]) -> str:
-    # A chain of thousands of terms would nest too deeply for the analyzer.
-    if len(terms) == 1:
-        return f"({terms[0]})"
-    middle = len(terms) // 2
-    return f"({_balanced(operator, terms[:middle])} {operator} {_balanced(operator, terms[middle:])})"
+def _chained(operator: str, terms: Sequence[str]) -> str:
+    if len(terms) > _LONGEST_CHAIN:
+        return _chained(operator, [_chained(operator, part) for part in batched(terms, _LONGEST_CHAIN)])
+    return "(" + f" {operator} ".join(f"({term})" for term in terms) + ")"

@@ -29,6 +29,7 @@ class WeightedMedian(Predictor):
     votes: Sequence[float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        # Each `finite` becomes a method of its own, so a hundred trees still compile.
         ballots = array(
             f"named_struct('value', {finite(tree)}, 'vote', {literal(vote)})"
             for tree, vote in zip(self.trees, self.votes)

@@ -67,7 +67,9 @@ class LogisticRegression(Estimator):
     tolerance: float = 1e-10
 
     def _fit(self, train: TrainingSet) -> SoftmaxModel:
-        _count_classes(train)
+        # A two-class pass is so cheap that merging repeated rows first would cost more than it saves.
+        is_binary = _count_classes(train) == 2
+        rows = train.rows.selectExpr("*", "1D AS weight") if is_binary else train.points(apart="label").frame
         model = classification.LogisticRegression(
             featuresCol="_vector",
             weightCol="weight",
@@ -75,7 +77,7 @@ class LogisticRegression(Estimator):
             standardization=False,
             tol=self.tolerance,
             maxIter=500,
-        ).fit(with_vectors(train.points(apart="label").frame))
+        ).fit(with_vectors(rows))
         intercepts, coefficients = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
         if len(intercepts) == 1:
             intercepts, coefficients = np.pad(intercepts, (1, 0)), np.pad(coefficients, ((1, 0), (0, 0)))

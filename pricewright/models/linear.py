@@ -19,7 +19,10 @@ from pricewright.functions.sql import literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.moments import Moments
 
+# A written-out sum runs four times faster than a loop over the array, but a long one is slow to plan.
+_MOST_UNROLLED_TERMS = 256
 _TERMS_PER_METHOD = 16
+
 _RANK_TOLERANCE = 1e-12
 _STEP_TOLERANCE = 1e-12
 _MAX_STEPS = 50_000
@@ -35,6 +38,9 @@ class LinearModel(Predictor):
     @property
     def expression(self) -> str:
         """The prediction as a SQL expression over `features`."""
+        if len(self.coefficients) > _MOST_UNROLLED_TERMS:
+            products = f"zip_with(features, {literal(self.coefficients)}, (feature, weight) -> feature * weight)"
+            return f"aggregate({products}, {literal(self.intercept)}, (so_far, term) -> so_far + term)"
         terms = [f"get(features, {i}) * {literal(weight)}" for i, weight in enumerate(self.coefficients) if weight]
         # Each `finite` becomes a method of its own, so a wide model still compiles.
         return total([literal(self.intercept), *(finite(total(part)) for part in batched(terms, _TERMS_PER_METHOD))])

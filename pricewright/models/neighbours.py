@@ -33,7 +33,7 @@ _Cells = int | tuple[int, float, "_Cells", "_Cells"]
 
 # Cell borders come from a sample. It affects only how even the cells are, never the result.
 _SAMPLE_PER_CELL = 32
-_LARGEST_SAMPLE = 8_000_000
+_LARGEST_SAMPLE_BYTES = 64 << 20
 _DISTANCE_DECIMALS = 9
 _DISTANCE_SLACK = 2e-9
 _DISTANCES_AT_ONCE = 1 << 18
@@ -109,7 +109,7 @@ class NeighbourModel(Predictor):
         if n_points <= cell_size:
             return 0
         per_cell = max(_SAMPLE_PER_CELL, 4 * k)
-        share = min(per_cell / cell_size, _LARGEST_SAMPLE * 8 / self.points.n_bytes)
+        share = min(per_cell / cell_size, _LARGEST_SAMPLE_BYTES / self.points.n_bytes)
         sample = self.points.frame.where(f"{uniform_draw('key', 0)} < {literal(share)}").select("features")
         sampled = sample.toArrow()["features"]
         return _cut(feature_matrix(sampled), per_cell, count()) if len(sampled) else 0
@@ -140,7 +140,9 @@ class NeighbourModel(Predictor):
 
 def _cut(sample: np.ndarray, per_cell: int, numbers: Iterator[int]) -> _Cells:
     """Halve the sample along its widest axis until the parts are small; none gets under a quarter cell."""
-    for axis in np.argsort(-sample.var(axis=0)).tolist() if len(sample) > per_cell else ():
+    if len(sample) <= per_cell:
+        return next(numbers)
+    for axis in np.argsort(-sample.var(axis=0)).tolist():
         values = np.sort(sample[:, axis])
         steps = np.flatnonzero(np.diff(values)) + 1
         steps = steps[np.minimum(steps, len(values) - steps) >= per_cell // 4]

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from pricewright.functions.columns import as_category, as_number, is_missing, require_columns
-from pricewright.functions.sql import aliased, all_of, array, literal, quote, quoted
+from pricewright.functions.sql import aliased, all_of, array, literal, quote
 from pricewright.models.base import TrainingSet
 from pricewright.operators import encoding, missing, scaling
 from pricewright.operators.categories import RareCategoryMerger, Vocabulary, vocabularies
@@ -138,34 +138,42 @@ def prepare(
         lambda: _fit_numbers(train, numeric, options),
         lambda: _fit_categories(train, categorical, options),
     )
-    names, sources = numbers.names + categories.names, numbers.sources + categories.sources
-    if not names:
+    blocks = [*numbers.blocks, *categories.blocks]
+    if not blocks:
         raise ValueError("No feature remains after preprocessing")
     preprocessor = Preprocessor(
-        inputs=[column for column in df.columns if column in sources],
+        inputs=[block.source for block in blocks if block.source in df.columns],
         stages=[*numbers.stages, *categories.stages],
-        features=f"concat({', '.join(numbers.blocks + categories.blocks)})",
-        feature_names=names,
-        feature_sources=sources,
+        features=f"concat({', '.join(block.values for block in blocks)})",
+        feature_names=[name for block in blocks for name in block.names],
+        feature_sources=[block.source for block in blocks for _ in block.names],
     )
     used = rows.where(f"_split = 'test' OR {usable}")
     prepared = preprocessor.transform(used, {name.lstrip("_"): name for name in carried})
+    n_train = max(numbers.n_rows, categories.n_rows)
     return Dataset(
         replace(preprocessor, stages=[*derived, *preprocessor.stages]),
         prepared,
-        TrainingSet(_training_part(prepared), len(names), max(numbers.n_rows, categories.n_rows)),
+        TrainingSet(_training_part(prepared), len(preprocessor.feature_names), n_train),
     )
 
 
+@dataclass(frozen=True)
+class _Block:
+    """The features that come from one column; `values` is an array expression."""
+
+    source: str
+    names: Sequence[str]
+    values: str
+
+
 @dataclass(frozen=True)
 class _Branch:
-    """The fitted numeric or categorical half of a preprocessor; `blocks` are array expressions."""
+    """The fitted numeric or categorical half of a preprocessor, and the training rows it counted."""
 
     n_rows: int
-    stages: list[Stage]
-    blocks: list[str]
-    names: list[str]
-    sources: list[str]
+    stages: Sequence[Stage] = ()
+    blocks: Sequence[_Block] = ()
 
 
 def _training_part(rows: DataFrame) -> DataFrame:
@@ -190,7 +198,7 @@ def _fit_numbers(train: DataFrame, columns: Sequence[str], options: Preprocessin
     n_rows = max((summary.n_rows for summary in found.values()), default=0)
     kept = [column for column in columns if found[column].missing_share <= options.max_missing_share]
     if not kept:
-        return _Branch(n_rows, [], [], [], [])
+        return _Branch(n_rows)
 
     if options.numeric_fill == "mean":
         learned = {column: found[column].mean for column in kept}
@@ -212,7 +220,7 @@ def _fit_numbers(train: DataFrame, columns: Sequence[str], options: Preprocessin
     if options.scaling != "none":
         scaler = Scaler.fit(train, kept, options.scaling, summaries)
         stages.append({column: scaler.scaled(column, quote(column)) for column in kept})
-    return _Branch(n_rows, stages, [array(quoted(kept))], kept, kept)
+    return _Branch(n_rows, stages, [_Block(column, [column], array([quote(column)])) for column in kept])
 
 
 def _fit_categories(train: DataFrame, columns: Sequence[str], options: PreprocessingOptions) -> _Branch:
@@ -225,26 +233,24 @@ def _fit_categories(train: DataFrame, columns: Sequence[str], options: Preproces
         texts = RareCategoryMerger(common).expressions(train)
         kept = {column: values.merged(common[column]) for column, values in kept.items()}
 
-    branch = _Branch(n_rows, [{}], [], [], [])
-    for column, values in kept.items():
-        fill = missing.UNKNOWN if options.category_fill == "constant" else values.most_frequent
-        block, names = _encode(column, values.filled(fill), options) if fill is not None else ("", [])
-        if names:
-            branch.stages[0][column] = f"coalesce({texts[column]}, {literal(fill)})"
-            branch.blocks.append(block)
-            branch.names.extend(names)
-            branch.sources.extend([column] * len(names))
-    return branch
+    if options.category_fill == "constant":
+        fills = dict.fromkeys(kept, missing.UNKNOWN)
+    else:
+        fills = {column: values.most_frequent for column, values in kept.items() if values.counts}
+    encoded = (_encode(column, kept[column].filled(fill), options) for column, fill in fills.items())
+    blocks = [block for block in encoded if block.names]
+    filled = {block.source: f"coalesce({texts[block.source]}, {literal(fills[block.source])})" for block in blocks}
+    return _Branch(n_rows, [filled], blocks)
 
 
-def _encode(column: str, vocabulary: Vocabulary, options: PreprocessingOptions) -> tuple[str, list[str]]:
-    """A column's block of the feature array and its names. An unseen value gives zeros, or code -1."""
+def _encode(column: str, vocabulary: Vocabulary, options: PreprocessingOptions) -> _Block:
+    """A column as indicators or as one code. An unseen value gives zeros, or the code -1."""
     values = list(vocabulary.counts)
-    as_code = options.encoding == "label" or (options.encoding == "auto" and len(values) >= encoding.LABEL_FROM)
-    values = values if as_code else values[int(options.drop_first) :]
-    position, n = f"int(array_position({literal(values)}, {quote(column)}))", len(values)
-    if as_code:
-        return f"array(double({position} - 1))", [column]
+    if options.encoding == "label" or (options.encoding == "auto" and len(values) >= encoding.LABEL_FROM):
+        return _Block(column, [column], f"array(double(array_position({literal(values)}, {quote(column)}) - 1))")
+    values = values[1:] if options.drop_first else values
+    n = len(values)
     # A window that slides over a constant 0..0 1 0..0 keeps the plan small and inside generated code.
     strip = f"concat(array_repeat(0D, {n - 1}), array(1D), array_repeat(0D, {n}))"
-    return f"slice({strip}, {n + 1} - {position}, {n})", [f"{column}_{value}" for value in values]
+    start = f"{n + 1} - int(array_position({literal(values)}, {quote(column)}))"
+    return _Block(column, [f"{column}_{value}" for value in values], f"slice({strip}, {start}, {n})")

@@ -126,7 +126,9 @@ def _group_tables(df: DataFrame, group: str, values: Sequence[str], statistics:
         if statistic != "median"
     }
     tables = [aggregate(rows, ["_group"], mergeable)] if mergeable else []
-    for index, value in enumerate(values if "median" in statistics else ()):
-        summary = Distribution(rows.selectExpr("_group", f"v{index} AS value"), ["_group"]).summary()
-        tables.append(summary.selectExpr("_group", f"median AS {quote(f'{value}_by_{group}_median')}"))
+    if "median" in statistics:
+        for index, value in enumerate(values):
+            distribution = Distribution(rows.selectExpr("_group", f"v{index} AS value"), ["_group"])
+            name = f"{value}_by_{group}_median"
+            tables.append(distribution.summary({name: 0.5}).selectExpr("_group", quote(name)))
     return [store(table) for table in tables]

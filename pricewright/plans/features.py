@@ -54,16 +54,20 @@ class FeatureRecipe:
         return apply_stages(df, self.stages)
 
 
-def fit_feature_plan(df: DataFrame, plan: str | Plan | None, reserved: Sequence[str] = ()) -> FeatureRecipe:
-    """Work out the features of a plan; bin edges are learned from `df`.
+def fit_feature_plan(
+    df: DataFrame, plan: str | Plan | None, is_training: str = "TRUE", reserved: Sequence[str] = ()
+) -> FeatureRecipe:
+    """Work out the features of a plan. Bin edges are learned from the rows that meet `is_training`.
 
     Extracted numbers and named expressions come first, so that the other entries can build on them.
-    An entry that fails, or would replace a column or take a `reserved` name, is recorded and skipped.
+    An entry is recorded and skipped if it fails, would replace a column or uses a `reserved` one,
+    such as the target.
     """
+    df, train = df.drop(*reserved), df.where(is_training).drop(*reserved)
     stages, skipped = [], []
     for section, build, entry in _entries(read_plan(plan, DEFAULT_PLANS["feature"])):
         try:
-            stage = build(df, entry)
+            stage = build(apply_stages(train, stages) if section == "binning" else df, entry)
             if taken := {name.lower() for name in stage} & {name.lower() for name in [*df.columns, *reserved]}:
                 raise ValueError(f"The table already has {', '.join(sorted(taken))}")
             df = with_expressions(df, stage)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 
-from pricewright.evaluation.validation import CrossValidation
-from pricewright.models.base import Estimator, TrainingSet
+from pricewright.models.base import Estimator
 from pricewright.models.catalog import REGRESSORS
 from pricewright.models.classifiers import GradientBoostingClassifier, LogisticRegression, RandomForestClassifier
-from pricewright.operators.splitting import shuffled_folds
 from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
-from pricewright.tuning.search import grid_search
+from pricewright.tuning.search import GridSearched
 from pricewright.tuning.spaces import Grid
 
 # A model type is recognised by the first of these fragments in its name, letters only and lower-cased.
@@ -62,14 +59,10 @@ _DEFAULT_CLASSIFICATION_PLAN = {
 
 @dataclass(frozen=True)
 class ModelingPlan:
-    """The `estimators` by name, the `metrics`, of which the first picks the winner, and what was `ignored`.
-
-    `grids` holds the parameter values that the plan lists for a model.
-    """
+    """The `estimators` by name, the `metrics`, of which the first picks the winner, and what was `ignored`."""
 
     estimators: Mapping[str, Estimator]
     metrics: Sequence[str]
-    grids: Mapping[str, Grid]
     ignored: Sequence[str]
 
     @classmethod
@@ -84,31 +77,27 @@ class ModelingPlan:
         if not estimators:
             raise ValueError(f"None of the model types {plan['model_types']} is known for this target")
         wanted = {name: _recognise(name, metrics) for name in plan["evaluation_metrics"]}
+        chosen = list(dict.fromkeys(filter(None, wanted.values()))) or defaults["evaluation_metrics"]
         ignored = [name for name, match in (found | wanted).items() if match is None]
 
-        grids, ranges = {}, plan["hyperparameter_ranges"]
-        for spelled, grid in ranges.items() if isinstance(ranges, Mapping) else ():
+        for spelled, ranges in _as_mapping(plan["hyperparameter_ranges"]).items():
             name, estimator = _recognise(spelled, models) or (None, None)
-            if name in estimators and isinstance(grid, Mapping):
-                grids[name] = _usable_part(grid, estimator)
-                ignored += [f"{spelled}.{parameter}" for parameter in grid if parameter not in grids[name]]
-        chosen = list(dict.fromkeys(filter(None, wanted.values()))) or defaults["evaluation_metrics"]
-        return cls(estimators, chosen, grids, ignored)
-
-    def tuned(self, train: TrainingSet) -> dict[str, Estimator]:
-        """The estimators, each with the setting of its grid that cross-validates best on `train`."""
-        metric = self.metrics[0] if self.metrics[0] in _REGRESSION_METRICS else "accuracy"
-
-        def validation() -> CrossValidation:
-            return train.once("folds", lambda: CrossValidation(train, shuffled_folds(train.rows, "key"), metric))
-
-        estimators = dict(self.estimators)
-        for name, grid in self.grids.items():
-            if math.prod(map(len, grid.values())) == 1:
-                estimators[name] = replace(estimators[name], **{p: values[0] for p, values in grid.items()})
-            else:
-                estimators[name] = grid_search(validation(), estimators[name], grid).best_estimator
-        return estimators
+            if name in estimators:
+                grid = _usable_part(_as_mapping(ranges), estimator)
+                ignored += [f"{spelled}.{parameter}" for parameter in _as_mapping(ranges) if parameter not in grid]
+                estimators[name] = _with_grid(estimator, grid, "accuracy" if classification else chosen[0])
+        return cls(estimators, chosen, ignored)
+
+
+def _with_grid(estimator: Estimator, grid: Grid, metric: str) -> Estimator:
+    """A search over the grid, or simply its setting if it has only one."""
+    if any(len(values) > 1 for values in grid.values()):
+        return GridSearched(estimator, grid, metric)
+    return replace(estimator, **{parameter: values[0] for parameter, values in grid.items()})
+
+
+def _as_mapping(value: object) -> Mapping:
+    return value if isinstance(value, Mapping) else {}
 
 
 def _usable_part(grid: Mapping[str, object], estimator: Estimator) -> Grid:

@@ -10,12 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.columns import as_category, as_number, is_number, is_text, require_columns
-from pricewright.functions.sql import quote
+from pricewright.functions.sql import quote, quoted
 from pricewright.jobs.charts import COLUMN_COUNTS, serve_charts
 from pricewright.jobs.comparison import Outcome, best_first, compare_models, results_table, save_with_importances
 from pricewright.jobs.exploration import explore
 from pricewright.models.classifiers import class_number
-from pricewright.models.preprocessing import prepare
+from pricewright.models.preprocessing import Dataset, prepare
 from pricewright.operators.categories import vocabularies
 from pricewright.operators.outliers import iqr_outliers
 from pricewright.operators.profiling import infer_roles, resolve_target
@@ -76,22 +76,21 @@ def run_planned(
     value = as_category(df, target) if classification else as_number(df, target)
     labelled = df.where(f"{value} IS NOT NULL")
     is_test = is_test or random_split(labelled, key)
-    train = labelled.where(f"({is_test}) IS NOT TRUE")
-    recipe = fit_feature_plan(train.drop(key, target), plans.feature, reserved=[key, target])
+    is_training = f"{value} IS NOT NULL AND ({is_test}) IS NOT TRUE"
+    recipe = fit_feature_plan(df, plans.feature, is_training, reserved=[key, target])
 
     def model() -> tuple[list[Outcome], dict[str, Any]]:
-        unwanted = set(df.columns).difference(dataset_plan["feature_columns"] or df.columns)
-        roles = infer_roles(recipe.transform(train).drop(key, target, *unwanted))
-        classes = list(vocabularies(train, [target])[target].counts) if classification else None
-        # A class that only test rows have gets a number of its own, which no model predicts.
-        label = f"coalesce({class_number(df, target, classes)}, {len(classes)})" if classification else value
+        train, label, classes = df.where(is_training), value, None
+        if classification:
+            classes = list(vocabularies(train, [target])[target].counts)
+            # A class that only test rows have gets a number of its own, which no model predicts.
+            label = f"coalesce({class_number(df, target, classes)}, {len(classes)})"
+        inputs = [column for column in dataset_plan["feature_columns"] or df.columns if column not in (key, target)]
+        roles = infer_roles(recipe.transform(train).selectExpr(*quoted([*inputs, *recipe.added])))
         numeric, categorical = roles.having("numeric"), roles.having("categorical", "binary")
-        dataset = prepare(labelled, key, label, numeric, categorical, is_test, options, recipe.stages).checkpointed()
-        outcomes = compare_models(dataset, modeling.tuned(dataset.train), classes, keep_going=True)
-        fitted = [outcome for outcome in outcomes if outcome.model]
-        map_concurrently(spark, lambda o: save_with_importances(o.model, output / "models" / o.name), fitted)
+        dataset = prepare(labelled, key, label, numeric, categorical, is_test, options, recipe.stages)
         section = {"settings": asdict(options), "feature_names": dataset.preprocessor.feature_names, "classes": classes}
-        return best_first(outcomes, modeling.metrics[0]), section
+        return _train_and_save(dataset, modeling, classes, output / "models"), section
 
     (ranked, preprocessing), described, engineered = concurrently(
         spark,
@@ -114,6 +113,14 @@ def run_planned(
     return PlannedRun(target, results, report)
 
 
+def _train_and_save(dataset: Dataset, plan: ModelingPlan, classes: list[str] | None, output: Folder) -> list[Outcome]:
+    """Train the plan's models, save those that did not fail, and rank all by the plan's first metric."""
+    outcomes = compare_models(dataset.checkpointed(), plan.estimators, classes, keep_going=True)
+    fitted = [outcome for outcome in outcomes if outcome.model]
+    map_concurrently(output.spark, lambda outcome: save_with_importances(outcome.model, output / outcome.name), fitted)
+    return best_first(outcomes, plan.metrics[0])
+
+
 def _holds_numbers(df: DataFrame, column: str) -> bool:
     if is_text(df, column):
         return infer_roles(df.select(quote(column))).roles[column] == "numeric"

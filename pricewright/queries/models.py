@@ -140,13 +140,16 @@ def price_segments_kmeans(spark: SparkSession, data_dir: str, output_dir: str |
 def _coefficients(dataset: Dataset, estimators: Mapping[str, LinearEstimator]) -> DataFrame:
     """Fit and test all estimators from one pass that takes the moments of both splits."""
     by_split = moments_by(dataset.rows, "split = 'test'")
-    train, test, rows = by_split.get(0), by_split.get(1), []
-    for name, estimator in estimators.items() if train else ():
+    train, test = by_split.get(0), by_split.get(1)
+    schema = "model_name string, term string, coefficient double, test_rmse double"
+    if train is None:
+        return small_frame(dataset.train.spark, [], schema)
+    rows = []
+    for name, estimator in estimators.items():
         model = estimator.solve(train)
         shared = {"model_name": name, "test_rmse": math.sqrt(model.mean_squared_error(test)) if test else None}
         terms = dict(zip(dataset.preprocessor.feature_names, model.coefficients), intercept=model.intercept)
         rows += [shared | {"term": term, "coefficient": value} for term, value in terms.items()]
-    schema = "model_name string, term string, coefficient double, test_rmse double"
     return small_frame(dataset.train.spark, rows, schema)
 
 

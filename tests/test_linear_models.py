@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricewright.models.linear import Lasso, LeastSquares
+from pricewright.models.linear import Lasso, LeastSquares, LinearModel
 from pricewright.models.moments import moments_by
 from pricewright.queries import evaluation, models
 from pricewright.queries.inputs import SPECS
@@ -103,3 +103,10 @@ def test_learning_curve(spark, tables, request):
             fits.append([fitted.sum(), *(by_hand.mse(model, x[side], y[side]) for side in (fitted, held_out))])
         mean, std = np.mean(fits, axis=0), np.std(fits, axis=0)
         np.testing.assert_allclose(found.loc[step], [mean[0], mean[1], std[1], mean[2], std[2]])
+
+
+@pytest.mark.parametrize("width", [100, 300])
+def test_wide_models_predict_the_dot_product(spark, width):
+    x, weights = np.random.default_rng(width).normal(size=(5, width)), np.linspace(-1, 1, width)
+    scored = LinearModel(2.0, weights.tolist()).transform(training_set(spark, x, np.zeros(5)).rows)
+    np.testing.assert_allclose(to_pandas(scored, "key").prediction, x @ weights + 2)

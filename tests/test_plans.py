@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pricewright.models.fitted import FittedModel
+from pricewright.models.linear import Ridge
 from pricewright.models.preprocessing import PreprocessingOptions, Preprocessor, prepare
 from pricewright.plans.documents import find_plan
 from pricewright.plans.features import fit_feature_plan
@@ -17,7 +18,8 @@ from pricewright.plans.replies import parse_replies
 from pricewright.plans.run import Plans, run_planned
 from pricewright.queries import runs
 from pricewright.sources.tables import read_table
-from tests.support import frame, load, read_json, to_pandas
+from pricewright.tuning.search import GridSearched
+from tests.support import frame, load, read_json, rows_of, to_pandas
 
 DEFAULT_MODELS = ["LinearRegression", "Ridge", "Lasso", "RandomForestRegressor"]
 REPLIES = [
@@ -99,6 +101,14 @@ def test_failing_and_unsafe_entries_are_skipped(spark):
     assert recipe.added == ["fine"] and len(recipe.skipped) == len(expressions) + 8
 
 
+def test_plans_learn_from_training_rows_but_must_work_on_all(spark):
+    df = frame(spark, "id int, x double", [(1, 2.0), (2, 4.0), (3, 0.0), (4, 100.0)])
+    plan = {"other_transformations": {"inverse": "1 / x"}, "binning": {"column": "x", "n_bins": 2, "labels": "ranges"}}
+    recipe = fit_feature_plan(df, plan, is_training="id <= 2", reserved=["id"])
+    assert recipe.added == ["x_binned"]
+    assert [row[2] for row in rows_of(recipe.transform(df).orderBy("id"))] == ["2.00-3.00", "3.00-4.00"] * 2
+
+
 def test_an_unreadable_preprocessing_plan_gives_the_defaults():
     assert preprocessing_options("try again later") == PreprocessingOptions(max_missing_share=0.5, outliers="clip")
     with pytest.raises(ValueError, match="scaling must be one of"):
@@ -159,7 +169,7 @@ def test_models_and_metrics_are_recognised_in_loose_spelling():
     }
     plan = ModelingPlan.read(names, classification=False)
     assert (list(plan.estimators), plan.metrics) == (["RandomForest", "Ridge"], ["r2", "rmse"])
-    assert plan.grids == {"Ridge": {"alpha": [1, 2]}}
+    assert plan.estimators["Ridge"] == GridSearched(Ridge(), {"alpha": [1, 2]}, "r2")
     assert plan.ignored == ["Crystal Ball", "accuracy", "Ridge Regression.solver"]
     with pytest.raises(ValueError, match="None of the model types"):
         ModelingPlan.read({"model_types": ["Ridge"]}, classification=True)
@@ -175,7 +185,7 @@ def test_a_planned_run_survives_a_failing_model_and_saves_the_rest(spark, small_
         preprocessing="The planner is busy",
         modeling={
             "model_types": ["DecisionTreeRegressor", "Ridge"],
-            "hyperparameter_ranges": {"DecisionTree": {"max_depth": [-1]}, "Ridge": {"alpha": [1, 1e9]}},
+            "hyperparameter_ranges": {"DecisionTree": {"max_depth": [-1, -2]}, "Ridge": {"alpha": [1, 1e9]}},
         },
     )
     run = run_planned(spark, f"{small_tables}/laptops.parquet", output.path, plans, key="laptop_id")
