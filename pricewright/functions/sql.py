@@ -72,6 +72,16 @@ def stacked(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
     return f"stack({len(rows)}, {cells}) AS ({', '.join(quoted(names))})"
 
 
+def fingerprint(*values: str) -> dict[str, str]:
+    """Two named 64-bit hashes that stand in for the values, so that a shuffle moves 16 bytes a row.
+
+    Among a trillion different rows, the chance that any two share both is about 1e-15.
+    """
+    # The hash skips nulls, so on its own it would confuse (null, 1) with (1, null).
+    parts = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    return {"_high": f"xxhash64(1, {parts})", "_low": f"xxhash64(2, {parts})"}
+
+
 def _chained(operator: str, terms: Sequence[str]) -> str:
     if len(terms) > _LONGEST_CHAIN:
         return _chained(operator, [_chained(operator, part) for part in batched(terms, _LONGEST_CHAIN)])

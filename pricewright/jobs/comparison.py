@@ -45,7 +45,9 @@ class Outcome:
 def split_scores(scored: DataFrame, classes: Sequence[str] | None = None) -> dict[str, float | None]:
     """`n_train`, `n_test` and every metric as `train_<metric>` and `test_<metric>`."""
     if classes:
-        chances = {number: f"get(probabilities, {number})" for number in range(len(classes))}
+        # With two classes both curves have the same area, so one is enough.
+        curves = [1] if len(classes) == 2 else range(len(classes))
+        chances = {number: f"get(probabilities, {number})" for number in curves}
         metrics = classification_metrics(checkpoint(scored.drop("key", "features")), ["split"], chances)
     else:
         metrics = regression_metrics(scored, ["split"])

@@ -129,7 +129,10 @@ class NeighbourModel(Predictor):
             groups = ["cell", "shard"]
         # Set by rows, because sizing tasks by bytes would put this small but costly input into too few.
         n_tasks = partitions_for(spark, points.n_rows + visitors.n_rows, smallest=10_000, largest=1_000_000)
-        residents, guests = (side.repartition(n_tasks, *groups).groupBy(*groups) for side in (residents, guests))
+        # Both sides may stem from one table; naming their columns anew lets Spark tell them apart.
+        residents, guests = (
+            side.toDF(*side.columns).repartition(n_tasks, *groups).groupBy(*groups) for side in (residents, guests)
+        )
         key_type = points.frame.schema["key"].dataType.simpleString()
         nearest = f"array<struct<distance: double, key: {key_type}, label: double>>"
         return residents.cogroup(guests).applyInArrow(

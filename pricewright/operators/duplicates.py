@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.columns import comparable, fingerprint, is_floating
-from pricewright.functions.sql import aliased, literal, quote, quoted, stacked
+from pricewright.functions.columns import comparable, is_floating
+from pricewright.functions.sql import aliased, fingerprint, literal, quote, quoted, stacked
 from pricewright.operators.frames import aggregate
 from pricewright.operators.steps import require_choice
 
@@ -20,7 +20,8 @@ KEEP_MODES = ("first", "last", "none")
 
 def count_distinct_rows(df: DataFrame) -> int:
     """The number of different rows."""
-    return df.selectExpr(*fingerprint(df, df.columns)).toDF("high", "low").distinct().count()
+    hashes = fingerprint(*(comparable(df, column) for column in df.columns))
+    return df.selectExpr(*aliased(hashes)).distinct().count()
 
 
 def deduplicate(df: DataFrame, key: str, subset: Sequence[str] | None = None, keep: str = "first") -> DataFrame:

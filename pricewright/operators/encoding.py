@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 
 from pricewright.functions.columns import as_category, is_boolean, is_number
-from pricewright.functions.sql import aliased, literal, quote, quoted, unused_name
+from pricewright.functions.sql import aliased, fingerprint, literal, quote, quoted, unused_name
 from pricewright.operators.categories import Vocabulary, vocabularies
 from pricewright.operators.frames import Stage, with_expressions
 from pricewright.operators.lookup import attach
@@ -36,18 +36,20 @@ class Encoded:
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by the zero-based position of its text among the sorted distinct texts.
 
-    The dictionaries stay distributed, so a column may have as many values as rows.
+    The dictionaries stay distributed, so a column may have as many values as rows. They are keyed by
+    fingerprints, so long texts travel only to be sorted and not again to be joined.
     """
     texts = {column: f"coalesce({as_category(df, column)}, {literal(MISSING_LABEL)})" for column in columns}
 
     def dictionary(column: str) -> Stored:
-        distinct = store(df.selectExpr(f"{texts[column]} AS _text").distinct())
-        return store(row_numbers(distinct, [], ["_text"]).selectExpr("_text", "position - 1 AS _code"))
+        in_order = row_numbers(store(df.selectExpr(f"{texts[column]} AS text").distinct()), [], ["text"])
+        return store(in_order.selectExpr(*aliased(fingerprint("text")), "position - 1 AS _code"))
 
     encoded = df
     for column, codes in zip(columns, map_concurrently(df.sparkSession, dictionary, columns)):
-        looked_up = attach(encoded.selectExpr("*", f"{texts[column]} AS _text"), codes, ["_text"])
-        encoded = with_expressions(looked_up, {column: "_code"}).drop("_text", "_code")
+        keys = fingerprint(texts[column])
+        looked_up = attach(with_expressions(encoded, keys), codes, list(keys))
+        encoded = with_expressions(looked_up, {column: "_code"}).drop(*keys, "_code")
     return encoded
 
 

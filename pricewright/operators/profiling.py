@@ -12,7 +12,6 @@ from pricewright.functions.columns import (
     as_category,
     as_number,
     comparable,
-    fingerprint,
     is_boolean,
     is_missing,
     is_nested,
@@ -22,7 +21,7 @@ from pricewright.functions.columns import (
 )
 from pricewright.functions.dates import parse_time
 from pricewright.functions.numbers import parse_number, percent
-from pricewright.functions.sql import aliased, array, literal, quote, stacked
+from pricewright.functions.sql import aliased, array, fingerprint, literal, quote, stacked
 from pricewright.operators.distributions import ColumnDistribution
 from pricewright.operators.duplicates import count_distinct_rows
 from pricewright.operators.frames import aggregate
@@ -88,7 +87,10 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """The number of different non-missing values of each column."""
     if not columns:
         return {}
-    cells = [(str(place), is_missing(df, column), *fingerprint(df, [column])) for place, column in enumerate(columns)]
+    cells = [
+        (str(place), is_missing(df, column), *fingerprint(comparable(df, column)).values())
+        for place, column in enumerate(columns)
+    ]
     values = df.selectExpr(stacked(cells, ["place", "missing", "high", "low"])).where("NOT missing").drop("missing")
     found = dict(values.distinct().groupBy("place").count().collect())
     return {column: found.get(place, 0) for place, column in enumerate(columns)}

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pricewright.functions.numbers import parse_number
 from pricewright.functions.sql import array, literal, quote
 from pricewright.operators.lookup import attach
-from pricewright.runtime import checkpoint, concurrently, spread, store
+from pricewright.runtime import concurrently, spread, store
 from pricewright.sources.files import COUNTER_MARK, blank_to_null
 from pricewright.sources.folders import Folder
 
@@ -67,18 +67,16 @@ def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
 
 def ingest_uploads(lines: DataFrame, schema: str, output: Folder) -> DataFrame:
     """Write the readable lines to `loaded` and the rest to `quarantine`; return every line's outcome."""
-    parsed = checkpoint(parse_uploads(lines, schema))
-    outcomes = parsed.where("NOT is_header").drop(*_EVIDENCE)
-    loaded = outcomes.where("status = 'ok'").drop("status")
-    rejected = parsed.where("status != 'ok'").selectExpr("file_id", "line_no", "status", *_EVIDENCE)
-    counts, *_ = concurrently(
+    parsed = parse_uploads(lines, schema)
+    readable = parsed.where("status = 'ok'").drop("status", *_EVIDENCE)
+    unreadable = parsed.where("status != 'ok'").selectExpr("file_id", "line_no", "status", *_EVIDENCE)
+    loaded, quarantined = concurrently(
         output.spark,
-        lambda: dict(outcomes.groupBy("status").count().collect()),
-        lambda: output.write_table("loaded", loaded),
-        lambda: output.write_table("quarantine", rejected),
+        lambda: output.write_table("loaded", readable),
+        lambda: output.write_table("quarantine", unreadable).where("NOT is_header").drop(*_EVIDENCE),
     )
-    output.report(rows_loaded=counts.pop("ok", 0), columns_loaded=loaded.columns, rows_quarantined=counts)
-    return outcomes
+    output.report(rows_loaded=loaded.count(), columns_loaded=loaded.columns, rows_quarantined=quarantined.count())
+    return quarantined.unionByName(loaded.selectExpr("*", "'ok' AS status"), allowMissingColumns=True)
 
 
 def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

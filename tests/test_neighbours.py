@@ -16,9 +16,9 @@ def nearest_by_hand(points, query, k):
     return nearest, distances[nearest]
 
 
-def test_exact_neighbours_of_the_test_offers(spark, medium_tables):
+def test_exact_neighbours_of_the_test_offers(any_size, medium_tables):
     ids, x, y, trains = by_hand.offers(medium_tables)
-    found = to_pandas(knn_regression(spark, medium_tables), "offer_id")
+    found = to_pandas(knn_regression(any_size, medium_tables), "offer_id")
     assert found.index.tolist() == ids[~trains].tolist()
     points, point_ids, prices = x[trains], ids[trains], y[trains]
     for query, row in zip(x[~trains], found.itertuples()):
