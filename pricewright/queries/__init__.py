@@ -2,7 +2,7 @@
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. One that also
 writes tables, reports or models takes an `output_dir`; without it, it writes to a new folder under
-`spark.checkpoint.dir` and logs where.
+`spark.pricewright.outputDir`, which defaults to a place in the warehouse, and logs where.
 
 Where plain SQL can state a result, `sql/<name>.sql` does so for DuckDB, and the tests compare the two.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +23,7 @@ from pricewright.functions.sql import quote
 
 TASK_ROWS_SETTING = "spark.pricewright.taskRows"
 BROADCAST_BYTES_SETTING = "spark.pricewright.broadcastBytes"
+OUTPUT_ROOT_SETTING = "spark.pricewright.outputDir"
 
 # What a malformed request or a failed Spark job raises; batch jobs record these and go on.
 JOB_ERRORS = (ValueError, TypeError, LookupError, AttributeError, PySparkException, Py4JJavaError)
@@ -67,24 +67,33 @@ def spread(df: DataFrame, n_rows: int, keys: Sequence[str], rows_per_task: int =
     return df
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs that are given no folder keep their tables, models and stream state."""
+    return spark.conf.get(OUTPUT_ROOT_SETTING, None) or _in_warehouse(spark, "runs")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
+    """The folder for checkpoints that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Without that setting it lies in the session's warehouse, which on a cluster must not be a local path.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         active = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or active
         if folder is None:
-            if not context.master.startswith("local"):
+            folder = _in_warehouse(spark, "checkpoints")
+            if folder.startswith("file:") and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="pricewright-")
         if active is None:
             context.setCheckpointDir(folder)
     return folder
 
 
+def _in_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pricewright/{name}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -105,10 +114,11 @@ def store(df: DataFrame) -> Stored:
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(df.schema)
     variable = [f"coalesce({size}, 0)" for size in map(_variable_bytes, df.schema) if size]
     row_bytes = " + ".join([f"{fixed}L", *variable])
-    size = Observation()
-    frame = checkpoint(df.observe(size, F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
-    measured = size.get
-    return Stored(frame, measured.get("n_rows", 0), measured.get("n_bytes") or 0)
+    size, measures = Observation(), [F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")]
+    frame = checkpoint(df.observe(size, *measures))
+    # Nothing is observed when Spark optimises the step away or drops the event; the checkpoint is then measured.
+    measured = size.get or frame.agg(*measures).first()
+    return Stored(frame, measured["n_rows"], measured["n_bytes"] or 0)
 
 
 def _variable_bytes(field: T.StructField) -> str | None:

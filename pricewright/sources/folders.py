@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from pricewright.runtime import shared_folder
+from pricewright.runtime import output_root
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,8 @@ class Folder:
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, path: str | None = None) -> Folder:
-        """The folder at `path`, or a new one for this run of `job` under the session's shared folder."""
-        folder = cls(spark, str(path) if path else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
+        """The folder at `path`, or a new one for this run of `job` under the session's output root."""
+        folder = cls(spark, str(path) if path else f"{output_root(spark)}/{job}-{uuid.uuid4().hex}")
         log.info("%s writes to %s", job, folder.path)
         return folder
 
