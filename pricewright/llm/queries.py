@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.decontamination import decontaminate
+from pricewright.llm.extraction import extract_articles
+from pricewright.llm.jaccard_join import link_similar
+from pricewright.llm.line_dedup import drop_repeated_lines
 from pricewright.llm.mixing import draw_mix
 from pricewright.llm.quality import assess_quality
+from pricewright.llm.scoring import score_documents
 from pricewright.llm.sharding import assign_shards
 from pricewright.llm.token_counts import count_tokens
 from pricewright.llm.urls import UrlRule, fit_reputation, judge_urls
@@ -41,7 +45,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def equivalent_sql(name: str) -> str:
-    """DuckDB SQL for the result of the named query, over views that are named like the tables."""
+    """The DuckDB SQL in `sql/<name>.sql`, over views that are named like the tables."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -52,6 +56,13 @@ def cycled_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", F.get(F.lit(list(WEIGHT_CYCLE)), turn).alias("weight"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that come earlier in the corpus, unchanged or with one word edited."""
+    return drop_repeated_lines(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "clean_text AS text", "n_lines", "size(removed_lines) AS n_removed", "removed_lines"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, with at most three repeats."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -59,6 +70,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under models learned from nine tenths of the corpus, chosen by a hash of the id."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, F.expr("crc32(binary(string(doc_id))) % 10 = 0"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, what the line rules remove from it, and whether it is kept."""
     return assess_quality(read_corpus_table(spark, data_dir, "documents")).selectExpr(
@@ -68,6 +85,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    articles = extract_articles(read_corpus_table(spark, data_dir, "pages"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "has_template")
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts, with a size and checksum to verify them by."""
     return assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS).selectExpr(
@@ -129,3 +152,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked where 85% of their four-word shingles agree."""
+    linked = link_similar(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")

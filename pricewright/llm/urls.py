@@ -49,7 +49,7 @@ def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFI
     suffix's on the overall rate. Each level's prior is as strong as its names are alike. Rows without a
     host or a label teach nothing, and repeated rows count each time. Without labels the rate is 0.
     """
-    labelled = _with_levels(outcomes.select(_host("url").alias("host"), "bad"), suffixes).where("site != ''")
+    labelled = _with_levels(outcomes.select(host_of("url").alias("host"), "bad"), suffixes).where("site != ''")
     counts = labelled.groupBy(*_LEVELS).agg(F.expr("count(bad) AS n"), F.expr("count_if(bad) AS n_bad"))
     counts = checkpoint(counts.where("n > 0"))
     overall_rate = counts.agg(F.expr("try_divide(sum(n_bad), sum(n))")).first()[0] or 0.0
@@ -86,7 +86,7 @@ def judge_urls(
     Repeated rows get the same verdict. Hot hosts are pre-aggregated, and broadcast or salted in joins.
     """
     path = F.coalesce(F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1), F.lit(""))
-    rows = _with_levels(computed_once(packed(pages, url="url"), host=_host("url"), path=path), reputation.suffixes)
+    rows = _with_levels(computed_once(packed(pages, url="url"), host=host_of("url"), path=path), reputation.suffixes)
     rate = F.lit(reputation.overall_rate)
     for level in _LEVELS:
         name, prior = f"{level}_posterior", _beta(rate, reputation.prior_strengths[level], F.lit(0), F.lit(0))
@@ -105,7 +105,8 @@ def judge_urls(
     )
 
 
-def _host(url: str) -> Column:
+def host_of(url: str) -> Column:
+    """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; empty if there is none."""
     host = F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit(""))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
