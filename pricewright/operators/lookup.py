@@ -20,20 +20,33 @@ def attach(rows: DataFrame, lookup: Stored, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of `lookup`, which has at most one row per key, to every row.
 
     Keys must have the same types on both sides. Null keys match each other, and rows without a match
-    get nulls. A lookup within the broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the rows of every hot key spread over as many tasks as its share calls for.
+    get nulls. A lookup within the broadcast limit is broadcast, and a larger one is joined by shuffle.
     """
+    if lookup.n_bytes > broadcast_bytes(rows.sparkSession):
+        return attach_by_shuffle(rows, lookup.frame, keys, salted=not rows.isStreaming)
+    right, renamed, matches = _aligned(lookup.frame, keys)
+    return rows.join(F.broadcast(right), F.expr(all_of(matches)), "left").drop(*renamed)
+
+
+def attach_by_shuffle(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salted: bool = True) -> DataFrame:
+    """`attach` for a lookup that grows with the rows.
+
+    If `salted`, one more pass counts the keys, and the rows of every hot key are spread over as many tasks
+    as its share calls for.
+    """
+    right, renamed, matches = _aligned(lookup, keys)
+    if spread := salted and _spread_of_hot_slots(rows, keys):
+        rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {_copies(spread, keys)}) AS _salt")
+        right = right.selectExpr("*", f"explode(sequence(0, {_copies(spread, renamed)} - 1)) AS _copy")
+        matches.append("_salt = _copy")
+    return rows.join(right.hint("merge"), F.expr(all_of(matches)), "left").drop(*renamed, "_salt", "_copy")
+
+
+def _aligned(lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """The lookup with its keys renamed, those names, and the conditions that match them to the rows' keys."""
     renamed = [f"_key{index}" for index in range(len(keys))]
-    right = lookup.frame.withColumnsRenamed(dict(zip(keys, renamed)))
     matches = [f"{quote(key)} <=> {other}" for key, other in zip(keys, renamed)]
-    if lookup.n_bytes <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(right), F.expr(all_of(matches)), "left").drop(*renamed)
-
-    spread = _spread_of_hot_slots(rows, keys)
-    left = rows.selectExpr("*", f"pmod(spark_partition_id(), {_copies(spread, keys)}) AS _salt")
-    right = right.selectExpr("*", f"explode(sequence(0, {_copies(spread, renamed)} - 1)) AS _copy")
-    joined = left.join(right.hint("merge"), F.expr(all_of([*matches, "_salt = _copy"])), "left")
-    return joined.drop(*renamed, "_salt", "_copy")
+    return lookup.withColumnsRenamed(dict(zip(keys, renamed))), renamed, matches
 
 
 def _slot(keys: Sequence[str]) -> str:
@@ -50,7 +63,5 @@ def _spread_of_hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]
 
 
 def _copies(spread: dict[int, int], keys: Sequence[str]) -> str:
-    if not spread:
-        return "1"
     entries = ", ".join(f"{slot}L, {tasks}" for slot, tasks in spread.items())
     return f"coalesce(try_element_at(map({entries}), {_slot(keys)}), 1)"
