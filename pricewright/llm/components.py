@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.lookup import attach
-from pricewright.runtime import Stored, checkpoint, store
+from pricewright.runtime import checkpoint
 
 
-def smallest_reachable(edges: DataFrame) -> Stored:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected edges (`a`, `b`) that reaches a smaller one, the smallest: its `root`.
 
     Nodes are non-null values of any ordered type. In each pass a node hooks onto its smallest neighbour and
     jumps to that one's own, while its other edges move up to the two parents (Liu and Tarjan, 2019).
-    Trees halve in depth from pass to pass and the number of edges never grows. `edges` is read twice.
+    Trees halve in depth from pass to pass and the number of edges never grows. Both sides of each join are
+    plain shuffles, so adaptive execution splits the root of a huge component over many tasks.
     """
     edges = _pointing_down(edges)
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("lower").alias("root")))
-        joined = attach(edges, parents, ["node"]).selectExpr("node AS child", "root AS parent", "lower AS node")
-        moved = attach(joined, parents, ["node"]).selectExpr(
+        parents = checkpoint(edges.groupBy("node").agg(F.min("lower").alias("root")))
+        joined = edges.join(parents, "node").selectExpr("node AS child", "root AS parent", "lower AS node")
+        moved = joined.join(parents, "node", "left").selectExpr(
             "if(node = parent, child, parent) AS a",
             "coalesce(root, node) AS b",
             "node != parent OR root IS NOT NULL AS changed",
@@ -28,8 +28,14 @@ def smallest_reachable(edges: DataFrame) -> Stored:
         moved = checkpoint(moved.distinct())
         if not moved.where("changed").count():
             return parents
-        edges = _pointing_down(moved)
+        edges = _pointing_down(_without_size_estimate(moved))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+
+
+def _without_size_estimate(df: DataFrame) -> DataFrame:
+    """A checkpoint keeps its estimated size, which every join multiplies; over many passes it outgrows memory."""
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)

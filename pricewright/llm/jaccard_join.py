@@ -27,8 +27,9 @@ from pricewright.functions.sql import fingerprint
 from pricewright.llm.components import smallest_reachable
 from pricewright.llm.prefix_tree import OrderedSets, similar_sets
 from pricewright.llm.rows import packed, unpacked, with_shared_key_totals
-from pricewright.llm.words import blocks, scrambled, split_words
-from pricewright.operators.lookup import attach
+from pricewright.llm.words import WORD_PATTERN, blocks, scrambled, split_words
+from pricewright.operators.lookup import attach, attach_by_shuffle
+from pricewright.operators.ranking import top_per_group
 from pricewright.runtime import Stored, checkpoint, store
 
 _TEXT = list(fingerprint("text"))
@@ -50,31 +51,11 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     link with each other and get the same values. A trie holds about `block_sets` texts however large a group of
     near copies is. Counting that group's links takes time quadratic in its distinct texts, spread over all tasks.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    rows = packed(docs, doc_id="doc_id", text="coalesce(text, '')", **fingerprint("coalesce(text, '')"))
-    copies = rows.groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-    texts = checkpoint(
-        _screened(rows, shingle_words, least)
-        .join(copies, _TEXT)
-        .withColumn("set_id", F.monotonically_increasing_id())
-        .withColumn("node", F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", *_TEXT))
-    )
-    candidates = store(texts.where("may_link").select(*_TEXT, "doc_id", "set_id", "n_shingles", "n_copies"))
-    sets = attach(_ordered_sets(rows, candidates, shingle_words), candidates, ["set_id"])
-    found = checkpoint(_join_in_tries(sets.select("set_id", "n_shingles", "n_copies", "tokens"), least, block_sets))
-
-    nodes = store(texts.where("may_link").select("set_id", "node"))
-    edges = attach(found, nodes, ["set_id"]).selectExpr("node AS a", "partner AS set_id")
-    roots = smallest_reachable(attach(edges, nodes, ["set_id"]).selectExpr("a", "node AS b"))
-    links = store(found.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
-    per_text = attach(attach(texts, links, ["set_id"]), roots, ["node"]).selectExpr(
-        *_TEXT, "n_shingles", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "coalesce(root, node) AS root"
-    )
+    rows = _fingerprinted(docs)
+    per_text = _link_texts(rows, shingle_words, threshold, block_sets)
     is_root = " AND ".join(f"root.{name} <=> {name}" for name in ("doc_id", *_TEXT))
     return unpacked(
-        attach(rows, store(per_text), _TEXT),
+        attach_by_shuffle(rows, per_text, _TEXT),
         "n_shingles",
         n_links="if(n_shingles = 0, 0, n_links)",
         component_id="if(n_shingles = 0, doc_id, root.doc_id)",
@@ -82,11 +63,44 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     )
 
 
-def drop_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of `link_similar`, the one with the smallest id, also if that row is repeated."""
-    linked = link_similar(packed(docs, doc_id="doc_id", text="text"), shingle_words, threshold).where("is_first")
-    once = linked.where("n_links > 0").groupBy(*map(F.expr, fingerprint("text").values()))
-    return unpacked(linked.where("n_links = 0").select("row").union(once.agg(F.first("row").alias("row")).select("row")))
+def drop_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256) -> DataFrame:
+    """Keep the rows that `link_similar` marks as first, and of rows equal in id and text only one."""
+    rows = _fingerprinted(docs)
+    per_text = _link_texts(rows, shingle_words, threshold, block_sets)
+    firsts = per_text.where(" AND ".join(f"root.{name} = {name}" for name in _TEXT))
+    firsts = firsts.selectExpr(*_TEXT, "xxhash64(root.doc_id) AS id_hash", "true AS is_first")
+    # With the id in the key, copies of a text are spread out, and one shuffle serves the window and the join.
+    row_key = [*_TEXT, "id_hash"]
+    distinct = top_per_group(rows.selectExpr("row", *_TEXT, "xxhash64(doc_id) AS id_hash"), row_key, "id_hash", 1)
+    judged = distinct.join(firsts.hint("merge"), row_key, "left")
+    return unpacked(judged.where(F.col("is_first").isNotNull() | ~F.coalesce("row.text", F.lit("")).rlike(WORD_PATTERN)))
+
+
+def _fingerprinted(docs: DataFrame) -> DataFrame:
+    return packed(docs, doc_id="doc_id", text="coalesce(text, '')", **fingerprint("coalesce(text, '')"))
+
+
+def _link_texts(rows: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
+    """Per distinct text its `n_shingles`, its `n_links` and the `root` of its component: an id with its text."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
+    least = Fraction(threshold).limit_denominator(10_000)
+    copies = rows.groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
+    texts = _screened(rows, shingle_words, least).join(copies, _TEXT)
+    texts = checkpoint(texts.withColumn("set_id", F.monotonically_increasing_id()))
+    texts = texts.withColumn("node", F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", *_TEXT))
+    candidates = store(texts.where("may_link").select(*_TEXT, "doc_id", "set_id", "n_shingles", "n_copies"))
+    sets = _ordered_sets(rows, candidates, shingle_words).join(candidates.frame, "set_id")
+    found = checkpoint(_join_in_tries(sets.select("set_id", "n_shingles", "n_copies", "tokens"), least, block_sets))
+
+    nodes = texts.where("may_link").select("set_id", "node")
+    edges = found.select("set_id", "partner").distinct().join(nodes, "set_id").selectExpr("node AS a", "partner AS set_id")
+    roots = smallest_reachable(checkpoint(edges.join(nodes, "set_id").selectExpr("a", "node AS b")))
+    links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    linked = texts.join(links, "set_id", "left").join(roots, "node", "left")
+    return linked.selectExpr(
+        *_TEXT, "n_shingles", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "coalesce(root, node) AS root"
+    )
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.sql import aliased, array, fingerprint
 from pricewright.llm.rows import computed_once, packed, unpacked, with_shared_key_totals
 from pricewright.llm.words import WORD_PATTERN, scrambled, words_of
-from pricewright.operators.lookup import attach
+from pricewright.operators.lookup import attach, attach_by_shuffle
 from pricewright.operators.ranking import row_numbers
 from pricewright.runtime import checkpoint, store
 
@@ -59,7 +59,8 @@ def drop_repeated_lines(
         F.expr("array_except(collect_list(line_no), collect_list(if(is_near, line_no, NULL))) AS kept")
     )
 
-    rows = computed_once(attach(rows.drop("text"), store(kept), list(_DOCUMENT)), lines=F.split("row.text", "\n"))
+    rows = attach_by_shuffle(rows.drop("text"), kept, list(_DOCUMENT), salted=False)
+    rows = computed_once(rows, lines=F.split("row.text", "\n"))
     worded = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD_PATTERN), number)))
     rows = computed_once(rows, worded=F.coalesce(worded, F.array()))
     rows = computed_once(rows, removed_lines="array_except(worded, coalesce(kept, array()))")

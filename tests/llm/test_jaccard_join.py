@@ -83,4 +83,4 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(60), 60)
     roots = smallest_reachable(frame(spark, "a int, b int", [*zip(chain, chain[1:]), (70, 71), (80, 80)]))
-    assert dict(roots.frame.collect()) == dict.fromkeys(range(1, 60), 0) | {71: 70}
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 60), 0) | {71: 70}
