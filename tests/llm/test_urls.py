@@ -7,7 +7,7 @@ import pytest
 from pricewright.llm import queries
 from pricewright.llm.urls import fit_reputation, judge_urls
 from tests.llm.support import plan_of
-from tests.support import frame
+from tests.support import frame, load
 
 LABELLED = {
     "a.spam.co.uk": (38, 40),
@@ -65,8 +65,15 @@ def test_the_posterior_mean_follows_the_chain_of_priors(spark, reputation):
     assert judged(spark, reputation, ["http://a.spam.co.uk"])["http://a.spam.co.uk"].bad_rate == pytest.approx(rate)
 
 
-def test_the_query_labels_pages_by_their_content_and_runs_no_python(spark, small_tables):
-    pages, docs, labels = (queries.read_corpus_table(spark, small_tables, n) for n in ("pages", "documents", "labels"))
-    assert 0.2 < queries.page_outcomes(pages, docs, labels).dropna().count() / pages.count() < 0.7
+def test_a_page_takes_the_labels_of_the_document_that_it_shows(spark):
+    docs = frame(spark, "doc_id int, text string", [(1, "Fish & chips.\nGood."), (2, "Rude."), (3, "New."), (4, "")])
+    labels = frame(spark, "doc_id int, quality int, toxic int", [(1, 1, None), (2, 1, 1), (4, 0, 0)])
+    bodies = {"good": "<p>Fish &amp; chips.<p>Good.", "rude": "<p>Rude.", "new": "<p>New.", "empty": ""}
+    rows = [(url, f"<nav>Home</nav><article><h1>Title</h1>{body}</article>Footer") for url, body in bodies.items()]
+    found = queries.page_outcomes(frame(spark, "url string, html string", rows), docs, labels)
+    assert dict(found.collect()) == {"good": False, "rude": True, "new": None, "empty": None}
+
+
+def test_the_query_judges_every_page_without_python(spark, small_tables):
     verdicts = queries.url_verdicts(spark, small_tables)
-    assert "Python" not in plan_of(verdicts) and verdicts.count() == pages.count()
+    assert "Python" not in plan_of(verdicts) and verdicts.count() == len(load(small_tables, "pages"))
