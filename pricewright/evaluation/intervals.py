@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 from pricewright.evaluation.regression import RESIDUAL
 from pricewright.functions.aggregates import mean, population_std
 from pricewright.functions.normal import two_sided_z
-from pricewright.functions.sql import literal, quoted
-from pricewright.models.base import Estimator, TrainingSet
+from pricewright.functions.sql import array, literal, quoted
+from pricewright.models.base import MODELS_PER_SCAN, Estimator, Predictor, TrainingSet, side_by_side
 from pricewright.models.batches import map_features, reduce_batches, row_products
 from pricewright.models.linear import LinearEstimator
 from pricewright.models.moments import Moments, variables
@@ -52,7 +53,7 @@ def bootstrap_intervals(
     """
     levels = [(1 - confidence) / 2, (1 + confidence) / 2]
     predicted = estimator.fit(train).transform(train.parallel)
-    if isinstance(estimator, LinearEstimator):
+    if isinstance(estimator, LinearEstimator) and not train.levels:
         refits = [estimator.solve(moments) for moments in _resampled_moments(train, n_resamples, seed)]
         weights = np.array([[*refit.coefficients, refit.intercept] for refit in refits]).T.copy()
         points = store(train.parallel.select("features").distinct())
@@ -60,19 +61,35 @@ def bootstrap_intervals(
         per_point = spread(points.frame, points.n_rows, ["features"]).withColumn("bounds", bounds)
         bounded = attach(predicted, store(per_point), ["features"])
     else:
-        refit = partial(_refitted_predictions, train, estimator)
-        predictions = reduce(DataFrame.union, map_concurrently(train.spark, refit, range(seed, seed + n_resamples)))
-        bounds = aggregate(predictions, ["key"], {"bounds": f"percentile(prediction, {literal(levels)})"})
-        bounded = predicted.join(bounds, "key")
+        bounded = _with_refitted_bounds(predicted, train, estimator, range(seed, seed + n_resamples), levels[0])
     return bounded.selectExpr("key", "label", "prediction", "bounds[0] AS lower", "bounds[1] AS upper")
 
 
-def _refitted_predictions(train: TrainingSet, estimator: Estimator, seed: int) -> DataFrame:
+def _with_refitted_bounds(
+    predicted: DataFrame, train: TrainingSet, estimator: Estimator, seeds: range, level: float
+) -> DataFrame:
+    """Score the refits side by side on each row, which keeps only the two tails that its bounds lie in."""
+    rank, between = divmod(level * (len(seeds) - 1), 1)
+    tail = min(int(rank) + 2, len(seeds))
+    rows = predicted.selectExpr("key", "label", "features", "prediction AS fitted", "array() AS tails")
+    for some in batched(seeds, MODELS_PER_SCAN):
+        scored = side_by_side(map_concurrently(train.spark, partial(_refit, train, estimator), some), rows)
+        seen = f"sort_array(concat(tails, {array(f'prediction{number}' for number in range(len(some)))})) AS seen"
+        tails = f"filter(seen, (value, i) -> i < {tail} OR i >= size(seen) - {tail}) AS tails"
+        rows = checkpoint(scored.selectExpr("*", seen).selectExpr("key", "label", "features", "fitted", tails))
+    outer, inner = literal(1 - between), literal(between)
+    bounds = (
+        f"{outer} * element_at(tails, {end * (int(rank) + 1)}) + {inner} * element_at(tails, {end * tail})"
+        for end in (1, -1)
+    )
+    return rows.selectExpr("key", "label", "fitted AS prediction", f"{array(bounds)} AS bounds")
+
+
+def _refit(train: TrainingSet, estimator: Estimator, seed: int) -> Predictor:
     # Negative seeds keep these draws apart from that of a train/test split.
     copies = f"posexplode(array_repeat(0, {bootstrap_copies('key', -1 - seed)})) AS (copy, unused)"
     resample = train.parallel.selectExpr("*", copies).selectExpr("xxhash64(key, copy) AS key", "features", "label")
-    refit = estimator.fit(TrainingSet(resample, train.width))
-    return checkpoint(refit.transform(train.parallel).select("key", "prediction"))
+    return estimator.fit(TrainingSet(resample, train.width, levels=train.levels))
 
 
 def _resampled_moments(train: TrainingSet, n_resamples: int, seed: int) -> list[Moments]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import numbers
 from collections.abc import Iterable, Mapping, Sequence
@@ -46,6 +47,11 @@ def literal(value: Any) -> str:
     return array(map(literal, value))
 
 
+def doubles(values: Iterable[float]) -> str:
+    """A long array of finite doubles as one constant, which parses far faster than a literal for each."""
+    return f"from_json('{json.dumps(list(values))}', 'array<double>')"
+
+
 def array(elements: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(elements)})"

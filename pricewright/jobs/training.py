@@ -18,12 +18,12 @@ from pricewright.models.catalog import pick
 from pricewright.models.preprocessing import Dataset, PreprocessingOptions, prepare
 from pricewright.operators.features import features_by_correlation
 from pricewright.operators.profiling import infer_roles, resolve_target
-from pricewright.operators.splitting import random_split, shuffled_folds
+from pricewright.operators.splitting import CUTOFF, held_out_rows, shuffled_folds
 from pricewright.runtime import concurrently, map_concurrently, small_frame
 from pricewright.sources.files import load_table, with_row_key
 from pricewright.sources.folders import Folder, safe_name
 from pricewright.tuning.search import best_estimators, tune_models
-from pricewright.tuning.spaces import COMPACT_GRIDS, Grid
+from pricewright.tuning.spaces import GRIDS, Grid
 from pricewright.tuning.trials import history_of
 
 DEFAULT_MODELS = ("linear", "ridge", "lasso", "decision_tree", "random_forest")
@@ -40,15 +40,17 @@ class TrainingOptions:
     """The settings of a training job.
 
     `key` names a unique column; without one the rows are numbered. `is_test`, a SQL condition,
-    replaces the random split. `models` holds catalog names, or maps names to estimators. `numeric`
+    replaces the random split, in which each value of the column `stratify` can keep its share.
+    `models` holds catalog names, or maps names to estimators. `numeric`
     and `categorical` are inferred unless one of them is given. With `tune`, the `n_tuned` best models
-    are also grid-searched.
+    are also searched over `grids`; the full ones take hundreds of fits for a forest or boosted trees.
     """
 
     target: str = "price"
     key: str | None = None
     test_share: float = 0.2
     seed: int = 42
+    stratify: str | None = None
     is_test: str | None = None
     models: Sequence[str] | Mapping[str, Estimator] = DEFAULT_MODELS
     numeric: Sequence[str] = ()
@@ -58,15 +60,16 @@ class TrainingOptions:
     tune: bool = False
     n_tuned: int = 3
     n_folds: int = 5
-    grids: Mapping[type[Estimator], Grid] = field(default_factory=lambda: COMPACT_GRIDS)
+    grids: Mapping[type[Estimator], Grid] = field(default_factory=lambda: GRIDS)
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The models' `results`, best test R2 first, and those of the `tuned` ones if tuning was on."""
+    """The models' `results`, best test R2 first, and those of the `tuned` ones if tuning was on, and its folder."""
 
     results: DataFrame
     tuned: DataFrame | None
+    output: Folder
 
 
 def run_training(
@@ -81,18 +84,19 @@ def run_training(
     estimators = options.models if isinstance(options.models, Mapping) else pick(options.models)
     df, key = with_row_key(load_table(spark, source), options.key)
     target = resolve_target(df.columns, options.target)
-    labelled = df.where(f"{as_number(df, target)} IS NOT NULL")
-    is_test = options.is_test or random_split(labelled, key, options.test_share, options.seed)
-    train = labelled.where(f"({is_test}) IS NOT TRUE")
+    is_labelled, is_test = f"{as_number(df, target)} IS NOT NULL", options.is_test
+    if is_test is None:
+        df, is_test = held_out_rows(df, key, options.test_share, options.seed, options.stratify, is_labelled)
+    train = df.where(f"{is_labelled} AND ({is_test}) IS NOT TRUE")
 
     numeric, categorical = list(options.numeric), list(options.categorical)
     if not numeric and not categorical:
-        roles = infer_roles(train.drop(key, target))
+        roles = infer_roles(train.drop(key, target, CUTOFF))
         numeric, categorical = roles.having("numeric"), roles.having("categorical", "binary")
 
     def write_exploration() -> None:
         folder = output / "exploration"
-        folder.write_table("overview", explore(df.drop(key), target, numeric, folder))
+        folder.write_table("overview", explore(df.drop(key, CUTOFF), target, numeric, folder))
 
     def train_models() -> TrainingRun:
         by_kind = features_by_correlation(train, numeric, target) if options.derive_features else {}
@@ -123,7 +127,7 @@ def _train_and_save(
         lambda: output.write_csv("results", results),
         lambda: map_concurrently(spark, write_importances, ranked),
     )
-    return TrainingRun(results, tuned)
+    return TrainingRun(results, tuned, output)
 
 
 def _tune(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,14 +10,10 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 
 from pricewright.functions.numbers import finite
-from pricewright.functions.sql import array, literal
+from pricewright.functions.sql import array, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
+from pricewright.models.pruning import SPLIT_OR_LEAF
 from pricewright.models.trees import tree_settings, with_vectors
-from pricewright.operators.frames import with_expressions
-from pricewright.runtime import checkpoint
-
-_TREES_BETWEEN_CHECKPOINTS = 5
-_SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -50,7 +45,8 @@ class WeightedMedian(Predictor):
 class AdaBoost(Estimator):
     """Each tree weights up the rows that the one before it predicted worst, under linear loss.
 
-    Boosting stops early at a tree that is perfect or whose weighted loss reaches one half.
+    Boosting stops early at a tree that is perfect or whose weighted loss reaches one half. The rows are
+    laid out once, and their weights are an expression over the earlier trees, so a round only scans them.
     """
 
     n_estimators: int = 100
@@ -60,13 +56,10 @@ class AdaBoost(Estimator):
 
     def _fit(self, train: TrainingSet) -> WeightedMedian:
         learner = DecisionTreeRegressor(weightCol="weight", **tree_settings(0, self.max_depth, self.seed))
-        rows = (train.parallel if train.is_large else train.shuffled).selectExpr("*", "1D AS weight")
-        trees, votes = [], []
+        trees, votes, reliefs = [], [], []
         while len(trees) < self.n_estimators:
-            if trees and len(trees) % _TREES_BETWEEN_CHECKPOINTS == 0:
-                rows = checkpoint(rows)
-            weighted = TrainingSet(rows, train.width).points().frame if train.is_large else rows
-            tree = _as_sql(learner.fit(with_vectors(weighted)))
+            rows = train.shuffled.selectExpr("features", "label", f"exp({total(reliefs)}) AS weight")
+            tree = _as_sql(learner.fit(with_vectors(rows)))
             errors = rows.selectExpr("*", f"abs(label - {tree}) AS error")
             ((worst, typical, mean_weight),) = errors.selectExpr(
                 "max(error)", "sum(weight * error) / sum(weight)", "avg(weight)"
@@ -78,14 +71,14 @@ class AdaBoost(Estimator):
                 return WeightedMedian(trees or [tree], votes or [1.0])
             trees.append(tree)
             votes.append(self.learning_rate * math.log((1 - loss) / loss))
-            relief = f"exp({literal(votes[-1])} * (error / {literal(worst)} - 1))"
-            rows = with_expressions(errors, {"weight": f"weight / {literal(mean_weight)} * {relief}"}).drop("error")
+            relief = f"{literal(votes[-1])} * (abs(label - {tree}) / {literal(worst)} - 1)"
+            reliefs.append(finite(f"{relief} - {literal(math.log(mean_weight))}"))
         return WeightedMedian(trees, votes)
 
 
 def _as_sql(tree: DecisionTreeRegressionModel) -> str:
     """The tree as nested IFs. Its description, which lists nodes depth first, is MLlib's only export."""
-    nodes = iter(_SPLIT_OR_LEAF.findall(tree.toDebugString))
+    nodes = iter(SPLIT_OR_LEAF.findall(tree.toDebugString))
 
     def subtree() -> str:
         feature, threshold, value = next(nodes)

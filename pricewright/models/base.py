@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable
-from dataclasses import asdict, replace
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.aggregates import varies
+from pricewright.models.indicators import written_out
 from pricewright.models.moments import Moments, moments_by
 from pricewright.operators.frames import aggregate
-from pricewright.runtime import Stored, checkpoint, partitions_for, spread, store, task_rows
+from pricewright.runtime import Stored, checkpoint, map_concurrently, spread, store
 from pricewright.sources.folders import Folder
 
-# Iterative learners pay per task and per pass, so their partitions are large: enough rows to be
-# worth a task, and few enough feature values to sit in its memory.
-_FEWEST_ROWS = 40_000
+# Iterative learners pay per task and per pass, so their partitions grow in number and in size together, until
+# one holds as many feature values as sit in a task's memory. The cluster has no say, so models do not depend on it.
+_FEWEST_ROWS = 20_000
 _MOST_VALUES = 16_000_000
+# Each model scored in the same scan deepens its plan.
+MODELS_PER_SCAN = 25
 
 
 class TrainingSet:
     """Rows of (key, features, label), and whatever estimators derive from them and can share.
 
     `key` is unique, `features` is an array of `width` finite doubles and `label` is a finite double.
+    With `levels`, some of the features are codes that stand for one-hot blocks, as `indicators` describes.
     """
 
-    def __init__(self, rows: DataFrame, width: int, n_rows: int | None = None):
+    def __init__(self, rows: DataFrame, width: int, n_rows: int | None = None, levels: Sequence[int] = ()):
         self.rows = rows
         self.width = width
+        self.levels = levels
         self.spark = rows.sparkSession
+        self._shuffle = lambda: self._lay_out(rows, self.n_rows)
         self._shared: dict[Hashable, Any] = {} if n_rows is None else {"n_rows": n_rows}
         self._locks: dict[Hashable, threading.Lock] = {}
 
@@ -56,7 +63,7 @@ class TrainingSet:
     @property
     def shuffled(self) -> DataFrame:
         """The rows in a random order that depends only on their keys, checkpointed for many passes."""
-        return self.once("shuffled", lambda: self._lay_out(self.rows, self.n_rows))
+        return self.once("shuffled", self._shuffle)
 
     @property
     def moments(self) -> Moments:
@@ -64,9 +71,10 @@ class TrainingSet:
         return self.once("moments", lambda: moments_by(self.rows)[0])
 
     @property
-    def is_large(self) -> bool:
-        """Whether there are enough rows for a shuffle that merges repeated ones to pay off."""
-        return self.n_rows > task_rows(self.spark)
+    def dense(self) -> TrainingSet:
+        """The same rows with every one-hot block written out."""
+        width = self.width + sum(n - 1 for n in self.levels if n)
+        return self.once("dense", lambda: TrainingSet(written_out(self.rows, self.levels), width, self.n_rows))
 
     def points(self, apart: str = "0") -> Stored:
         """One row per distinct feature array and value of `apart`, with its rows' `weight` and mean label.
@@ -76,30 +84,27 @@ class TrainingSet:
         """
 
         def build() -> Stored:
-            weight = "weight" if "weight" in self.rows.columns else "1D"
-            label = f"IF({varies('label')}, sum({weight} * label) / sum({weight}), min(label))"
-            rows = self.rows.selectExpr("*", f"{apart} AS _apart").where(f"{weight} > 0")
-            figures = {"key": "min(key)", "weight": f"sum({weight})", "label": label}
+            label = f"IF({varies('label')}, avg(label), min(label))"
+            rows = self.rows.selectExpr("*", f"{apart} AS _apart")
+            figures = {"key": "min(key)", "weight": "double(count(1))", "label": label}
             points = store(aggregate(rows, ["features", "_apart"], figures).drop("_apart"))
             return replace(points, frame=self._lay_out(points.frame, points.n_rows))
 
         return self.once(("points", apart), build)
 
     def subset(self, condition: str, n_rows: int | None = None) -> TrainingSet:
-        """The rows that meet a condition. Subsets of a small set share its shuffled checkpoint."""
+        """The rows that meet a condition. All subsets share this set's shuffled checkpoint."""
 
         def build() -> TrainingSet:
-            if self.is_large:
-                return TrainingSet(self.rows.where(condition), self.width, n_rows)
-            part = TrainingSet(self.shuffled.where(condition), self.width, n_rows)
-            part.once("shuffled", lambda: part.rows)
+            part = TrainingSet(self.rows.where(condition), self.width, n_rows, self.levels)
+            part._shuffle = lambda: self.shuffled.where(condition)
             return part
 
         return self.once(("subset", condition), build)
 
     def _lay_out(self, df: DataFrame, n_rows: int) -> DataFrame:
         """Checkpoint rows in the hash order of their keys, so that seeded learners repeat."""
-        n_partitions = partitions_for(self.spark, n_rows, _FEWEST_ROWS, _MOST_VALUES // (self.width + 2))
+        n_partitions = max(1, math.isqrt(n_rows // _FEWEST_ROWS), math.ceil(n_rows * (self.width + 2) / _MOST_VALUES))
         draw = F.xxhash64("key")
         return checkpoint(df.repartition(n_partitions, draw).sortWithinPartitions(draw))
 
@@ -125,6 +130,28 @@ class Predictor(ABC):
         return cls(**folder.read_document("parameters"))
 
 
+@dataclass(frozen=True)
+class OnIndicators(Predictor):
+    """A model that reads one-hot blocks written out, applied to rows that carry them as codes."""
+
+    model: Predictor
+    levels: Sequence[int]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        scored = self.model.transform(written_out(rows.selectExpr("*", "features AS _coded"), self.levels))
+        return scored.withColumn("features", F.col("_coded")).drop("_coded")
+
+    def importances(self) -> list[float] | None:
+        return self.model.importances()
+
+
+def side_by_side(models: Sequence[Predictor], rows: DataFrame) -> DataFrame:
+    """Add every model's prediction as `prediction0`, `prediction1` and so on, so that one scan serves them all."""
+    for number, model in enumerate(models):
+        rows = model.transform(rows).selectExpr(*rows.columns, f"prediction AS prediction{number}")
+    return rows
+
+
 class Estimator(ABC):
     """A learning method. Its settings are dataclass fields, so `dataclasses.replace` varies them."""
 
@@ -132,7 +159,15 @@ class Estimator(ABC):
         """Learn from all rows of `train`."""
         if not train.n_rows:
             raise ValueError("There are no training rows")
-        return self._fit(train)
+        return self._fit_coded(train) if train.levels else self._fit(train)
+
+    @classmethod
+    def fit_all(cls, estimators: Sequence[Self], train: TrainingSet) -> list[Predictor]:
+        """Fit several settings of this method, which may share work between them."""
+        return map_concurrently(train.spark, lambda estimator: estimator.fit(train), estimators)
 
     @abstractmethod
     def _fit(self, train: TrainingSet) -> Predictor: ...
+
+    def _fit_coded(self, train: TrainingSet) -> Predictor:
+        return OnIndicators(self._fit(train.dense), train.levels)

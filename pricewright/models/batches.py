@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_FAN_IN = 64
+_MOST_COLLECTED = 8
 _CHUNK_ROWS = 512
 
 
@@ -50,8 +51,8 @@ def reduce_partitions[Partial](
 ) -> Partial | None:
     """Reduce each non-empty partition to a fixed-size summary and merge those; None without rows.
 
-    Summaries are merged in a tree, so no task receives more than a few dozen, however many
-    partitions there are.
+    Summaries are merged in a tree, so no task receives more than a few dozen and at most eight are
+    collected, however many partitions there are.
     """
 
     def per_partition(fold: Callable) -> Callable:
@@ -66,7 +67,7 @@ def reduce_partitions[Partial](
 
     n_summaries = df.rdd.getNumPartitions()
     summaries = df.mapInArrow(per_partition(summarise), "summary binary")
-    while n_summaries > _MERGE_FAN_IN:
+    while n_summaries > _MOST_COLLECTED:
         n_summaries = math.ceil(n_summaries / _MERGE_FAN_IN)
         summaries = summaries.repartition(n_summaries).mapInArrow(per_partition(merge_all), "summary binary")
     found = [pickle.loads(row.summary) for row in summaries.collect()]

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.sql import aliased, literal, quote
 from pricewright.models.adaboost import WeightedMedian
-from pricewright.models.base import Predictor
+from pricewright.models.base import OnIndicators, Predictor
 from pricewright.models.classifiers import OneAgainstRest, SoftmaxModel, VotingForest
-from pricewright.models.linear import LinearModel
+from pricewright.models.linear import CodedLinearModel, LinearModel
 from pricewright.models.neighbours import NeighbourModel
 from pricewright.models.neural import Network
 from pricewright.models.preprocessing import Preprocessor
 from pricewright.models.support_vector import KernelModel
-from pricewright.models.trees import TreeEnsemble
+from pricewright.models.trees import PrunedTree, TreeEnsemble
 from pricewright.runtime import small_frame
 from pricewright.sources.folders import Folder
 
@@ -24,6 +24,8 @@ _PREDICTORS = {
     predictor.__name__: predictor
     for predictor in (
         LinearModel,
+        CodedLinearModel,
+        PrunedTree,
         TreeEnsemble,
         WeightedMedian,
         NeighbourModel,
@@ -56,7 +58,7 @@ class FittedModel:
         weights = self.predictor.importances()
         if weights is None:
             return None
-        features = zip(self.preprocessor.feature_names, self.preprocessor.feature_sources, weights)
+        features = ((*named, weight) for named, weight in zip(self.preprocessor.written_out_features(), weights))
         rows = (
             {"feature": name, "source_column": source, "importance": weight, "position": position}
             for position, (name, source, weight) in enumerate(sorted(features, key=lambda f: (-f[2], f[0])), 1)
@@ -66,12 +68,16 @@ class FittedModel:
     def save(self, folder: Folder) -> None:
         """Write the model to a new folder. `model.json` comes last, so half a model never loads."""
         self.preprocessor.save(folder)
-        self.predictor.save(folder / "predictor")
-        folder.write_document("model", {"predictor": type(self.predictor).__name__, "classes": self.classes})
+        predictor = self.predictor.model if isinstance(self.predictor, OnIndicators) else self.predictor
+        predictor.save(folder / "predictor")
+        folder.write_document("model", {"predictor": type(predictor).__name__, "classes": self.classes})
 
     @classmethod
     def load(cls, folder: Folder) -> FittedModel:
         """Read a saved model. It holds SQL that will be run, so load only from folders you trust."""
         saved = folder.read_document("model")
         predictor = _PREDICTORS[saved["predictor"]].load(folder / "predictor")
-        return cls(Preprocessor.load(folder), predictor, saved["classes"])
+        preprocessor = Preprocessor.load(folder)
+        if preprocessor.levels and not isinstance(predictor, CodedLinearModel):
+            predictor = OnIndicators(predictor, preprocessor.levels)
+        return cls(preprocessor, predictor, saved["classes"])

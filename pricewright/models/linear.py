@@ -2,6 +2,7 @@
 
 This is the method of MLlib's normal-equation solver. Keeping the moments lets many fits share the
 pass, and collinear one-hot features get the smallest solution instead of an iterative fallback.
+Moments grow with the square of the width, so wide one-hot blocks go to MLlib's sparse iterative solver.
 """
 
 from __future__ import annotations
@@ -9,14 +10,16 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from pricewright.functions.numbers import finite
-from pricewright.functions.sql import literal, total
+from pricewright.functions.sql import doubles, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
+from pricewright.models.indicators import with_sparse_vectors
 from pricewright.models.moments import Moments
 
 # A written-out sum runs four times faster than a loop over the array, but a long one is slow to plan.
@@ -26,6 +29,7 @@ _TERMS_PER_METHOD = 16
 _RANK_TOLERANCE = 1e-12
 _STEP_TOLERANCE = 1e-12
 _MAX_STEPS = 50_000
+_SPARSE_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,28 @@ class LinearModel(Predictor):
         return float(max(residual @ moments.scatter @ residual / moments.n, 0.0) + bias * bias)
 
 
+@dataclass(frozen=True)
+class CodedLinearModel(Predictor):
+    """A linear model in which a code looks up the coefficient of its indicator."""
+
+    intercept: float
+    coefficients: Sequence[float]
+    levels: Sequence[int]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        places = list(zip(accumulate((n or 1 for n in self.levels), initial=0), self.levels))
+        plain = LinearModel(self.intercept, [0.0 if n else self.coefficients[start] for start, n in places])
+        effects = [
+            f"coalesce(get({doubles(self.coefficients[start : start + n])}, int(features[{i}])), 0D)"
+            for i, (start, n) in enumerate(places)
+            if n
+        ]
+        return rows.selectExpr("*", f"{total([plain.expression, *effects])} AS prediction")
+
+    def importances(self) -> list[float]:
+        return list(self.coefficients)
+
+
 @dataclass(frozen=True, kw_only=True)
 class LinearEstimator(Estimator):
     """An estimator that needs nothing but the moments of its training rows. The intercept is free."""
@@ -68,23 +94,41 @@ class LinearEstimator(Estimator):
         """Fit to the rows behind `moments`."""
         n, mean, scatter = moments
         products = scatter if self.fit_intercept else scatter + n * np.outer(mean, mean)
-        weights = self._coefficients(products[:-1, :-1], products[:-1, -1], n)
+        weights = _elastic_net(products[:-1, :-1] / n, products[:-1, -1] / n, *self._penalties(n))
         intercept = mean[-1] - weights @ mean[:-1] if self.fit_intercept else 0.0
         return LinearModel(float(intercept), (weights + 0.0).tolist())
 
     def _fit(self, train: TrainingSet) -> LinearModel:
         return self.solve(train.moments)
 
+    def _fit_coded(self, train: TrainingSet) -> CodedLinearModel:
+        mean, deviation = train.rows.selectExpr("avg(label)", "stddev(label)").first()
+        l1, l2 = self._penalties(train.n_rows)
+        # MLlib divides the squared penalty by the label's deviation, or by the label's size if it is constant.
+        penalty = l1 + l2 * (deviation or abs(mean))
+        model = LinearRegression(
+            featuresCol="_vector",
+            regParam=penalty,
+            elasticNetParam=l1 / penalty if penalty else 0.0,
+            fitIntercept=self.fit_intercept,
+            standardization=False,
+            solver="l-bfgs",
+            tol=_SPARSE_TOLERANCE,
+            maxIter=_MAX_STEPS,
+        ).fit(with_sparse_vectors(train.rows, train.levels))
+        return CodedLinearModel(model.intercept, model.coefficients.toArray().tolist(), train.levels)
+
     @abstractmethod
-    def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray: ...
+    def _penalties(self, n: float) -> tuple[float, float]:
+        """Beside half the mean squared error, the weights of the absolute and half the squared coefficients."""
 
 
 @dataclass(frozen=True)
 class LeastSquares(LinearEstimator):
     """Minimises the summed squared error; of several solutions it takes the smallest."""
 
-    def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray:
-        return _ridge(gram, target, 0.0)
+    def _penalties(self, n: float) -> tuple[float, float]:
+        return 0.0, 0.0
 
 
 @dataclass(frozen=True)
@@ -93,8 +137,8 @@ class Ridge(LinearEstimator):
 
     alpha: float = 1.0
 
-    def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray:
-        return _ridge(gram, target, self.alpha)
+    def _penalties(self, n: float) -> tuple[float, float]:
+        return 0.0, self.alpha / n
 
 
 @dataclass(frozen=True)
@@ -103,8 +147,8 @@ class Lasso(LinearEstimator):
 
     alpha: float = 1.0
 
-    def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray:
-        return _elastic_net(gram / n, target / n, self.alpha, 0.0)
+    def _penalties(self, n: float) -> tuple[float, float]:
+        return self.alpha, 0.0
 
 
 @dataclass(frozen=True)
@@ -114,8 +158,8 @@ class ElasticNet(LinearEstimator):
     alpha: float = 1.0
     l1_ratio: float = 0.5
 
-    def _coefficients(self, gram: np.ndarray, target: np.ndarray, n: float) -> np.ndarray:
-        return _elastic_net(gram / n, target / n, self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio))
+    def _penalties(self, n: float) -> tuple[float, float]:
+        return self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio)
 
 
 def _ridge(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:

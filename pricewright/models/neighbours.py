@@ -7,15 +7,17 @@ within that distance. The result is exact, and no query meets more than a few ce
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.sql import literal
@@ -25,7 +27,7 @@ from pricewright.operators.frames import aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import fits_one_task, top_per_group
 from pricewright.operators.splitting import uniform_draw
-from pricewright.runtime import Stored, partitions_for, store, task_rows
+from pricewright.runtime import Stored, checkpoint, partitions_for, store, task_rows
 from pricewright.sources.folders import Folder
 
 # A cell number, or (axis, threshold, the cells below it, the cells from it upwards).
@@ -33,7 +35,6 @@ _Cells = int | tuple[int, float, "_Cells", "_Cells"]
 
 # Cell borders come from a sample. It affects only how even the cells are, never the result.
 _SAMPLE_PER_CELL = 32
-_LARGEST_SAMPLE_BYTES = 64 << 20
 _DISTANCE_DECIMALS = 9
 _DISTANCE_SLACK = 2e-9
 _DISTANCES_AT_ONCE = 1 << 18
@@ -44,12 +45,14 @@ class NearestNeighbours(Estimator):
     """Predicts the mean label of the `k` nearest training rows; equal distances go to the lower key.
 
     A `reach` below 1 searches only the cells within that share of the bound, which saves most of
-    the second search and misses a few true neighbours.
+    the second search and misses a few true neighbours. No task cuts cells from a sample of more than
+    `sample_bytes`; cells that are still too large after that are cut again, each in its own task.
     """
 
     k: int = 5
     reach: float = 1.0
     points_per_cell: int = 1000
+    sample_bytes: int = 16 << 20
 
     def _fit(self, train: TrainingSet) -> NeighbourModel:
         # Of rows with equal features only the k lowest keys can ever be chosen, however many there are.
@@ -79,6 +82,11 @@ class NeighbourModel(Predictor):
         )
         return attach(rows, store(found), ["features"])
 
+    @property
+    def points_in_cells(self) -> DataFrame:
+        """The points with the `cell` that each lies in."""
+        return self.points.frame.withColumn("cell", _home_cell(self._cells))
+
     def save(self, folder: Folder) -> None:
         folder.write_table("points", self.points.frame)
         folder.write_document("settings", vars(self.settings))
@@ -89,10 +97,8 @@ class NeighbourModel(Predictor):
 
     def _search(self, queries: DataFrame) -> DataFrame:
         """Per distinct query: `features` and `nearest`, a sorted array of (distance, key, label)."""
-        cells = self._cut_space()
-        home = F.arrow_udf(lambda features: pa.array(_home_cells(cells, feature_matrix(features))), "bigint")
-        points = store(self.points.frame.withColumn("cell", home("features")))
-        at_home = store(self._search_cells(points, queries.withColumn("cell", home("features")))).frame
+        cells, points = self._cells, replace(self.points, frame=self.points_in_cells)
+        at_home = checkpoint(self._search_cells(points, queries.withColumn("cell", _home_cell(cells))))
         if isinstance(cells, int):
             return at_home
 
@@ -104,15 +110,24 @@ class NeighbourModel(Predictor):
         best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {self.settings.k})"
         return aggregate(candidates, ["features"], {"nearest": best})
 
-    def _cut_space(self) -> _Cells:
-        n_points, k, cell_size = self.points.n_rows, self.settings.k, self.settings.points_per_cell
-        if n_points <= cell_size:
-            return 0
-        per_cell = max(_SAMPLE_PER_CELL, 4 * k)
-        share = min(per_cell / cell_size, _LARGEST_SAMPLE_BYTES / self.points.n_bytes)
-        sample = self.points.frame.where(f"{uniform_draw('key', 0)} < {literal(share)}").select("features")
-        sampled = sample.toArrow()["features"]
-        return _cut(feature_matrix(sampled), per_cell, count()) if len(sampled) else 0
+    @cached_property
+    def _cells(self) -> _Cells:
+        """Cut every cell by a bounded sample of its points, level by level, until the cells have the wanted size."""
+        per_cell, wanted = max(_SAMPLE_PER_CELL, 4 * self.settings.k), self.settings.points_per_cell
+        cells, size, levels = 0, self.points.n_rows, count()
+        fan_out = max(2, self.settings.sample_bytes * size // max(self.points.n_bytes * per_cell, 1))
+
+        def cut(sample: pa.Table) -> pa.Table:
+            parts = _cut(feature_matrix(sample["features"]), per_cell, count())
+            return pa.table({"cell": sample["cell"][:1], "parts": [json.dumps(parts)]})
+
+        while size > wanted:
+            size = max(wanted, size // fan_out)
+            sample = self.points.frame.where(f"{uniform_draw('key', next(levels))} < {literal(per_cell / size)}")
+            by_cell = sample.select("features", _home_cell(cells).alias("cell")).groupBy("cell")
+            parts = by_cell.applyInArrow(cut, "cell bigint, parts string").collect()
+            cells = _grafted(cells, {row.cell: json.loads(row.parts) for row in parts}, count())
+        return cells
 
     def _search_cells(self, points: Stored, visits: DataFrame) -> DataFrame:
         """Each (features, cell) visit's nearest points within that cell.
@@ -157,6 +172,20 @@ def _cut(sample: np.ndarray, per_cell: int, numbers: Iterator[int]) -> _Cells:
     return next(numbers)
 
 
+def _grafted(cells: _Cells, parts: Mapping[int, _Cells], numbers: Iterator[int]) -> _Cells:
+    """The cells with some of them replaced by their parts, and all numbered anew."""
+    if isinstance(cells, int):
+        return _grafted(parts[cells], {}, numbers) if cells in parts else next(numbers)
+    axis, threshold, lower, upper = cells
+    return axis, threshold, _grafted(lower, parts, numbers), _grafted(upper, parts, numbers)
+
+
+def _home_cell(cells: _Cells) -> Column:
+    if isinstance(cells, int):
+        return F.lit(cells).cast("long")
+    return F.arrow_udf(lambda features: pa.array(_home_cells(cells, feature_matrix(features))), "bigint")("features")
+
+
 def _home_cells(cells: _Cells, points: np.ndarray) -> np.ndarray:
     found = np.full(len(points), cells if isinstance(cells, int) else -1)
     if len(points) and not isinstance(cells, int):

@@ -17,7 +17,7 @@ from pricewright.models.batches import feature_matrix, map_features, reduce_part
 from pricewright.operators.summaries import summarize
 
 _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.9, 0.999
-_FINAL_RATE_SHARE = 0.03
+_RATE_CUT, _FINAL_RATE_SHARE = 0.3, 0.02
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,12 @@ class NeuralNetwork(Estimator):
     """Minimises the squared error by local SGD (Stich, 2019).
 
     Every partition runs mini-batch Adam on its own rows from the same weights, and the results are
-    averaged by row count. That takes one job per average instead of one per gradient step. A partition
-    makes one pass per average, or several if it is too small to give `steps_per_average` batches.
+    averaged by row count. That takes one job per pass instead of one per gradient step. Whenever a pass
+    fails to lower the loss by the share `tolerance`, the rate is cut, and after a few cuts training ends.
     """
 
     hidden_units: int = 100
-    n_averages: int = 8
-    steps_per_average: int = 250
+    tolerance: float = 0.005
     max_passes: int = 200
     batch_size: int = 200
     learning_rate: float = 0.01
@@ -63,43 +62,44 @@ class NeuralNetwork(Estimator):
         random = np.random.default_rng(self.seed)
         shapes = [(train.width + 1, self.hidden_units), (self.hidden_units + 1,)]
         layers = [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in shapes]
-        most_passes = max(1, self.max_passes // self.n_averages)
-        for rate in self.learning_rate * np.geomspace(1, _FINAL_RATE_SHARE, self.n_averages):
-            descend = partial(_descend, layers, rate, self.batch_size, self.steps_per_average, most_passes)
-            n_rows, *sums = reduce_partitions(rows, descend, lambda a, b: [x + y for x, y in zip(a, b)])
+        rate, best = self.learning_rate, math.inf
+        for _ in range(self.max_passes):
+            descend = partial(_descend, layers, rate, self.batch_size)
+            n_rows, loss, *sums = reduce_partitions(rows, descend, lambda a, b: [x + y for x, y in zip(a, b)])
             layers = [layer / n_rows for layer in sums]
+            rate, best = rate * (_RATE_CUT if loss >= best * (1 - self.tolerance) else 1), min(best, loss)
+            if rate < self.learning_rate * _FINAL_RATE_SHARE:
+                break
         hidden, output = layers[0], layers[1] * unit
         output[-1] += target.mean
         return Network(hidden.tolist(), output.tolist())
 
 
-def _descend(
-    start: Sequence[np.ndarray],
-    rate: float,
-    batch_size: int,
-    wanted_steps: int,
-    most_passes: int,
-    partition: Iterable[pa.RecordBatch],
-) -> list:
-    """Train on one partition; return its row count and the layers, each multiplied by that count."""
+def _descend(start: Sequence[np.ndarray], rate: float, batch_size: int, partition: Iterable[pa.RecordBatch]) -> list:
+    """One pass over a partition; return its row count, its squared error, and the layers times that count."""
     rows = pa.Table.from_batches(partition)
     features, labels = feature_matrix(rows["features"]), rows["label"].to_numpy()
     layers = [layer.copy() for layer in start]
     momenta, variances = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    one_pass = list(range(0, len(rows), batch_size))
-    for step, first in enumerate(one_pass * min(most_passes, math.ceil(wanted_steps / len(one_pass))), 1):
+    loss = 0.0
+    for step, first in enumerate(range(0, len(rows), batch_size), 1):
         batch = slice(first, first + batch_size)
-        gradients = _gradients(*layers, features[batch], labels[batch])
+        squared_error, *gradients = _gradients(*layers, features[batch], labels[batch])
+        loss += squared_error
         size = rate * math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MOMENTUM_DECAY**step)
         for layer, gradient, momentum, variance in zip(layers, gradients, momenta, variances):
             momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
             variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
             layer -= size * momentum / (np.sqrt(variance) + 1e-8)
-    return [len(rows), *(layer * len(rows) for layer in layers)]
+    return [len(rows), loss, *(layer * len(rows) for layer in layers)]
 
 
 def _gradients(hidden: np.ndarray, output: np.ndarray, features: np.ndarray, labels: np.ndarray) -> list:
     active = np.maximum(features @ hidden[:-1] + hidden[-1], 0)
     errors = (active @ output[:-1] + output[-1] - labels) / len(labels)
     blame = np.outer(errors, output[:-1]) * (active > 0)
-    return [np.vstack([features.T @ blame, blame.sum(axis=0)]), np.append(errors @ active, errors.sum())]
+    return [
+        np.square(errors * len(labels)).sum(),
+        np.vstack([features.T @ blame, blame.sum(axis=0)]),
+        np.append(errors @ active, errors.sum()),
+    ]

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, field, replace
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricewright.functions.columns import as_category, as_number, is_missing, require_columns
+from pricewright.functions.columns import as_category, as_number, is_missing, is_number, require_columns
 from pricewright.functions.sql import aliased, all_of, array, literal, quote
 from pricewright.models.base import TrainingSet
+from pricewright.models.indicators import one_hot
 from pricewright.operators import encoding, missing, scaling
-from pricewright.operators.categories import RareCategoryMerger, Vocabulary, vocabularies
+from pricewright.operators.categories import RareCategoryMerger, Vocabulary, most_frequent, short_vocabularies
 from pricewright.operators.frames import Stage, apply_stages, with_expressions
+from pricewright.operators.lookup import attach
 from pricewright.operators.missing import Imputer
 from pricewright.operators.outliers import Clipper, OutlierFilter
+from pricewright.operators.ranking import row_numbers
 from pricewright.operators.scaling import Scaler
 from pricewright.operators.splitting import split_name
 from pricewright.operators.steps import require_choice
 from pricewright.operators.summaries import summarize
-from pricewright.runtime import checkpoint, concurrently, spread
+from pricewright.runtime import Stored, checkpoint, concurrently, spread, store
 from pricewright.sources.folders import Folder
 
+OUTLIER_METHODS = ("none", "clip", "winsorize", "remove")
+
+# A column with more values keeps them in a table instead of in the plan, and its one-hot block stays sparse.
+_MOST_INLINED_VALUES = 256
+
 
 @dataclass(frozen=True)
 class PreprocessingOptions:
@@ -45,17 +55,18 @@ class PreprocessingOptions:
     def __post_init__(self) -> None:
         require_choice("numeric_fill", self.numeric_fill, missing.NUMERIC_FILLS)
         require_choice("category_fill", self.category_fill, missing.CATEGORY_FILLS)
-        require_choice("outliers", self.outliers, ("none", "clip", "winsorize", "remove"))
+        require_choice("outliers", self.outliers, OUTLIER_METHODS)
         require_choice("scaling", self.scaling, ("none", *scaling.METHODS))
         require_choice("encoding", self.encoding, encoding.METHODS)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted preprocessing as a list of SQL projections: no shuffle, no Python, and valid on streams.
+    """Fitted preprocessing as a list of SQL projections: no Python, and valid on streams.
 
     Entry i of the resulting `features` array is called `feature_names[i]` and comes from the
-    column `feature_sources[i]`.
+    column `feature_sources[i]`. A column with very many values gets its code by a join with one of the
+    `dictionaries`. If it is one-hot encoded, `levels[i]` is the number of indicators that the code stands for.
     """
 
     inputs: Sequence[str]
@@ -63,22 +74,40 @@ class Preprocessor:
     features: str
     feature_names: Sequence[str]
     feature_sources: Sequence[str]
+    levels: Sequence[int] = ()
+    dictionaries: Mapping[str, Stored] = field(default_factory=dict)
 
     def transform(self, df: DataFrame, keep: Mapping[str, str]) -> DataFrame:
         """Return `features` beside the `keep` columns, which are expressions over the untouched input."""
         require_columns(df, self.inputs)
         slots = {name: f"_kept{index}" for index, name in enumerate(keep)}
         carrying = df.selectExpr("*", *aliased({slots[name]: expression for name, expression in keep.items()}))
-        return apply_stages(carrying, self.stages).selectExpr(*aliased(slots), f"{self.features} AS features")
+        cleaned = apply_stages(carrying, self.stages)
+        for column, codes in self.dictionaries.items():
+            coded = attach(cleaned.selectExpr("*", f"{quote(column)} AS _value"), codes, ["_value"])
+            cleaned = with_expressions(coded, {column: "double(coalesce(_code, -1))"}).drop("_value", "_code")
+        return cleaned.selectExpr(*aliased(slots), f"{self.features} AS features")
+
+    def written_out_features(self) -> list[tuple[str, str]]:
+        """The name and source column of each of a model's weights: one per feature, or per indicator of a code."""
+        found = []
+        for name, source, n in zip_longest(self.feature_names, self.feature_sources, self.levels):
+            values = sorted(self.dictionaries[source].frame.select("_code", "_value").collect()) if n else []
+            found += [(f"{source}_{value}", source) for _, value in values] or [(name, source)]
+        return found
 
     def save(self, folder: Folder) -> None:
-        """Write `preprocessor.json`."""
-        folder.write_document("preprocessor", asdict(self))
+        """Write `preprocessor.json` and a table per dictionary."""
+        for number, codes in enumerate(self.dictionaries.values()):
+            folder.write_table(f"dictionary{number}", codes.frame)
+        folder.write_document("preprocessor", vars(self) | {"dictionaries": list(self.dictionaries)})
 
     @classmethod
     def load(cls, folder: Folder) -> Preprocessor:
         """Read what `save` wrote."""
-        return cls(**folder.read_document("preprocessor"))
+        saved = folder.read_document("preprocessor")
+        coded = enumerate(saved.pop("dictionaries", []))
+        return cls(**saved, dictionaries={column: store(folder.read_table(f"dictionary{i}")) for i, column in coded})
 
 
 @dataclass(frozen=True)
@@ -97,7 +126,7 @@ class Dataset:
     @property
     def test_set(self) -> TrainingSet:
         """The test rows as a set to fit on, for cross-validating a chosen setting within them."""
-        return TrainingSet(self.test.drop("split"), self.train.width)
+        return TrainingSet(self.test.drop("split"), self.train.width, levels=self.train.levels)
 
     def spread_out(self) -> Dataset:
         """The same data in enough partitions to keep the cores busy while costly models score it."""
@@ -109,7 +138,8 @@ class Dataset:
         return self._with_rows(checkpoint(self.rows)) if dataset.rows is self.rows else dataset
 
     def _with_rows(self, rows: DataFrame) -> Dataset:
-        return replace(self, rows=rows, train=TrainingSet(_training_part(rows), self.train.width, self.train.n_rows))
+        train = TrainingSet(_training_part(rows), self.train.width, self.train.n_rows, self.train.levels)
+        return replace(self, rows=rows, train=train)
 
 
 def prepare(
@@ -141,12 +171,15 @@ def prepare(
     blocks = [*numbers.blocks, *categories.blocks]
     if not blocks:
         raise ValueError("No feature remains after preprocessing")
+    levels = [block.levels for block in blocks for _ in block.names]
     preprocessor = Preprocessor(
         inputs=[block.source for block in blocks if block.source in df.columns],
         stages=[*numbers.stages, *categories.stages],
         features=f"concat({', '.join(block.values for block in blocks)})",
         feature_names=[name for block in blocks for name in block.names],
         feature_sources=[block.source for block in blocks for _ in block.names],
+        levels=levels if any(levels) else [],
+        dictionaries={block.source: block.codes for block in blocks if block.codes},
     )
     used = rows.where(f"_split = 'test' OR {usable}")
     prepared = preprocessor.transform(used, {name.lstrip("_"): name for name in carried})
@@ -154,7 +187,7 @@ def prepare(
     return Dataset(
         replace(preprocessor, stages=[*derived, *preprocessor.stages]),
         prepared,
-        TrainingSet(_training_part(prepared), len(preprocessor.feature_names), n_train),
+        TrainingSet(_training_part(prepared), len(levels), n_train, preprocessor.levels),
     )
 
 
@@ -165,6 +198,8 @@ class _Block:
     source: str
     names: Sequence[str]
     values: str
+    codes: Stored | None = None
+    levels: int = 0
 
 
 @dataclass(frozen=True)
@@ -224,7 +259,40 @@ def _fit_numbers(train: DataFrame, columns: Sequence[str], options: Preprocessin
 
 
 def _fit_categories(train: DataFrame, columns: Sequence[str], options: PreprocessingOptions) -> _Branch:
-    found = vocabularies(train, columns)
+    found = short_vocabularies(train, columns, _MOST_INLINED_VALUES)
+    branches = [_fit_listed(train, found, options)]
+    if wide := [column for column in columns if column not in found]:
+        if options.min_category_share:
+            merging = RareCategoryMerger.fit(train, wide, options.min_category_share).expressions(train)
+            merged = _fit_categories(with_expressions(train, merging), wide, replace(options, min_category_share=0.0))
+            branches.append(replace(merged, stages=[merging, *merged.stages]))
+        else:
+            branches += [_fit_dictionary(train, column, options) for column in wide]
+    return _Branch(
+        max(branch.n_rows for branch in branches),
+        [stage for branch in branches for stage in branch.stages],
+        sorted((block for branch in branches for block in branch.blocks), key=lambda b: columns.index(b.source)),
+    )
+
+
+def _fit_dictionary(train: DataFrame, column: str, options: PreprocessingOptions) -> _Branch:
+    """Number a column's values in a table that stays distributed."""
+    text = as_category(train, column)
+    n_rows, n_present = train.selectExpr("count(1)", f"count({text})").first()
+    if (n_rows - n_present) / n_rows > options.max_missing_share:
+        return _Branch(n_rows)
+    fill = missing.UNKNOWN if options.category_fill == "constant" else most_frequent(train, [column])[column]
+    filled = f"coalesce({text}, {literal(fill)})"
+    order = [F.expr("try_cast(_value AS DOUBLE)"), "_value"] if is_number(train, column) else ["_value"]
+    numbered = row_numbers(store(train.selectExpr(f"{filled} AS _value").distinct()), [], order)
+    is_one_hot = options.encoding == "onehot"
+    first = 2 if is_one_hot and options.drop_first else 1
+    codes = store(numbered.selectExpr("_value", f"position - {first} AS _code").where("_code >= 0"))
+    block = _Block(column, [column], array([quote(column)]), codes, codes.n_rows if is_one_hot else 0)
+    return _Branch(n_rows, [{column: filled}], [block])
+
+
+def _fit_listed(train: DataFrame, found: Mapping[str, Vocabulary], options: PreprocessingOptions) -> _Branch:
     n_rows = max((values.n_rows for values in found.values()), default=0)
     kept = {column: values for column, values in found.items() if values.missing_share <= options.max_missing_share}
     texts = {column: as_category(train, column) for column in kept}
@@ -249,8 +317,5 @@ def _encode(column: str, vocabulary: Vocabulary, options: PreprocessingOptions)
     if options.encoding == "label" or (options.encoding == "auto" and len(values) >= encoding.LABEL_FROM):
         return _Block(column, [column], f"array(double(array_position({literal(values)}, {quote(column)}) - 1))")
     values = values[1:] if options.drop_first else values
-    n = len(values)
-    # A window that slides over a constant 0..0 1 0..0 keeps the plan small and inside generated code.
-    strip = f"concat(array_repeat(0D, {n - 1}), array(1D), array_repeat(0D, {n}))"
-    start = f"{n + 1} - int(array_position({literal(values)}, {quote(column)}))"
-    return _Block(column, [f"{column}_{value}" for value in values], f"slice({strip}, {start}, {n})")
+    code = f"array_position({literal(values)}, {quote(column)}) - 1"
+    return _Block(column, [f"{column}_{value}" for value in values], one_hot(code, len(values)))

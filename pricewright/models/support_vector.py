@@ -1,7 +1,7 @@
 """Support-vector regression with a radial kernel, at a cost linear in the number of rows.
 
 The exact problem needs the kernel value of every pair of rows. Here the solution is restricted to
-kernels on a fixed number of landmark rows (the Nystrom method; Williams and Seeger, 2001), while
+kernels on a fixed number of distinct landmark points (the Nystrom method; Williams and Seeger, 2001), while
 the loss still covers every training row.
 """
 
@@ -65,8 +65,8 @@ class SupportVectorRegression(Estimator):
         unit = float(np.sqrt(label_variance))
         rows = train.parallel.selectExpr("features", f"(label - {literal(mean[-1])}) / {literal(unit or 1.0)} AS label")
 
-        drawn = train.parallel.orderBy(F.xxhash64(F.lit(self.seed), "key")).limit(self.n_landmarks)
-        landmarks = np.unique([row.features for row in drawn.collect()], axis=0)
+        points = train.parallel.groupBy("features").agg(F.min(F.xxhash64(F.lit(self.seed), "key")).alias("draw"))
+        landmarks = np.array([row.features for row in points.orderBy("draw").limit(self.n_landmarks).collect()])
         norm = np.pad(_design(landmarks, landmarks, gamma)[:, :-1], (0, 1)) / self.cost
 
         weights, objective = None, np.inf

@@ -9,11 +9,12 @@ from typing import Any, Self
 
 import numpy as np
 from pyspark.ml import Model, classification, regression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 
-from pricewright.functions.sql import literal, total
+from pricewright.functions.sql import doubles, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
+from pricewright.models.pruning import Node
 from pricewright.runtime import map_concurrently
 from pricewright.sources.folders import Folder
 
@@ -26,7 +27,6 @@ _TREES_PER_PART = 25
 _MODEL_CLASSES = {
     model.__name__: model
     for model in (
-        regression.DecisionTreeRegressionModel,
         regression.RandomForestRegressionModel,
         regression.GBTRegressionModel,
         classification.RandomForestClassificationModel,
@@ -45,7 +45,7 @@ def tree_settings(part: int, max_depth: int | None, seed: int) -> dict[str, Any]
     return {
         "featuresCol": "_vector",
         "predictionCol": f"_part{part}",
-        "maxDepth": DEEPEST if max_depth is None else min(max_depth, DEEPEST),
+        "maxDepth": _depth(max_depth),
         # MLlib adds the partition number to the seed, so consecutive seeds would share their draws.
         "seed": seed + 1_000_003 * part,
     }
@@ -88,18 +88,75 @@ class TreeEnsemble(Predictor):
         return rows
 
 
+@dataclass(frozen=True)
+class PrunedTree(Predictor):
+    """An MLlib tree that finds a row's leaf, and what the tree predicts there once it is cut back."""
+
+    grown: Model
+    values: Sequence[float]
+    gains: Sequence[float]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        in_leaves = self.grown.transform(with_vectors(rows)).withColumn("_leaf", _leaf_number())
+        return in_leaves.selectExpr(*rows.columns, f"{doubles(self.values)}[_leaf] AS prediction")
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the error reduction of the splits."""
+        return list(self.gains)
+
+    def save(self, folder: Folder) -> None:
+        self.grown.save((folder / "grown").path)
+        folder.write_document("leaves", {"values": self.values, "gains": self.gains})
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        grown = regression.RandomForestRegressionModel.load((folder / "grown").path)
+        return cls(grown, **folder.read_document("leaves"))
+
+
 @dataclass(frozen=True)
 class DecisionTree(Estimator):
-    """One regression tree whose splits reduce the squared error."""
+    """One regression tree whose splits reduce the squared error. `max_features` is as for a forest."""
 
     max_depth: int | None = 10
     min_samples_leaf: int = 1
+    min_samples_split: int = 2
+    max_features: str | float = "all"
     seed: int = 42
 
-    def _fit(self, train: TrainingSet) -> TreeEnsemble:
+    @classmethod
+    def fit_all(cls, estimators: Sequence[Self], train: TrainingSet) -> list[Predictor]:
+        """Grow one tree for all settings that differ only in depth and smallest split, and cut it back for each."""
+        if train.levels or not train.n_rows:
+            return super().fit_all(estimators, train)
+        depths: dict[DecisionTree, int] = {}
+        for tree in estimators:
+            depths[tree._unpruned] = max(depths.get(tree._unpruned, 0), _depth(tree.max_depth))
+        grown = dict(zip(depths, map_concurrently(train.spark, lambda tree: tree._grow(train, depths[tree]), depths)))
+        return [tree._cut_back(*grown[tree._unpruned], train.width) for tree in estimators]
+
+    @property
+    def _unpruned(self) -> Self:
+        return replace(self, max_depth=None, min_samples_split=2)
+
+    def _fit(self, train: TrainingSet) -> PrunedTree:
+        return self._cut_back(*self._grow(train, self.max_depth), train.width)
+
+    def _grow(self, train: TrainingSet, depth: int | None) -> tuple[Model, Node]:
         rows, leaves = _learner_input(train, self.min_samples_leaf)
-        learner = regression.DecisionTreeRegressor(**tree_settings(0, self.max_depth, self.seed), **leaves)
-        return TreeEnsemble([learner.fit(rows)])
+        # Only MLlib's forests can draw features, so this is a forest of one tree without resampling.
+        model = regression.RandomForestRegressor(
+            **tree_settings(0, depth, self.seed) | leaves | {"predictionCol": "", "leafCol": "_leaf"},
+            numTrees=1,
+            bootstrap=False,
+            featureSubsetStrategy=str(self.max_features),
+        ).fit(rows)
+        leaf_rows = model.transform(rows).groupBy(_leaf_number()).sum("weight")
+        return model, Node.read(model.toDebugString, dict(leaf_rows.collect()))
+
+    def _cut_back(self, grown: Model, root: Node, width: int) -> PrunedTree:
+        root = root.pruned(_depth(self.max_depth), self.min_samples_split)
+        return PrunedTree(grown, root.leaf_values(), root.gains(width))
 
 
 @dataclass(frozen=True)
@@ -107,25 +164,20 @@ class RandomForest(Estimator):
     """The mean of trees that each see their own bootstrap resample of all rows.
 
     `max_features` is 'all', 'sqrt', 'log2' or a share, and says how many features a split may try.
-
-    Every row is drawn a Poisson(1) number of times. In a large training set, rows with identical
-    features are dealt into `bundles` that share their draws (Chamandy et al., 2012), so the cost follows
-    the distinct specs instead of the rows. With `bundles=None` all rows are always drawn one by one.
+    Every row is drawn a Poisson(1) number of times, on its own, however many rows there are.
     """
 
     n_estimators: int = 100
     max_depth: int | None = 10
     min_samples_leaf: int = 1
     max_features: str | float = "all"
-    bundles: int | None = 16
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
         return TreeEnsemble(*self._grow_parts(train, regression.RandomForestRegressor))
 
-    def _grow_parts(self, train: TrainingSet, learner: type, apart: str = "0") -> tuple[list[Model], list[float]]:
-        bundle = f"struct({apart}, pmod(hash(key), {self.bundles}))" if self.bundles and train.is_large else None
-        rows, leaves = _learner_input(train, self.min_samples_leaf, bundle)
+    def _grow_parts(self, train: TrainingSet, learner: type) -> tuple[list[Model], list[float]]:
+        rows, leaves = _learner_input(train, self.min_samples_leaf, draws_rows=True)
         starts = range(0, self.n_estimators, _TREES_PER_PART)
         sizes = [min(_TREES_PER_PART, self.n_estimators - start) for start in starts]
 
@@ -158,7 +210,7 @@ class GradientBoosting(Estimator):
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
-        rows, leaves = _learner_input(train, self.min_samples_leaf, None if self.subsample < 1 else "0")
+        rows, leaves = _learner_input(train, self.min_samples_leaf, draws_rows=self.subsample < 1)
         learner = regression.GBTRegressor(
             **tree_settings(0, self.max_depth, self.seed),
             **leaves,
@@ -171,11 +223,21 @@ class GradientBoosting(Estimator):
         return TreeEnsemble([learner.fit(rows)])
 
 
+def _depth(max_depth: int | None) -> int:
+    if max_depth is not None and not 0 <= max_depth <= DEEPEST:
+        raise ValueError(f"max_depth must be None or from 0 to {DEEPEST}, not {max_depth}")
+    return DEEPEST if max_depth is None else max_depth
+
+
+def _leaf_number() -> Column:
+    return vector_to_array("_leaf")[0].cast("int")
+
+
 def _learner_input(
-    train: TrainingSet, min_samples_leaf: int, apart: str | None = "0"
+    train: TrainingSet, min_samples_leaf: int, draws_rows: bool = False
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Weighted points, or single rows if `apart` is None, and the settings that size a leaf in rows."""
-    if apart is None:
+    """Weighted points, or single rows for a learner that draws them, and the settings that size a leaf in rows."""
+    if draws_rows:
         return with_vectors(train.shuffled), {"minInstancesPerNode": min_samples_leaf}
     share = min((min_samples_leaf - 0.5) / train.n_rows, math.nextafter(0.5, 0))
-    return with_vectors(train.points(apart).frame), {"weightCol": "weight", "minWeightFractionPerNode": share}
+    return with_vectors(train.points().frame), {"weightCol": "weight", "minWeightFractionPerNode": share}

@@ -24,7 +24,7 @@ from pricewright.runtime import store
 OTHER = "Other"
 # A target with fewer classes than this poses a classification problem.
 CLASS_LIMIT = 10
-# Each value of a vocabulary becomes a column or a model coefficient, which stops making sense here.
+# Each value of a vocabulary becomes a table column or a class, which stops making sense here.
 MAX_VOCABULARY = 4096
 
 
@@ -133,22 +133,30 @@ class Vocabulary:
 
 
 def vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, Vocabulary]:
-    """Count the values of the columns in one pass; raise a ValueError if there are too many to list."""
+    """Count the values of the columns in one pass; raise a ValueError if one has too many to list."""
+    found = short_vocabularies(df, columns, MAX_VOCABULARY)
+    if wide := [column for column in columns if column not in found]:
+        raise ValueError(f"{', '.join(wide)}: over {MAX_VOCABULARY} values cannot each become a column or a class")
+    return found
+
+
+def short_vocabularies(df: DataFrame, columns: Sequence[str], most: int) -> dict[str, Vocabulary]:
+    """The vocabularies of those columns that have at most `most` values. The others' are never collected."""
     if not columns:
         return {}
     counts = aggregate(long_categories(df, columns), ["column_name", "category"], {"n_rows": "count(1)"})
-    rows = counts.orderBy("n_rows").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(
-            f"{', '.join(columns)} hold over {MAX_VOCABULARY} values; merge rare ones or use label codes"
-        )
+    enough = len(columns) * (most + 1)
+    rows = counts.orderBy("n_rows").limit(enough + 1).collect()
+    if len(rows) > enough:
+        sizes = dict(aggregate(counts, ["column_name"], {"n_values": "count(category)"}).collect())
+        return short_vocabularies(df, [column for column in columns if sizes[column] <= most], most)
     found = {}
     for column in columns:
         values = {row.category: row.n_rows for row in rows if row.column_name == column}
         n_missing = values.pop(None, 0)
         in_order = sorted(values, key=float if is_number(df, column) else None)
         found[column] = Vocabulary({value: values[value] for value in in_order}, n_missing)
-    return found
+    return {column: vocabulary for column, vocabulary in found.items() if len(vocabulary.counts) <= most}
 
 
 @dataclass(frozen=True)

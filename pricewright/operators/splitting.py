@@ -14,14 +14,20 @@ from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from pricewright.functions.columns import comparable
+from pricewright.functions.columns import column_type, comparable
 from pricewright.functions.sql import literal, quote, total
 from pricewright.operators.frames import aggregate, with_expressions
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import row_numbers, running_totals
 from pricewright.runtime import Stored, store
 
+# The column that a stratified split adds, and that its condition reads.
+CUTOFF = "_cutoff"
+
+_KEY_BUCKET_BITS = 10
+
 
 def random_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> str:
     """An expression that is true for exactly ceil(n * test_share) rows of `df`, drawn at random."""
@@ -37,12 +43,22 @@ def add_split(
 
     With `stratify`, each value of that column, null included, keeps its share to within one row.
     """
+    marked, is_test = held_out_rows(df, key, test_share, seed, stratify)
+    return with_expressions(marked, {"split": split_name(is_test)}).drop(CUTOFF)
+
+
+def held_out_rows(
+    df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, stratify: str | None = None, among: str = "TRUE"
+) -> tuple[DataFrame, str]:
+    """A table and a condition on it that holds out ceil(n * test_share) of the n rows that meet `among`.
+
+    The table is `df`, with the column `CUTOFF` added if the split is stratified.
+    """
     if stratify is None:
-        return with_expressions(df, {"split": split_name(random_split(df, key, test_share, seed))})
+        return df, random_split(df.where(among), key, test_share, seed)
     in_strata = df.selectExpr("*", f"{comparable(df, stratify)} AS _stratum")
-    cutoffs = _stratum_cutoffs(in_strata, _draw(key, seed), test_share)
-    split = {"split": split_name(f"{_draw(key, seed)} <= _cutoff")}
-    return with_expressions(attach(in_strata, cutoffs, ["_stratum"]), split).drop("_stratum", "_cutoff")
+    cutoffs = _stratum_cutoffs(in_strata.where(among), _draw(key, seed), test_share)
+    return attach(in_strata, cutoffs, ["_stratum"]).drop("_stratum"), f"({_draw(key, seed)} <= {CUTOFF})"
 
 
 def split_name(is_test: str) -> str:
@@ -51,7 +67,12 @@ def split_name(is_test: str) -> str:
 
 
 def consecutive_folds(df: DataFrame, key: str, n_folds: int = 5) -> str:
-    """An expression for each row's fold when the rows, sorted by `key`, are cut into equal runs."""
+    """An expression for each row's fold when the rows, sorted by `key`, are cut into equal runs.
+
+    Integer keys are only counted. Other keys have to be sorted.
+    """
+    if isinstance(column_type(df, key), T.IntegralType):
+        return _cutoffs_passed(quote(key), _last_keys(df.selectExpr(f"bigint({quote(key)}) AS key"), n_folds))
     keys = store(df.selectExpr(f"{quote(key)} AS key"))
     ends = literal(_fold_ends(keys.n_rows, n_folds))
     last_rows = row_numbers(keys, [], ["key"]).where(f"array_contains({ends}, position)")
@@ -95,6 +116,33 @@ def _fold_ends(n_rows: int, n_folds: int) -> list[int]:
     return [fold * size + min(fold, spare) for fold in range(1, n_folds)]
 
 
+def _last_keys(keys: DataFrame, n_folds: int) -> list[int]:
+    """The last key of every fold but the last, each found by narrowing its range a thousandfold per scan."""
+    n_rows, lowest, highest = keys.selectExpr("count(key)", "min(key)", "max(key)").first()
+    searches = [(lowest, highest, position) for position in _fold_ends(n_rows, n_folds) if position]
+    while ranges := {(low, high) for low, high, _ in searches if low < high}:
+        cases = (
+            f"WHEN key BETWEEN {literal(low)} AND {literal(high)} THEN array({literal(low)}, "
+            f"shiftright(key, {max((high - low).bit_length() - _KEY_BUCKET_BITS, 0)}))"
+            for low, high in ranges
+        )
+        bucketed = keys.selectExpr("key", f"CASE {' '.join(cases)} END AS bucket").where("bucket IS NOT NULL")
+        sizes = aggregate(bucketed, ["bucket"], {"low": "min(key)", "high": "max(key)", "n": "count(1)"})
+        buckets = sorted(sizes.drop("bucket").collect())
+        searches = [_narrowed(*search, buckets) for search in searches]
+    return [low for low, _, _ in searches]
+
+
+def _narrowed(low: int, high: int, position: int, buckets: Sequence[tuple[int, int, int]]) -> tuple[int, int, int]:
+    """The bucket that holds the key at `position` of a range, and its position there."""
+    for first, last, n in buckets:
+        if low <= first <= high:
+            if position <= n:
+                return first, last, position
+            position -= n
+    return low, high, position
+
+
 def _cutoffs_passed(value: str, cutoffs: Sequence[Any]) -> str:
     return total([f"int({value} > {literal(cutoff)})" for cutoff in cutoffs])
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.columns import as_number
-from pricewright.jobs.comparison import split_scores
+from pricewright.jobs.comparison import save_with_importances, split_scores
 from pricewright.models.adaboost import AdaBoost
 from pricewright.models.base import Estimator, Predictor
 from pricewright.models.classifiers import LogisticRegression, class_number, has_several_classes
@@ -23,8 +23,17 @@ from pricewright.models.support_vector import SupportVectorRegression
 from pricewright.models.trees import DecisionTree, GradientBoosting, RandomForest
 from pricewright.operators.features import interactions, powers
 from pricewright.operators.frames import with_expressions
+from pricewright.operators.splitting import split_name
 from pricewright.queries.features import SPEC_TEXT_FEATURES
-from pricewright.queries.inputs import PRICE, SPECS_AND_PRICE, TEST_LAPTOPS, TEST_OFFERS, laptop_dataset, offer_dataset
+from pricewright.queries.inputs import (
+    PRICE,
+    SPECS,
+    SPECS_AND_PRICE,
+    TEST_LAPTOPS,
+    TEST_OFFERS,
+    laptop_dataset,
+    offer_dataset,
+)
 from pricewright.runtime import concurrently, small_frame
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import read_table
@@ -52,6 +61,24 @@ def spec_text_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("key AS laptop_id", "split", "prediction AS predicted_price")
 
 
+def wide_category_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price every offer by a ridge regression with an effect of its own for each laptop model and each shop.
+
+    The model is saved with its named coefficients, and the prices come from the loaded copy.
+    """
+    offers = read_table(spark, data_dir, "offers")
+    output = Folder.for_run(spark, "wide_category_price_model", output_dir)
+    price = as_number(offers, PRICE)
+    dataset = prepare(offers, "offer_id", price, SPECS, ["model_id", "shop", "brand", "status"], TEST_OFFERS)
+    if not (ridge := _fit(dataset, Ridge())):
+        return _report_prices(_scored(dataset, None), output)
+    save_with_importances(FittedModel(dataset.preprocessor, ridge), output / "model")
+    model = FittedModel.load(output / "model")
+    carried = {"key": "offer_id", "split": split_name(TEST_OFFERS), "label": price}
+    rows = model.preprocessor.transform(offers.where(f"{price} IS NOT NULL"), carried)
+    return _report_prices(model.predictor.transform(rows), output)
+
+
 def decision_tree_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every offer's price with one regression tree of depth 10."""
     return _predict_offers(data_dir, DecisionTree(), Folder.for_run(spark, "decision_tree_regression", output_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricewright.operators.categories import RareCategoryMerger, most_frequent, top_categories, vocabularies
+from pricewright.operators.categories import RareCategoryMerger, most_frequent, short_vocabularies, top_categories
 from pricewright.operators.duplicates import deduplicate, duplicate_counts
 from pricewright.operators.missing import Imputer, treat_missing_values
 from pricewright.operators.outliers import Clipper, OutlierFilter, iqr_outliers, zscore_outliers
@@ -81,9 +81,9 @@ def test_all_categories_can_be_listed_with_halves_going_to_even(spark):
     assert rows_of(top_categories(df, ["kind"], n=None)) == expected
 
 
-def test_a_vocabulary_that_is_too_large_is_refused(spark):
-    with pytest.raises(ValueError, match="label codes"):
-        vocabularies(spark.range(5000), ["id"])
+def test_only_short_vocabularies_are_listed(spark):
+    found = short_vocabularies(spark.range(5000).selectExpr("id", "id % 2 AS side"), ["id", "side"], 100)
+    assert {column: values.counts for column, values in found.items()} == {"side": {"0": 2500, "1": 2500}}
 
 
 def test_a_share_exactly_at_the_threshold_is_not_rare(spark):

@@ -37,7 +37,7 @@ SMALL_ESTIMATORS = [
     GradientBoosting(n_estimators=3, subsample=0.8),
     AdaBoost(n_estimators=3),
     NearestNeighbours(),
-    NeuralNetwork(n_averages=2),
+    NeuralNetwork(max_passes=2),
     SupportVectorRegression(n_landmarks=20, max_passes=2),
 ]
 
@@ -101,21 +101,54 @@ def test_the_leaf_size_counts_rows_and_not_distinct_points(spark):
     assert leaves == [{0.0, 4.0}, {3.0}]
 
 
-def test_merging_repeated_rows_leaves_adaboost_and_forests_as_they_were(spark, crowded):
+def test_size_limits_do_not_change_what_is_learned(spark, crowded):
     random = np.random.default_rng(7)
     x = random.integers(0, 4, (3000, 2)).astype(float)
     y = x @ [100, 10] + random.normal(0, 5, 3000)
 
     def predictions_of(estimator, labels):
         sets = [training_set(session, x, labels) for session in (spark, crowded)]
-        assert [train.is_large for train in sets] == [False, True]
         return [to_pandas(estimator.fit(train).transform(train.rows), "key").prediction for train in sets]
 
     np.testing.assert_allclose(*predictions_of(AdaBoost(n_estimators=3), y))
-    np.testing.assert_allclose(*predictions_of(RandomForest(n_estimators=25), y), atol=0.5)
+    np.testing.assert_allclose(*predictions_of(NeuralNetwork(max_passes=3), y))
+    np.testing.assert_array_equal(*predictions_of(RandomForest(n_estimators=25), y))
     np.testing.assert_array_equal(*predictions_of(RandomForestClassifier(n_estimators=25), x[:, 0] % 3))
 
 
+def test_a_tree_that_is_cut_back_equals_one_grown_to_those_limits(spark):
+    random = np.random.default_rng(8)
+    x = random.integers(0, 9, (400, 3)).astype(float)
+    train = training_set(spark, x, x @ [5, 3, 1] + random.normal(size=400))
+    cut, _ = DecisionTree.fit_all([DecisionTree(max_depth=2), DecisionTree(max_depth=None)], train)
+    grown = DecisionTree(max_depth=2).fit(train)
+    np.testing.assert_allclose(*(to_pandas(tree.transform(train.rows), "key").prediction for tree in (cut, grown)))
+    np.testing.assert_allclose(cut.importances(), grown.grown.featureImportances.toArray())
+
+
+def test_a_node_with_too_few_rows_is_not_split_and_depths_are_not_clamped(spark):
+    train = training_set(spark, np.repeat([[0.0], [1.0], [2.0]], [2, 2, 6], axis=0), np.repeat([0, 2, 50], [2, 2, 6]))
+    trees = DecisionTree.fit_all([DecisionTree(min_samples_split=size) for size in (4, 5, 11)], train)
+    leaves = [sorted({row.prediction for row in tree.transform(train.rows).collect()}) for tree in trees]
+    assert leaves == [[0, 2, 50], [1, 50], [pytest.approx(30.4)]]
+    with pytest.raises(ValueError, match="max_depth"):
+        DecisionTree(max_depth=31).fit(train)
+
+
+def test_a_forest_s_importances_are_the_mean_shares_of_its_trees(spark):
+    x = np.tile([[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]], (500, 1))
+    forest = RandomForest(n_estimators=30).fit(training_set(spark, x, x @ [3, 1]))
+    shares = [tree.featureImportances.toArray() for part in forest.parts for tree in part.trees]
+    assert forest.importances() == pytest.approx(np.mean(shares, axis=0)) and len(shares) == 30
+    assert forest.importances() == pytest.approx([0.9, 0.1], abs=0.01)
+
+
+def test_a_hot_point_takes_only_one_landmark(spark):
+    x = np.append(np.zeros(900), np.arange(100))[:, None]
+    model = SupportVectorRegression(n_landmarks=30, max_passes=1).fit(training_set(spark, x, x[:, 0]))
+    assert len(np.unique(model.landmarks)) == 30
+
+
 def test_support_vectors_shrug_off_gross_outliers(spark):
     x = np.linspace(-2, 2, 400)[:, None]
     y = np.sin(2 * x[:, 0]) + np.where(np.arange(400) % 20 == 0, 8.0, 0.0)
@@ -162,12 +195,13 @@ def test_logistic_regression_agrees_with_newtons_method(spark, awkward_tables, t
     assert read_json(tmp_path / "report.json")["test_accuracy"] == pytest.approx(np.mean((margins > 0) == y[~trains]))
 
 
-def test_every_named_feature_gets_a_share_of_the_importance(spark, small_tables):
-    found = to_pandas(models.feature_importance_ranking(spark, small_tables), "position")
-    laptops = load(small_tables, "laptops").dropna(subset="price")
+def test_every_named_feature_gets_a_share_of_the_importance(spark, medium_tables):
+    found = to_pandas(models.feature_importance_ranking(spark, medium_tables), "position")
+    laptops = load(medium_tables, "laptops").dropna(subset="price")
     dummies = {f"{column}_{value}" for column in LAPTOP_CATEGORIES for value in laptops[column].dropna()}
     assert set(found.feature) == {"inches", *dummies}
     assert found.importance.sum() == pytest.approx(1) and found.importance.is_monotonic_decreasing
+    assert found.groupby("source_column").importance.sum().idxmax() == "ram"
     assert found.in_top_20.tolist() == [position <= 20 for position in range(1, len(found) + 1)]
 
 

@@ -54,3 +54,12 @@ def test_tiny_cells_a_hot_point_and_far_queries_change_nothing(any_size):
 def test_fewer_training_rows_than_neighbours_are_all_used(spark):
     train = training_set(spark, np.array([[0.0], [1.0]]), np.array([10.0, 20.0]))
     assert [row.prediction for row in NearestNeighbours().fit(train).transform(train.rows).collect()] == [15.0, 15.0]
+
+
+def test_cells_stay_small_however_little_may_be_sampled_at_once(spark):
+    points = np.random.default_rng(5).normal(size=(6000, 2))
+    model = NearestNeighbours(points_per_cell=100, sample_bytes=10_000).fit(training_set(spark, points, points[:, 0]))
+    assert max(n for _, n in model.points_in_cells.groupBy("cell").count().collect()) <= 200
+    found = to_pandas(model.with_neighbours(training_set(spark, points[:30] + 0.1, np.zeros(30)).rows), "key")
+    expected = [nearest_by_hand(points, query, 5)[0] for query in points[:30] + 0.1]
+    np.testing.assert_array_equal(np.stack(found.neighbour_keys), expected)

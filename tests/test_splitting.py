@@ -61,3 +61,11 @@ def test_fewer_rows_than_folds_fill_the_first_folds(spark):
 def test_bootstrap_copies_follow_a_poisson_law(spark):
     copies = spark.range(50_000).selectExpr(f"{bootstrap_copies('id', 1)} AS n")
     assert list(copies.selectExpr("avg(n)", "var_pop(n)").first()) == pytest.approx([1, 1], abs=0.03)
+
+
+def test_consecutive_folds_are_found_by_counting_whatever_the_gaps(spark, monkeypatch):
+    monkeypatch.delattr("pricewright.operators.splitting.row_numbers")
+    keys = [-(2**63), *range(-3000, 3000, 3), *(2**40 + 7 * i for i in range(501)), 2**63 - 1]
+    df = frame(spark, "id bigint", [(key,) for key in keys])
+    found = to_pandas(df.selectExpr("id", f"{consecutive_folds(df, 'id', 7)} AS fold"), "id").fold
+    assert found.tolist() == [fold for fold, run in enumerate(np.array_split(keys, 7)) for _ in run]
