@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from dataclasses import fields
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs.scoring import score_table
 from pricewright.jobs.training import DEFAULT_MODELS, TrainingOptions, run_training
 from pricewright.models.catalog import REGRESSORS
+from pricewright.plans.from_replies import run_from_replies
 from pricewright.plans.run import Plans, run_planned
 from pricewright.runtime import build_session
+from pricewright.sources.files import FORMATS, load_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,35 +24,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    spark = build_session()
+    options.run(spark, load_table(spark, options.input, options.format), options)
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in ("target", "key", "test_share", "seed", "models", "tune")}
-    run = run_training(spark, options.input, options.output, TrainingOptions(**settings))
+def _train(spark: SparkSession, table: DataFrame, options: argparse.Namespace) -> None:
+    names = ("target", "key", "test_share", "seed", "stratify", "models", "tune")
+    run = run_training(spark, table, options.output, TrainingOptions(**{name: getattr(options, name) for name in names}))
     run.results.select("model_name", "test_rmse", "test_mae", "test_r2", "is_best").show(truncate=False)
     if run.tuned is not None:
         run.tuned.show(truncate=False)
 
 
-def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = {stage.name: getattr(options, f"{stage.name}_plan") for stage in fields(Plans)}
-    plans = Plans(**{stage: path.read_text(encoding="utf-8") for stage, path in files.items() if path})
-    run_planned(spark, options.input, options.output, plans, options.key).results.show(truncate=False)
+def _plan(spark: SparkSession, table: DataFrame, options: argparse.Namespace) -> None:
+    split = {"key": options.key, "stratify": options.stratify}
+    if options.replies:
+        _, run = run_from_replies(spark, table, options.replies, options.output, options.run_id, **split)
+    else:
+        files = {stage.name: getattr(options, f"{stage.name}_plan") for stage in fields(Plans)}
+        plans = Plans(**{stage: path.read_text(encoding="utf-8") for stage, path in files.items() if path})
+        run = run_planned(spark, table, options.output, plans, **split)
+    run.results.show(truncate=False)
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    score_table(spark, options.input, options.model, options.output, options.keep, options.include_inputs, options.csv)
+def _score(spark: SparkSession, table: DataFrame, options: argparse.Namespace) -> None:
+    score_table(spark, table, options.model, options.output, options.keep, options.include_inputs, options.csv)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricewright", description="Train and apply price models on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
     paths = argparse.ArgumentParser(add_help=False)
-    paths.add_argument("--input", required=True, help="a table: CSV if the path ends in .csv, else Parquet")
+    paths.add_argument("--input", required=True, help="a CSV or Parquet file, or a folder of them")
+    paths.add_argument("--format", choices=FORMATS, help="by default the first file tells the format")
     paths.add_argument("--output", required=True, help="a new folder for the results")
     keyed = argparse.ArgumentParser(add_help=False, parents=[paths])
     keyed.add_argument("--key", help="a column that identifies rows; without it they are numbered")
+    keyed.add_argument("--stratify", help="a column whose values each keep their share of the held-out rows")
 
     train = jobs.add_parser("train", parents=[keyed], help="explore a table, train models and save the best")
     train.add_argument("--target", default="price", help="the column to predict")
@@ -63,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     plan = jobs.add_parser("plan", parents=[keyed], help="run all stages from JSON plans")
     for stage in fields(Plans):
         plan.add_argument(f"--{stage.name}-plan", type=Path, help=f"a file that holds the {stage.name} plan")
+    plan.add_argument("--replies", help="a table of planning replies to take the plans from instead")
+    plan.add_argument("--run-id", type=int, help="the run whose replies to use; by default the most complete")
     plan.set_defaults(run=_plan)
 
     score = jobs.add_parser("score", parents=[paths], help="price a table with a saved model")

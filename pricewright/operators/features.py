@@ -21,7 +21,6 @@ from pricewright.operators.distributions import Distribution
 from pricewright.operators.frames import Stage, aggregate
 from pricewright.operators.lookup import attach
 from pricewright.operators.steps import require_choice
-from pricewright.operators.summaries import summarize
 from pricewright.runtime import Stored, map_concurrently, store
 
 _GROUP_STATISTICS = {
@@ -55,7 +54,7 @@ def interactions(df: DataFrame, pairs: Iterable[tuple[str, str]] | None = None)
 def usable_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     """The pairs whose columns both exist and hold at least one number."""
     named = [column for column in df.columns if any(column in pair for pair in pairs)]
-    usable = {column for column, summary in summarize(df, named).items() if summary.n_values}
+    usable = {column for column in named if not df.where(f"{as_number(df, column)} IS NOT NULL").isEmpty()}
     return [pair for pair in pairs if usable.issuperset(pair)]
 
 

@@ -15,7 +15,7 @@ from pricewright.functions.numbers import finite
 from pricewright.functions.sql import array, literal
 from pricewright.functions.text import extract_number
 from pricewright.operators.binning import Binner
-from pricewright.operators.features import interactions, powers, ratios
+from pricewright.operators.features import interactions, powers, ratios, usable_pairs
 from pricewright.operators.frames import Stage, apply_stages, with_expressions
 from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
 from pricewright.runtime import JOB_ERRORS, describe_error
@@ -82,7 +82,7 @@ def _entries(plan: Plan) -> Iterator[tuple[str, Callable[[DataFrame, Any], Stage
     sections = {
         "text_extraction": (_extracted_numbers, _listed(plan["text_extraction"])),
         "other_transformations": (_named_expression, named.items() if isinstance(named, Mapping) else _listed(named)),
-        "interaction_features": (lambda df, pair: interactions(df, [pair]), _listed(plan["interaction_features"])),
+        "interaction_features": (_interactions, _listed(plan["interaction_features"])),
         "polynomial_features": (
             lambda df, column: powers(df, [column], _count(polynomial["degree"]), "{column}_pow{power}"),
             _listed(polynomial["columns"]),
@@ -119,6 +119,14 @@ def _extracted_numbers(df: DataFrame, entry: Mapping[str, Any]) -> Stage:
     return {name: finite(extract_number(text, pattern)) for name, pattern in entry["patterns"].items()}
 
 
+def _interactions(df: DataFrame, pair: Sequence[str]) -> Stage:
+    stage = interactions(df, [pair])
+    # An empty table proves nothing about its columns, and must keep the schema of a full one.
+    if not usable_pairs(df, [pair]) and not df.isEmpty():
+        raise ValueError(f"{' or '.join(pair)} holds no numbers")
+    return stage
+
+
 def _named_expression(df: DataFrame, entry: Any) -> Stage:
     if isinstance(entry, str):
         raise ValueError("A transformation needs a name and a SQL expression")

@@ -18,12 +18,17 @@ _REGRESSORS = {
     "randomforest": ("RandomForest", REGRESSORS["random_forest"]),
     "xgb": ("XGBoost", REGRESSORS["xgboost"]),
     "lightgbm": ("LightGBM", REGRESSORS["lightgbm"]),
+    "lgbm": ("LightGBM", REGRESSORS["lightgbm"]),
     "catboost": ("CatBoost", REGRESSORS["catboost"]),
     "gradient": ("GradientBoosting", REGRESSORS["gradient_boosting"]),
     "adaboost": ("AdaBoost", REGRESSORS["adaboost"]),
     "decisiontree": ("DecisionTree", REGRESSORS["decision_tree"]),
     "supportvector": ("SVR", REGRESSORS["svr"]),
     "svr": ("SVR", REGRESSORS["svr"]),
+    "neighbo": ("KNeighbors", REGRESSORS["knn"]),
+    "knn": ("KNeighbors", REGRESSORS["knn"]),
+    "mlp": ("MLP", REGRESSORS["mlp"]),
+    "neural": ("MLP", REGRESSORS["mlp"]),
     "ridge": ("Ridge", REGRESSORS["ridge"]),
     "lasso": ("Lasso", REGRESSORS["lasso"]),
     "elasticnet": ("ElasticNet", REGRESSORS["elastic_net"]),
@@ -49,6 +54,14 @@ _REGRESSION_METRICS = {
     "rsquared": "r2",
 }
 _CLASSIFICATION_METRICS = {"accuracy": "accuracy", "f1": "f1", "auc": "roc_auc"}
+# What other libraries call a setting. Under squared error, a leaf's hessian weight is its number of rows.
+_SETTING_NAMES = {
+    "min_child_weight": "min_samples_leaf",
+    "min_child_samples": "min_samples_leaf",
+    "colsample_bynode": "max_features",
+    "n_neighbors": "k",
+    "C": "cost",
+}
 
 _DEFAULT_CLASSIFICATION_PLAN = {
     **DEFAULT_PLANS["modeling"],
@@ -59,11 +72,15 @@ _DEFAULT_CLASSIFICATION_PLAN = {
 
 @dataclass(frozen=True)
 class ModelingPlan:
-    """The `estimators` by name, the `metrics`, of which the first picks the winner, and what was `ignored`."""
+    """The `estimators` by name, the `metrics`, of which the first picks the winner, and what was `ignored`.
+
+    `document` is the plan as read, with its defaults filled in.
+    """
 
     estimators: Mapping[str, Estimator]
     metrics: Sequence[str]
     ignored: Sequence[str]
+    document: Plan
 
     @classmethod
     def read(cls, plan: str | Plan | None, classification: bool) -> ModelingPlan:
@@ -83,10 +100,11 @@ class ModelingPlan:
         for spelled, ranges in _as_mapping(plan["hyperparameter_ranges"]).items():
             name, estimator = _recognise(spelled, models) or (None, None)
             if name in estimators:
-                grid = _usable_part(_as_mapping(ranges), estimator)
-                ignored += [f"{spelled}.{parameter}" for parameter in _as_mapping(ranges) if parameter not in grid]
+                given = {parameter: _SETTING_NAMES.get(parameter, parameter) for parameter in _as_mapping(ranges)}
+                grid = _usable_part({own: ranges[parameter] for parameter, own in given.items()}, estimator)
+                ignored += [f"{spelled}.{parameter}" for parameter, own in given.items() if own not in grid]
                 estimators[name] = _with_grid(estimator, grid, "accuracy" if classification else chosen[0])
-        return cls(estimators, chosen, ignored)
+        return cls(estimators, chosen, ignored, plan)
 
 
 def _with_grid(estimator: Estimator, grid: Grid, metric: str) -> Estimator:

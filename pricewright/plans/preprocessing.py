@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pricewright.models.preprocessing import PreprocessingOptions
-from pricewright.operators.missing import STRATEGIES
+from pricewright.models.preprocessing import OUTLIER_METHODS, PreprocessingOptions
+from pricewright.operators import encoding, scaling
+from pricewright.operators.missing import CATEGORY_FILLS, NUMERIC_FILLS, STRATEGIES
 from pricewright.operators.steps import require_choice
 from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
 
+_CHOICES = {
+    ("missing_values", "strategy"): STRATEGIES,
+    ("missing_values", "numeric_strategy"): NUMERIC_FILLS,
+    ("missing_values", "categorical_strategy"): CATEGORY_FILLS,
+    ("outlier_handling", "method"): OUTLIER_METHODS,
+    ("numerical_scaling", "method"): ("none", *scaling.METHODS),
+    ("categorical_encoding", "method"): encoding.METHODS,
+}
+
+
+def with_known_methods(plan: str | Plan | None) -> Plan:
+    """The complete plan with the default in place of every method that does not exist."""
+    plan = read_plan(plan, DEFAULT_PLANS["preprocessing"])
+    for (section, setting), choices in _CHOICES.items():
+        if plan[section][setting].lower() not in choices:
+            plan[section][setting] = DEFAULT_PLANS["preprocessing"][section][setting]
+    return plan
+
 
 def preprocessing_options(plan: str | Plan | None) -> PreprocessingOptions:
     """The settings of a plan, in any letter case and with defaults for absent keys; an unknown method is a ValueError.
@@ -14,7 +33,7 @@ def preprocessing_options(plan: str | Plan | None) -> PreprocessingOptions:
     Models cannot take gaps, so those that a strategy does not drop are always filled.
     """
     plan = read_plan(plan, DEFAULT_PLANS["preprocessing"])
-    gaps, outliers, encoding = plan["missing_values"], plan["outlier_handling"], plan["categorical_encoding"]
+    gaps, outliers, codes = plan["missing_values"], plan["outlier_handling"], plan["categorical_encoding"]
     strategy = gaps["strategy"].lower()
     require_choice("strategy", strategy, STRATEGIES)
     return PreprocessingOptions(
@@ -25,6 +44,6 @@ def preprocessing_options(plan: str | Plan | None) -> PreprocessingOptions:
         outliers=outliers["method"].lower(),
         outlier_threshold=outliers["threshold"],
         scaling=plan["numerical_scaling"]["method"].lower(),
-        encoding=encoding["method"].lower(),
-        drop_first=encoding["drop_first"],
+        encoding=codes["method"].lower(),
+        drop_first=codes["drop_first"],
     )

@@ -2,55 +2,58 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
+from operator import getitem
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from pricewright.plans.documents import DEFAULT_PLANS, Plan, find_plan, read_plan
+from pricewright.functions.sql import literal, quoted
+from pricewright.plans.documents import DEFAULT_PLANS
 
-# Output column to its stage, its path within that stage's plan and its type.
+# Output column to its stage and its path within that stage's plan.
 _SETTINGS = {
-    "target_column": ("dataset", ["target_column"], pa.string()),
-    "degree": ("feature", ["polynomial_features", "degree"], pa.float64()),
-    "missing_strategy": ("preprocessing", ["missing_values", "strategy"], pa.string()),
-    "numeric_strategy": ("preprocessing", ["missing_values", "numeric_strategy"], pa.string()),
-    "outlier_method": ("preprocessing", ["outlier_handling", "method"], pa.string()),
-    "outlier_threshold": ("preprocessing", ["outlier_handling", "threshold"], pa.float64()),
-    "model_types": ("modeling", ["model_types"], pa.list_(pa.string())),
+    "target_column": ("dataset", "target_column"),
+    "degree": ("feature", "polynomial_features", "degree"),
+    "missing_strategy": ("preprocessing", "missing_values", "strategy"),
+    "numeric_strategy": ("preprocessing", "missing_values", "numeric_strategy"),
+    "outlier_method": ("preprocessing", "outlier_handling", "method"),
+    "outlier_threshold": ("preprocessing", "outlier_handling", "threshold"),
+    "model_types": ("modeling", "model_types"),
 }
-_PARSED = pa.struct({"parsed": pa.bool_()} | {column: kind for column, (_, _, kind) in _SETTINGS.items()})
+_CANDIDATE = literal(r"(?s)\A[^{]*+(\{.*\})")
 
 
 def parse_replies(replies: DataFrame, default_target: str) -> DataFrame:
     """Replace `reply` by `parsed` and the settings of the row's `stage`, with defaults for bad or absent ones.
 
-    This uses the reader that a planned run uses, not `from_json`, which ignores trailing text and
-    converts between JSON types, and so would accept replies that a run rejects.
+    Replies are read as variants, which keep JSON's types. Of repeated keys the last counts, for which
+    this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
     """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     defaults = {**DEFAULT_PLANS, "dataset": {"target_column": default_target}}
-    settings_of = partial(_settings, defaults)
-
-    def parse(stages: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(map(settings_of, stages.to_pylist(), texts.to_pylist()), _PARSED)
-
-    parsed = replies.withColumn("_plan", F.arrow_udf(parse, from_arrow_type(_PARSED))("stage", "reply"))
-    return parsed.select("*", "_plan.*").drop("reply", "_plan")
-
-
-def _settings(defaults: dict[str, Plan], stage: str, reply: str | None) -> dict[str, Any]:
-    found = find_plan(reply)
-    plan = read_plan(found, defaults.get(stage, {}))
-    return {"parsed": found is not None} | {
-        column: _storable(reduce(dict.get, path, plan)) for column, (own, path, _) in _SETTINGS.items() if own == stage
-    }
-
-
-def _storable(value: Any) -> Any:
-    """Numbers as doubles, and text without the lone surrogates that JSON allows but UTF-8 does not."""
-    if isinstance(value, list):
-        return [_storable(item) for item in value]
-    return value.encode(errors="replace").decode() if isinstance(value, str) else float(value)
+    # The parser ignores whatever follows a value. So the candidate goes into an array, before a mark that it
+    # cannot forge, and it is exactly one object only if that mark comes out as the second element.
+    candidate, mark = f"regexp_extract(reply, {_CANDIDATE}, 1)", "md5(reply)"
+    wrapped = f"""try_parse_json(concat('[', {candidate}, ',"', {mark}, '"]'))"""
+    judged = replies.selectExpr("*", f"{wrapped} AS _pair").selectExpr(
+        "*", f"(try_variant_get(_pair, '$[1]', 'string') = {mark}) IS TRUE AS parsed"
+    )
+    settings = (
+        f"IF(stage = {literal(stage)}, {_setting(path, reduce(getitem, path, defaults[stage]))}, NULL) AS {column}"
+        for column, (stage, *path) in _SETTINGS.items()
+    )
+    return judged.selectExpr(*quoted(replies.drop("reply").columns), "parsed", *settings)
+
+
+def _setting(path: list[str], default: Any) -> str:
+    """The value at `path` if the reply was parsed and it has the JSON type of the default, else the default."""
+    value = f"try_variant_get(_pair, '$[0].{'.'.join(path)}')"
+    if isinstance(default, list):
+        strings = "item -> schema_of_variant(item) <=> 'STRING'"
+        kind, fits = "ARRAY<STRING>", f"forall(try_cast({value} AS ARRAY<VARIANT>), {strings})"
+    elif isinstance(default, str):
+        kind, fits = "STRING", f"schema_of_variant({value}) = 'STRING'"
+    else:
+        kind, fits = "DOUBLE", f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"IF(parsed AND {fits}, try_cast({value} AS {kind}), {literal(default)})"

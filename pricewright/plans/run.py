@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.functions.columns import as_category, as_number, is_number, is_text, require_columns
 from pricewright.functions.sql import quote, quoted
 from pricewright.jobs.charts import COLUMN_COUNTS, serve_charts
-from pricewright.jobs.comparison import Outcome, best_first, compare_models, results_table, save_with_importances
+from pricewright.jobs.comparison import (
+    HEADLINE_METRICS,
+    Outcome,
+    best_first,
+    compare_models,
+    results_table,
+    save_with_importances,
+)
 from pricewright.jobs.exploration import explore
 from pricewright.models.classifiers import class_number
 from pricewright.models.preprocessing import Dataset, prepare
-from pricewright.operators.categories import vocabularies
+from pricewright.operators.categories import CLASS_LIMIT, short_vocabularies, vocabularies
 from pricewright.operators.outliers import iqr_outliers
 from pricewright.operators.profiling import infer_roles, resolve_target
-from pricewright.operators.splitting import random_split
+from pricewright.operators.splitting import CUTOFF, held_out_rows
 from pricewright.plans.documents import DEFAULT_PLANS, Plan, read_plan
 from pricewright.plans.features import fit_feature_plan
 from pricewright.plans.modeling import ModelingPlan
@@ -58,12 +65,14 @@ def run_planned(
     plans: Plans = Plans(),
     key: str | None = None,
     is_test: str | None = None,
+    stratify: str | None = None,
 ) -> PlannedRun:
     """Explore, enrich and model a CSV or Parquet table as its plans say.
 
-    A numeric target is regressed on and any other is classified. `key` names a unique column, and
-    `is_test`, a SQL condition, replaces the random 80/20 split. The output folder gets `exploration`,
-    `engineered`, every model under `models`, `results`, and `report.json` with a section per stage.
+    A numeric target is regressed on, and any other is classified if it has under ten values. `key` names a
+    unique column. In the random 80/20 split each value of the column `stratify` keeps its share; `is_test`,
+    a SQL condition, replaces that split. The output folder gets `exploration`, `engineered`, every model
+    under `models`, `results`, and `report.json` with a section per stage and the plans.
     """
     output = Folder.for_run(spark, "planned-run", output_dir)
     df, key = with_row_key(load_table(spark, source), key)
@@ -71,16 +80,20 @@ def run_planned(
     require_columns(df, dataset_plan["feature_columns"])
     target = resolve_target(df.columns, dataset_plan["target_column"])
     classification = not _holds_numbers(df, target)
+    if classification and not short_vocabularies(df, [target], CLASS_LIMIT - 1):
+        raise ValueError(f"{target} holds neither numbers nor fewer than {CLASS_LIMIT} classes")
     options, modeling = preprocessing_options(plans.preprocessing), ModelingPlan.read(plans.modeling, classification)
 
     value = as_category(df, target) if classification else as_number(df, target)
-    labelled = df.where(f"{value} IS NOT NULL")
-    is_test = is_test or random_split(labelled, key)
+    marked = df
+    if is_test is None:
+        marked, is_test = held_out_rows(df, key, stratify=stratify, among=f"{value} IS NOT NULL")
+    labelled = marked.where(f"{value} IS NOT NULL")
     is_training = f"{value} IS NOT NULL AND ({is_test}) IS NOT TRUE"
-    recipe = fit_feature_plan(df, plans.feature, is_training, reserved=[key, target])
+    recipe = fit_feature_plan(marked, plans.feature, is_training, reserved=[key, target, CUTOFF])
 
     def model() -> tuple[list[Outcome], dict[str, Any]]:
-        train, label, classes = df.where(is_training), value, None
+        train, label, classes = marked.where(is_training), value, None
         if classification:
             classes = list(vocabularies(train, [target])[target].counts)
             # A class that only test rows have gets a number of its own, which no model predicts.
@@ -106,8 +119,11 @@ def run_planned(
         },
         "preprocessing": preprocessing,
         "modeling": _modeling_section(ranked, modeling),
+        "plans": {stage: read_plan(plan, DEFAULT_PLANS[stage]) for stage, plan in vars(plans).items()}
+        | {"modeling": modeling.document},
     }
-    results = results_table(spark, ranked, modeling.metrics)
+    metrics = dict.fromkeys([*modeling.metrics, *(() if classification else HEADLINE_METRICS)])
+    results = results_table(spark, ranked, list(metrics))
     output.write_csv("results", results)
     output.write_document("report", report)
     return PlannedRun(target, results, report)

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.columns import as_number
+from pricewright.functions.columns import as_number, is_text
 from pricewright.functions.numbers import rounded
 from pricewright.functions.sql import aliased, array, literal, quoted, stacked
 from pricewright.functions.text import extract_category, extract_flag, extract_number
@@ -17,6 +17,7 @@ from pricewright.operators.binning import Binner
 from pricewright.operators.categories import RareCategoryMerger
 from pricewright.operators.encoding import encode_categories, label_encode
 from pricewright.operators.frames import with_expressions
+from pricewright.operators.profiling import infer_roles
 from pricewright.operators.summaries import summarize
 from pricewright.queries.inputs import PRICE, SPECS, in_layout
 from pricewright.runtime import concurrently, small_frame
@@ -86,7 +87,7 @@ def auto_feature_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     by_kind, merger = concurrently(
         spark,
         lambda: features.features_by_correlation(offers, SPECS, PRICE),
-        lambda: RareCategoryMerger.fit(offers, ["status", "brand", "segment", "storage_type"]),
+        lambda: RareCategoryMerger.fit(offers, _text_categories(offers)),
     )
     added = {name: expression for stage in by_kind.values() for name, expression in stage.items()}
     output = Folder.for_run(spark, "auto_feature_build", output_dir)
@@ -143,3 +144,7 @@ def _labelled_bins(offers: DataFrame, columns: Sequence[str], strategy: str) ->
         for column, bins in Binner.fit(offers, columns, strategy=strategy).bins.items()
     ]
     return offers.selectExpr("offer_id", stacked(cells, ["column_name", "bin", "label"]))
+
+
+def _text_categories(df: DataFrame) -> list[str]:
+    return infer_roles(df.selectExpr(*quoted(c for c in df.columns if is_text(df, c)))).having("categorical")

@@ -10,9 +10,9 @@ from pricewright.operators import profiling
 from pricewright.operators.categories import class_balance
 from pricewright.queries.inputs import SPECS_AND_PRICE
 from pricewright.runtime import map_concurrently, small_frame
-from pricewright.sources.files import require_unique_names
+from pricewright.sources.files import read_csv, require_unique_names
 from pricewright.sources.folders import Folder
-from pricewright.sources.tables import UPLOAD_SCHEMA, read_table
+from pricewright.sources.tables import SCHEMAS, UPLOAD_SCHEMA, read_table
 from pricewright.sources.uploads import ingest_uploads
 
 
@@ -22,6 +22,20 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return ingest_uploads(read_table(spark, data_dir, "upload_lines"), UPLOAD_SCHEMA, output)
 
 
+def csv_folder_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the offers to one folder of CSV files in two layouts, and load it back as any job would.
+
+    Odd offers go to files with their columns reversed and headed like `FINAL PRICE`, as another exporter might.
+    """
+    offers, output = read_table(spark, data_dir, "offers"), Folder.for_run(spark, "csv_folder_round_trip", output_dir)
+    mirrored = [offers[name].alias(name.upper().replace("_", " ")) for name in reversed(offers.columns)]
+    output.write_csv("offers", offers.where("offer_id % 2 = 0"))
+    output.write_csv("offers", offers.where("offer_id % 2 != 0").select(mirrored), append=True)
+    loaded = read_csv(spark, (output / "offers").path, SCHEMAS["offers"])
+    output.report(rows_loaded=loaded.count(), columns_loaded=loaded.columns)
+    return loaded
+
+
 def data_inspection_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inspect the offers before modelling: gaps, repeated rows, summary statistics and outlier counts."""
     offers = read_table(spark, data_dir, "offers")

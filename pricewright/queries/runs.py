@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.columns import as_number
@@ -10,8 +12,11 @@ from pricewright.functions.sql import literal
 from pricewright.jobs.comparison import run_leaderboard
 from pricewright.jobs.scoring import score_table
 from pricewright.jobs.training import TrainingOptions, run_training
+from pricewright.models.indicators import written_out
 from pricewright.models.preprocessing import PreprocessingOptions, prepare
+from pricewright.models.trees import DecisionTree, RandomForest
 from pricewright.plans.features import fit_feature_plan
+from pricewright.plans.from_replies import run_from_replies
 from pricewright.plans.preprocessing import preprocessing_options
 from pricewright.plans.replies import parse_replies
 from pricewright.plans.run import Plans, run_planned
@@ -29,6 +34,7 @@ from pricewright.runtime import concurrently
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import UPLOAD_SCHEMA, read_table
 from pricewright.sources.uploads import ingest_uploads
+from pricewright.tuning.spaces import GRIDS
 
 OFFER_FEATURE_PLAN = """{
   "interaction_features": [["ram_gb", "cpu_speed"], ["ram_gb", "bezel"]],
@@ -48,7 +54,16 @@ SEGMENT_PLANS = Plans(
       "evaluation_metrics": ["accuracy", "f1", "roc_auc"]
     }""",
 )
-
+# The catalogue's tree models are tuned over their untuned setting, a shallower tree and larger leaves.
+CATALOGUE_TREE_GRID = {"max_depth": [5, 10], "min_samples_leaf": [1, 8]}
+
+_PLAIN_LAPTOP_FEATURES = TrainingOptions(
+    key="laptop_id",
+    numeric=LAPTOP_NUMBERS,
+    categorical=LAPTOP_CATEGORIES,
+    derive_features=False,
+    preprocessing=PreprocessingOptions(),
+)
 _SCORES = ("n_train", "n_test", "train_rmse", "test_rmse", "train_mae", "test_mae", "train_r2", "test_r2")
 
 
@@ -76,12 +91,13 @@ def preprocessing_plan_apply(spark: SparkSession, data_dir: str, output_dir: str
     dataset = prepare(offers, "offer_id", as_number(offers, PRICE), SPECS, categories, TEST_OFFERS, options)
     output = Folder.for_run(spark, "preprocessing_plan_apply", output_dir)
     dataset.preprocessor.save(output)
-    output.write_document("feature_names", dataset.preprocessor.feature_names)
-    return output.write_table("dataset", dataset.rows, partition_by="split").selectExpr(
+    output.write_document("feature_names", [name for name, _ in dataset.preprocessor.written_out_features()])
+    rows = written_out(dataset.rows, dataset.train.levels)
+    return output.write_table("dataset", rows, partition_by="split").selectExpr(
         "key AS offer_id",
         "split",
         *(f"{rounded(f'features[{index}]')} AS {spec}" for index, spec in enumerate(SPECS)),
-        f"CAST(slice(features, {len(SPECS) + 1}, {dataset.train.width}) AS ARRAY<INT>) AS onehot",
+        f"CAST(slice(features, {len(SPECS) + 1}, {dataset.train.dense.width}) AS ARRAY<INT>) AS onehot",
         f"label AS {PRICE}",
     )
 
@@ -95,18 +111,20 @@ def price_training_run(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def price_tuning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train five regressors on the catalogue's plain features, then grid-search and save the best three."""
-    options = TrainingOptions(
-        key="laptop_id",
-        is_test=TEST_LAPTOPS,
-        numeric=LAPTOP_NUMBERS,
-        categorical=LAPTOP_CATEGORIES,
-        derive_features=False,
-        preprocessing=PreprocessingOptions(),
-        tune=True,
-    )
+    grids = {**GRIDS, DecisionTree: CATALOGUE_TREE_GRID, RandomForest: CATALOGUE_TREE_GRID}
+    options = replace(_PLAIN_LAPTOP_FEATURES, is_test=TEST_LAPTOPS, tune=True, grids=grids)
     return run_training(spark, read_table(spark, data_dir, "laptops"), output_dir, options).tuned
 
 
+def stratified_training_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold out a fifth of every maker's laptops, train and save a ridge model, and price all laptops with it."""
+    laptops = read_table(spark, data_dir, "laptops")
+    run = run_training(spark, laptops, output_dir, replace(_PLAIN_LAPTOP_FEATURES, stratify="company", models=["ridge"]))
+    prices = (run.output / "predictions").read_table("ridge")
+    prices = prices.selectExpr("key AS laptop_id", "split", "prediction AS predicted_price")
+    return laptops.select("laptop_id", "company").join(prices, "laptop_id")
+
+
 def planned_regression_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the offer price under the default plans, saving four models and a JSON report."""
     run = run_planned(spark, read_table(spark, data_dir, "offers"), output_dir, key="offer_id", is_test=TEST_OFFERS)
@@ -114,6 +132,22 @@ def planned_regression_run(spark: SparkSession, data_dir: str, output_dir: str |
     return run.results.selectExpr("model_name", target, "status", *_SCORES, "is_best")
 
 
+def planned_run_from_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Model the offer price as the stored replies of the most completely planned run say."""
+    offers, replies = (read_table(spark, data_dir, name) for name in ("offers", "plan_replies"))
+    chosen, run = run_from_replies(spark, offers, replies, output_dir, key="offer_id", is_test=TEST_OFFERS)
+    return run.results.selectExpr(
+        "model_name",
+        f"bigint({literal(chosen.run_id)}) AS run_id",
+        f"CAST({literal(sorted(chosen.reply_ids.values()))} AS ARRAY<BIGINT>) AS reply_ids",
+        f"{literal(run.target)} AS target_column",
+        f"{len(run.report['feature_engineering']['features_added'])} AS n_added",
+        "status",
+        *_SCORES,
+        "is_best",
+    )
+
+
 def planned_classification_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell an offer's segment from its specs with three planned classifiers, and choose the most accurate."""
     run = run_planned(spark, read_table(spark, data_dir, "offers"), output_dir, SEGMENT_PLANS, "offer_id", TEST_OFFERS)
@@ -138,10 +172,10 @@ def batch_price_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
 def uploaded_laptop_pricing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every readable line of the uploaded files, and show how far the seller's own price lies above."""
     output = Folder.for_run(spark, "uploaded_laptop_pricing", output_dir)
-    model, _ = concurrently(
+    model, lines = concurrently(
         spark,
         lambda: publish_price_model(spark, data_dir, output),
         lambda: ingest_uploads(read_table(spark, data_dir, "upload_lines"), UPLOAD_SCHEMA, output),
     )
-    priced = score_table(spark, (output / "loaded").path, model.path, output.path, ["file_id", "line_no", "price"])
+    priced = score_table(spark, lines.where("status = 'ok'"), model.path, output.path, ["file_id", "line_no", "price"])
     return priced.selectExpr("*", "price - predicted_price AS premium")

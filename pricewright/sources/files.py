@@ -2,50 +2,67 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pricewright.functions.columns import require_columns
 from pricewright.functions.numbers import parse_number
-from pricewright.functions.sql import array, literal, quote
+from pricewright.functions.sql import aliased, array, literal, quote, quoted
+from pricewright.operators.steps import require_choice
 from pricewright.runtime import checkpoint
+from pricewright.sources.folders import Folder
 
+FORMATS = ("csv", "parquet")
 # Spellings of "no value" in CSV files.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # Exports call their row counter "Unnamed: 0" or leave its name empty.
 COUNTER_MARK = "Unnamed"
 
-_CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+_PARQUET_MAGIC = b"PAR1"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def load_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """Read a path (CSV if it ends like a CSV file, else Parquet) or take a DataFrame; tidy its names."""
-    if not isinstance(source, DataFrame):
-        is_csv = str(source).rstrip("/").lower().endswith(_CSV_SUFFIXES)
-        source = read_csv(spark, str(source)) if is_csv else spark.read.parquet(str(source))
-    return clean_column_names(source)
+def load_table(spark: SparkSession, source: str | DataFrame, file_format: str | None = None) -> DataFrame:
+    """Read a file or folder, or take a DataFrame, and tidy its names. By default the first file tells the format."""
+    if isinstance(source, DataFrame):
+        return clean_column_names(source)
+    file_format = file_format or _format_of(spark, str(source))
+    require_choice("format", file_format, FORMATS)
+    return read_csv(spark, str(source)) if file_format == "csv" else clean_column_names(spark.read.parquet(str(source)))
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV files that share a header, giving each column the narrowest type that fits all values.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV files as one table, mapping each file's fields by the tidied names of its own header.
 
-    Spark's own inference knows one spelling of null, so a single "NA" would turn a numeric column
-    into text. `multi_line` allows line breaks inside quotes, at the price of one task per file.
+    Files with line breaks inside quotes are recognised and take one task each; all others are split. Broken
+    quoting, or a record with more or fewer fields than its header, is a ValueError. A column that a file lacks
+    is null there. Without a `schema`, each column gets the narrowest type that fits all its values: Spark's own
+    inference knows one spelling of null, so a single "NA" would turn a numeric column into text.
     """
-    options = {"escape": '"', "multiLine": multi_line}
-    # Read as data, the header keeps the blank and repeated names that Spark would otherwise replace.
-    header = spark.read.csv(path, **options).first()
-    if header is None:
-        raise ValueError(f"{path} has no header")
-    fields = [f"field{index}" for index in range(len(header))]
-    text = spark.read.csv(path, header=True, **options).toDF(*fields)
-    text = text.selectExpr(*(f"{blank_to_null(field)} AS {field}" for field in fields))
-    types = text.selectExpr(array(map(_narrowest_type, fields))).first()[0]
-    return text.selectExpr(
-        *(f"CAST({field} AS {kind}) AS {quote(name or '')}" for field, kind, name in zip(fields, types, header))
-    )
+    parts = [_read_fields(spark, files, multi_line) for (_, multi_line), files in _files_by_layout(spark, path).items()]
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(clean_column_names, parts))
+    text = text.selectExpr(*aliased({name: blank_to_null(quote(name)) for name in text.columns}))
+    try:
+        for part in parts:
+            # Spark checks only the fields that a query uses, so this one uses them all.
+            part.selectExpr("max(hash(*))").collect()
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"{path} has a record with broken quoting or not as many fields as its header") from error
+    if schema is None:
+        types = dict(zip(text.columns, text.selectExpr(array(map(_narrowest_type, quoted(text.columns)))).first()[0]))
+    else:
+        types = {field.name: field.dataType.simpleString() for field in T.StructType.fromDDL(schema)}
+        require_columns(text, types)
+    return text.selectExpr(*aliased({name: _typed(quote(name), kind) for name, kind in types.items()}))
 
 
 def blank_to_null(text: str) -> str:
@@ -82,6 +99,46 @@ def with_row_key(df: DataFrame, key: str | None) -> tuple[DataFrame, str]:
     return checkpoint(df.select(F.monotonically_increasing_id().alias("_row_id"), "*")), "_row_id"
 
 
+def _format_of(spark: SparkSession, path: str) -> str:
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    if not files:
+        raise ValueError(f"{path} holds no files")
+    folder, _, name = unquote(min(files)).rpartition("/")
+    return "parquet" if Folder(spark, folder).first_bytes(name, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC else "csv"
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[int, bool], list[str]]:
+    """The files, grouped by a hash of their first line and by whether any of their lines ends inside quotes."""
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "_metadata.file_path AS file",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
+        "xxhash64(value) AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd""",
+    )
+    files = lines.groupBy("file").agg(F.expr("min_by(line, place)"), F.expr("sum(is_odd)"))
+    layouts = defaultdict(list)
+    for file, header, n_odd in sorted(files.collect()):
+        if n_odd % 2:
+            raise ValueError(f"{unquote(file)} has broken quoting: a quote is never closed")
+        layouts[header, n_odd > 0].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)))
+    if not layouts:
+        raise ValueError(f"{path} has no header")
+    return layouts
+
+
+def _read_fields(spark: SparkSession, files: list[str], multi_line: bool) -> DataFrame:
+    """The text of files that share a header, under the names that it gives."""
+    options = {"escape": '"', "multiLine": multi_line, "unescapedQuoteHandling": "RAISE_ERROR"}
+    # Read as data, the header keeps the blank and repeated names that Spark would otherwise replace.
+    header = spark.read.csv(files[0], escape='"', multiLine=multi_line).first()
+    fields = ", ".join(f"field{index} string" for index in range(len(header)))
+    return spark.read.csv(files, fields, header=True, mode="FAILFAST", **options).toDF(*(name or "" for name in header))
+
+
+def _typed(text: str, kind: str) -> str:
+    return parse_number(text) if kind == "double" else f"CAST({text} AS {kind})"
+
+
 def _narrowest_type(field: str) -> str:
     infinite = f"lower(trim({field})) RLIKE '^[+-]?inf(inity)?$'"
     return f"""CASE count({field})

@@ -41,29 +41,49 @@ class Folder:
         df.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_csv(self, name: str, df: DataFrame) -> None:
-        """Write a CSV table with a header and standard quoting."""
-        df.write.csv(
-            (self / name).path,
+    def write_csv(self, name: str, df: DataFrame, append: bool = False) -> None:
+        """Write a CSV table, or with `append` more files of one, with headers, standard quoting and exact times."""
+        writer = df.write.options(
             header=True,
             escape='"',
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+        writer.csv((self / name).path, mode="append" if append else "error")
 
     def read_table(self, name: str) -> DataFrame:
         """Read a Parquet table of this folder."""
         return self.spark.read.parquet((self / name).path)
 
     def write_document(self, name: str, content: Any) -> None:
-        """Write `<name>.json`. Rows become objects, and numbers that JSON cannot hold become null."""
+        """Write `<name>.json`, all at once. Rows become objects, and numbers that JSON cannot hold become null."""
         text = json.dumps(_plain(content), indent=2, default=str)
-        file_system, path = self._locate(f"{name}.json")
-        stream = file_system.create(path, False)
+        (file_system, path), (_, draft) = self._locate(f"{name}.json"), self._locate(f".{uuid.uuid4().hex}.draft")
+        if file_system.exists(path):
+            raise FileExistsError(f"{self.path}/{name}.json already exists")
+        stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not file_system.rename(draft, path):
+            raise OSError(f"{self.path}/{name}.json could not be written")
+
+    def has_document(self, name: str) -> bool:
+        """Whether `<name>.json` exists."""
+        file_system, path = self._locate(f"{name}.json")
+        return file_system.exists(path)
+
+    def first_bytes(self, name: str, n: int) -> bytes:
+        """The start of a file."""
+        file_system, path = self._locate(name)
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readNBytes(n))
+        finally:
+            stream.close()
 
     def read_document(self, name: str) -> Any:
         """Read `<name>.json`."""

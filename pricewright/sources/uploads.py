@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pricewright.functions.numbers import parse_number
 from pricewright.functions.sql import array, literal, quote
 from pricewright.operators.lookup import attach
-from pricewright.runtime import concurrently, spread, store
+from pricewright.runtime import spread, store
 from pricewright.sources.files import COUNTER_MARK, blank_to_null
 from pricewright.sources.folders import Folder
 
@@ -66,17 +66,16 @@ def parse_uploads(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def ingest_uploads(lines: DataFrame, schema: str, output: Folder) -> DataFrame:
-    """Write the readable lines to `loaded` and the rest to `quarantine`; return every line's outcome."""
+    """Parse once into the table `lines`, whose partition `status=ok` is what was loaded and the rest is quarantine.
+
+    Returns every data line's outcome.
+    """
     parsed = parse_uploads(lines, schema)
-    readable = parsed.where("status = 'ok'").drop("status", *_EVIDENCE)
-    unreadable = parsed.where("status != 'ok'").selectExpr("file_id", "line_no", "status", *_EVIDENCE)
-    loaded, quarantined = concurrently(
-        output.spark,
-        lambda: output.write_table("loaded", readable),
-        lambda: output.write_table("quarantine", unreadable).where("NOT is_header").drop(*_EVIDENCE),
-    )
-    output.report(rows_loaded=loaded.count(), columns_loaded=loaded.columns, rows_quarantined=quarantined.count())
-    return quarantined.unionByName(loaded.selectExpr("*", "'ok' AS status"), allowMissingColumns=True)
+    outcomes = output.write_table("lines", parsed, partition_by="status").where("NOT is_header")
+    outcomes = outcomes.select(parsed.drop(*_EVIDENCE).columns)
+    counts = outcomes.selectExpr("count_if(status = 'ok') AS rows_loaded", "count_if(status != 'ok') AS rows_quarantined")
+    output.report(**counts.first().asDict(), columns_loaded=outcomes.drop("status").columns)
+    return outcomes
 
 
 def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,12 +83,13 @@ def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     cleaned = f"""transform(fields, name ->
         IF(name = '' OR contains(name, {literal(COUNTER_MARK)}), NULL, replace(lower(name), ' ', '_')))"""
     places = array(f"int(array_position(names, {literal(column)}))" for column in columns)
+    # Aggregating the text itself would sort every line; its number can be found by hashing.
+    header_numbers = store(lines.groupBy("file_id").agg(F.min("line_no").alias("header_no")))
     return (
-        lines.groupBy("file_id")
-        .agg(
-            F.expr("min(line_no) AS header_no"),
-            F.expr(f"regexp_replace(min_by(text, line_no), {_BYTE_ORDER_MARK}, '') AS header"),
-        )
+        attach(lines, header_numbers, ["file_id"])
+        .where("line_no <=> header_no")
+        .selectExpr("file_id", "header_no", f"regexp_replace(text, {_BYTE_ORDER_MARK}, '') AS header")
+        .dropDuplicates(["file_id"])
         .selectExpr("file_id", "header_no", f"{_split_fields('header')} AS fields")
         .selectExpr("file_id", "header_no", f"{cleaned} AS names")
         .selectExpr(

@@ -116,3 +116,22 @@ def test_the_command_line_trains_on_one_csv_and_scores_another(spark, output, tm
     main(f"score --input {tmp_path}/new.csv --model {model} --output {tmp_path} --include-inputs".split())
     assert_same_rows(output.read_table("predictions").collect(), [(5, "B", 550.0)])
     assert output.read_table("run/predictions/linear").where("split = 'test'").count() == 12
+
+
+def test_a_stratified_training_run_holds_out_every_maker_s_share(spark, small_tables, output):
+    found = to_pandas(runs.stratified_training_run(spark, small_tables, output.path), "laptop_id")
+    is_test = found.split.eq("test")
+    assert is_test.sum() == np.ceil(len(found) / 5)
+    by_maker = is_test.groupby(found.company, dropna=False)
+    assert ((by_maker.sum() - by_maker.size() * is_test.mean()).abs() < 1).all()
+    laptops = spark.read.parquet(f"{small_tables}/laptops.parquet")
+    again = to_pandas(FittedModel.load(output / "best_model").predict(laptops), "laptop_id")
+    np.testing.assert_allclose(found.predicted_price, again.prediction[found.index])
+    assert found.predicted_price[~is_test].mean() == pytest.approx(again.price[found.index[~is_test]].mean())
+
+
+def test_a_csv_record_with_a_line_break_gets_one_price(spark, small_tables, output):
+    request = spark.read.parquet(f"{small_tables}/new_laptops.parquet").limit(1).drop("cpu")
+    output.write_csv("requests", request.selectExpr("*", "concat('Core', chr(10), 'i5') AS cpu"))
+    model = publish_price_model(spark, small_tables, output)
+    assert score_table(spark, (output / "requests").path, model.path, output.path).count() == 1

@@ -13,12 +13,13 @@ from pricewright.models.preprocessing import PreprocessingOptions, Preprocessor,
 from pricewright.plans.documents import find_plan
 from pricewright.plans.features import fit_feature_plan
 from pricewright.plans.modeling import ModelingPlan
-from pricewright.plans.preprocessing import preprocessing_options
+from pricewright.plans.preprocessing import preprocessing_options, with_known_methods
 from pricewright.plans.replies import parse_replies
 from pricewright.plans.run import Plans, run_planned
 from pricewright.queries import runs
 from pricewright.sources.tables import read_table
 from pricewright.tuning.search import GridSearched
+from tests import by_hand
 from tests.support import frame, load, read_json, rows_of, to_pandas
 
 DEFAULT_MODELS = ["LinearRegression", "Ridge", "Lasso", "RandomForestRegressor"]
@@ -192,22 +193,60 @@ def test_a_planned_run_survives_a_failing_model_and_saves_the_rest(spark, small_
     outcomes = [(row.model_name, row.status, row.is_best) for row in run.results.collect()]
     assert outcomes == [("Ridge", "ok", True), ("DecisionTree", "error", False)]
     report = read_json(tmp_path / "report.json")
-    assert list(report) == ["dataset_info", "eda", "feature_engineering", "preprocessing", "modeling"]
+    assert list(report) == ["dataset_info", "eda", "feature_engineering", "preprocessing", "modeling", "plans"]
     assert report["feature_engineering"]["features_added"] == ["gb"] and len(report["dataset_info"]["first_rows"]) == 5
     assert [chart["chart"] for chart in report["eda"]["charts"]] == ["scatter", "error"]
     priced = FittedModel.load(output / "models" / "Ridge").predict(read_table(spark, small_tables, "new_laptops"))
     assert to_pandas(priced, "request_id").prediction.std() > 100
 
 
-def test_a_run_can_be_driven_by_stored_replies(spark, small_tables):
+def test_a_run_is_driven_by_the_latest_readable_replies(spark, small_tables, output):
     replies = load(small_tables, "plan_replies").dropna()
-    readable = replies[replies.reply.map(find_plan).notna()]
-    fullest = {stage: max(texts, key=lambda t: len(find_plan(t))) for stage, texts in readable.groupby("stage").reply}
-    plans = Plans(**fullest | {"modeling": '{"model_types": ["Ridge"]}'})
-    run = run_planned(spark, read_table(spark, small_tables, "offers"), None, plans, "offer_id")
-    assert run.target == "final_price" and run.results.first().test_r2 > 0.3
-    assert run.report["feature_engineering"]["features_added"]
-    assert {chart.chart for chart in run.report["eda"]["charts"]} == {"histogram", "scatter"}
+    latest = replies[replies.reply.map(find_plan).notna()].groupby(["run_id", "stage"]).reply_id.max()
+    _, run_id = max((len(stages), run) for run, stages in latest.groupby("run_id"))
+    plans = {stage: find_plan(replies.reply[replies.reply_id == number].item()) for stage, number in latest[run_id].items()}
+    found = runs.planned_run_from_replies(spark, small_tables, output.path).collect()
+    assert {(row.run_id, *row.reply_ids) for row in found} == {(run_id, *sorted(latest[run_id]))}
+    assert len(found) == len(set(plans["modeling"]["model_types"]) - {"SVR"})
+    assert {(row.status, row.target_column) for row in found} == {("ok", "final_price")}
+    _, _, y, trains = by_hand.offers(small_tables)
+    assert found[0].is_best and found[0].test_mae < 0.6 * np.abs(y[~trains] - y[trains].mean()).mean()
+    report = output.read_document("report")
+    assert found[0].n_added == len(report["feature_engineering"]["features_added"]) > 0
+    assert report["plans"]["feature"]["interaction_features"] == plans["feature"].get("interaction_features")
+    assert {chart["chart"] for chart in report["eda"]["charts"]} == {"histogram", "scatter"}
+
+
+def test_unknown_methods_of_a_reply_take_their_defaults():
+    reply = '{"numerical_scaling": {"method": "magic"}, "outlier_handling": {"method": "None"}}'
+    assert preprocessing_options(with_known_methods(reply)) == PreprocessingOptions(max_missing_share=0.5)
+
+
+def test_a_pair_without_numbers_is_skipped(spark):
+    df = frame(spark, "ram int, brand string, battery string", [(8, "a", "n/a"), (4, "b", "50")])
+    recipe = fit_feature_plan(df, {"interaction_features": [["ram", "brand"], ["ram", "battery"]]})
+    assert len(recipe.added) == 6 and [skip["entry"] for skip in recipe.skipped] == [["ram", "brand"]]
+
+
+def test_a_text_target_with_many_values_is_refused(spark, small_tables):
+    with pytest.raises(ValueError, match="fewer than 10 classes"):
+        run_planned(spark, read_table(spark, small_tables, "offers"), None, Plans({"target_column": "shop"}), "offer_id")
+
+
+def test_a_planned_run_can_stratify_its_split(spark, small_tables, output):
+    laptops, plans = read_table(spark, small_tables, "laptops"), Plans(modeling={"model_types": ["Ridge"]})
+    run = run_planned(spark, laptops, output.path, plans, "laptop_id", stratify="typename")
+    (row,) = run.results.collect()
+    assert row.n_test == np.ceil((row.n_train + row.n_test) / 5)
+    assert output.read_table("engineered").columns == laptops.columns
+
+
+def test_models_and_settings_are_known_by_the_names_of_other_libraries():
+    ranges = {"LGBM": {"min_child_samples": [5], "num_leaves": [31]}, "KNeighbors": {"n_neighbors": [3]}}
+    names = {"model_types": ["KNeighborsRegressor", "MLPRegressor", "LGBMRegressor"], "hyperparameter_ranges": ranges}
+    plan = ModelingPlan.read(names, classification=False)
+    assert list(plan.estimators) == ["KNeighbors", "MLP", "LightGBM"] and plan.ignored == ["LGBM.num_leaves"]
+    assert (plan.estimators["KNeighbors"].k, plan.estimators["LightGBM"].min_samples_leaf) == (3, 5)
 
 
 def test_default_plans_model_the_offer_price(spark, medium_tables):

@@ -20,6 +20,7 @@ COLUMNS_READ = {
     "bins_quantile": {"offer_id", "ram_gb", "final_price"},
     "time_features": {"offer_id", "listed_at"},
     "kfold_assignment": {"offer_id"},
+    "plan_reply_parsing": {"reply_id", "stage", "reply"},
     "spec_text_price_model": {"laptop_id", "cpu", "ram", "memory", "price"},
 }
 WITHOUT_ROWS_WHEN_EMPTY = [
@@ -37,6 +38,8 @@ WITHOUT_ROWS_WHEN_EMPTY = [
     "linear_and_ridge_fit",
     "random_forest_regression",
     "knn_regression",
+    "wide_category_price_model",
+    "csv_folder_round_trip",
     "logistic_status_classifier",
     "price_segments_kmeans",
     "learning_curve",

@@ -5,14 +5,16 @@ from __future__ import annotations
 import csv
 import re
 
+import pandas as pd
 import pytest
 
 from pricewright.functions.sql import literal
-from pricewright.queries.profiling import csv_upload_ingest
+from pricewright.queries.profiling import csv_folder_round_trip, csv_upload_ingest
+from pricewright.runtime import OUTPUT_ROOT_SETTING, shared_folder, store
 from pricewright.sources.files import MISSING_WORDS, clean_column_names, load_table, with_row_key
 from pricewright.sources.folders import Folder, safe_name
 from pricewright.sources.uploads import parse_uploads
-from tests.support import INF, NAN, assert_same_rows, frame, load, read_json, rows_of
+from tests.support import INF, NAN, assert_same_rows, frame, load, read_json, rows_of, to_pandas
 
 
 def strict_fields(line):
@@ -52,8 +54,10 @@ def test_uploads_agree_with_reading_line_by_line(any_size, medium_tables, output
         expected += [(file_id, n, *read_line_by_hand(header, line, found.columns[3:])) for n, line in lines if line]
     assert_same_rows(found.collect(), expected)
     n_ok = sum(row[2] == "ok" for row in expected)
-    assert output.read_table("loaded").count() == read_json(tmp_path / "report.json")["rows_loaded"] == n_ok
-    assert output.read_table("quarantine").where("NOT is_header").dropna().count() == len(expected) - n_ok > 0
+    lines = output.read_table("lines")
+    assert lines.where("status = 'ok'").count() == read_json(tmp_path / "report.json")["rows_loaded"] == n_ok
+    assert lines.where("NOT is_header").dropna(subset=["reason", "raw_line"]).count() == len(expected) - n_ok > 0
+    assert all("/lines/status=" in file for file in found.inputFiles())
 
 
 def test_odd_upload_lines(spark):
@@ -110,6 +114,38 @@ def test_written_csv_reads_back_unchanged(spark, output):
     assert rows_of(load_table(spark, (output / "table.csv").path)) == rows_of(df)
 
 
+def test_offers_survive_a_folder_of_differently_headed_files(spark, awkward_tables, output):
+    offers = load(awkward_tables, "offers").set_index("offer_id").sort_index()
+    expected = offers.mask(offers.isin(MISSING_WORDS), None)
+    found = to_pandas(csv_folder_round_trip(spark, awkward_tables, output.path), "offer_id")
+    assert expected.title.str.contains("\n").any()
+    pd.testing.assert_frame_equal(found, expected, check_dtype=False, check_exact=True)
+    inferred = load_table(spark, (output / "offers").path)
+    assert inferred.count() == len(offers) and dict(inferred.dtypes)["offer_id"] == "bigint"
+
+
+def test_line_breaks_and_quotes_within_fields_read_back_unchanged(spark, output):
+    notes = ["a\nb", "a\r\nb", "a\rb", "\n", 'ends in "', '"', '""', 'x","y', "back\\", '\\"\n', "#1", "note", " "]
+    df = frame(spark, "note string, id bigint", [(note, number) for number, note in enumerate(notes)])
+    for name, table in {"one file": df.coalesce(1), "many": df.repartitionByRange(len(notes), "id")}.items():
+        output.write_csv(name, table)
+        assert rows_of(load_table(spark, (output / name).path)) == rows_of(df)
+
+
+def test_files_are_matched_by_their_own_headers(spark, tmp_path):
+    for name, content in {"a [1]": "ram,price\n8,500\n", "b": "Price,Ram,Note\n900,16,x\n", "c": "price,ram\n"}.items():
+        (tmp_path / name).write_text(content)
+    found = load_table(spark, str(tmp_path)).select("ram", "price", "note")
+    assert sorted(rows_of(found)) == [(8, 500, None), (16, 900, "x")]
+
+
+@pytest.mark.parametrize("records", ['1,"open\n2,x', '1,"open\n2,"x"y"', "1,x,surplus", "1"])
+def test_broken_records_are_an_error(spark, tmp_path, records):
+    (tmp_path / "in.csv").write_text(f"id,note\n0,fine\n{records}\n")
+    with pytest.raises(ValueError, match="broken quoting"):
+        load_table(spark, str(tmp_path / "in.csv"))
+
+
 def test_a_folder_never_replaces_what_it_holds(spark, output):
     output.write_table("table", spark.range(3))
     output.write_document("figures", {"defined": 1.5, "undefined": NAN})
@@ -121,10 +157,17 @@ def test_a_folder_never_replaces_what_it_holds(spark, output):
     assert output.read_document("figures") == {"defined": 1.5, "undefined": None}
 
 
-def test_every_run_gets_its_own_folder_under_the_shared_one(spark, tmp_path):
+def test_a_checkpoint_is_measured_even_if_nothing_was_observed(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.Observation.get", {})
+    assert store(spark.range(7)).n_rows == 7
+
+
+def test_every_run_gets_its_own_folder_apart_from_the_checkpoints(spark, tmp_path):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    assert not Folder.for_run(spark, "job").path.startswith(shared_folder(spark))
+    assert Folder.for_run(spark, "job").path.startswith(f"{warehouse}/pricewright/runs/job-")
     session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    session.conf.set(OUTPUT_ROOT_SETTING, str(tmp_path))
     first, second = (Folder.for_run(session, "job").path for _ in range(2))
     assert first != second and first.startswith(f"{tmp_path}/job-")
 
