@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -16,47 +18,57 @@ from pricewright.sources.folders import Folder
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus the rows that later batches changed; a reader takes the newest row of each key.
+    """Parts that each hold the rows which some batches changed; a reader takes the newest row of each key.
 
-    A batch therefore costs what it changes, not what the table holds. After `changes_per_snapshot`
-    batches the next one writes a new snapshot, which keeps reads short. A part counts only once its
-    `commit.json` exists, so a crash leaves nothing half-visible. Parts before the newest snapshot are
-    no longer read, and are left for the owner's retention policy.
+    The latest parts are merged once they hold half as many rows as the part before them. So a small batch never
+    rewrites the table, a row is rewritten a logarithmic number of times, and a reader opens as few parts.
+    Each numbered commit lists the live parts, so a crash leaves nothing half-visible and no folder is ever
+    listed. Parts that the last commit does not name are left for the owner's retention policy.
     """
 
     folder: Folder
     schema: T.StructType
     keys: Sequence[str]
-    changes_per_snapshot: int = 20
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._live_parts()
-        rows = self._read_parts(parts)
-        return (self._newest(rows) if len(parts) > 1 else rows).select(*quoted(self.schema.names))
+        return self._current_rows(list(self.live_parts())).select(*quoted(self.schema.names))
+
+    def live_parts(self) -> dict[str, int]:
+        """The folders that hold the table, oldest first, with their numbers of rows."""
+        return self._last_commit()["parts"]
 
     def merge(self, changed: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of a batch, at most one per key. A replayed batch changes nothing."""
-        parts = self._live_parts()
-        if parts and batch_id <= int(parts[-1].partition("-")[0]):
+        last = self._last_commit()
+        if batch_id <= last["batch_id"]:
             # The stream's state moves on only when its batch is computed.
             changed.write.format("noop").mode("append").save()
             return
-        rows, kind = changed.selectExpr("*", f"{literal(batch_id)} AS _batch"), "changes"
-        if not 0 < len(parts) <= self.changes_per_snapshot:
-            rows, kind = self._newest(rows.unionByName(self._read_parts(parts))) if parts else rows, "snapshot"
-        name = f"{batch_id:012d}-{uuid.uuid4().hex}-{kind}"
-        rows.write.parquet((self.folder / name / "rows").path)
-        (self.folder / name).write_document("commit", {"batch_id": batch_id})
-
-    def _live_parts(self) -> list[str]:
-        parts = self.folder.folders_holding("commit.json")
-        snapshots = [place for place, name in enumerate(parts) if name.endswith("snapshot")]
-        return parts[snapshots[-1] :] if snapshots else []
-
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        older, latest = last["parts"], self._write_part(changed.selectExpr("*", f"{literal(batch_id)} AS _batch"))
+        while older and 2 * sum(latest.values()) >= next(reversed(older.values())):
+            latest.update([older.popitem()])
+        if len(latest) > 1:
+            latest = self._write_part(self._current_rows(list(latest)))
+        commit = {"number": last["number"] + 1, "batch_id": batch_id, "parts": older | latest}
+        (self.folder / "commits").write_document(str(commit["number"]), commit)
+
+    def _last_commit(self) -> dict[str, Any]:
+        """Commits are numbered from 1 without gaps, so doubling and bisecting finds the last."""
+        commits, beyond = self.folder / "commits", 1
+        while commits.has_document(str(beyond)):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=lambda number: not commits.has_document(str(number)))
+        return commits.read_document(str(last)) if last else {"number": 0, "batch_id": -1, "parts": {}}
+
+    def _write_part(self, rows: DataFrame) -> dict[str, int]:
+        name = f"part-{uuid.uuid4().hex}"
+        return {name: self.folder.write_table(name, rows).count()}
+
+    def _current_rows(self, parts: Sequence[str]) -> DataFrame:
         stored = T.StructType([*self.schema, T.StructField("_batch", T.LongType())])
-        return self.folder.spark.read.schema(stored).parquet(*((self.folder / name / "rows").path for name in parts))
+        rows = self.folder.spark.read.schema(stored).parquet(*((self.folder / name).path for name in parts))
+        return self._newest(rows) if len(parts) > 1 else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = {name: f"max_by({quote(name)}, _batch)" for name in rows.columns if name not in self.keys}

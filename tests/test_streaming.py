@@ -62,15 +62,26 @@ def test_a_keyed_table_ignores_replays_and_unfinished_writes(spark, output):
     def batch(*rows):
         return frame(spark, "key string, value int", rows)
 
-    table = KeyedTable(output, batch().schema, ["key"], changes_per_snapshot=1)
+    table = KeyedTable(output, batch().schema, ["key"])
     assert rows_of(table.read()) == []
     table.merge(batch(("a", 1), ("b", 1)), 0)
     table.merge(batch(("b", None), ("c", 2)), 1)
     table.merge(batch(("b", 99)), 1)
-    output.write_table("000000000002-crashed-snapshot/rows", batch(("a", 99)))
+    output.write_table("part-crashed", batch(("a", 99)))
     assert_same_rows(table.read().collect(), [("a", 1), ("b", None), ("c", 2)])
     table.merge(batch(("a", 3)), 2)
     table.merge(batch(("c", 4)), 3)
     assert_same_rows(table.read().collect(), [("a", 3), ("b", None), ("c", 4)])
-    kinds = [name.rpartition("-")[2] for name in output.folders_holding("commit.json")]
-    assert kinds == ["snapshot", "changes", "snapshot", "changes"]
+
+
+def test_small_batches_never_rewrite_a_large_keyed_table(spark, output):
+    def batch(n_keys, number):
+        return spark.range(n_keys).selectExpr("id AS key", f"{number} AS value")
+
+    table = KeyedTable(output, batch(0, 0).schema, ["key"])
+    table.merge(batch(1000, 0), 0)
+    (base,) = table.live_parts()
+    for number in range(1, 23):
+        table.merge(batch(3, number), number)
+    assert base in table.live_parts() and len(table.live_parts()) == 2
+    assert sorted(rows_of(table.read().where("value > 0"))) == [(0, 22), (1, 22), (2, 22)]
