@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_number, is_number, number_columns, require_columns
 from pricewright.functions.sql import all_of, array, quote
 from pricewright.operators import charts
+from pricewright.operators.categories import target_by_category, top_categories
 from pricewright.operators.correlation import correlation_table, correlations
 from pricewright.operators.distributions import long_values
 from pricewright.operators.profiling import missing_report
 from pricewright.operators.steps import require_choice
+from pricewright.operators.times import resample_every
 from pricewright.runtime import JOB_ERRORS, describe_error, map_concurrently, small_frame
 from pricewright.sources.folders import Folder, safe_name
 
@@ -28,13 +30,14 @@ COLUMN_COUNTS = {
     "violin": (2, 2),
     "bar": (2, 2),
     "line": (2, 2),
+    "series": (2, 2),
     "scatter": (2, 2),
     "pair": (1, None),
     "heatmap": (1, None),
     "correlation": (2, None),
     "missing_values": (0, None),
 }
-_MEASURING_LAST_COLUMN = ("density", "box", "violin", "bar", "line")
+_MEASURING_LAST_COLUMN = ("density", "box", "violin", "bar", "line", "series")
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,17 @@ class Chart:
     """A kind of chart and its columns, x before y. `hue` splits it by one more column.
 
     A 'heatmap' shows raw values, and a 'distribution' is a histogram on both linear and log scale.
+    `bins` is the bin count of those and of a scatter grid. `top` keeps the most frequent values of a 'count' or
+    those with the highest mean of a 'bar'. `method` is that of a 'correlation', and `period` that of a time 'series'.
     """
 
     kind: str
     columns: Sequence[str] = ()
     hue: str | None = None
+    bins: int | None = None
+    top: int | None = None
+    method: str = "pearson"
+    period: str = "day"
 
     def resolved(self, df: DataFrame) -> Chart:
         """The chart that can be drawn from `df` for this request, or a ValueError that says why not."""
@@ -62,8 +71,15 @@ class Chart:
         measured = columns if kind == "scatter" else columns[-1:] if kind in _MEASURING_LAST_COLUMN else []
         if not set(measured) <= set(numeric):
             raise ValueError(f"A {kind} chart needs numbers in {' and '.join(measured)}")
-        is_count = kind in ("histogram", "distribution") and not numeric
-        return replace(self, kind="count" if is_count else kind, columns=columns)
+        kind = "count" if kind in ("histogram", "distribution") and not numeric else kind
+        if any(count is not None and (type(count) is not int or count < 1) for count in (self.bins, self.top)):
+            raise ValueError("bins and top must be whole numbers from 1")
+        if self.top and (self._hues or (kind, len(columns)) not in (("count", 1), ("bar", 2))):
+            raise ValueError("top needs a count of one column or a bar chart, without a hue")
+        bins = self.bins
+        if bins is None and kind in ("histogram", "distribution", "scatter", "pair"):
+            bins = charts.GRID_BINS if kind in ("scatter", "pair") else charts.suggested_bins(df, columns[0])
+        return replace(self, kind=kind, columns=columns, bins=bins)
 
     def data(self, df: DataFrame, key: str) -> DataFrame:
         """The table that a plotting library needs for a resolved chart; `key` labels a heatmap's rows."""
@@ -71,9 +87,15 @@ class Chart:
         groups = columns[:-1] + hues
         match self.kind:
             case "histogram" | "distribution":
-                return charts.histograms(df, hues, columns[0], with_log=self.kind == "distribution")
+                return charts.histograms(df, hues, columns[0], self.bins, with_log=self.kind == "distribution")
             case "density":
                 return charts.densities(df, hues, columns[0])
+            case "count" if self.top:
+                return top_categories(df, columns, self.top)
+            case "bar" if self.top:
+                return target_by_category(df, groups, columns[-1]).where(f"position <= {self.top}")
+            case "series":
+                return resample_every(df, *columns, self.period)
             case "count":
                 return charts.cross_counts(df, columns + hues)
             case "box":
@@ -83,11 +105,11 @@ class Chart:
             case "bar" | "line":
                 return charts.means_with_interval(df, groups, columns[-1])
             case "scatter" | "pair":
-                return charts.scatter_grid(df, columns, groups=hues).counts
+                return charts.scatter_grid(df, columns, self.bins, hues).counts
             case "heatmap":
                 return long_values(df, columns, keep=[key])
             case "correlation":
-                return correlation_table(df, correlations(df, columns))
+                return correlation_table(df, correlations(df, columns, self.method))
             case _:
                 return missing_report(df.drop(*set(df.columns).difference(columns or df.columns)))
 
@@ -100,7 +122,7 @@ def serve_charts(df: DataFrame, key: str, requests: Sequence[Mapping[str, Any]],
     """Write one table per request, given as the fields of a `Chart`, and return what became of each.
 
     A request that fails gets the chart 'error' and a `reason`, and does not stop the others. `n_rows`
-    counts the rows that have a value in every column used.
+    counts the rows that have a value in every column used. `requests.json` also gives the settings used.
     """
 
     def serve(number: int) -> dict[str, Any]:
@@ -110,7 +132,8 @@ def serve_charts(df: DataFrame, key: str, requests: Sequence[Mapping[str, Any]],
             output.write_table(table, chart.data(df, key))
         except JOB_ERRORS as error:
             return {"request_no": number, "chart": "error", "reason": describe_error(error)}
-        return {"request_no": number, "chart": chart.kind, "columns_used": chart.columns, "table_name": table}
+        used = {"chart": chart.kind, "columns_used": chart.columns, "table_name": table, "settings": asdict(chart)}
+        return {"request_no": number, **used}
 
     outcomes = map_concurrently(df.sparkSession, serve, range(1, len(requests) + 1))
     if served := [outcome for outcome in outcomes if "columns_used" in outcome]:

@@ -21,16 +21,17 @@ from pricewright.operators.lookup import attach
 from pricewright.operators.summaries import Summary, summarize
 from pricewright.runtime import concurrently, small_frame, store
 
+GRID_BINS = 30
+
 
 def cross_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`n_rows` for each combination of values that occurs; rows missing any of them are left out."""
     return aggregate(_with_groups(df, groups), groups, {"n_rows": "count(1)"})
 
 
-def histograms(df: DataFrame, groups: Sequence[str], value: str, with_log: bool = False) -> DataFrame:
-    """A histogram per group, with a bin count that suits the column."""
-    bins = suggested_bins(df, value)
-    return _per_group(df, groups, value, lambda values, keys: histogram(values, keys, bins, with_log))
+def histograms(df: DataFrame, groups: Sequence[str], value: str, bins: int, with_log: bool = False) -> DataFrame:
+    """A histogram per group."""
+    return _per_group(df, groups, value, lambda values, keys: histogram(values, keys, bins, with_log, exact_edges=True))
 
 
 def densities(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -82,7 +83,9 @@ class ScatterGrid:
     edges: DataFrame
 
 
-def scatter_grid(df: DataFrame, columns: Sequence[str], bins: int = 30, groups: Sequence[str] = ()) -> ScatterGrid:
+def scatter_grid(
+    df: DataFrame, columns: Sequence[str], bins: int = GRID_BINS, groups: Sequence[str] = ()
+) -> ScatterGrid:
     """Count the rows of every pair of columns on a grid; a lone column is paired with itself."""
     ranges = summarize(df, columns)
     indices = [
@@ -110,14 +113,17 @@ def scatter_grid(df: DataFrame, columns: Sequence[str], bins: int = 30, groups:
     )
 
 
-def suggested_bins(df: DataFrame, column: str, most: int = 1000) -> int:
-    """A histogram's bin count: the larger of Sturges' and the Freedman-Diaconis rule, up to `most`."""
+def suggested_bins(df: DataFrame, column: str) -> int:
+    """A histogram's bin count by NumPy's automatic rule.
+
+    That is the Freedman-Diaconis count, kept between Sturges' and twice the square root of the number of values.
+    """
     (shape,) = ColumnDistribution(df, [column]).summary().collect()
     if not shape.n_values:
         return 1
     width = 2 * (shape.q3 - shape.q1) / shape.n_values ** (1 / 3)
     by_spread = (shape["max"] - shape["min"]) / width if width else 0.0
-    return math.ceil(min(most, max(math.log2(shape.n_values) + 1, by_spread)))
+    return math.ceil(max(math.log2(shape.n_values) + 1, min(by_spread, 2 * math.sqrt(shape.n_values))))
 
 
 def _bin_centre(ranges: Mapping[str, Summary], side: str, bins: int) -> str:

@@ -19,10 +19,13 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
 
-def histogram(values: DataFrame, groups: Sequence[str], bins: int = 30, with_log: bool = False) -> DataFrame:
+def histogram(
+    values: DataFrame, groups: Sequence[str], bins: int = 30, with_log: bool = False, exact_edges: bool = False
+) -> DataFrame:
     """Equal-width bins per group, empty ones included: scale, bin, bin_start, bin_end, n_values.
 
     `with_log` adds a second histogram, on scale 'log', for the groups whose values are all positive.
+    The edges are rounded for display unless `exact_edges` is set.
     """
     keys = quoted(groups)
     values = values.where("value IS NOT NULL")
@@ -45,11 +48,11 @@ def histogram(values: DataFrame, groups: Sequence[str], bins: int = 30, with_log
     empty = on_each_scale(ranges.frame.selectExpr("*", "low AS value")).selectExpr(
         *axis, f"explode(sequence(0, {bins - 1})) AS bin", "0L AS n"
     )
-    cells = {
-        "bin_start": rounded(f"first(low) + bin * (first(high) - first(low)) / {bins}"),
-        "bin_end": rounded(f"first(low) + (bin + 1) * (first(high) - first(low)) / {bins}"),
-        "n_values": "sum(n)",
+    edges = {
+        name: f"first(low) + {number} * (first(high) - first(low)) / {bins}"
+        for name, number in (("bin_start", "bin"), ("bin_end", "(bin + 1)"))
     }
+    cells = {name: edge if exact_edges else rounded(edge) for name, edge in edges.items()} | {"n_values": "sum(n)"}
     return aggregate(filled.union(empty), [*groups, "scale", "bin"], cells)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -78,10 +79,8 @@ def resample(df: DataFrame, time: str, value: str, frequencies: Sequence[str] =
     """
     for frequency in frequencies:
         require_choice("frequency", frequency, _PERIODS)
-    rows = df.selectExpr(f"date({as_time(df, time)}) AS day", f"{as_number(df, value)} AS value")
-    days = aggregate(rows.where("day IS NOT NULL"), ["day"], {"n": "count(value)", "mass": "sum(value)"})
     numbered = stacked([(literal(freq), _PERIODS[freq][0]) for freq in frequencies], ["freq", "period"])
-    periods = checkpoint(days).selectExpr(numbered, "n", "mass")
+    periods = _daily_totals(df, time, value).selectExpr(numbered, "n", "mass")
     spine = aggregate(periods, ["freq"], {"span": "sequence(min(period), max(period))"}).selectExpr(
         "freq", "explode(span) AS period", "0L AS n", "0D AS mass"
     )
@@ -92,6 +91,25 @@ def resample(df: DataFrame, time: str, value: str, frequencies: Sequence[str] =
     )
 
 
+def resample_every(df: DataFrame, time: str, value: str, period: str) -> DataFrame:
+    """The mean of a value per `period`, such as 'week', '10 days' or '2 months': date, n_values, mean.
+
+    Periods run without gaps from the calendar unit of the earliest time. `date` is the first day of a period
+    of days, and the last day of any other.
+    """
+    spelled = re.fullmatch(rf"(?:([1-9]\d*) *)?({'|'.join(_PERIODS)})s?", period.strip().lower())
+    if not spelled:
+        raise ValueError(f"A period is a count and one of {', '.join(_PERIODS)}, not {period!r}")
+    length, (number, last_day) = int(spelled[1] or 1), _PERIODS[spelled[2]]
+    units = _daily_totals(df, time, value).selectExpr(f"{number} AS unit", "n", "mass")
+    first, last = units.selectExpr("coalesce(min(unit), 0)", "coalesce(max(unit), -1)").first()
+    spine = df.sparkSession.range(first, last + 1, length).selectExpr("int(id)", "0L", "0D")
+    labelling = f"unit - pmod(unit - ({first}), {length}) + {0 if spelled[2] == 'day' else length - 1} AS period"
+    means = {"n_values": "sum(n)", "mean": "try_divide(sum(mass), sum(n))"}
+    periods = aggregate(units.union(spine).selectExpr(labelling, "n", "mass"), ["period"], means)
+    return periods.selectExpr(f"{last_day} AS date", *means)
+
+
 def resample_within_days(df: DataFrame, time: str, value: str, minutes: int = 60) -> DataFrame:
     """The mean of a value per period of `minutes`, which must divide a day: period_start, n_values, mean."""
     if minutes < 1 or 1440 % minutes:
@@ -112,3 +130,8 @@ def resample_within_days(df: DataFrame, time: str, value: str, minutes: int = 60
     means = {"n_values": "sum(n)", "mean": "try_divide(sum(mass), sum(n))"}
     start = f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + period * INTERVAL {minutes} MINUTES"
     return aggregate(periods.union(spine), ["period"], means).selectExpr(f"{start} AS period_start", *means)
+
+
+def _daily_totals(df: DataFrame, time: str, value: str) -> DataFrame:
+    rows = df.selectExpr(f"date({as_time(df, time)}) AS day", f"{as_number(df, value)} AS value")
+    return checkpoint(aggregate(rows.where("day IS NOT NULL"), ["day"], {"n": "count(value)", "mass": "sum(value)"}))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs.charts import serve_charts
@@ -30,6 +32,14 @@ CHART_REQUESTS = (
     {"kind": "pie", "columns": ["brand"]},
     {"kind": "violin", "columns": ["segment", "brand"]},
 )
+CONFIGURED_REQUESTS = (
+    {"kind": "histogram", "columns": ["final_price"], "bins": 2000},
+    {"kind": "count", "columns": ["shop"], "top": 25},
+    {"kind": "bar", "columns": ["shop", "final_price"], "top": 15},
+    {"kind": "correlation", "columns": ["ram_gb", "final_price"], "method": "spearman"},
+    {"kind": "series", "columns": ["listed_at", "final_price"], "period": "week"},
+    {"kind": "series", "columns": ["listed_at", "final_price"], "period": "10 days"},
+)
 
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,6 +133,25 @@ def chart_request_batch(spark: SparkSession, data_dir: str, output_dir: str | No
     return outcomes.drop("table_name", "reason")
 
 
+def configured_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve six chart requests that bring their own settings, and list the points of all charts in one table."""
+    offers, output = read_table(spark, data_dir, "offers"), Folder.for_run(spark, "configured_chart_data", output_dir)
+    # For each kind of chart, its table's position, label, rows and value of a point. A series has few rows.
+    points = {
+        "histogram": ("bin + 1", "string(NULL)", "n_values", "bin_start"),
+        "count": ("position", "category", "n_rows", f"try_divide(100D * n_rows, {offers.count()})"),
+        "bar": ("position", "category", "n_values", "mean"),
+        "correlation": ("position", "string(NULL)", "n_pairs", "corr"),
+        "series": ("row_number() OVER (ORDER BY date)", "string(date)", "n_values", "mean"),
+    }
+    tables = []
+    for served in serve_charts(offers, "offer_id", CONFIGURED_REQUESTS, output).collect():
+        if served.reason:
+            raise ValueError(f"Request {served.request_no} failed: {served.reason}")
+        tables.append(output.read_table(served.table_name).selectExpr(str(served.request_no), *points[served.chart]))
+    return reduce(DataFrame.union, tables).toDF("request_no", "position", "label", "n_rows", "value")
+
+
 def _correlation_matrix(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     offers = read_table(spark, data_dir, "offers")
     return correlation_table(offers, correlations(offers, SPECS_AND_PRICE, method))
