@@ -32,6 +32,7 @@ _MAX_LOGIT = 12
 _MAP_CELLS = 256 * (2 * _MAX_LOGIT + 1)
 _COUNT_PRIOR = np.float32(0.25)
 _MAX_COUNT = 0xFFFF
+_SLOTS_PER_EVENT = 16
 _STRIPE_BITS = 15
 _LEARNER_EVENTS, _STEP_EVENTS, _PASSES = 32_768, 1024, 2
 # White space never occurs within a word, so it can pad the start of a text and mark its end.
@@ -43,24 +44,23 @@ _CACHE_BITS = 21
 
 
 class MixingModel(NamedTuple):
-    """Counts of zeros and ones per hashed slot, mixer weights per gate, and the probability map's corrections."""
+    """Broadcast counts of zeros and ones per slot, mixer weights per gate, and the probability map's corrections."""
 
-    counts: np.ndarray
+    counts: Broadcast[np.ndarray]
     weights: np.ndarray
     corrections: np.ndarray
 
 
 def fit_mixing_model(texts: DataFrame, table_bits: int) -> MixingModel:
-    """Learn from every byte of the column `text`. The model takes `4 * 2 ** table_bits` bytes."""
+    """Learn from every byte of the column `text`. The table grows with its events, up to `2 ** table_bits` slots."""
     counted = texts.select("text").mapInArrow(_count_events, "event bigint, n bigint")
     events = store(counted.groupBy("event").agg(F.sum("n").alias("n")))
-    counts = _fill_table(events.frame, table_bits)
-    table = texts.sparkSession.sparkContext.broadcast(counts)
+    table_bits = max(8, min(table_bits, (_SLOTS_PER_EVENT * events.n_rows).bit_length()))
+    table = texts.sparkSession.sparkContext.broadcast(_fill_table(events.frame, table_bits))
     weights, corrections = np.tile([*[1 / (_N_INPUTS - 1)] * (_N_INPUTS - 1), 0], (_N_GATES, 1)), np.zeros(_MAP_CELLS)
     for _ in range(_PASSES if events.n_rows else 0):
         weights, corrections = _learn_mixer(events, table, weights)
-    table.destroy()
-    return MixingModel(counts, weights.astype(np.float32), corrections.astype(np.float32))
+    return MixingModel(table, weights.astype(np.float32), corrections.astype(np.float32))
 
 
 class BitCounter:
@@ -84,7 +84,7 @@ class BitCounter:
     def event_bits(self, events: np.ndarray) -> np.ndarray:
         """The bits that coding each event's byte takes after the bytes before it."""
         nodes, bits = _decisions(events)
-        inputs, gates = _mixer_inputs(self._model.counts, events, nodes)
+        inputs, gates = _mixer_inputs(self._model.counts.value, events, nodes)
         logits = _mixed(self._model.weights, inputs, gates)
         refined = logits + self._model.corrections[_map_cells(nodes, logits)]
         return np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=1) / math.log(2)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.context_mixing import BitCounter, MixingModel, fit_mixing_model
+from pricewright.llm.context_mixing import BitCounter, fit_mixing_model
 from pricewright.llm.words import blocks, split_words
 from pricewright.runtime import checkpoint
 
@@ -23,21 +23,21 @@ _LOG_UNIT = 1 << 32
 _MEASURES = "bits double, n_bytes bigint, n_words bigint, n_known bigint, log_counts bigint, rare string"
 
 
-def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 24, frequent_words: int = 400_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, table_bits: int = 24, frequent_words: int = 400_000
+) -> DataFrame:
     """Learn from all documents but the `held_out` ones, and return the scores of every row under its `doc_id`.
 
     A text is its words, with A-Z in lower case, and one end token. `score` is the log10 probability of their bytes
     under the mixing model and `bits_per_byte` its cost. `base_score` is that of the tokens under their training
     counts with add-0.1 smoothing; `n_tokens`, `n_known` (seen in training) and `train_tokens` go with it.
 
-    Texts are scanned three times and never shuffled. The broadcasts are the model's `2 ** table_bits` slots of four
-    bytes and the counts of at most `frequent_words` words. All other words are looked up by a join.
+    Texts are scanned three times and never shuffled. The broadcasts are the model's table, of at most `2 ** table_bits`
+    slots of four bytes, and the counts of at most `frequent_words` words. All other words are looked up by a join.
 
     A null text is empty and has only its end token. A row whose `held_out` is null is not held out. Repeated rows
     count each time and score alike. Without training rows every byte costs eight bits and no token is known.
     """
-    if table_bits < 8:
-        raise ValueError("The table needs at least 2^8 slots")
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), F.expr("coalesce(text, '') AS text"))
     training = rows.where("NOT held_out").select("text")
     counted = training.mapInArrow(_count_tokens, "word string, n bigint")
@@ -47,13 +47,13 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 24, fre
     ).first()
 
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(tuple(fit_mixing_model(training, table_bits)))
+    model = fit_mixing_model(training, table_bits)
     frequent = context.broadcast(_most_frequent(vocabulary, frequent_words).toArrow().combine_chunks())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
         for batch in batches:
-            counter = counter or BitCounter(MixingModel(*model.value))
+            counter = counter or BitCounter(model)
             measures = pa.concat_batches([_measure(block, counter, frequent.value) for block in blocks(batch["text"])])
             yield measures.add_column(0, "doc_id", batch["doc_id"]).add_column(1, "held_out", batch["held_out"])
 
@@ -93,7 +93,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
     """At most `limit` short words: those of the highest bands of frequency that fit, found without a sort."""
-    short = vocabulary.where(f"octet_length(word) <= {_MAX_FREQUENT_BYTES}").withColumn("band", F.expr("int(4 * ln(n))"))
+    short = vocabulary.where(f"octet_length(word) <= {_MAX_FREQUENT_BYTES}")
+    short = short.withColumn("band", F.expr("int(4 * ln(n))"))
     for band, n_words in sorted(short.groupBy("band").count().collect(), reverse=True):
         limit -= n_words
         if limit < 0:
