@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricewright.llm.markup import Element, Page, read_page
+from pricewright.llm.markup import Block, Element, Page, read_page
 from pricewright.llm.rows import packed, unpacked
 from pricewright.llm.urls import host_of
 from pricewright.llm.words import text_or_empty
@@ -27,13 +27,17 @@ from pricewright.operators.lookup import attach
 from pricewright.runtime import checkpoint, store
 
 _WHOLE_PAGE = 0
-_OCCURRENCE = ("token", "parent", "is_element", "count", "prose", "page")
+_OCCURRENCE = ("token", "parent", "is_element", "slot", "count", "prose", "page")
 _TEMPLATE = pa.schema(
     {"host": pa.string(), "texts": pa.list_(pa.int64()), "slots": pa.list_(pa.int64()), "fills": pa.list_(pa.float64())}
 )
-_PARAGRAPHS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre tr ul".split())
+_PARAGRAPHS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre tbody thead tr ul".split())
 # A box of mostly links is a menu unless it has this many other characters.
 _MENU_PROSE = 60
+# A fixed text of at most this length, such as "Advertisement", is the label of what follows it.
+_LABEL_CHARS = 40
+# A headline, or a tag or name that suggests an article, counts like twice the prose here and across the host.
+_WEIGHT_OF_A_SIGN = 4
 
 
 class Template(NamedTuple):
@@ -43,13 +47,13 @@ class Template(NamedTuple):
     fills: Mapping[int, float] = {}
 
 
-def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
+def extract_articles(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
     """Add each page's article as `text`, and whether its host `has_template`.
 
     Character references are decoded, white space is collapsed, and the blocks, headline included, are joined by
-    one space. Within the article, fixed texts of the template, menus, and elements whose tag or name marks them as
-    adverts, forms, comments or other furniture are left out. A class of tokens must occur on `min_pages` pages and
-    `min_share` of its host's. A page whose host has no template is one big slot, judged by its own prose.
+    one space. Within the article, fixed texts of the template and the boxes that they label, menus, and elements whose
+    tag or name marks them as adverts, forms, comments or other furniture are left out. A class of tokens must occur
+    on `min_pages` pages and `min_share` of its host's. Without a template, a page is judged by its own prose alone.
 
     Null or empty html gives the empty text, broken markup is read as far as it goes, and a page without a host has
     no template. Repeated rows get the same text. Pages are scanned twice, and only token counts are aggregated.
@@ -74,6 +78,7 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
     tokens = occurrences.groupBy("host", "token", "parent", "is_element").agg(
         F.expr("count(1) AS support"),
         F.expr("sum(prose) AS prose"),
+        F.expr("max_by(slot, page) AS slot"),
         F.expr("xxhash64(count(1), sum(xxhash64(page, count) >> 36)) AS vector"),
     )
     tokens = checkpoint(tokens.where(F.col("support") >= min_pages))
@@ -83,23 +88,29 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and token how often it occurs, and its prose. A text's parent is the slot that it is part of."""
+    """Per page and token how often it occurs, the element and the slot that it lies in, and its prose."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             found, rows = [], []
             for row in range(start, min(start + 256, batch.num_rows)):
-                page, counts, prose = read_page(batch["html"][row].as_py()), Counter(), Counter()
-                counts.update((e.role, e.parent.role if e.parent else _WHOLE_PAGE, True) for e in page.elements)
-                for block in page.blocks:
-                    slot = _slot_of(block.element).role
-                    counts[block.token, slot, False] += 1
-                    prose.update({block.token: block.prose, slot: block.prose})
-                page_hash = batch["page"][row].as_py()
-                found += [(*token, count, prose[token[0]], page_hash) for token, count in counts.items()]
-                rows += [row] * len(counts)
+                tokens, page_hash = _page_tokens(read_page(batch["html"][row].as_py())), batch["page"][row].as_py()
+                found += [(*token, page_hash) for token in tokens]
+                rows += [row] * len(tokens)
             yield pa.record_batch([batch["host"].take(rows), *np.array(found, np.int64).T], ["host", *_OCCURRENCE])
 
 
+def _page_tokens(page: Page) -> list[tuple[int, ...]]:
+    counts, prose = Counter(element.role for element in page.elements), Counter()
+    places = {element.role: ((element.parent or element).role, True, element.role) for element in page.elements}
+    for block in page.blocks:
+        slot = _slot_of(block.element).role
+        places[block.token] = block.element.role, False, slot
+        counts[block.token] += 1
+        prose[block.token] += block.prose
+        prose[slot] += block.prose
+    return [(token, *places[token], count, prose[token]) for token, count in counts.items()]
+
+
 def _nest_classes(tokens: pa.Table) -> pa.Table:
     """Build one host's template from its frequent tokens, nesting the classes from the whole page downwards.
 
@@ -110,18 +121,20 @@ def _nest_classes(tokens: pa.Table) -> pa.Table:
     for token in tokens.to_pylist():
         within[None if token["token"] == _WHOLE_PAGE else token["parent"]].append(token)
 
-    texts, fills = [], {}
+    texts, slots, fixed_prose = [], [], Counter()
     pending = [(token, frozenset()) for token in within[None]]
     while pending:
         element, open_classes = pending.pop()
         if class_sizes[element["vector"]] > 1:
             open_classes |= {element["vector"]}
-        inner = within[element["token"]]
-        fixed = [token for token in inner if not token["is_element"] and token["vector"] in open_classes]
-        texts += [token["token"] for token in fixed]
-        if element["vector"] in open_classes:
-            fills[element["token"]] = (element["prose"] - sum(token["prose"] for token in fixed)) / element["support"]
-        pending += [(token, open_classes) for token in inner if token["is_element"]]
+            slots.append(element)
+        for token in within[element["token"]]:
+            if token["is_element"]:
+                pending.append((token, open_classes))
+            elif token["vector"] in open_classes:
+                texts.append(token["token"])
+                fixed_prose[token["slot"]] += token["prose"]
+    fills = {slot["token"]: max(slot["prose"] - fixed_prose[slot["token"]], 0) / slot["support"] for slot in slots}
     return pa.table([[tokens["host"][0].as_py()], [texts], [list(fills)], [list(fills.values())]], schema=_TEMPLATE)
 
 
@@ -137,29 +150,51 @@ def _articles(sources: pa.Array, texts: pa.Array, slots: pa.Array, fills: pa.Arr
 def article_text(page: Page, template: Template = Template()) -> str:
     """The text of the page's main slot, without the template's fixed texts and the furniture within it."""
     furniture = _furniture(page)
-    visible = [(number, block) for number, block in enumerate(page.blocks) if block.element not in furniture]
+    core = _main_slot([block for block in page.blocks if block.element not in furniture], template)
+    if core is None:
+        return ""
+    blocks = {at: page.blocks[at] for at in range(*_extent(core, page)) if page.blocks[at].element not in furniture}
+    fixed = {at for at, block in blocks.items() if block.token in template.texts}
+    headlines = {at for at, block in blocks.items() if block.element.tag == "h1"} - fixed
+    # On a host of copies or near copies, the article itself looks like template, and must stay.
+    if not headlines and 2 * sum(blocks[at].prose for at in fixed) >= sum(block.prose for block in blocks.values()):
+        fixed.clear()
+    boxes = (_labelled_box(page.blocks[at], at, core) for at in fixed)
+    left_out = fixed.union(*filter(headlines.isdisjoint, boxes))
+    return " ".join(block.text for at, block in blocks.items() if at not in left_out)
+
+
+def _main_slot(blocks: list[Block], template: Template) -> Element | None:
+    """The slot with the most variable prose on this page times that across its host; None if it has no article."""
     variable, fixed = Counter(), Counter()
-    for _, block in visible:
+    for block in blocks:
         (fixed if block.token in template.texts else variable)[_slot_of(block.element)] += block.prose
-    if not visible:
-        return ""
+    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
 
-    def promise(slot: Element) -> float:
-        """What the slot holds here times what it holds across the host; fixed text only breaks ties."""
-        here = variable[slot] + fixed[slot] / 100
-        across = template.fills[slot.role] + fixed[slot] / 100 if slot.role in template.fills else here
+    def n_signs(slot: Element) -> int:
         around = [slot, *_ancestors(slot)]
-        marked = any(element.tag == "article" for element in around), any(e.hints_article for e in around[:2])
-        has_headline = any(child.tag == "h1" for element in around[:2] for child in element.children)
-        return (here + 1) * (across + 1) * 4 ** (sum(marked) + has_headline + any(c.tag == "h1" for c in slot.children))
+        in_article, named = any(e.tag == "article" for e in around), any(e.hints_article for e in around[:2])
+        return in_article + named + (2 if slot in headed else slot.parent in headed)
 
-    first, end = _extent(max([*variable, *fixed], key=promise), page)
-    blocks = [block for number, block in visible if first <= number < end]
-    own = [block for block in blocks if block.token not in template.texts]
-    # On a host of copies or near copies, the article itself looks like template.
-    if not any(block.element.tag == "h1" for block in own):
-        own = blocks if 2 * sum(block.prose for block in own) <= sum(block.prose for block in blocks) else own
-    return " ".join(block.text for block in own)
+    def promise(slot: Element) -> float:
+        tie_breaker = 1 + fixed[slot] / 100
+        across = template.fills.get(slot.role, variable[slot])
+        return (variable[slot] + tie_breaker) * (across + tie_breaker) * _WEIGHT_OF_A_SIGN ** n_signs(slot)
+
+    richest = max(template.fills.values(), default=0)
+    unchanging = [slot for slot in fixed if slot in headed or slot.tag == "article" or fixed[slot] > richest]
+    return max([*variable, *unchanging], key=promise, default=None)
+
+
+def _labelled_box(label: Block, at: int, core: Element) -> range:
+    """The blocks of the box that a short fixed text opens, unless it holds the main slot or is a part like it."""
+    box = range(0)
+    for outer in (label.element, *_ancestors(label.element)) if len(label.text) <= _LABEL_CHARS else ():
+        holds_core = outer.first <= core.first and core.end <= outer.end
+        if outer.first != at or holds_core or (outer.parent, outer.label) == (core.parent, core.label):
+            break
+        box = range(at, outer.end) if outer.tag in ("div", "section") else box
+    return box
 
 
 def _slot_of(element: Element) -> Element:
@@ -174,7 +209,7 @@ def _slot_of(element: Element) -> Element:
 def _furniture(page: Page) -> set[Element]:
     """The elements in or under those marked as furniture, and lists of links.
 
-    A mark does not count on a wrapper around the headline and much of the prose, nor on an article's own header.
+    A mark does not count on a wrapper around most of the prose and any headline, nor on an article's own header.
     """
     prose = np.cumulative_sum([block.prose for block in page.blocks], include_initial=True).tolist()
     chars = np.cumulative_sum([len(block.text) for block in page.blocks], include_initial=True).tolist()
@@ -184,9 +219,10 @@ def _furniture(page: Page) -> set[Element]:
     for element in page.elements[1:]:
         held, length = (sums[element.end] - sums[element.first] for sums in (prose, chars))
         is_marked = element.is_furniture
-        if is_marked and element in around_lead:
-            in_article = any(outer.tag == "article" for outer in _ancestors(element))
-            is_marked = not (in_article or element.tag != "header" and 2 * held > prose[-1])
+        if is_marked and (element in around_lead or element.may_wrap_page):
+            heads_article = element in around_lead and any(outer.tag == "article" for outer in _ancestors(element))
+            wraps = element.tag != "header" and 2 * held > prose[-1] and (element in around_lead or not around_lead)
+            is_marked = not (heads_article or wraps)
         is_menu = element.tag in ("div", "ol", "section", "ul") and 3 * held < length and element not in around_lead
         if is_marked or element.parent in furniture or is_menu and held < _MENU_PROSE:
             furniture.add(element)
@@ -196,17 +232,25 @@ def _furniture(page: Page) -> set[Element]:
 def _extent(core: Element, page: Page) -> tuple[int, int]:
     """The range of blocks of the article whose main slot is `core`.
 
-    That is the `article` element around it, or else the slot with its like-named siblings and a headline before it.
+    That is the `article` element around it. Otherwise it is the slot with its like-named siblings, the headline
+    before them and, under a headline of their own, the paragraphs next to them.
     """
     for element in (core, *_ancestors(core)):
         if element.tag == "article":
             return element.first, element.end
-    parts = [core]
-    if core.parent and (core.tag == "section" or core.label != f"{core.tag} "):
-        parts = [sibling for sibling in core.parent.children if sibling.label == core.label]
-    first = parts[0].first
-    headlines = (at for at in range(max(first - 3, 0), first + 1) if page.blocks[at].element.tag == "h1")
-    return max(headlines, default=first), parts[-1].end
+    siblings = core.parent.children if core.parent else [core]
+    is_named = core.tag == "section" or core.label != f"{core.tag} "
+    parts = [sibling for sibling in siblings if sibling is core or is_named and sibling.label == core.label]
+    first, end = parts[0].first, parts[-1].end
+    if any(block.element.tag == "h1" for block in page.blocks[first:end]):
+        return first, end
+    if headlines := [sibling.first for sibling in siblings if sibling.tag == "h1" and sibling.first < first]:
+        for sibling in siblings:
+            end = sibling.end if sibling.first == end and sibling.tag in ("blockquote", "p", "pre") else end
+        for sibling in reversed(siblings):
+            first = sibling.first if headlines[-1] < sibling.end == first and sibling.tag in _PARAGRAPHS else first
+    nearby = (at for at in range(max(first - 3, 0), first + 1) if page.blocks[at].element.tag == "h1")
+    return max(nearby, default=first), end
 
 
 def _ancestors(element: Element) -> Iterator[Element]:

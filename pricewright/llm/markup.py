@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "subscribe topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+_LAYOUT_WORDS = frozenset("menu nav side sidebar".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.DOTALL
@@ -44,6 +45,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Digits between letters mark a generated name, whose letters mean nothing.
 _GENERATED = re.compile(r"[0-9][A-Za-z]")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{2,}\b")
 # No code point has this many digits, and Python refuses to convert very long numbers.
 _LONG_NUMBER = re.compile(r"&#[0-9]{32,};?")
 # Deeper elements are read as plain breaks, which keeps the work linear on pages that never close their tags.
@@ -63,6 +65,7 @@ class Element:
     is_furniture: bool = False
     is_hidden: bool = False
     hints_article: bool = False
+    may_wrap_page: bool = False
     children: list[Element] = field(default_factory=list)
 
 
@@ -160,6 +163,7 @@ class _Reader:
         element.first, element.is_hidden = len(self.page.blocks), hidden or parent.is_hidden
         element.is_furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
         element.hints_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
+        element.may_wrap_page = tag == "form" or bool(words & _ARTICLE_WORDS and words & _LAYOUT_WORDS)
         for collection in (parent.children, self.stack, self.page.elements):
             collection.append(element)
 
@@ -173,7 +177,7 @@ class _Reader:
 
 
 def _naming(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name without digits, the words of its class, id and role, and whether it is hidden."""
+    """An element's class, id and role without serial numbers, their words, and whether it is hidden."""
     if not attributes:
         return "", set(), False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -181,7 +185,7 @@ def _naming(attributes: str) -> tuple[str, set[str], bool]:
     names = [name for name in names if not name.startswith(("category-", "has-", "no-", "tag-", "with-"))]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name) if not _GENERATED.search(name)}
-    return "".join(_NAME_WORD.findall(names[0])) if names else "", words, hidden
+    return _SERIAL_NUMBER.sub("", " ".join(names)), words, hidden
 
 
 def _token(role: int, text: str) -> int:

@@ -31,6 +31,10 @@ LAYOUTS = {
         "<div><ul>{menu}</ul></div><div><div><h1>{title}</h1>{lead}{body}</div><div><h3>More</h3><p>{side}</p></div>"
         "</div><div><div><b>ann</b><p>{reply}</p></div><div><b>bo</b><p>{side}</p></div></div><div>© Site</div>"
     ),
+    "sections": (
+        '<div class="content-sidebar-wrap"><div class="k1"><h1>{title}</h1>{lead}</p><section>{body}</section></div>'
+        '<div class="k2"><p>{side}</p></div></div><ul>{menu}</ul>'
+    ),
     "table": (
         "<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{lead}{body}<td><p>{side}<p>Call us."
         "<tr><td>© Site</table></form>"
@@ -53,7 +57,12 @@ def test_a_single_page_gives_its_article(layout):
 
 
 def test_the_template_removes_fixed_text_that_no_markup_gives_away(any_size):
-    cases = [(layout, *page(layout, seed, "<p>Thank you for reading.</p>")) for layout in LAYOUTS for seed in range(6)]
+    def notice(seed):
+        return f'<p>Thank you for reading.</p><div class="k9"><h4>Readers say</h4><p>{prose(seed + 77, 15)}</p></div>'
+
+    cases = [(layout, *page(layout, seed, notice(seed))) for layout in LAYOUTS for seed in range(6)]
+    parts, empty_box = ("title", "lead", "side", "reply"), notice(0).replace(prose(77, 15), "")
+    cases.append(("unnamed", LAYOUTS["unnamed"].format(menu=MENU, body=empty_box, **dict.fromkeys(parts, "")), ""))
     copies = [("copies", f"{page('unnamed', 1)[0]}<!-- {number} -->", page("unnamed", 1)[1]) for number in range(4)]
     rows = [(i, f"https://{host}.example/{i}", source) for i, (host, source, _) in enumerate(cases + copies)]
     found = extract_articles(frame(any_size, "doc_id bigint, url string, html string", rows))
