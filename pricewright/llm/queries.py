@@ -134,8 +134,8 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
         return F.xxhash64(F.regexp_replace(text, r"\P{L}+", "")).alias("content")
 
     verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(greatest(quality = 0, toxic = 1)) AS bad")).dropna()
-    labelled = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id", content(F.col("text"))).join(verdicts, "doc_id")
-    known = store(labelled.groupBy("content").agg(F.bool_or("bad").alias("bad")))
+    worded = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id", content(F.col("text")))
+    known = store(worded.join(verdicts, "doc_id").groupBy("content").agg(F.bool_or("bad").alias("bad")))
     article = F.substring_index(F.substring_index("html", "</article>", 1), "</h1>", -1)
     shown = pages.select("url", content(F.regexp_replace(article, r"<[^<>]*>|&\w+;", "")))
     return attach(shown, known, ["content"]).select("url", "bad")

@@ -49,7 +49,8 @@ def with_shared_key_totals(rows: DataFrame, key: str, totals: Mapping[str, str],
     hot = shared.where(is_hot).select(key, F.struct(*totals).alias("hot"))
     cold = shared.where(~is_hot).select(F.col(key).alias("route"), F.struct(*totals).alias("cold"))
     route = F.when(F.isnull("hot"), F.col(key)).otherwise(F.xxhash64(*rows.columns))
-    joined = rows.join(F.broadcast(hot), key, "left").withColumn("route", route).join(cold.hint("merge"), "route", "left")
+    routed = rows.join(F.broadcast(hot), key, "left").withColumn("route", route)
+    joined = routed.join(cold.hint("merge"), "route", "left")
     found = joined.select(*rows.columns, F.coalesce("hot", "cold").alias("found"))
     return found.where("found IS NOT NULL").select(*rows.columns, "found.*")
 

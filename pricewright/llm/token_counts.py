@@ -40,7 +40,9 @@ class _Chunk(NamedTuple):
         return indices, self.tokens[indices, 1]
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256
+) -> DataFrame:
     """Add `n_tokens`, as the `tokenizers` file at `tokenizer_path` would count the whole text, and `n_chunks`.
 
     No special tokens are added, and nothing is truncated or padded. A text longer than `chunk_chars` is

@@ -68,6 +68,6 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     texts = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, None), (2, None), (3, "")]
     texts += [(4, " \n\t"), (5, prose(4, 60_000)), (6, prose(4, 60_001)), (7, prose(5)), (8, prose(5))]
     rows = [(i, text, i and f"s{i % 2}", i and f"http://h.example/{i}", text and f"<p>{text}") for i, text in texts]
-    clashing = "row a.b hash count size n_words words lines hits host Kept copies shard slot n_links _high _key0".split()
+    clashing = "row a.b hash count size n_words words lines hits host Kept copies shard slot n_links _high _key0"
     docs = frame(spark, "doc_id bigint, text string, source string, url string, html string", rows)
-    return docs.withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    return docs.withColumns(dict.fromkeys(clashing.split(), F.lit("mine")))

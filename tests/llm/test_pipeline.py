@@ -29,7 +29,8 @@ def tables(spark, tmp_path_factory) -> str:
 
 def test_every_stage_s_decisions_take_effect(spark, tables, tmp_path):
     sharded = corpus_pipeline.run(spark, tables, str(tmp_path)).collect()
-    cleaned, distinct, safe, mixed = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:4])
+    written = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES)
+    cleaned, distinct, safe, mixed, _ = written
     assert cleaned.dtypes == distinct.dtypes == safe.dtypes == mixed.dtypes
     assert cleaned.dtypes == spark.read.parquet(f"{tables}/documents.parquet").dtypes
     assert {row.doc_id for row in cleaned.collect()} == set(range(35)) - {30}
