@@ -109,7 +109,7 @@ def _with_possible_neighbours(rows: DataFrame, firsts: DataFrame, unit: str) ->
     lines = computed_once(holders, lines=F.split("text", "\n")).selectExpr(
         *_DOCUMENT, "inline(transform(wanted, w -> struct(w.line_no, w.position, lines[w.line_no] AS line)))"
     )
-    return _with_units(checkpoint(lines), unit)
+    return _with_units(checkpoint(lines.dropDuplicates(["position"])), unit)
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
