@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, table: DataFrame, options: argparse.Namespace) -> None:
     names = ("target", "key", "test_share", "seed", "stratify", "models", "tune")
-    run = run_training(spark, table, options.output, TrainingOptions(**{name: getattr(options, name) for name in names}))
+    settings = TrainingOptions(**{name: getattr(options, name) for name in names})
+    run = run_training(spark, table, options.output, settings)
     run.results.select("model_name", "test_rmse", "test_mae", "test_r2", "is_best").show(truncate=False)
     if run.tuned is not None:
         run.tuned.show(truncate=False)

@@ -26,7 +26,9 @@ def written_out(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
     """The rows with every code in `features` replaced by its indicators."""
     if not levels:
         return rows
-    parts = [one_hot(f"features[{at}]", n) if coded else f"slice(features, {at + 1}, {n})" for at, n, coded in _runs(levels)]
+    parts = [
+        one_hot(f"features[{at}]", n) if coded else f"slice(features, {at + 1}, {n})" for at, n, coded in _runs(levels)
+    ]
     return with_expressions(rows, {"features": f"concat({', '.join(parts)})"})
 
 

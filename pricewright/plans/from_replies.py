@@ -69,7 +69,8 @@ def run_from_replies(
         for name in modeling["model_types"]
     }
     skipped = [name for name, model in models.items() if model is None]
-    output.write_document("replies", {"run_id": chosen.run_id, "reply_ids": chosen.reply_ids, "skipped_models": skipped})
+    used = {"run_id": chosen.run_id, "reply_ids": chosen.reply_ids, "skipped_models": skipped}
+    output.write_document("replies", used)
     plans = Plans(
         chosen.texts.get("dataset"),
         chosen.texts.get("feature"),

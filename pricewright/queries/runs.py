@@ -119,7 +119,8 @@ def price_tuning_run(spark: SparkSession, data_dir: str, output_dir: str | None
 def stratified_training_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out a fifth of every maker's laptops, train and save a ridge model, and price all laptops with it."""
     laptops = read_table(spark, data_dir, "laptops")
-    run = run_training(spark, laptops, output_dir, replace(_PLAIN_LAPTOP_FEATURES, stratify="company", models=["ridge"]))
+    options = replace(_PLAIN_LAPTOP_FEATURES, stratify="company", models=["ridge"])
+    run = run_training(spark, laptops, output_dir, options)
     prices = (run.output / "predictions").read_table("ridge")
     prices = prices.selectExpr("key AS laptop_id", "split", "prediction AS predicted_price")
     return laptops.select("laptop_id", "company").join(prices, "laptop_id")

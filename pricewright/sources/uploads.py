@@ -73,8 +73,8 @@ def ingest_uploads(lines: DataFrame, schema: str, output: Folder) -> DataFrame:
     parsed = parse_uploads(lines, schema)
     outcomes = output.write_table("lines", parsed, partition_by="status").where("NOT is_header")
     outcomes = outcomes.select(parsed.drop(*_EVIDENCE).columns)
-    counts = outcomes.selectExpr("count_if(status = 'ok') AS rows_loaded", "count_if(status != 'ok') AS rows_quarantined")
-    output.report(**counts.first().asDict(), columns_loaded=outcomes.drop("status").columns)
+    n_ok, n_bad = outcomes.selectExpr("count_if(status = 'ok')", "count_if(status != 'ok')").first()
+    output.report(rows_loaded=n_ok, columns_loaded=outcomes.drop("status").columns, rows_quarantined=n_bad)
     return outcomes
 
 

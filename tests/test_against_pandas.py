@@ -43,7 +43,8 @@ def test_a_roc_area_is_the_chance_of_ranking_a_pair_rightly(spark, medium_tables
     found = to_pandas(evaluation.classification_metrics(spark, medium_tables), "model_name")
     for name, rows in guesses.groupby("model_name"):
         for tier in evaluation.TIERS:
-            own, other = (rows[f"p_{tier}"][rows.actual_tier.eq(tier) == side].dropna().values for side in (True, False))
+            is_own = rows.actual_tier.eq(tier)
+            own, other = (rows[f"p_{tier}"][side].dropna().to_numpy() for side in (is_own, ~is_own))
             assert found[f"auc_{tier}"][name] == pytest.approx((np.sign(own[:, None] - other).mean() + 1) / 2)
 
 
@@ -116,7 +117,8 @@ def test_the_engineered_table_has_its_features_and_merged_categories(spark, smal
 def test_trials_are_ranked_within_their_search(spark, medium_tables, trials):
     found = to_pandas(tuning.search_trial_ranking(spark, medium_tables), "trial_id")
     np.testing.assert_allclose(found.test_error, trials.error)
-    assert found.position.tolist() == trials.error.round(6).groupby(trials.search_id).rank("min", na_option="bottom").tolist()
+    ranks = trials.error.round(6).groupby(trials.search_id).rank("min", na_option="bottom")
+    assert found.position.tolist() == ranks.tolist()
 
 
 def test_a_parameter_s_best_value_has_the_lowest_mean_error(spark, medium_tables, trials):

@@ -82,7 +82,7 @@ def test_every_request_is_priced_by_the_saved_model(spark, tables, request):
 
 def test_uploaded_laptops_are_priced_like_requests(spark, awkward_tables, output):
     found = to_pandas(runs.uploaded_laptop_pricing(spark, awkward_tables, output.path), ["file_id", "line_no"])
-    loaded = to_pandas(output.read_table("loaded"), ["file_id", "line_no"])
+    loaded = to_pandas(output.read_table("lines").where("status = 'ok'"), ["file_id", "line_no"])
     expected = by_hand.request_prices(awkward_tables, loaded)
     assert len(found) == len(loaded) > 100
     np.testing.assert_allclose(found.predicted_price, expected.predicted_price)

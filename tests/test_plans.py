@@ -204,7 +204,7 @@ def test_a_run_is_driven_by_the_latest_readable_replies(spark, small_tables, out
     replies = load(small_tables, "plan_replies").dropna()
     latest = replies[replies.reply.map(find_plan).notna()].groupby(["run_id", "stage"]).reply_id.max()
     _, run_id = max((len(stages), run) for run, stages in latest.groupby("run_id"))
-    plans = {stage: find_plan(replies.reply[replies.reply_id == number].item()) for stage, number in latest[run_id].items()}
+    plans = latest[run_id].map(replies.set_index("reply_id").reply).map(find_plan)
     found = runs.planned_run_from_replies(spark, small_tables, output.path).collect()
     assert {(row.run_id, *row.reply_ids) for row in found} == {(run_id, *sorted(latest[run_id]))}
     assert len(found) == len(set(plans["modeling"]["model_types"]) - {"SVR"})
@@ -230,7 +230,7 @@ def test_a_pair_without_numbers_is_skipped(spark):
 
 def test_a_text_target_with_many_values_is_refused(spark, small_tables):
     with pytest.raises(ValueError, match="fewer than 10 classes"):
-        run_planned(spark, read_table(spark, small_tables, "offers"), None, Plans({"target_column": "shop"}), "offer_id")
+        run_planned(spark, f"{small_tables}/offers.parquet", None, Plans({"target_column": "shop"}), "offer_id")
 
 
 def test_a_planned_run_can_stratify_its_split(spark, small_tables, output):

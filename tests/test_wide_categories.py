@@ -28,7 +28,8 @@ def test_five_thousand_values_fit_save_and_score(any_size, output, settings, n_w
     dataset = prepare(listings(any_size, 5000), "id", "y", ["x"], ["kind"], options=PreprocessingOptions(**settings))
     FittedModel(dataset.preprocessor, Ridge().fit(dataset.train)).save(output)
     model = FittedModel.load(output)
-    later = frame(output.spark, "id int, x int, kind string", [(0, 1, "top"), (1, 1, None), (2, 1, "k0001"), (3, 1, "new")])
+    kinds = frame(output.spark, "id int, kind string", enumerate(["top", None, "k0001", "new"]))
+    later = kinds.selectExpr("*", "1 AS x")
     top, filled, cheap, unseen = to_pandas(model.predict(later), "id").prediction
     assert top == filled > 70 > 30 > max(cheap, unseen)
     assert model.importances(output.spark).count() == n_weights
