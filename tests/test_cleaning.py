@@ -71,7 +71,7 @@ def test_the_other_missing_value_strategies(gappy):
 def test_tied_numeric_categories_take_the_smallest_number_and_keep_their_type(spark):
     df = frame(spark, "cores int", [(10,), (9,), (None,)])
     assert most_frequent(df, ["cores"]) == {"cores": "9"}
-    assert list(vocabularies(df, ["cores"])["cores"].counts) == ["9", "10"]
+    assert list(short_vocabularies(df, ["cores"], 2)["cores"].counts) == ["9", "10"]
     assert_same_rows(Imputer.fit(df, categorical=["cores"]).transform(df).collect(), [(9,), (9,), (10,)])
 
 
