@@ -95,9 +95,15 @@ def _in_warehouse(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
+    """Compute `df` once into the shared folder, where it outlives any executor.
+
+    The shuffles behind it are released at once; Spark would keep them until the next garbage collection.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    own_plan = df.select("*")
+    stored = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @dataclass(frozen=True)
