@@ -190,7 +190,10 @@ def _join_in_tries(sets: DataFrame, least: Fraction, block_sets: int) -> DataFra
         *members.columns, "pmod(xxhash64(set_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )
     paired = dealt.selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right")
-    pairs = paired.groupBy("cell", "left", "right")
+    # Hashing would put several pairs of a large cell into one task while others get none, so they take turns.
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.expr(f"int(pmod(hash(cell) + right * (right + 1L) div 2 + left, {n_tasks}))")
+    pairs = paired.withColumn("task", turn).repartitionById(n_tasks, "task").groupBy("task", "cell", "left", "right")
     return pairs.applyInArrow(lambda pair: _join_blocks(pair, least), from_arrow_schema(_FOUND))
 
 
