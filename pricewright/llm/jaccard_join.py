@@ -3,7 +3,8 @@
 1. Copies collapse into one distinct text. Each text posts the prefix of its shingles in hash order, and
    one that shares too few of them with any other text is proven to have no partner.
 2. The remaining texts are ordered globally, rarest shingle first. Shingles that occur in exactly the same
-   texts always lie on the same trie edge, so they are merged into one weighted token.
+   texts always lie on the same trie edge, so they are merged into one weighted token. Texts that differ
+   only in shingles of their own are then twins, and one of them stands for all.
 3. Similar texts share a token of their prefixes, which sends them to a common cell. Large cells are cut
    into blocks, and each pair of blocks is joined in one trie.
 4. A task returns link counts and a spanning forest, never pairs. Components follow from the forests.
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricewright.functions.sql import fingerprint
+from pricewright.functions.sql import aliased, fingerprint
 from pricewright.llm.components import smallest_reachable
 from pricewright.llm.prefix_tree import OrderedSets, similar_sets
 from pricewright.llm.rows import packed, unpacked, with_shared_key_totals
@@ -73,7 +74,8 @@ def drop_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     row_key = [*_TEXT, "id_hash"]
     distinct = top_per_group(rows.selectExpr("row", *_TEXT, "xxhash64(doc_id) AS id_hash"), row_key, "id_hash", 1)
     judged = distinct.join(firsts.hint("merge"), row_key, "left")
-    return unpacked(judged.where(F.col("is_first").isNotNull() | ~F.coalesce("row.text", F.lit("")).rlike(WORD_PATTERN)))
+    has_words = F.col("row.text").rlike(WORD_PATTERN).eqNullSafe(True)
+    return unpacked(judged.where(F.col("is_first").isNotNull() | ~has_words))
 
 
 def _fingerprinted(docs: DataFrame) -> DataFrame:
@@ -91,10 +93,10 @@ def _link_texts(rows: DataFrame, shingle_words: int, threshold: float, block_set
     texts = texts.withColumn("node", F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", *_TEXT))
     candidates = store(texts.where("may_link").select(*_TEXT, "doc_id", "set_id", "n_shingles", "n_copies"))
     sets = _ordered_sets(rows, candidates, shingle_words).join(candidates.frame, "set_id")
-    found = checkpoint(_join_in_tries(sets.select("set_id", "n_shingles", "n_copies", "tokens"), least, block_sets))
+    found = checkpoint(_join_twins(sets.select("set_id", "n_shingles", "n_copies", "tokens"), least, block_sets))
 
     nodes = texts.where("may_link").select("set_id", "node")
-    edges = found.select("set_id", "partner").distinct().join(nodes, "set_id").selectExpr("node AS a", "partner AS set_id")
+    edges = found.where("set_id != partner").join(nodes, "set_id").selectExpr("node AS a", "partner AS set_id")
     roots = smallest_reachable(checkpoint(edges.join(nodes, "set_id").selectExpr("a", "node AS b")))
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     linked = texts.join(links, "set_id", "left").join(roots, "node", "left")
@@ -172,8 +174,28 @@ def _ordered_sets(rows: DataFrame, candidates: Stored, shingle_words: int) -> Da
     return tokens.groupBy("set_id").agg(ordered.alias("tokens"))
 
 
-def _join_in_tries(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
-    """Send each set to the cells of its prefix tokens, and join every pair of blocks of a cell."""
+def _join_twins(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """`_join_in_tries` on one set of each size and list of tokens, with its links handed on to its twins.
+
+    However many pages differ only in a date or a name, they are then a single set.
+    """
+    overlap = f"aggregate(tokens.weight, 0L, (total, weight) -> total + weight) * {least.numerator + least.denominator}"
+    shape = fingerprint("n_shingles", "tokens")
+    mutual = f"{overlap} >= n_shingles * {2 * least.numerator} AS mutual"
+    sets = checkpoint(sets.selectExpr("*", *aliased(shape), mutual))
+    merged = sets.groupBy(*shape, "n_shingles").agg(
+        F.min("set_id").alias("set_id"), F.sum("n_copies").alias("n_copies"), F.first("tokens").alias("tokens")
+    )
+    standing = checkpoint(merged.withColumn("cells", _prefix_cells(least)))
+    found = checkpoint(_join_in_tries(standing.drop(*shape), least, block_sets))
+    outside = standing.join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_outside")), "set_id", "left")
+    outside = outside.selectExpr(*shape, "set_id AS partner", "n_copies AS n_alike", "n_outside").fillna(0)
+    n_links = "if(mutual, n_alike - n_copies, 0) + if(set_id = partner, 0, n_outside) AS n_links"
+    return found.union(sets.join(outside, list(shape)).selectExpr("set_id", "partner", n_links).where("n_links > 0"))
+
+
+def _prefix_cells(least: Fraction) -> Column:
+    """The distinct cells of a set's prefix tokens."""
     overlap = _ceiling(F.col("n_shingles"), least)
 
     def backwards(so_far: Column, token: Column) -> Column:
@@ -182,8 +204,12 @@ def _join_in_tries(sets: DataFrame, least: Fraction, block_sets: int) -> DataFra
         return F.struct(weight.alias("weight"), (so_far["n"] + (weight >= overlap).cast("int")).alias("n"))
 
     n_prefix = F.aggregate(F.reverse("tokens"), F.expr("named_struct('weight', 0L, 'n', 0)"), backwards)["n"]
-    routed = sets.withColumn("cells", F.array_distinct(F.slice("tokens.cell", 1, n_prefix)))
-    members = checkpoint(routed).withColumn("cell", F.explode("cells"))
+    return F.array_distinct(F.slice("tokens.cell", 1, n_prefix))
+
+
+def _join_in_tries(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """Send each set to its `cells`, and join every pair of blocks of a cell."""
+    members = sets.withColumn("cell", F.explode("cells"))
     n_blocks = f"int(ceil(greatest(count(1) / {block_sets}, sum(size(tokens)) / {_BLOCK_TOKENS}))) AS n_blocks"
     cells = members.groupBy("cell").agg(F.expr(n_blocks), F.expr("count(1) AS n_sets")).where("n_sets > 1")
     dealt = attach(members, store(cells), ["cell"]).selectExpr(
@@ -218,7 +244,8 @@ def _join_blocks(pair: pa.Table, least: Fraction) -> pa.Table:
 
 def _ranked(tokens: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each set as ranks in the global order, numbered densely for this task, and the weight of each rank."""
-    n_sharing, holders, weights = (tokens.flatten().field(name).to_numpy() for name in ("n_sharing", "holders", "weight"))
+    flat = tokens.flatten()
+    n_sharing, holders, weights = (flat.field(name).to_numpy() for name in ("n_sharing", "holders", "weight"))
     _, first, inverse = np.unique(holders, return_index=True, return_inverse=True)
     order = np.argsort(n_sharing[first], kind="stable")
     return np.split(np.argsort(order)[inverse], np.cumsum(tokens.value_lengths())[:-1]), weights[first][order]

@@ -42,6 +42,8 @@ def drifting_corpus():
             edited = text[:at] + random_words(draw.random(), draw.randint(0, 2)) + text[at + draw.randint(0, 2) :]
             texts.append(" ".join(header + edited))
             text = edited if draw.random() < 0.4 else text
+    stem = " ".join(random_words(50, 40))
+    texts += [stem, *(f"{stem} {n}a {n}b {n}c {n}d {n}e {n}f" for n in (1, 2, 3, 3))]
     draw.shuffle(texts)
     return texts
 
@@ -80,6 +82,11 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert sorted(rows_of(kept), key=str) == sorted([(5, five), (None, other), (1, None), (2, None)], key=str)
 
 
+def test_a_huge_group_of_near_copies_is_linked_and_counted(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(3, 60)} Page ', id) AS text")
+    assert rows_of(link_similar(docs).select("component_id", "n_links").distinct()) == [(0, 19_999)]
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(60), 60)
     roots = smallest_reachable(frame(spark, "a int, b int", [*zip(chain, chain[1:]), (70, 71), (80, 80)]))
