@@ -15,6 +15,7 @@ from pricewright.jobs.training import TrainingOptions, run_training
 from pricewright.models.indicators import written_out
 from pricewright.models.preprocessing import PreprocessingOptions, prepare
 from pricewright.models.trees import DecisionTree, RandomForest
+from pricewright.operators.features import interactions
 from pricewright.plans.features import fit_feature_plan
 from pricewright.plans.from_replies import run_from_replies
 from pricewright.plans.preprocessing import preprocessing_options
@@ -27,6 +28,7 @@ from pricewright.queries.inputs import (
     SPECS,
     TEST_LAPTOPS,
     TEST_OFFERS,
+    in_layout,
     offer_dataset,
     publish_price_model,
 )
@@ -80,7 +82,10 @@ def feature_plan_apply(spark: SparkSession, data_dir: str, output_dir: str | Non
     engineered = output.write_table("engineered", recipe.transform(offers))
     output.report(features_added=recipe.added, total_columns=len(engineered.columns), skipped=recipe.skipped)
     last = ["log_storage", "title_number", "weight_kg_binned"]
-    return engineered.selectExpr("offer_id", *(name for name in recipe.added if name not in last), *last)
+    # A pair without numbers is skipped, but the result keeps its columns.
+    paired = interactions(offers, [("ram_gb", "cpu_speed")])
+    names = dict.fromkeys(["offer_id", *paired, *(name for name in recipe.added if name not in last), *last])
+    return in_layout(engineered, [(name, dict(engineered.dtypes).get(name, "double")) for name in names])
 
 
 def preprocessing_plan_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
