@@ -59,11 +59,7 @@ class AdaBoost(Estimator):
         trees, votes, reliefs = [], [], []
         while len(trees) < self.n_estimators:
             rows = train.shuffled.selectExpr("features", "label", f"exp({total(reliefs)}) AS weight")
-            tree = _as_sql(learner.fit(with_vectors(rows)))
-            errors = rows.selectExpr("*", f"abs(label - {tree}) AS error")
-            ((worst, typical, mean_weight),) = errors.selectExpr(
-                "max(error)", "sum(weight * error) / sum(weight)", "avg(weight)"
-            ).collect()
+            tree, worst, typical, mean_weight = _boost_once(learner, rows)
             if not typical:
                 return WeightedMedian([*trees, tree], [*votes, 1.0])
             loss = typical / worst
@@ -76,6 +72,18 @@ class AdaBoost(Estimator):
         return WeightedMedian(trees, votes)
 
 
+def _boost_once(learner: DecisionTreeRegressor, rows: DataFrame) -> tuple[str, float, float, float]:
+    """A tree for the weighted rows, its largest and its weighted mean error, and the mean weight."""
+    # The learner reads its input several times, and the weights need computing only once.
+    rows.persist()
+    try:
+        tree = _as_sql(learner.fit(with_vectors(rows)))
+        errors = rows.selectExpr("weight", f"abs(label - {tree}) AS error")
+        return tree, *errors.selectExpr("max(error)", "sum(weight * error) / sum(weight)", "avg(weight)").first()
+    finally:
+        rows.unpersist()
+
+
 def _as_sql(tree: DecisionTreeRegressionModel) -> str:
     """The tree as nested IFs. Its description, which lists nodes depth first, is MLlib's only export."""
     nodes = iter(SPLIT_OR_LEAF.findall(tree.toDebugString))
