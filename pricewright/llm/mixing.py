@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.rows import packed, unpacked
 from pricewright.llm.words import words_of
-from pricewright.operators.lookup import attach
+from pricewright.operators.lookup import attach, attach_by_shuffle
 from pricewright.runtime import Stored, checkpoint, store
 
 _UNIT = ["source", "doc_id", "hash"]
@@ -59,7 +59,7 @@ def draw_mix(
         undecided = flown.where("copies != floor(copies)")
 
     plan = reduce(DataFrame.union, decided).selectExpr(*_UNIT, "size", "source_size", "target", "int(copies) AS copies")
-    return unpacked(attach(rows, store(plan), _UNIT), "size", "source_size", "target", "copies")
+    return unpacked(attach_by_shuffle(rows, plan, _UNIT, salted=False), "size", "source_size", "target", "copies")
 
 
 def repeat_copies(drawn: DataFrame) -> DataFrame:
