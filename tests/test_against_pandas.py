@@ -132,7 +132,8 @@ def test_the_interaction_heat_map_has_a_column_per_depth(spark, medium_tables, t
     depths = trials.max_depth.map(lambda depth: "None" if pd.isna(depth) else str(int(depth)))
     expected = trials.assign(depth=depths).pivot_table("error", ["model_name", "n_estimators"], "depth")
     found = to_pandas(output.read_table("heat_map"), ["model_name", "n_estimators"])
-    np.testing.assert_allclose(found[expected.columns], expected)
+    assert found.shape == expected.shape
+    np.testing.assert_allclose(found.loc[expected.index, expected.columns], expected)
 
 
 def test_chart_requests_bring_their_own_settings(spark, small_tables, offers, output):
