@@ -37,7 +37,7 @@ _STRIPE_BITS = 15
 _LEARNER_EVENTS, _STEP_EVENTS, _PASSES = 32_768, 1024, 2
 # White space never occurs within a word, so it can pad the start of a text and mark its end.
 _PAD, _END = "\t", "\n"
-_SLICE_BYTES = 4 << 20
+_COUNTED_AT_ONCE, _PRICED_AT_ONCE = 2 << 20, 1 << 18
 # Costs are whole multiples of 2^-20 bits, so their sums do not depend on how texts are batched.
 _COST_UNIT = 1 << 20
 _CACHE_BITS = 21
@@ -75,7 +75,7 @@ class BitCounter:
         """The bits that coding each text takes, and the number of bytes coded."""
         stream, offsets = _byte_stream(texts)
         spent, done = np.zeros(len(offsets), np.int64), _ORDER
-        for events in _events(stream, _SLICE_BYTES // 16):
+        for events in _events(stream, _PRICED_AT_ONCE):
             running = np.cumulative_sum(self._cached_costs(events), dtype=np.int64, include_initial=True)
             spent += running[np.clip(offsets - done, 0, len(events))]
             done += len(events)
@@ -121,8 +121,8 @@ def _events(stream: np.ndarray, n_events: int) -> Iterator[np.ndarray]:
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch["text"], 2 * _SLICE_BYTES):
-            for events in _events(_byte_stream(block)[0], _SLICE_BYTES):
+        for block in blocks(batch["text"]):
+            for events in _events(_byte_stream(block)[0], _COUNTED_AT_ONCE):
                 distinct, counts = np.unique(events, return_counts=True)
                 real = distinct & 0xFF != ord(_PAD)
                 yield pa.record_batch({"event": distinct[real].view(np.int64), "n": counts[real]})

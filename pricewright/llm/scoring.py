@@ -86,7 +86,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Partial counts per word. The empty word stands for the end of a text."""
     for batch in batches:
         yield pa.record_batch({"word": pa.array([""], batch["text"].type), "n": [batch.num_rows]})
-        for block in blocks(batch["text"], 16 << 20):
+        for block in blocks(batch["text"], 8 << 20):
             words = split_words(pc.ascii_lower(block))
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 

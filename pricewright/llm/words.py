@@ -59,6 +59,7 @@ def blocks(texts: pa.Array, n_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     block_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     for start, end in pairwise([0, *np.flatnonzero(np.diff(block_of_text)) + 1, len(texts)]):
         yield texts[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
