@@ -9,6 +9,7 @@ reduced to counts of distinct events, which fill the table and are then streamed
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,7 +47,7 @@ _CACHE_BITS = 21
 class MixingModel(NamedTuple):
     """Broadcast counts of zeros and ones per slot, mixer weights per gate, and the probability map's corrections."""
 
-    counts: Broadcast[np.ndarray]
+    counts: Broadcast[bytes]
     weights: np.ndarray
     corrections: np.ndarray
 
@@ -56,7 +57,7 @@ def fit_mixing_model(texts: DataFrame, table_bits: int) -> MixingModel:
     counted = texts.select("text").mapInArrow(_count_events, "event bigint, n bigint")
     events = store(counted.groupBy("event").agg(F.sum("n").alias("n")))
     table_bits = max(8, min(table_bits, (_SLOTS_PER_EVENT * events.n_rows).bit_length()))
-    table = texts.sparkSession.sparkContext.broadcast(_fill_table(events.frame, table_bits))
+    table = texts.sparkSession.sparkContext.broadcast(_Compressed(_fill_table(events.frame, table_bits)))
     weights, corrections = np.tile([*[1 / (_N_INPUTS - 1)] * (_N_INPUTS - 1), 0], (_N_GATES, 1)), np.zeros(_MAP_CELLS)
     for _ in range(_PASSES if events.n_rows else 0):
         weights, corrections = _learn_mixer(events, table, weights)
@@ -104,6 +105,16 @@ class BitCounter:
         return np.where(events & 0xFF == ord(_PAD), 0, np.rint(self.event_bits(events) * _COST_UNIT)).astype(np.int32)
 
 
+class _Compressed:
+    """An array that travels and lies on disk compressed, and is unpickled as its plain bytes."""
+
+    def __init__(self, values: np.ndarray):
+        self._arguments = zlib.compress(values, level=1), zlib.MAX_WBITS, values.nbytes
+
+    def __reduce__(self) -> tuple:
+        return zlib.decompress, self._arguments
+
+
 def _byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, with single spaces, each padded and ended; and the offsets between them."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
@@ -147,9 +158,10 @@ def _context_slots(events: np.ndarray, n_slots: int) -> np.ndarray:
 
 
 def _mixer_inputs(
-    counts: np.ndarray, events: np.ndarray, nodes: np.ndarray, own_bits: np.ndarray | None = None
+    table: bytes, events: np.ndarray, nodes: np.ndarray, own_bits: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every predictor's log-odds and the gate of each decision, optionally with the decision's own bit left out."""
+    counts = np.frombuffer(table, np.uint16).reshape(-1, 2)
     found = counts.take(_context_slots(events, len(counts))[:, :, None] ^ nodes, axis=0)
     zeros, ones = found[..., 0].astype(np.float32), found[..., 1].astype(np.float32)
     if own_bits is not None:
@@ -217,7 +229,7 @@ def _learn_mixer(events: Stored, table: Broadcast, start: np.ndarray) -> tuple[n
     return weights, np.clip(surprise / (variance + 10), -1, 1)
 
 
-def _learn_online(counts: np.ndarray, start: np.ndarray, events: np.ndarray, n_seen: np.ndarray) -> np.ndarray:
+def _learn_online(counts: bytes, start: np.ndarray, events: np.ndarray, n_seen: np.ndarray) -> np.ndarray:
     """Predict a few events, take a Newton step on the coding cost, and go on; return sums that can be added up.
 
     Each bit is predicted without its own count, as in a text never seen. The sums are each gate's precision and
