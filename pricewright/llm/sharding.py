@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.sql import quoted
 from pricewright.llm.rows import computed_once, packed, unpacked
-from pricewright.runtime import small_frame
+from pricewright.operators.ranking import row_numbers
+from pricewright.runtime import checkpoint, store, task_rows
 
 _ROUNDS = 6
 # Rows are numbered within 2^16 ranges of a hash, which also bounds the table of offsets.
 _RANGE_BITS = 16
+# Only repeats of one row can swell a range to this multiple of the mean.
+_SWOLLEN = 4
+_ORDER = ["hash", "doc_id", "rest"]
 
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -21,14 +25,16 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     Shards differ by at most one row, and slots run from 0 without gaps. The result depends on the ids,
     the texts and the seed, not on partitioning or order. Null ids and texts are values like any other.
-    Rows equal in both get different positions, in no particular order among themselves.
+    Rows equal in both are ordered by a hash of their other columns, and repeated rows each get a position.
 
     One scan counts the rows per hash range and one shuffle numbers them. The hash covers id and text,
-    so neither a much-copied text nor a much-used id gathers in a task.
+    so neither a much-copied text nor a much-used id gathers in a task. The range of a much-repeated row
+    is split over many tasks, with the same result.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = packed(docs, doc_id="doc_id", hash="xxhash64(doc_id, text)")
+    others = F.struct(*quoted(name for name in docs.columns if name.lower() != "text"))
+    rows = packed(docs, doc_id="doc_id", hash="xxhash64(doc_id, text)", rest=F.xxhash64(others.cast("string")))
     numbered, n_rows = _numbered(rows.withColumn("range", F.shiftright("hash", 64 - _RANGE_BITS)))
     placed = computed_once(numbered, position=permuted(F.col("number"), n_rows, seed))
     return unpacked(placed, "position", shard=f"int(position % {n_shards})", slot=f"position div {n_shards}")
@@ -67,9 +73,15 @@ def permuted(number: Column, n: int, seed: int) -> Column:
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows with their `number`, from 0 in the order of `hash`, and how many there are."""
-    counts = dict(sorted(rows.groupBy("range").count().collect()))
-    starts = ({"range": key, "first": first} for key, first in zip(counts, accumulate(counts.values(), initial=0)))
-    offsets = small_frame(rows.sparkSession, starts, "range bigint, first bigint")
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("range").orderBy("hash", "doc_id")))
-    numbered = ranked.join(F.broadcast(offsets), "range").withColumn("number", F.col("first") + F.col("rank") - 1)
-    return numbered, sum(counts.values())
+    counts = checkpoint(rows.groupBy("range").count())
+    n_rows, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    offsets = counts.coalesce(1).selectExpr("*", "sum(count) OVER (ORDER BY range) - count AS first")
+    rows = rows.join(F.broadcast(offsets), "range")
+
+    limit = max(task_rows(rows.sparkSession), _SWOLLEN * n_rows >> _RANGE_BITS)
+    within_range = F.row_number().over(Window.partitionBy("range").orderBy(*_ORDER))
+    ranked = rows.where(F.col("count") <= limit).withColumn("position", within_range)
+    if largest > limit:
+        swollen = store(rows.where(F.col("count") > limit).withColumn("repeat", F.monotonically_increasing_id()))
+        ranked = ranked.union(row_numbers(swollen, ["range"], [*_ORDER, "repeat"]).select(ranked.columns))
+    return ranked.selectExpr("row", "first + position - 1 AS number"), n_rows

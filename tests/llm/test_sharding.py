@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.llm import queries
 from pricewright.llm.sharding import assign_shards, permuted, write_shards
 from tests.llm.support import by_id, documents, plan_of
+from tests.support import frame
 
 
 @pytest.mark.parametrize("n", [1, 2, 17, 1024, 1025])
@@ -26,6 +27,18 @@ def test_positions_depend_on_the_seed_and_not_on_the_partitioning(spark):
     assert first != by_id(assign_shards(docs, 7, seed=1), "position")
 
 
+def test_a_much_repeated_row_is_split_with_the_same_result(spark, crowded):
+    rows = [(i, f"text {i}", {"copy": 0}) for i in range(100)] + [(None, None, {"copy": i % 40}) for i in range(120)]
+
+    def places(session, rows):
+        sharded = assign_shards(frame(session, "doc_id bigint, text string, notes map<string, int>", rows), 7)
+        return sorted((row.position, row.doc_id, row.notes["copy"]) for row in sharded.collect()), plan_of(sharded)
+
+    (whole, plain_plan), (split, split_plan) = places(spark, rows), places(crowded, rows[::-1])
+    assert "Union" in split_plan and "Union" not in plain_plan
+    assert split == whole and [place[0] for place in whole] == list(range(len(rows)))
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, map(str, range(100))), 3), str(tmp_path / "shards"))
     for shard, n_rows in enumerate([34, 33, 33]):
