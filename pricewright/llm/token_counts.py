@@ -8,7 +8,6 @@ the count passes from one to the next only at a boundary that the whole text mus
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,14 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pricewright.llm.rows import packed, unpacked
-from pricewright.llm.words import WHITE_SPACE, blocks, split_words, text_or_empty
+from pricewright.llm.tokenizer_files import Encoder, encoder_for
+from pricewright.llm.words import text_or_empty
 
 # Pre-tokenizers look ahead by less than this many words, so a cut disturbs no more of them.
 _STABLE_WORDS = 3
-_BLOCK_BYTES = 32 << 20
 
 
 class _Chunk(NamedTuple):
@@ -43,7 +41,7 @@ class _Chunk(NamedTuple):
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256
 ) -> DataFrame:
-    """Add `n_tokens`, as the `tokenizers` file at `tokenizer_path` would count the whole text, and `n_chunks`.
+    """Add `n_tokens`, as the .json or .model file at `tokenizer_path` would count the whole text, and `n_chunks`.
 
     No special tokens are added, and nothing is truncated or padded. A text longer than `chunk_chars` is
     encoded in chunks that overlap by `overlap_chars`; where two cannot be aligned, the overlap doubles until
@@ -57,38 +55,37 @@ def count_tokens(
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("The overlap must be positive and shorter than a chunk")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    by_word = _encodes_words_alone(_load(definition.value))
+    load = encoder_for(tokenizer_path)
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
 
     @F.arrow_udf("struct<n_tokens: bigint, n_chunks: bigint>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
+        encoder = None
         for texts in batches:
-            tokenizer = tokenizer or _load(definition.value)
+            encoder = encoder or load(definition.value)
             is_long = pc.utf8_length(texts).to_numpy() > chunk_chars
             n_tokens, n_chunks = np.ones((2, len(texts)), np.int64)
-            n_tokens[~is_long] = _count_single_chunks(tokenizer, texts.filter(~is_long), by_word)
+            n_tokens[~is_long] = encoder.counts(texts.filter(~is_long))
             for row in np.flatnonzero(is_long):
-                n_tokens[row], n_chunks[row] = count_spliced(tokenizer, texts[row].as_py(), chunk_chars, overlap_chars)
+                n_tokens[row], n_chunks[row] = count_spliced(encoder, texts[row].as_py(), chunk_chars, overlap_chars)
             yield pa.StructArray.from_arrays([n_tokens, n_chunks], ["n_tokens", "n_chunks"])
 
     rows = packed(docs, counted=count(text_or_empty("text")))
     return unpacked(rows, n_tokens="counted.n_tokens", n_chunks="counted.n_chunks")
 
 
-def count_spliced(tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> tuple[int, int]:
+def count_spliced(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> tuple[int, int]:
     """The numbers of tokens and of chunks of a text. Only two chunks are held at a time."""
-    margin = max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=1)
-    left = _encode(tokenizer, text, 0, chunk_chars)
+    left = _encode(encoder, text, 0, chunk_chars)
     n_tokens, n_chunks, entry = 0, 1, 0
     reach = overlap_chars
     while left.end < len(text):
-        right = _encode(tokenizer, text, max(left.start, left.end - reach), left.end + chunk_chars)
-        if seam := _find_seam(left, right, entry, margin):
+        right = _encode(encoder, text, max(left.start, left.end - reach), left.end + chunk_chars)
+        if seam := _find_seam(left, right, entry, encoder.margin):
             n_tokens, n_chunks = n_tokens + seam[0] - entry, n_chunks + 1
             left, entry, reach = right, seam[1], overlap_chars
         else:
-            left, reach = _encode(tokenizer, text, left.start, left.end + reach), 2 * reach
+            left, reach = _encode(encoder, text, left.start, left.end + reach), 2 * reach
     return n_tokens + len(left.tokens) - entry, n_chunks
 
 
@@ -112,47 +109,5 @@ def _find_seam(left: _Chunk, right: _Chunk, entry: int, margin: int) -> tuple[in
     return None
 
 
-def _encode(tokenizer: Tokenizer, text: str, start: int, end: int) -> _Chunk:
-    encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-    offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2) + start
-    opens_word = np.diff(np.array(encoding.word_ids, np.int64), prepend=-1) != 0
-    return _Chunk(start, min(end, len(text)), np.column_stack([np.array(encoding.ids, np.int64), offsets, opens_word]))
-
-
-def _count_single_chunks(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> np.ndarray:
-    if not by_word:
-        return np.array([len(tokenizer.encode(text.as_py(), add_special_tokens=False)) for text in texts], np.int64)
-    counts = []
-    for words in map(split_words, blocks(texts, _BLOCK_BYTES)):
-        per_word = [np.zeros(0, np.int64)]
-        for some in batched(words.vocabulary.to_numpy(zero_copy_only=False), 128):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            per_word.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        counts.append(words.sums(np.concatenate(per_word)))
-    return np.concatenate(counts)
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates, tried for each kind of it between each kind of character."""
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if any(space in token for token in special for space in WHITE_SPACE):
-        return False
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def pieces(text: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    kinds = ["", "of", "The", "19", "!", "'s", "́", "Σ", "語", *special[:1]]
-    return tokenizer.pre_tokenizer is not None and all(
-        encode(before + space + after) == encode(before) + encode(after)
-        for encode, before, space, after in product([pieces, ids], kinds, [*WHITE_SPACE, "  "], kinds)
-    )
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _encode(encoder: Encoder, text: str, start: int, end: int) -> _Chunk:
+    return _Chunk(start, min(end, len(text)), encoder.tokens(text[start:end]) + [0, start, start, 0])

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pricewright.llm import queries
 from pricewright.llm.token_counts import count_spliced, count_tokens
+from pricewright.llm.tokenizer_files import encoder_for
 from tests.llm.support import by_id, documents, prose
 from tests.support import load
 
 PIECES = ["the", "Zebra", "'s", "'", "ll", "2024", " ", " ", "   ", "\n", "\x0b", "\x1f", "\xa0", "!?", "é", "́"]
-PIECES += ["ΟΔΟΣ", "İ", "日本語", "😀", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "x" * 70]
+PIECES += ["ΟΔΟΣ", "İ", "日本語", "😀", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "x" * 70, "</s>", "▁", "𐍈"]
 
 
 def awkward_texts() -> list[str]:
@@ -23,20 +26,22 @@ def awkward_texts() -> list[str]:
     return ["a" * 3000, " " * 3000 + "end", "7" * 900, prose(1, 2000), *mixed]
 
 
-@pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def path(request) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
 
 def whole_counts(path, texts):
+    if path.endswith(".model"):
+        return list(map(len, SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])))
     tokenizer = Tokenizer.from_file(path)
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(16, 1), (50, 30), (200, 90)])
 def test_splicing_is_exact_however_small_the_overlap(path, chunk, overlap):
-    tokenizer, texts = Tokenizer.from_file(path), awkward_texts()
-    assert [count_spliced(tokenizer, text, chunk, overlap)[0] for text in texts] == whole_counts(path, texts)
+    encoder, texts = encoder_for(path)(Path(path).read_bytes()), awkward_texts()
+    assert [count_spliced(encoder, text, chunk, overlap)[0] for text in texts] == whole_counts(path, texts)
 
 
 def test_short_and_long_texts_are_counted_exactly(spark, path):
@@ -46,6 +51,11 @@ def test_short_and_long_texts_are_counted_exactly(spark, path):
     assert by_id(counted, "n_chunks")[4] >= 10
 
 
+def test_a_file_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(documents(spark, ["text"]), "vocabulary.txt")
+
+
 def test_the_query_counts_the_documents_table(spark, small_tables):
     texts = load(small_tables, "documents").sort_values("doc_id").text.tolist()
     expected = whole_counts(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE), texts)
