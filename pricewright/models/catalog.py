@@ -10,7 +10,7 @@ from pricewright.models.linear import ElasticNet, Lasso, LeastSquares, Ridge
 from pricewright.models.neighbours import NearestNeighbours
 from pricewright.models.neural import NeuralNetwork
 from pricewright.models.support_vector import SupportVectorRegression
-from pricewright.models.trees import DecisionTree, GradientBoosting, RandomForest
+from pricewright.models.trees import DecisionTree, GradientBoosting, LightGBMStyle, RandomForest, XGBoostStyle
 from pricewright.operators.steps import require_choice
 
 REGRESSORS: Mapping[str, Estimator] = {
@@ -26,8 +26,8 @@ REGRESSORS: Mapping[str, Estimator] = {
     "svr": SupportVectorRegression(),
     "mlp": NeuralNetwork(),
     # MLlib's boosting with the tree size and rate usual in these libraries, not the libraries themselves.
-    "xgboost": GradientBoosting(max_depth=6, learning_rate=0.3),
-    "lightgbm": GradientBoosting(max_depth=5, min_samples_leaf=20),
+    "xgboost": XGBoostStyle(),
+    "lightgbm": LightGBMStyle(),
     "catboost": GradientBoosting(max_depth=6),
 }
 

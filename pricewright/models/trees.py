@@ -223,6 +223,22 @@ class GradientBoosting(Estimator):
         return TreeEnsemble([learner.fit(rows)])
 
 
+@dataclass(frozen=True)
+class XGBoostStyle(GradientBoosting):
+    """MLlib's boosting with the tree size, rate and search ranges that are usual for XGBoost."""
+
+    max_depth: int | None = 6
+    learning_rate: float = 0.3
+
+
+@dataclass(frozen=True)
+class LightGBMStyle(GradientBoosting):
+    """MLlib's boosting with the tree size, leaf size and search ranges that are usual for LightGBM."""
+
+    max_depth: int | None = 5
+    min_samples_leaf: int = 20
+
+
 def _depth(max_depth: int | None) -> int:
     if max_depth is not None and not 0 <= max_depth <= DEEPEST:
         raise ValueError(f"max_depth must be None or from 0 to {DEEPEST}, not {max_depth}")
