@@ -79,12 +79,14 @@ def judge_urls(
 
     A rule decides where one fits; of equally long ones, a block wins. Otherwise a page is blocked when
     its host's share of bad pages exceeds `max_bad_rate` with the given posterior `confidence`.
-    `bad_rate` is the posterior mean and `bad_rate_bound` that lower bound, by the normal approximation.
+    `bad_rate` is the posterior mean and `bad_rate_bound` that lower bound, by a closed-form approximation.
     A host without labels gets the prior of its domain, or else of its suffix or of all pages.
 
     A url that is null or lacks `://` has an empty host and path, and is judged like an unknown host.
     Repeated rows get the same verdict. Hot hosts are pre-aggregated, and broadcast or salted in joins.
     """
+    if not 0.5 < confidence < 1:
+        raise ValueError("The confidence must lie between 0.5 and 1")
     path = F.coalesce(F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1), F.lit(""))
     rows = _with_levels(computed_once(packed(pages, url="url"), host=host_of("url"), path=path), reputation.suffixes)
     rate = F.lit(reputation.overall_rate)
@@ -92,19 +94,33 @@ def judge_urls(
         name, prior = f"{level}_posterior", _beta(rate, reputation.prior_strengths[level], F.lit(0), F.lit(0))
         rows = attach(rows, reputation.posteriors[level], [level]).withColumn(name, F.coalesce(name, prior))
         rate = _mean(name)
-    deviation = F.sqrt(rate * (1 - rate) / F.expr("site_posterior.bad + site_posterior.good + 1"))
-    bound = F.greatest(rate - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
+    bound = beta_lower_bound(F.col("site_posterior.bad"), F.col("site_posterior.good"), confidence)
     return unpacked(
-        rows.withColumn("fitting", _longest_fitting(rules)),
+        rows.withColumns({"fitting": _longest_fitting(rules), "bound": bound}),
         "host",
         "path",
         rule="fitting.name",
-        verdict=F.coalesce("fitting.verdict", F.when(bound > max_bad_rate, "block").otherwise("allow")),
+        verdict=F.coalesce("fitting.verdict", F.when(F.col("bound") > max_bad_rate, "block").otherwise("allow")),
         bad_rate=rate,
-        bad_rate_bound=bound,
+        bad_rate_bound="bound",
     )
 
 
+def beta_lower_bound(bad: Column, good: Column, confidence: float) -> Column:
+    """The share that a Beta(`bad`, `good`) variable exceeds with probability `confidence` (Paulson, 1942).
+
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal. Unlike a normal
+    approximation of the share itself, this follows the skewed posterior of a host with few labels.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    bad_variance, good_variance = (1 / (9 * F.greatest(shape, F.lit(1e-9))) for shape in (bad, good))
+    bad_mean, good_mean = F.greatest(1 - bad_variance, F.lit(0.0)), 1 - good_variance
+    margin = bad_mean**2 - z**2 * bad_variance
+    scale = bad_mean * good_mean + z * F.sqrt(bad_variance * good_mean**2 + good_variance * margin)
+    odds_against = F.try_divide(good * F.greatest(scale, F.lit(0.0)) ** 3, bad * margin**3)
+    return F.when(margin > 0, 1 / (1 + odds_against)).otherwise(0.0)
+
+
 def host_of(url: str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; empty if there is none."""
     host = F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit(""))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.llm import queries
-from pricewright.llm.urls import fit_reputation, judge_urls
+from pricewright.llm.urls import beta_lower_bound, fit_reputation, judge_urls
 from tests.llm.support import plan_of
 from tests.support import frame, load
 
@@ -65,6 +67,17 @@ def test_the_posterior_mean_follows_the_chain_of_priors(spark, reputation):
     assert judged(spark, reputation, ["http://a.spam.co.uk"])["http://a.spam.co.uk"].bad_rate == pytest.approx(rate)
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95])
+def test_the_bound_follows_skewed_and_certain_posteriors(spark, confidence):
+    shapes, draws = [0.3, 1.7, 5.0, 40.0, 1e6], np.random.default_rng(0)
+    pairs = [(bad, good) for bad in shapes for good in shapes if bad + good >= 2]
+    expected = {pair: np.quantile(draws.beta(*pair, 200_000), 1 - confidence) for pair in pairs}
+    expected |= {(0.0, 2.0): 0.0, (2.0, 0.0): 1.0}
+    posteriors = frame(spark, "bad double, good double", list(expected))
+    found = posteriors.withColumn("bound", beta_lower_bound(F.col("bad"), F.col("good"), confidence)).collect()
+    assert {(row.bad, row.good): row.bound for row in found} == pytest.approx(expected, abs=0.02)
+
+
 def test_a_page_takes_the_labels_of_the_document_that_it_shows(spark):
     docs = frame(spark, "doc_id int, text string", [(1, "Fish & chips.\nGood."), (2, "Rude."), (3, "New."), (4, "")])
     labels = frame(spark, "doc_id int, quality int, toxic int", [(1, 1, None), (2, 1, 1), (4, 0, 0)])
