@@ -93,14 +93,15 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts, with a size and checksum to verify them by."""
-    return assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS).selectExpr(
+    # Measured first, the texts are not needed after the shuffle, and Spark leaves them out of it.
+    measured = read_corpus_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
+        "text",
         "octet_length(coalesce(text, '')) + 8L AS size",
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
+    )
+    return assign_shards(measured, N_SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +48,12 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(n_rows))
 
 
+def test_the_query_shuffles_no_texts(spark, small_tables, capsys):
+    queries.shard_assignment(spark, small_tables).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(row|text)#", columns) for columns in shuffled)
+
+
 def test_the_query_fills_even_shards_without_gaps_or_python(spark, small_tables):
     assigned = queries.shard_assignment(spark, small_tables)
     assert "Python" not in plan_of(assigned)
