@@ -1,9 +1,12 @@
 """A context-mixing model of bytes, learned from a corpus by Spark jobs (after Mahoney, 2005).
 
-A byte is eight binary decisions. For each, six contexts look up bit counts in one hashed table, a logistic mixer
+A byte is eight binary decisions. For each, six contexts give their exact bit counts, a logistic mixer
 combines their log-odds with weights gated by how well the longest contexts are known, and an adaptive probability
 map refines the result. All of it depends only on an *event*: the byte with the five before it. So the corpus is
-reduced to counts of distinct events, which fill the table and are then streamed through the online mixer.
+reduced to counts of distinct events, which are streamed through the online mixer and then priced once each.
+
+The counts stay in Spark, in *shares* dealt by the three bytes before an event's own. A context of three bytes or more
+thus finds all its counts in one share. Those of the shorter contexts, which the alphabet bounds, are broadcast.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricewright.llm.words import blocks, scrambled
-from pricewright.runtime import Stored, store
+from pricewright.runtime import checkpoint, partitions_for
 
 _ORDER = 5
 # The contexts of orders 1 to 5 and the current word, and a bias.
@@ -32,63 +35,70 @@ _N_GATES = (len(_EVIDENCE_STEPS) + 1) ** 3
 _MAX_LOGIT = 12
 _MAP_CELLS = 256 * (2 * _MAX_LOGIT + 1)
 _COUNT_PRIOR = np.float32(0.25)
-_MAX_COUNT = 0xFFFF
-_SLOTS_PER_EVENT = 16
-_STRIPE_BITS = 15
-_LEARNER_EVENTS, _STEP_EVENTS, _PASSES = 32_768, 1024, 2
+_SHARED_BYTES = 3
+_SHARE_EVENTS, _STEP_EVENTS, _PASSES = 32_768, 1024, 2
 # White space never occurs within a word, so it can pad the start of a text and mark its end.
 _PAD, _END = "\t", "\n"
 _COUNTED_AT_ONCE, _PRICED_AT_ONCE = 2 << 20, 1 << 18
 # Costs are whole multiples of 2^-20 bits, so their sums do not depend on how texts are batched.
-_COST_UNIT = 1 << 20
+COST_UNIT = 1 << 20
+_NOT_LISTED = -1
 _CACHE_BITS = 21
 
 
-class MixingModel(NamedTuple):
-    """Broadcast counts of zeros and ones per slot, mixer weights per gate, and the probability map's corrections."""
-
-    counts: Broadcast[bytes]
-    weights: np.ndarray
-    corrections: np.ndarray
+def count_events(texts: DataFrame) -> DataFrame:
+    """Every distinct `event` of the column `text`: `n` times in all, `n_training` times in rows not `held_out`."""
+    counted = texts.select("text", "held_out").mapInArrow(_count_events, "event bigint, n int, n_training int")
+    return checkpoint(counted.groupBy("event").agg(*(F.sum(name).alias(name) for name in ("n", "n_training"))))
 
 
-def fit_mixing_model(texts: DataFrame, table_bits: int) -> MixingModel:
-    """Learn from every byte of the column `text`. The table grows with its events, up to `2 ** table_bits` slots."""
-    counted = texts.select("text").mapInArrow(_count_events, "event bigint, n bigint")
-    events = store(counted.groupBy("event").agg(F.sum("n").alias("n")))
-    table_bits = max(8, min(table_bits, (_SLOTS_PER_EVENT * events.n_rows).bit_length()))
-    table = texts.sparkSession.sparkContext.broadcast(_Compressed(_fill_table(events.frame, table_bits)))
+def price_events(events: DataFrame) -> DataFrame:
+    """Learn from the training counts of the `events`, and return each `event` and `n` with the `cost` of its byte."""
+    n_events, n_training = events.selectExpr("count(1)", "count_if(n_training > 0)").first()
+    training = events.where("n_training > 0").drop("n")
+    short = events.sparkSession.sparkContext.broadcast(tuple(_short_counts(training)))
     weights, corrections = np.tile([*[1 / (_N_INPUTS - 1)] * (_N_INPUTS - 1), 0], (_N_GATES, 1)), np.zeros(_MAP_CELLS)
-    for _ in range(_PASSES if events.n_rows else 0):
-        weights, corrections = _learn_mixer(events, table, weights)
-    return MixingModel(table, weights.astype(np.float32), corrections.astype(np.float32))
+    for _ in range(_PASSES if n_training else 0):
+        weights, corrections = _learn_mixer(_shares(training, n_training), short, weights)
+    weights, corrections = weights.astype(np.float32), corrections.astype(np.float32)
+
+    def price(share: pa.Table) -> pa.Table:
+        counts, found = _ShareCounts(share, short.value), share["event"].to_numpy()
+        steps = np.array_split(found, len(found) // _STEP_EVENTS + 1)
+        bits = np.concatenate([_event_bits(counts, weights, corrections, step) for step in steps])
+        return pa.table({"event": found, "n": share["n"], "cost": np.rint(bits * COST_UNIT).astype(np.int32)})
+
+    return checkpoint(_shares(events, n_events).applyInArrow(price, "event bigint, n bigint, cost int"))
+
+
+def broadcast_prices(prices: DataFrame) -> Broadcast:
+    """A list of prices for `BitCounter`, which takes twelve bytes an event in every process."""
+    listed = prices.select("event", "cost").toArrow().sort_by("event")
+    return prices.sparkSession.sparkContext.broadcast([_Compressed(column.to_numpy()) for column in listed.columns])
 
 
 class BitCounter:
-    """Measures texts under a model, remembering the cost of recent events in a direct-mapped cache."""
+    """Measures texts by a list of prices, remembering the cost of recent events in a direct-mapped cache."""
 
-    def __init__(self, model: MixingModel):
-        self._model = model
+    def __init__(self, prices: Broadcast):
+        self._listed_events, self._listed_costs = map(np.frombuffer, prices.value, (np.uint64, np.int32))
         self._events = np.full(1 << _CACHE_BITS, np.iinfo(np.uint64).max)
         self._costs = np.zeros(1 << _CACHE_BITS, np.int32)
 
-    def bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that coding each text takes, and the number of bytes coded."""
+    def costs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """For each text the cost of its listed events, the number of bytes coded, and the events still to be priced."""
         stream, offsets = _byte_stream(texts)
-        spent, done = np.zeros(len(offsets), np.int64), _ORDER
+        (spent, n_unlisted), unlisted, done = np.zeros((2, len(offsets)), np.int64), [], _ORDER
         for events in _events(stream, _PRICED_AT_ONCE):
-            running = np.cumulative_sum(self._cached_costs(events), dtype=np.int64, include_initial=True)
-            spent += running[np.clip(offsets - done, 0, len(events))]
+            costs, ends = self._cached_costs(events), np.clip(offsets - done, 0, len(events))
+            others = np.flatnonzero(costs == _NOT_LISTED)
+            costs[others] = 0
+            spent += np.cumulative_sum(costs, dtype=np.int64, include_initial=True)[ends]
+            n_unlisted += np.searchsorted(others, ends)
+            unlisted.append(events[others].view(np.int64))
             done += len(events)
-        return np.diff(spent) / _COST_UNIT, np.diff(offsets) - _ORDER
-
-    def event_bits(self, events: np.ndarray) -> np.ndarray:
-        """The bits that coding each event's byte takes after the bytes before it."""
-        nodes, bits = _decisions(events)
-        inputs, gates = _mixer_inputs(self._model.counts.value, events, nodes)
-        logits = _mixed(self._model.weights, inputs, gates)
-        refined = logits + self._model.corrections[_map_cells(nodes, logits)]
-        return np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=1) / math.log(2)
+        unpriced = pa.ListArray.from_arrays(pa.array(n_unlisted, pa.int32()), np.concatenate(unlisted))
+        return np.diff(spent), np.diff(offsets) - _ORDER, unpriced
 
     def _cached_costs(self, events: np.ndarray) -> np.ndarray:
         lines = (events * 0x9E3779B97F4A7C15 >> (64 - _CACHE_BITS)).view(np.int64)
@@ -102,7 +112,50 @@ class BitCounter:
         return costs
 
     def _price(self, events: np.ndarray) -> np.ndarray:
-        return np.where(events & 0xFF == ord(_PAD), 0, np.rint(self.event_bits(events) * _COST_UNIT)).astype(np.int32)
+        costs = np.where(events & 0xFF == ord(_PAD), 0, _NOT_LISTED).astype(np.int32)
+        if not len(self._listed_events):
+            return costs
+        at = np.searchsorted(self._listed_events[:-1], events)
+        return np.where(self._listed_events[at] == events, self._listed_costs[at], costs)
+
+
+class _Counts(NamedTuple):
+    """Sorted keys, each a context with a byte that followed it, and the total count before each key."""
+
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, n_seen: np.ndarray) -> _Counts:
+        order = np.argsort(keys)
+        return cls(keys[order], np.cumulative_sum(n_seen[order], dtype=np.int64, include_initial=True))
+
+    def of_bits(self, keys: np.ndarray) -> np.ndarray:
+        """How often each of a key's eight decisions was a zero and a one. Each halves the range of possible bytes."""
+        keys, inverse = np.unique(keys, return_inverse=True)
+        low, high = (self.before[np.searchsorted(self.keys, (keys >> 8) + step << 8)] for step in (0, 1))
+        found = np.empty((len(keys), 8, 2), np.int64)
+        for decision, shift in enumerate(range(7, -1, -1)):
+            middle = self.before[np.searchsorted(self.keys, (keys >> shift | 1) << shift)]
+            found[:, decision, 0], found[:, decision, 1] = middle - low, high - middle
+            low, high = np.where(keys >> shift & 1, (middle, high), (low, middle))
+        return found[inverse]
+
+
+class _ShareCounts:
+    """The counts, over the whole corpus, of all contexts of one share's events."""
+
+    def __init__(self, share: pa.Table, short: tuple[np.ndarray, np.ndarray]):
+        keys, is_short = _context_keys(share["event"].to_numpy())
+        n_seen = np.broadcast_to(share["n_training"].to_numpy(), keys.shape)
+        self._short, self._long = _Counts(*short), _Counts.of(keys[~is_short], n_seen[~is_short])
+
+    def of_bits(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and the ones seen, per context, event and decision."""
+        keys, is_short = _context_keys(events)
+        found = np.empty((*keys.shape, 8, 2), np.int64)
+        found[is_short], found[~is_short] = self._short.of_bits(keys[is_short]), self._long.of_bits(keys[~is_short])
+        return found[..., 0], found[..., 1]
 
 
 class _Compressed:
@@ -132,11 +185,22 @@ def _events(stream: np.ndarray, n_events: int) -> Iterator[np.ndarray]:
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch["text"]):
-            for events in _events(_byte_stream(block)[0], _COUNTED_AT_ONCE):
-                distinct, counts = np.unique(events, return_counts=True)
-                real = distinct & 0xFF != ord(_PAD)
-                yield pa.record_batch({"event": distinct[real].view(np.int64), "n": counts[real]})
+        for held_out in batch["held_out"].unique().to_pylist():
+            for block in blocks(batch["text"].filter(pc.equal(batch["held_out"], held_out))):
+                for events in _events(_byte_stream(block)[0], _COUNTED_AT_ONCE):
+                    distinct, counts = np.unique(events, return_counts=True)
+                    real = distinct & 0xFF != ord(_PAD)
+                    found, n = distinct[real].view(np.int64), counts[real].astype(np.int32)
+                    yield pa.record_batch({"event": found, "n": n, "n_training": n * (not held_out)})
+
+
+def _shares(events: DataFrame, n_events: int) -> GroupedData:
+    """The events in random groups that keep together those with the same three bytes before their own."""
+    n_shares = max(1, math.ceil(n_events / _SHARE_EVENTS))
+    share = F.expr(f"pmod(xxhash64((event >> 8) & {(1 << 8 * _SHARED_BYTES) - 1}), {n_shares})")
+    # Events are small for the work they take, so Spark would put too many in one task.
+    n_tasks = partitions_for(events.sparkSession, n_events, _SHARE_EVENTS, 16 * _SHARE_EVENTS)
+    return events.withColumn("share", share).repartition(n_tasks, "share").groupBy("share")
 
 
 def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,27 +209,27 @@ def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
 
 
-def _context_slots(events: np.ndarray, n_slots: int) -> np.ndarray:
-    """Per context and event, the slot that is XOR-ed with a node to give that decision's counts."""
+def _context_keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per context and event, a key of the context's kind, its bytes and the event's byte; and whether it is short."""
     history = events >> 8
     word, in_word = np.zeros_like(history), np.ones(len(history), bool)
     for back in range(_ORDER):
         in_word &= history >> 8 * back & 0xFF > ord(" ")
         word |= (history & 0xFF << 8 * back) * in_word
     contexts = [*(history & (1 << 8 * order) - 1 for order in range(1, _ORDER + 1)), word]
-    hashes = scrambled(np.stack([context | number << 56 for number, context in enumerate(contexts, 1)]))
-    return (hashes & n_slots - 1).view(np.int64)
+    keys = np.stack([kind << 56 | context << 8 | events & 0xFF for kind, context in enumerate(contexts)])
+    is_short = [np.full(len(events), order < _SHARED_BYTES) for order in range(1, _ORDER + 1)]
+    return keys, np.stack([*is_short, word >> 8 * (_SHARED_BYTES - 1) == 0])
 
 
 def _mixer_inputs(
-    table: bytes, events: np.ndarray, nodes: np.ndarray, own_bits: np.ndarray | None = None
+    counts: _ShareCounts, events: np.ndarray, nodes: np.ndarray, own_bits: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every predictor's log-odds and the gate of each decision, optionally with the decision's own bit left out."""
-    counts = np.frombuffer(table, np.uint16).reshape(-1, 2)
-    found = counts.take(_context_slots(events, len(counts))[:, :, None] ^ nodes, axis=0)
-    zeros, ones = found[..., 0].astype(np.float32), found[..., 1].astype(np.float32)
+    zeros, ones = counts.of_bits(events)
     if own_bits is not None:
-        zeros, ones = np.maximum(zeros - (own_bits == 0), 0), np.maximum(ones - (own_bits == 1), 0)
+        zeros, ones = zeros - (own_bits == 0), ones - (own_bits == 1)
+    zeros, ones = zeros.astype(np.float32), ones.astype(np.float32)
     inputs = np.ones((_N_INPUTS, *nodes.shape), np.float32)
     inputs[:-1] = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))
     gates = np.zeros(nodes.shape, np.uint8)
@@ -182,43 +246,37 @@ def _map_cells(nodes: np.ndarray, logits: np.ndarray) -> np.ndarray:
     return np.rint(logits + _MAX_LOGIT).astype(np.intp) * 256 + nodes
 
 
-def _fill_table(events: DataFrame, table_bits: int) -> np.ndarray:
-    """Sum the bits of all events per slot. Each task builds stripes of the table, from at most 256 rows a slot."""
-    stripe_slots = 1 << min(_STRIPE_BITS, table_bits)
+def _event_bits(counts: _ShareCounts, weights: np.ndarray, corrections: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The bits that coding each event's byte takes after the bytes before it."""
+    nodes, bits = _decisions(events)
+    logits = _mixed(weights, *_mixer_inputs(counts, events, nodes))
+    refined = logits + corrections[_map_cells(nodes, logits)]
+    return np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=1) / math.log(2)
+
+
+def _short_counts(events: DataFrame) -> _Counts:
+    """The counts of the contexts of up to two bytes. Their keys spell at most three bytes, whatever the corpus."""
 
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch["event"].to_numpy()
-            for slots in _context_slots(found.view(np.uint64), 1 << table_bits):
-                yield pa.record_batch({"slot_and_byte": slots << 8 | found & 0xFF, "n": batch["n"]})
-
-    def build_stripe(rows: pa.Table) -> pa.Table:
-        keys = rows["slot_and_byte"].to_numpy()
-        nodes, bits = _decisions(keys)
-        cells = ((keys >> 8)[:, None] % stripe_slots ^ nodes) * 2 + bits
-        sums = np.bincount(cells.ravel(), np.repeat(rows["n"].to_numpy(), 8), 2 * stripe_slots).reshape(-1, 2)
-        scaled = np.ceil(sums * _MAX_COUNT / np.maximum(sums.max(axis=1, keepdims=True), _MAX_COUNT))
-        return pa.table({"stripe": rows["stripe"][:1], "counts": [scaled.astype(np.uint16).tobytes()]})
+            keys, is_short = _context_keys(batch["event"].to_numpy())
+            n_seen = np.broadcast_to(batch["n_training"].to_numpy(), keys.shape)
+            yield pa.record_batch({"key": keys[is_short], "n": n_seen[is_short]})
 
-    totals = events.mapInArrow(by_context, "slot_and_byte bigint, n bigint").groupBy("slot_and_byte")
-    totals = totals.agg(F.sum("n").alias("n"), F.expr(f"(slot_and_byte >> 8) div {stripe_slots} AS stripe"))
-    counts = np.zeros(((1 << table_bits) // stripe_slots, 2 * stripe_slots), np.uint16)
-    for row in totals.groupBy("stripe").applyInArrow(build_stripe, "stripe bigint, counts binary").collect():
-        counts[row.stripe] = np.frombuffer(row.counts, np.uint16)
-    return counts.reshape(-1, 2)
+    totals = events.mapInArrow(by_context, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return _Counts.of(totals["key"].to_numpy(), totals["n"].to_numpy())
 
 
-def _learn_mixer(events: Stored, table: Broadcast, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over all events. Online learners each take a random share, and are averaged by their precision."""
+def _learn_mixer(shares: GroupedData, short: Broadcast, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over all events. Online learners each take a shuffled share, and are averaged by their precision."""
 
     def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by("turn")
-        sums = _learn_online(table.value, start, share["event"].to_numpy().view(np.uint64), share["n"].to_numpy())
+        events, n_seen = share["event"].to_numpy(), share["n_training"].to_numpy()
+        turns = np.argsort(scrambled(events.view(np.uint64)))
+        sums = _learn_online(_ShareCounts(share, short.value), start, events[turns], n_seen[turns])
         return pa.table({"index": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    dealt = events.frame.withColumn("turn", F.xxhash64("event"))
-    dealt = dealt.withColumn("learner", F.pmod("turn", F.lit(math.ceil(events.n_rows / _LEARNER_EVENTS))))
-    learned = dealt.groupBy("learner").applyInArrow(learn, "index bigint, value double")
+    learned = shares.applyInArrow(learn, "index bigint, value double")
     lengths = [_N_GATES * _N_INPUTS**2, _N_GATES * _N_INPUTS, _MAP_CELLS, _MAP_CELLS]
     sums = np.zeros(sum(lengths))
     # Decimals add up to the same total in any order.
@@ -229,7 +287,7 @@ def _learn_mixer(events: Stored, table: Broadcast, start: np.ndarray) -> tuple[n
     return weights, np.clip(surprise / (variance + 10), -1, 1)
 
 
-def _learn_online(counts: bytes, start: np.ndarray, events: np.ndarray, n_seen: np.ndarray) -> np.ndarray:
+def _learn_online(counts: _ShareCounts, start: np.ndarray, events: np.ndarray, n_seen: np.ndarray) -> np.ndarray:
     """Predict a few events, take a Newton step on the coding cost, and go on; return sums that can be added up.
 
     Each bit is predicted without its own count, as in a text never seen. The sums are each gate's precision and

@@ -11,16 +11,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.context_mixing import BitCounter, fit_mixing_model
+from pricewright.llm.context_mixing import COST_UNIT, BitCounter, broadcast_prices, count_events, price_events
 from pricewright.llm.words import blocks, split_words
 from pricewright.runtime import checkpoint
 
 SMOOTHING = 0.1
 
 _MAX_FREQUENT_BYTES = 64
+_PRICE_BYTES = 12
 # Logarithms are summed as whole multiples of 2^-32, which gives the same total in any order.
 _LOG_UNIT = 1 << 32
-_MEASURES = "bits double, n_bytes bigint, n_words bigint, n_known bigint, log_counts bigint, rare string"
+_MEASURES = (
+    "cost bigint, n_bytes bigint, rare_events array<bigint>, "
+    "n_words bigint, n_known bigint, log_counts bigint, rare string"
+)
 
 
 def score_documents(
@@ -32,8 +36,9 @@ def score_documents(
     under the mixing model and `bits_per_byte` its cost. `base_score` is that of the tokens under their training
     counts with add-0.1 smoothing; `n_tokens`, `n_known` (seen in training) and `train_tokens` go with it.
 
-    Texts are scanned three times and never shuffled. The broadcasts are the model's table, of at most `2 ** table_bits`
-    slots of four bytes, and the counts of at most `frequent_words` words. All other words are looked up by a join.
+    Texts are scanned three times and never shuffled. The last scan is sent the prices of the most frequent events, in
+    at most `4 * 2 ** table_bits` bytes, and the counts of at most `frequent_words` words. All other events and words
+    are looked up by joins, so neither setting bears on the scores.
 
     A null text is empty and has only its end token. A row whose `held_out` is null is not held out. Repeated rows
     count each time and score alike. Without training rows every byte costs eight bits and no token is known.
@@ -47,15 +52,19 @@ def score_documents(
     ).first()
 
     context = docs.sparkSession.sparkContext
-    model = fit_mixing_model(training, table_bits)
-    frequent = context.broadcast(_most_frequent(vocabulary, frequent_words).toArrow().combine_chunks())
+    prices = price_events(count_events(rows))
+    listed = broadcast_prices(_most_frequent(prices, (4 << table_bits) // _PRICE_BYTES))
+    short_words = vocabulary.where(f"octet_length(word) <= {_MAX_FREQUENT_BYTES}")
+    frequent = context.broadcast(_most_frequent(short_words, frequent_words).toArrow().combine_chunks())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
         for batch in batches:
-            counter = counter or BitCounter(model)
-            measures = pa.concat_batches([_measure(block, counter, frequent.value) for block in blocks(batch["text"])])
-            yield measures.add_column(0, "doc_id", batch["doc_id"]).add_column(1, "held_out", batch["held_out"])
+            counter, done = counter or BitCounter(listed), 0
+            for block in blocks(batch["text"]):
+                part, measures = batch.slice(done, len(block)), _measure(block, counter, frequent.value)
+                yield measures.add_column(0, "doc_id", part["doc_id"]).add_column(1, "held_out", part["held_out"])
+                done += len(block)
 
     measured = rows.mapInArrow(measure, f"{rows.drop('text').schema.toDDL()}, {_MEASURES}")
     measured = checkpoint(measured.withColumn("row_id", F.monotonically_increasing_id()))
@@ -64,21 +73,25 @@ def score_documents(
     looked_up = looked_up.agg(
         F.expr("count(1) AS n_rare"), F.expr(f"sum(bigint(rint(log10(n + {SMOOTHING}D) * {_LOG_UNIT}))) AS log_rare")
     )
+    unpriced = measured.select("row_id", F.explode("rare_events").alias("event"))
+    priced = unpriced.join(prices.hint("merge"), "event").groupBy("row_id").agg(F.sum("cost").alias("rare_cost"))
+    bits = F.expr(f"(cost + coalesce(rare_cost, 0)) / {COST_UNIT}")
     length, n_known = F.col("n_words") + 1, F.expr("n_known + coalesce(n_rare, 0)")
     log_counts = (
         F.expr(f"(log_counts + coalesce(log_rare, 0)) / {_LOG_UNIT}")
         + (F.col("n_words") - n_known) * math.log10(SMOOTHING)
         + math.log10(n_ends + SMOOTHING)
     )
-    return measured.join(looked_up, "row_id", "left").select(
+    completed = measured.join(looked_up, "row_id", "left").join(priced, "row_id", "left")
+    return completed.select(
         "doc_id",
         "held_out",
         length.alias("n_tokens"),
         (n_known + int(n_ends > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (log_counts - length * math.log10(n_tokens + SMOOTHING * (n_distinct + 1))).alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-        F.expr("bits / n_bytes AS bits_per_byte"),
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -91,20 +104,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` short words: those of the highest bands of frequency that fit, found without a sort."""
-    short = vocabulary.where(f"octet_length(word) <= {_MAX_FREQUENT_BYTES}")
-    short = short.withColumn("band", F.expr("int(4 * ln(n))"))
-    for band, n_words in sorted(short.groupBy("band").count().collect(), reverse=True):
-        limit -= n_words
+def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows: those of the highest bands of the count `n` that fit, found without a sort."""
+    banded = counted.withColumn("band", F.expr("int(4 * ln(n))"))
+    for band, n_rows in sorted(banded.groupBy("band").count().collect(), reverse=True):
+        limit -= n_rows
         if limit < 0:
-            return short.where(F.col("band") > band).drop("band")
-    return short.drop("band")
+            return banded.where(F.col("band") > band).drop("band")
+    return counted
 
 
 def _measure(texts: pa.Array, counter: BitCounter, frequent: pa.Table) -> pa.RecordBatch:
-    """Each text's cost in bits, its sums over the frequent words, and its other words joined by spaces."""
-    bits, n_bytes = counter.bits(texts)
+    """Each text's sums over the frequent events and words, its other events, and its other words joined by spaces."""
+    cost, n_bytes, rare_events = counter.costs(texts)
     words = split_words(pc.ascii_lower(texts))
     counts = frequent["n"].take(pc.index_in(words.vocabulary, frequent["word"])).fill_null(0).to_numpy()
     is_frequent = counts > 0
@@ -113,8 +125,9 @@ def _measure(texts: pa.Array, counter: BitCounter, frequent: pa.Table) -> pa.Rec
     rare = pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[~is_frequent[words.codes]]))
     return pa.record_batch(
         {
-            "bits": bits,
+            "cost": cost,
             "n_bytes": n_bytes,
+            "rare_events": rare_events,
             "n_words": np.diff(words.offsets),
             "n_known": words.sums(is_frequent),
             "log_counts": words.sums(logs * is_frequent),

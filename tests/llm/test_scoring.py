@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import queries
-from pricewright.llm.context_mixing import BitCounter, fit_mixing_model
+from pricewright.llm.context_mixing import COST_UNIT, _ShareCounts, _shares, _short_counts, count_events, price_events
 from pricewright.llm.scoring import score_documents
-from tests.llm.support import VOCABULARY, assert_matches_sql, by_id, documents
-from tests.support import load, to_pandas
+from tests.llm.support import VOCABULARY, assert_matches_sql, by_id, documents, prose
+from tests.support import frame, load, to_pandas
 
 
 def chained(seed: int, n: int = 150) -> list[str]:
@@ -59,9 +61,37 @@ def test_held_out_text_scores_above_its_shuffle_and_that_above_noise(spark):
 
 
 def test_the_probabilities_of_all_next_bytes_sum_to_one(spark):
-    counter = BitCounter(fit_mixing_model(documents(spark, [" ".join(chained(1))]), table_bits=14))
-    events = np.arange(256, dtype=np.uint64) | int.from_bytes(b"ster \0")
-    assert np.exp2(-counter.event_bits(events)).sum() == pytest.approx(1, abs=1e-4)
+    seen = count_events(documents(spark, [" ".join(chained(1))]).withColumn("held_out", F.lit(False)))
+    probes = frame(spark, seen.schema.toDDL(), [(int.from_bytes(b"ster \0") | byte, 0, 0) for byte in range(256)])
+    costs = np.array([row.cost for row in price_events(seen.union(probes)).where("n = 0").collect()])
+    assert np.exp2(-costs / COST_UNIT).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_do_not_depend_on_the_size_of_the_broadcast(spark):
+    docs = documents(spark, [None, *map(prose, range(40))])
+    scores = (score_documents(docs, F.col("doc_id") < 5, table_bits=table_bits) for table_bits in (0, 10, 24))
+    all_joined, some_joined, none_joined = (by_id(found, "score") for found in scores)
+    assert all_joined == some_joined == none_joined
+
+
+def test_every_share_has_the_exact_counts_of_the_whole_corpus(spark):
+    def decisions(event):
+        contexts = [*(event[5 - order : 5] for order in range(1, 6)), re.split(rb"[\0- ]", event[:5])[-1]]
+        return [(*context, f"{event[5]:08b}"[: at + 1]) for context in enumerate(contexts) for at in range(8)]
+
+    def look_up(share):
+        counts = _ShareCounts(share, short).of_bits(share["event"].to_numpy())
+        zeros, ones = (list(np.hstack(found)) for found in counts)
+        return pa.table({"event": share["event"], "zeros": zeros, "ones": ones})
+
+    texts = [prose(seed, 30).lower() for seed in range(12)]
+    streams = [f"\t\t\t\t\t{text}\n".encode() for text in texts[2:]]
+    expected = Counter(key for data in streams for at in range(len(data) - 5) for key in decisions(data[at : at + 6]))
+    events = count_events(documents(spark, texts).withColumn("held_out", F.col("doc_id") < 2))
+    short, shares = _short_counts(events), _shares(events, 1_000_000)
+    for event, *found in shares.applyInArrow(look_up, "event long, zeros array<long>, ones array<long>").collect():
+        keys = decisions(event.to_bytes(6))
+        assert found == [[expected[kind, context, bits[:-1] + bit] for kind, context, bits in keys] for bit in "01"]
 
 
 def test_without_training_rows_a_byte_costs_eight_bits(spark):
