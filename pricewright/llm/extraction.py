@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Set
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -102,8 +103,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _page_tokens(page: Page) -> list[tuple[int, ...]]:
     counts, prose = Counter(element.role for element in page.elements), Counter()
     places = {element.role: ((element.parent or element).role, True, element.role) for element in page.elements}
+    slots = _slots(page)
     for block in page.blocks:
-        slot = _slot_of(block.element).role
+        slot = slots[block.element].role
         places[block.token] = block.element.role, False, slot
         counts[block.token] += 1
         prose[block.token] += block.prose
@@ -122,16 +124,20 @@ def _nest_classes(tokens: pa.Table) -> pa.Table:
         within[None if token["token"] == _WHOLE_PAGE else token["parent"]].append(token)
 
     texts, slots, fixed_prose = [], [], Counter()
-    pending = [(token, frozenset()) for token in within[None]]
+    pending, open_classes = [(token, False) for token in within[None]], Counter()
     while pending:
-        element, open_classes = pending.pop()
+        element, is_done = pending.pop()
+        if is_done:
+            open_classes[element["vector"]] -= 1
+            continue
         if class_sizes[element["vector"]] > 1:
-            open_classes |= {element["vector"]}
+            open_classes[element["vector"]] += 1
+            pending.append((element, True))
             slots.append(element)
         for token in within[element["token"]]:
             if token["is_element"]:
-                pending.append((token, open_classes))
-            elif token["vector"] in open_classes:
+                pending.append((token, False))
+            elif open_classes[token["vector"]]:
                 texts.append(token["token"])
                 fixed_prose[token["slot"]] += token["prose"]
     fills = {slot["token"]: max(slot["prose"] - fixed_prose[slot["token"]], 0) / slot["support"] for slot in slots}
@@ -150,7 +156,7 @@ def _articles(sources: pa.Array, texts: pa.Array, slots: pa.Array, fills: pa.Arr
 def article_text(page: Page, template: Template = Template()) -> str:
     """The text of the page's main slot, without the template's fixed texts and the furniture within it."""
     furniture = _furniture(page)
-    core = _main_slot([block for block in page.blocks if block.element not in furniture], template)
+    core = _main_slot([block for block in page.blocks if block.element not in furniture], _slots(page), template)
     if core is None:
         return ""
     blocks = {at: page.blocks[at] for at in range(*_extent(core, page)) if page.blocks[at].element not in furniture}
@@ -164,17 +170,16 @@ def article_text(page: Page, template: Template = Template()) -> str:
     return " ".join(block.text for at, block in blocks.items() if at not in left_out)
 
 
-def _main_slot(blocks: list[Block], template: Template) -> Element | None:
+def _main_slot(blocks: list[Block], slots: Mapping[Element, Element], template: Template) -> Element | None:
     """The slot with the most variable prose on this page times that across its host; None if it has no article."""
     variable, fixed = Counter(), Counter()
     for block in blocks:
-        (fixed if block.token in template.texts else variable)[_slot_of(block.element)] += block.prose
+        (fixed if block.token in template.texts else variable)[slots[block.element]] += block.prose
     headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
 
     def n_signs(slot: Element) -> int:
-        around = [slot, *_ancestors(slot)]
-        in_article, named = any(e.tag == "article" for e in around), any(e.hints_article for e in around[:2])
-        return in_article + named + (2 if slot in headed else slot.parent in headed)
+        named = slot.hints_article or (slot.parent or slot).hints_article
+        return slot.in_article + named + (2 if slot in headed else slot.parent in headed)
 
     def promise(slot: Element) -> float:
         tie_breaker = 1 + fixed[slot] / 100
@@ -189,7 +194,7 @@ def _main_slot(blocks: list[Block], template: Template) -> Element | None:
 def _labelled_box(label: Block, at: int, core: Element) -> range:
     """The blocks of the box that a short fixed text opens, unless it holds the main slot or is a part like it."""
     box = range(0)
-    for outer in (label.element, *_ancestors(label.element)) if len(label.text) <= _LABEL_CHARS else ():
+    for outer in chain([label.element], _ancestors(label.element)) if len(label.text) <= _LABEL_CHARS else ():
         holds_core = outer.first <= core.first and core.end <= outer.end
         if outer.first != at or holds_core or (outer.parent, outer.label) == (core.parent, core.label):
             break
@@ -197,13 +202,14 @@ def _labelled_box(label: Block, at: int, core: Element) -> range:
     return box
 
 
-def _slot_of(element: Element) -> Element:
-    """The container that an element's text counts for: the nearest that is more than a paragraph or its wrapping."""
-    while element.parent and not (element.hints_article and element.tag not in _PARAGRAPHS or element.is_furniture):
-        if element.tag not in _PARAGRAPHS and element.end - element.first > 1:
-            break
-        element = element.parent
-    return element
+def _slots(page: Page) -> dict[Element, Element]:
+    """The container that each element's text counts for: the nearest that is more than a paragraph or its wrapping."""
+    slots: dict[Element, Element] = {}
+    for element in page.elements:
+        is_container = element.tag not in _PARAGRAPHS and (element.hints_article or element.end - element.first > 1)
+        is_slot = is_container or element.is_furniture or not element.parent
+        slots[element] = element if is_slot else slots[element.parent]
+    return slots
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -213,14 +219,16 @@ def _furniture(page: Page) -> set[Element]:
     """
     prose = np.cumulative_sum([block.prose for block in page.blocks], include_initial=True).tolist()
     chars = np.cumulative_sum([len(block.text) for block in page.blocks], include_initial=True).tolist()
-    leads = (element for element in page.elements if element.tag in ("h1", "main"))
-    around_lead = {outer for element in leads for outer in (element, *_ancestors(element))}
+    around_lead: set[Element] = set()
+    for element in reversed(page.elements):
+        if element.tag in ("h1", "main") or element in around_lead:
+            around_lead.update((element, element.parent or element))
     furniture: set[Element] = set()
     for element in page.elements[1:]:
         held, length = (sums[element.end] - sums[element.first] for sums in (prose, chars))
         is_marked = element.is_furniture
         if is_marked and (element in around_lead or element.may_wrap_page):
-            heads_article = element in around_lead and any(outer.tag == "article" for outer in _ancestors(element))
+            heads_article = element in around_lead and element.parent.in_article
             wraps = element.tag != "header" and 2 * held > prose[-1] and (element in around_lead or not around_lead)
             is_marked = not (heads_article or wraps)
         is_menu = element.tag in ("div", "ol", "section", "ul") and 3 * held < length and element not in around_lead

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -48,8 +48,6 @@ _GENERATED = re.compile(r"[0-9][A-Za-z]")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]{2,}\b")
 # No code point has this many digits, and Python refuses to convert very long numbers.
 _LONG_NUMBER = re.compile(r"&#[0-9]{32,};?")
-# Deeper elements are read as plain breaks, which keeps the work linear on pages that never close their tags.
-_MAX_DEPTH = 200
 
 
 @dataclass(eq=False, slots=True)
@@ -64,6 +62,7 @@ class Element:
     end: int = 0
     is_furniture: bool = False
     is_hidden: bool = False
+    in_article: bool = False
     hints_article: bool = False
     may_wrap_page: bool = False
     children: list[Element] = field(default_factory=list)
@@ -106,6 +105,7 @@ class _Reader:
     def __init__(self) -> None:
         self.stack = [Element("", "", None, 0, 0)]
         self.page = Page(self.stack[:], [])
+        self.open_depths: defaultdict[str, list[int]] = defaultdict(list)
         self.siblings: Counter[tuple[Element, str]] = Counter()
         self.pieces: list[str] = []
         self.link_chars, self.in_link = 0, False
@@ -140,21 +140,22 @@ class _Reader:
             self.in_link = False
         elif tag in _BLOCKS:
             self.muted_depth = 0
-            depths = (depth for depth in range(len(self.stack) - 1, 0, -1) if self.stack[depth].tag == tag)
-            self.close_down_to(next(depths, len(self.stack)))
+            depths = self.open_depths[tag]
+            self.close_down_to(depths[-1] if depths else len(self.stack))
             self.in_link = False
 
     def close_down_to(self, depth: int) -> None:
         self._end_block()
         while len(self.stack) > depth:
-            self.stack.pop().end = len(self.page.blocks)
+            element = self.stack.pop()
+            element.end = len(self.page.blocks)
+            if element.parent:
+                self.open_depths[element.tag].pop()
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_block()
         while self.stack[-1].tag in ("p", *_ENDS.get(tag, ())):
             self.close_down_to(len(self.stack) - 1)
-        if len(self.stack) > _MAX_DEPTH:
-            return
         parent, (name, words, hidden) = self.stack[-1], _naming(attributes)
         label = f"{tag} {name}"
         # Layout boxes that look alike play different roles, told apart by their place among their siblings.
@@ -164,6 +165,8 @@ class _Reader:
         element.is_furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
         element.hints_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
         element.may_wrap_page = tag == "form" or bool(words & _ARTICLE_WORDS and words & _LAYOUT_WORDS)
+        element.in_article = tag == "article" or parent.in_article
+        self.open_depths[tag].append(len(self.stack))
         for collection in (parent.children, self.stack, self.page.elements):
             collection.append(element)
 

@@ -85,6 +85,13 @@ def test_markup_is_read_like_a_browser_would(source, text):
     assert article_text(read_page(source)) == text
 
 
+@pytest.mark.parametrize("depth", [250, 20_000])
+def test_furniture_and_end_tags_count_at_any_depth(depth):
+    boxes = '<nav>no</nav><div class="advert">no</div><p hidden>no</p><article><p>inner</p></article>'
+    source = f"<article><h1>Title</h1>{'<div>word ' * depth}{boxes}{'</div>' * depth}<p>end</article><footer>no"
+    assert article_text(read_page(source)).split() == ["Title", *["word"] * depth, "inner", "end"]
+
+
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div", ">", "<article>", "</div>", "<h1>", "x", "&", '="', "<svg>"])))
 def test_no_tag_soup_breaks_the_reader(pieces):
     assert isinstance(article_text(read_page("".join(pieces))), str)
