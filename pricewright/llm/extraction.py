@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,13 +48,16 @@ class Template(NamedTuple):
     fills: Mapping[int, float] = {}
 
 
-def extract_articles(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+def extract_articles(
+    pages: DataFrame, min_pages: int = 4, min_share: float = 0.1, after_headline: str = " "
+) -> DataFrame:
     """Add each page's article as `text`, and whether its host `has_template`.
 
     Character references are decoded, white space is collapsed, and the blocks, headline included, are joined by
     one space. Within the article, fixed texts of the template and the boxes that they label, menus, and elements whose
     tag or name marks them as adverts, forms, comments or other furniture are left out. A class of tokens must occur
     on `min_pages` pages and `min_share` of its host's. Without a template, a page is judged by its own prose alone.
+    A line break as `after_headline` sets each headline apart from the text below it.
 
     Null or empty html gives the empty text, broken markup is read as far as it goes, and a page without a host has
     no template. Repeated rows get the same text. Pages are scanned twice, and only token counts are aggregated.
@@ -65,7 +68,13 @@ def extract_articles(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     source = text_or_empty("row.html")
     templates = deduce_templates(rows.where("host != ''").select("host", source.alias("html")), min_pages, min_share)
     rows = attach(rows, store(templates), ["host"])
-    return unpacked(rows, text=_articles(source, "texts", "slots", "fills"), has_template="slots IS NOT NULL")
+    text = F.replace(_articles(source, "texts", "slots", "fills"), F.lit("\n"), F.lit(after_headline))
+    return unpacked(rows, text=text, has_template="slots IS NOT NULL")
+
+
+def article_without_template(html: Column | str) -> Column:
+    """The article of a page that is judged by its own prose alone, with a line break after each headline."""
+    return _articles(text_or_empty(html), *[F.lit(None).cast("array<bigint>")] * 3)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
@@ -149,11 +158,11 @@ def _articles(sources: pa.Array, texts: pa.Array, slots: pa.Array, fills: pa.Arr
     articles = []
     for source, *parts in zip(sources, texts, slots, fills):
         fixed, roles, means = (part.values.to_numpy().tolist() if part.is_valid else [] for part in parts)
-        articles.append(article_text(read_page(source.as_py()), Template(set(fixed), dict(zip(roles, means)))))
+        articles.append(article_text(read_page(source.as_py()), Template(set(fixed), dict(zip(roles, means))), "\n"))
     return pa.array(articles, pa.string())
 
 
-def article_text(page: Page, template: Template = Template()) -> str:
+def article_text(page: Page, template: Template = Template(), after_headline: str = " ") -> str:
     """The text of the page's main slot, without the template's fixed texts and the furniture within it."""
     furniture = _furniture(page)
     core = _main_slot([block for block in page.blocks if block.element not in furniture], _slots(page), template)
@@ -167,7 +176,9 @@ def article_text(page: Page, template: Template = Template()) -> str:
         fixed.clear()
     boxes = (_labelled_box(page.blocks[at], at, core) for at in fixed)
     left_out = fixed.union(*filter(headlines.isdisjoint, boxes))
-    return " ".join(block.text for at, block in blocks.items() if at not in left_out)
+    kept = (block for at, block in blocks.items() if at not in left_out)
+    pieces = [piece for block in kept for piece in (block.text, after_headline if block.element.tag == "h1" else " ")]
+    return "".join(pieces[:-1])
 
 
 def _main_slot(blocks: list[Block], slots: Mapping[Element, Element], template: Template) -> Element | None:

@@ -6,6 +6,7 @@ can state a result, a file in `sql/` does so for DuckDB, and the tests compare t
 
 from __future__ import annotations
 
+import logging
 import os
 from importlib import resources
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.decontamination import decontaminate
-from pricewright.llm.extraction import extract_articles
+from pricewright.llm.extraction import article_without_template, extract_articles
 from pricewright.llm.jaccard_join import link_similar
 from pricewright.llm.line_dedup import drop_repeated_lines
 from pricewright.llm.mixing import draw_mix
@@ -21,10 +22,12 @@ from pricewright.llm.quality import assess_quality
 from pricewright.llm.scoring import score_documents
 from pricewright.llm.sharding import assign_shards
 from pricewright.llm.token_counts import count_tokens
-from pricewright.llm.urls import UrlRule, fit_reputation, judge_urls
+from pricewright.llm.urls import UrlRule, fit_reputation, host_of, judge_urls
 from pricewright.operators.lookup import attach
 from pricewright.operators.ranking import row_numbers
-from pricewright.runtime import store
+from pricewright.runtime import checkpoint, store
+
+log = logging.getLogger(__name__)
 
 N_SHARDS = 24
 WEIGHT_CYCLE = (5, 2, 1)
@@ -38,6 +41,8 @@ URL_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 
+_WITHOUT_LETTERS = r"<[^<>]*>|&(?:amp|lt|gt|quot|apos|nbsp|#39|#x27);"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `pages`, `benchmark` or `labels` with whatever columns it has."""
@@ -127,8 +132,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each page's `url`, and whether the document that it shows was labelled `bad`: toxic or of low quality.
 
-    Pages and documents share no id, so they are matched by the letters of the article below its headline.
-    `bad` is null for a page that shows no labelled document.
+    Pages and documents share no id, so they are matched by the letters of the article, with or without its headline.
+    A page whose only `article` element plainly spells a document is settled in SQL, and every other page by its
+    decoded text from `extract_articles`. `bad` is null for a page that shows no labelled document. The number of
+    pages that match no document at all is logged.
     """
 
     def content(text: Column) -> Column:
@@ -136,10 +143,36 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 
     verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(greatest(quality = 0, toxic = 1)) AS bad")).dropna()
     worded = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id", content(F.col("text")))
-    known = store(worded.join(verdicts, "doc_id").groupBy("content").agg(F.bool_or("bad").alias("bad")))
+    known = worded.join(verdicts, "doc_id", "left").groupBy("content").agg(F.bool_or("bad").alias("bad"))
+    known = store(known.withColumn("matched", F.lit(True)))
     article = F.substring_index(F.substring_index("html", "</article>", 1), "</h1>", -1)
-    shown = pages.select("url", content(F.regexp_replace(article, r"<[^<>]*>|&\w+;", "")))
-    return attach(shown, known, ["content"]).select("url", "bad")
+    plain = F.when(F.regexp_count("html", F.lit("</article>")) == 1, F.regexp_replace(article, _WITHOUT_LETTERS, ""))
+    # Any reference that is left may stand for a letter, so its ampersand stays and prevents a match.
+    spelled = F.xxhash64(F.regexp_replace(plain, r"[^\p{L}&]+|&(?![#\w])", ""))
+    rows = pages.select("url", "html", host_of("url").alias("host"), spelled.alias("content"))
+    outcomes = checkpoint(attach(rows.drop("html"), known, ["content"]))
+    unsettled = store(outcomes.where("matched IS NULL").selectExpr("host", "true AS unsettled").distinct())
+    if unsettled.n_rows:
+        # A host's template is deduced from all its pages, the settled ones too.
+        rows = attach(attach(rows, unsettled, ["host"]).where("unsettled"), known, ["content"])
+        articles = extract_articles(rows, after_headline="\n").where("matched IS NULL")
+        # A document that a host serves on many pages looks like its template, so pages are also read without that.
+        articles = articles.withColumn("alone", article_without_template("html"))
+        texts = [part for text in ("text", "alone") for part in _from_each_start(F.col(text))]
+        page = F.monotonically_increasing_id().alias("page")
+        readings = checkpoint(articles.select("url", "host", page, F.array(*map(content, texts)).alias("contents")))
+        readings = readings.select("page", "url", "host", F.posexplode("contents").alias("rank", "content"))
+        found = attach(readings, known, ["content"]).groupBy("page", "url", "host")
+        found = found.agg(F.expr("max_by(bad, if(matched, rank, NULL)) AS bad"), F.expr("max(matched) AS matched"))
+        outcomes = checkpoint(outcomes.where("matched").drop("content").unionByName(found.drop("page")))
+    n_unmatched, n_pages = outcomes.selectExpr("count_if(matched IS NULL)", "count(1)").first()
+    log.log(logging.WARNING if n_unmatched else logging.INFO, "%d of %d pages match no document", n_unmatched, n_pages)
+    return outcomes.select("url", "bad")
+
+
+def _from_each_start(article: Column) -> list[Column]:
+    """An article from below its last headline, from below its first, and whole."""
+    return [F.substring_index(article, "\n", -1), F.regexp_replace(article, r"\A[^\n]*\n", ""), article]
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

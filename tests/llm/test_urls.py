@@ -87,6 +87,25 @@ def test_a_page_takes_the_labels_of_the_document_that_it_shows(spark):
     assert dict(found.collect()) == {"good": False, "rude": True, "new": None, "empty": None}
 
 
+def test_labels_reach_pages_of_any_layout_and_the_rest_are_counted(any_size, caplog):
+    texts = [(1, "The café is shut.\nGo away."), (2, "The caf is shut. Go away."), (3, "Not labelled.")]
+    docs = frame(any_size, "doc_id int, text string", texts)
+    labels = frame(any_size, "doc_id int, quality int, toxic int", [(1, 1, 1), (2, 1, 0)])
+    showing = {
+        "plain": "<article><h1>Title</h1><p>The café is shut.<p>Go away.</article>",
+        "reference": "<article><h1>Title</h1><p>The caf&eacute; is shut.<p>Go away.</article>",
+        "advert": '<article><h1>Title</h1><p>The café is shut.<div class="ad">Buy</div><p>Go away.</article>',
+        "script": "<article><h1>Title</h1><p>The café is shut.<script>run()</script><p>Go away.</article>",
+        "boxes": "<nav>Home</nav><div><p>The café is shut.<p>Go away.</div><footer>Site</footer>",
+        "headline": "<article><h1>The café is shut.</h1><p>Go away.</article>",
+    }
+    others = {"unlabelled": "<p>Not labelled.", "unknown": "<p>Something else.", "null": None}
+    rows = [(f"http://a.example/{name}", source) for name, source in (showing | others).items()]
+    found = queries.page_outcomes(frame(any_size, "url string, html string", rows * 2), docs, labels)
+    assert sorted(found.collect()) == sorted((url, source in showing.values() or None) for url, source in rows * 2)
+    assert "4 of 18 pages match no document" in caplog.text
+
+
 def test_the_query_judges_every_page_without_python(spark, small_tables):
     verdicts = queries.url_verdicts(spark, small_tables)
     assert "Python" not in plan_of(verdicts) and verdicts.count() == len(load(small_tables, "pages"))
