@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.functions.sql import aliased, literal, quote
 from pricewright.models.adaboost import WeightedMedian
@@ -17,7 +20,8 @@ from pricewright.models.neural import Network
 from pricewright.models.preprocessing import Preprocessor
 from pricewright.models.support_vector import KernelModel
 from pricewright.models.trees import PrunedTree, TreeEnsemble
-from pricewright.runtime import small_frame
+from pricewright.operators.ranking import row_numbers
+from pricewright.runtime import store
 from pricewright.sources.folders import Folder
 
 _PREDICTORS = {
@@ -58,12 +62,10 @@ class FittedModel:
         weights = self.predictor.importances()
         if weights is None:
             return None
-        features = ((*named, weight) for named, weight in zip(self.preprocessor.written_out_features(), weights))
-        rows = (
-            {"feature": name, "source_column": source, "importance": weight, "position": position}
-            for position, (name, source, weight) in enumerate(sorted(features, key=lambda f: (-f[2], f[0])), 1)
-        )
-        return small_frame(spark, rows, "feature string, source_column string, importance double, position int")
+        indexed = pa.table({"index": np.arange(len(weights)), "importance": pa.array(weights, pa.float64())})
+        named = self.preprocessor.written_out_table(spark).join(spark.createDataFrame(indexed), "index")
+        ranked = row_numbers(store(named), [], [F.desc("importance"), "feature", "index"])
+        return ranked.selectExpr("feature", "source_column", "importance", "int(position) AS position")
 
     def save(self, folder: Folder) -> None:
         """Write the model to a new folder. `model.json` comes last, so half a model never loads."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import as_category, as_number, is_missing, is_number, require_columns
@@ -24,7 +25,7 @@ from pricewright.operators.scaling import Scaler
 from pricewright.operators.splitting import split_name
 from pricewright.operators.steps import require_choice
 from pricewright.operators.summaries import summarize
-from pricewright.runtime import Stored, checkpoint, concurrently, spread, store
+from pricewright.runtime import Stored, checkpoint, concurrently, small_frame, spread, store
 from pricewright.sources.folders import Folder
 
 OUTLIER_METHODS = ("none", "clip", "winsorize", "remove")
@@ -96,6 +97,19 @@ class Preprocessor:
             found += [(f"{source}_{value}", source) for _, value in values] or [(name, source)]
         return found
 
+    def written_out_table(self, spark: SparkSession) -> DataFrame:
+        """`written_out_features` as rows of `index`, `feature` and `source_column`; dictionaries stay distributed."""
+        plain, coded, start = [], [], 0
+        for name, source, n in zip_longest(self.feature_names, self.feature_sources, self.levels):
+            if n:
+                indicator = F.concat(F.lit(f"{source}_"), "_value")
+                coded.append(self.dictionaries[source].frame.select(F.col("_code") + start, indicator, F.lit(source)))
+            else:
+                plain.append({"index": start, "feature": name, "source_column": source})
+            start += n or 1
+        listed = small_frame(spark, plain, "index bigint, feature string, source_column string")
+        return reduce(lambda table, more: table.union(more), coded, listed)
+
     def save(self, folder: Folder) -> None:
         """Write `preprocessor.json` and a table per dictionary."""
         for number, codes in enumerate(self.dictionaries.values()):

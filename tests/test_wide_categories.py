@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from pricewright.models.fitted import FittedModel
-from pricewright.models.linear import ElasticNet, Ridge
+from pricewright.models.linear import CodedLinearModel, ElasticNet, Ridge
 from pricewright.models.preprocessing import PreprocessingOptions, prepare
 from pricewright.models.trees import DecisionTree
 from pricewright.queries.models import wide_category_price_model
@@ -46,6 +46,23 @@ def test_codes_give_the_model_of_the_written_out_indicators(spark, output, estim
     np.testing.assert_allclose(found, to_pandas(expected, "key").prediction, atol=0.01)
 
 
+def test_importances_are_named_and_ranked_without_collecting_a_dictionary(any_size, monkeypatch):
+    preprocessor = prepare(listings(any_size, 300), "id", "y", ["x"], ["kind"]).preprocessor
+    features = [(*named, index % 7 - 3.0) for index, named in enumerate(preprocessor.written_out_features())]
+    model = FittedModel(preprocessor, CodedLinearModel(0.0, [weight for *_, weight in features], preprocessor.levels))
+    frames = type(any_size.range(0))
+
+    def collect_numbers_only(df, collect=frames.collect):
+        assert "string" not in dict(df.dtypes).values()
+        return collect(df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frames, "collect", collect_numbers_only)
+        found = model.importances(any_size)
+    ranked = enumerate(sorted(features, key=lambda feature: (-feature[2], feature[0])), 1)
+    assert found.orderBy("position").collect() == [(*feature, position) for position, feature in ranked]
+
+
 def test_effects_per_model_and_shop_match_the_exact_ridge_solution(spark, medium_tables, output):
     _, specs, y, trains = by_hand.offers(medium_tables)
     offers = load(medium_tables, "offers").dropna(subset="final_price").sort_values("offer_id")
