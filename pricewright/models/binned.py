@@ -14,7 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.sql import literal
 from pricewright.models.base import TrainingSet
@@ -31,6 +32,9 @@ _THRESHOLD_SEED = 7_919
 _SHARD_BYTES = 96 << 20
 _ROW_OVERHEAD_BYTES = 32
 _BLOCK_ROWS = 1 << 17
+# A sample finds the cells that would fill over this share of a shard. It affects only where rows are stored.
+_LARGEST_CELL = 1 / 16
+_SAMPLE_PER_SHARD = 1024
 
 
 @dataclass(frozen=True)
@@ -52,16 +56,29 @@ def binned_rows(train: TrainingSet, by_label: bool) -> BinnedRows:
     def build() -> BinnedRows:
         thresholds = _thresholds(train)
         n_shards = math.ceil(train.n_rows * (train.width + _ROW_OVERHEAD_BYTES) / _SHARD_BYTES)
-        rows = train.rows.selectExpr("xxhash64(key) AS draw", "label", "features")
-        binned = rows.mapInArrow(partial(_bin, thresholds), "draw bigint, label double, bins binary")
-        blocks = binned.repartition(n_shards, "draw").mapInArrow(partial(_pack, by_label), "block binary")
+        shards = _binned(train.rows, thresholds).repartition(n_shards, _shard_key(train, thresholds, n_shards))
+        blocks = shards.mapInArrow(partial(_pack, by_label), "block binary")
         return BinnedRows(thresholds, checkpoint(blocks), n_shards)
 
     return train.once(("binned", by_label), build)
 
 
+def _shard_key(train: TrainingSet, thresholds: Sequence[np.ndarray], n_shards: int) -> Column:
+    """Keep a cell's rows together, so that a pass routes it once. Those of a large cell are dealt over all shards."""
+    if n_shards == 1:
+        return F.col("draw")
+    n_sampled, cell = min(train.n_rows, n_shards * _SAMPLE_PER_SHARD), F.xxhash64("bins")
+    sizes = _binned(_sample(train, n_sampled), thresholds).groupBy(cell).count()
+    large = [row[0] for row in sizes.where(F.col("count") > _LARGEST_CELL * n_sampled / n_shards).collect()]
+    return F.when(cell.isin(large), F.col("draw")).otherwise(cell)
+
+
+def _sample(train: TrainingSet, n_rows: int) -> DataFrame:
+    return train.rows.where(f"{uniform_draw('key', _THRESHOLD_SEED)} < {literal(n_rows / train.n_rows)}")
+
+
 def _thresholds(train: TrainingSet) -> list[np.ndarray]:
-    rows = train.rows.where(f"{uniform_draw('key', _THRESHOLD_SEED)} < {literal(_THRESHOLD_ROWS / train.n_rows)}")
+    rows = _sample(train, _THRESHOLD_ROWS)
     counted = rows.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature", "value").count()
     table = counted.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")])
     features, values, counts = (column.to_numpy() for column in table.columns)
@@ -78,6 +95,11 @@ def _midpoints(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return middles[np.unique(np.abs(counts.cumsum()[:-1] - quantiles[:, None]).argmin(axis=1))]
 
 
+def _binned(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
+    drawn = rows.selectExpr("xxhash64(key) AS draw", "label", "features")
+    return drawn.mapInArrow(partial(_bin, thresholds), "draw bigint, label double, bins binary")
+
+
 def _bin(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = feature_matrix(batch["features"])
