@@ -36,10 +36,12 @@ def solve_ridge(train: TrainingSet, alpha: float, fit_intercept: bool) -> tuple[
     widest = int(np.argmax(levels))
     # The columns of the small system: the other features, then the constant, then the label.
     starts = list(accumulate((0 if at == widest else n or 1 for at, n in enumerate([*levels, 0])), initial=0))
+    # The codes come from joins with their dictionaries, which every pass would otherwise repeat.
+    coded = checkpoint(train.rows.select("features", "label"))
     # Measuring numbers from one of the rows keeps the sums accurate when they lie far from zero.
-    first = train.rows.selectExpr("concat(features, array(0D, label))").first()[0]
+    first = coded.selectExpr("concat(features, array(0D, label))").first()[0]
     origin = np.where(np.array([*levels, 0, 0]) == 0, first, 0.0) * fit_intercept
-    rows = train.rows.selectExpr("concat(features, array(1D, label)) AS entries")
+    rows = coded.selectExpr("concat(features, array(1D, label)) AS entries")
     layout = (np.array(starts), np.array([*levels, 0, 0]), widest, origin)
 
     sums = spread(checkpoint(_sums_by_code(rows, *layout)), levels[widest], ["code"])

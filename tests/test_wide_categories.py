@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pricewright.models.base import TrainingSet
 from pricewright.models.fitted import FittedModel
 from pricewright.models.linear import CodedLinearModel, ElasticNet, Ridge
 from pricewright.models.preprocessing import PreprocessingOptions, prepare
 from pricewright.models.trees import DecisionTree
 from pricewright.queries.models import wide_category_price_model
 from tests import by_hand
-from tests.support import frame, load, to_pandas
+from tests.support import frame, load, to_pandas, training_set
 
 
 def listings(spark, n_values):
@@ -77,3 +78,22 @@ def test_effects_per_model_and_shop_match_the_exact_ridge_solution(spark, medium
     np.testing.assert_allclose(found.predicted_price, centred @ weights + y[trains].mean(), atol=0.1)
     assert spark.read.csv((output / "model" / "importances").path, header=True).count() == x.shape[1] > 1000
     assert output.read_document("report")["test_r2"] > 0.3
+
+
+def test_a_ridge_with_wide_blocks_is_exact_and_computes_its_rows_once(spark):
+    random = np.random.default_rng(3)
+    x = np.column_stack([random.normal(50, 1, 900), random.integers(-1, 400, 900), random.integers(-1, 30, 900)])
+    y = x @ [3, 0.1, -2] + random.normal(size=900)
+    rows, n_read = training_set(spark, x, y).rows, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    model = Ridge().fit(TrainingSet(rows.mapInArrow(counted, rows.schema), 3, 900, [0, 400, 30]))
+    dense = np.hstack([x[:, :1], x[:, 1:2] == np.arange(400), x[:, 2:] == np.arange(30)])
+    centred = dense - dense.mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred + np.eye(431), centred.T @ y)
+    np.testing.assert_allclose(model.coefficients, weights, atol=1e-8)
+    assert model.intercept == pytest.approx(y.mean() - dense.mean(axis=0) @ weights) and n_read.value == 900
