@@ -39,7 +39,7 @@ class TrainingSet:
         self.width = width
         self.levels = levels
         self.spark = rows.sparkSession
-        self._shuffle = lambda: self._lay_out(rows, self.n_rows)
+        self._shuffle = lambda: self.lay_out(rows, self.n_rows)
         self._shared: dict[Hashable, Any] = {} if n_rows is None else {"n_rows": n_rows}
         self._locks: dict[Hashable, threading.Lock] = {}
 
@@ -93,7 +93,7 @@ class TrainingSet:
             rows = self.rows.selectExpr("*", f"{apart} AS _apart")
             figures = {"key": "min(key)", "weight": "double(count(1))", "label": label}
             points = store(aggregate(rows, ["features", "_apart"], figures).drop("_apart"))
-            return replace(points, frame=self._lay_out(points.frame, points.n_rows))
+            return replace(points, frame=self.lay_out(points.frame, points.n_rows))
 
         return self.once(("points", apart), build)
 
@@ -107,7 +107,7 @@ class TrainingSet:
 
         return self.once(("subset", condition), build)
 
-    def _lay_out(self, df: DataFrame, n_rows: int) -> DataFrame:
+    def lay_out(self, df: DataFrame, n_rows: int) -> DataFrame:
         """Checkpoint rows in the hash order of their keys, so that seeded learners repeat."""
         n_partitions = max(1, math.isqrt(n_rows // _FEWEST_ROWS), math.ceil(n_rows * (self.width + 2) / _MOST_VALUES))
         draw = F.xxhash64("key")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.aggregates import mean
 from pricewright.functions.sql import literal
 from pricewright.models.base import TrainingSet
-from pricewright.models.batches import feature_matrix
+from pricewright.models.batches import feature_matrix, map_features
+from pricewright.operators.frames import aggregate
 from pricewright.operators.splitting import uniform_draw
-from pricewright.runtime import checkpoint
+from pricewright.runtime import checkpoint, store
 
 N_CODES = 64
 # As in MLlib, thresholds lie at the 32-quantiles of about 10,000 rows. Splits are chosen among them on all rows.
 _N_BINS = 32
 _THRESHOLD_ROWS = 10_000
+_CELL_THRESHOLD_ROWS = 50_000
 _THRESHOLD_SEED = 7_919
 # A task holds one shard, and works through it in blocks that suit the processor's cache.
 _SHARD_BYTES = 96 << 20
@@ -54,7 +57,7 @@ def binned_rows(train: TrainingSet, by_label: bool) -> BinnedRows:
     """Bin and checkpoint all rows, in a layout that depends on them alone. With `by_label` a cell has one label."""
 
     def build() -> BinnedRows:
-        thresholds = _thresholds(train)
+        thresholds = _thresholds(train, _THRESHOLD_ROWS, _midpoints)
         n_shards = math.ceil(train.n_rows * (train.width + _ROW_OVERHEAD_BYTES) / _SHARD_BYTES)
         shards = _binned(train.rows, thresholds).repartition(n_shards, _shard_key(train, thresholds, n_shards))
         blocks = shards.mapInArrow(partial(_pack, by_label), "block binary")
@@ -63,6 +66,38 @@ def binned_rows(train: TrainingSet, by_label: bool) -> BinnedRows:
     return train.once(("binned", by_label), build)
 
 
+def weighted_cells(train: TrainingSet, by_label: bool) -> tuple[DataFrame, list[list[float]]]:
+    """One row per cell with its rows' `weight` and mean label, and the thresholds. Its features are `bin_numbers`.
+
+    Boosted trees predict the same for all rows of a cell, so their hundreds of passes need read nothing else.
+    With `by_label` a cell has one label.
+    """
+
+    def as_numbers(bins: pa.Array) -> pa.Array:
+        numbers = _bin_columns(bins).T + 1.0
+        return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, numbers.shape[1]), numbers.ravel())
+
+    def build() -> tuple[DataFrame, list[list[float]]]:
+        thresholds = _thresholds(train, _CELL_THRESHOLD_ROWS, _equal_steps)
+        rows = _binned(train.rows, thresholds).selectExpr("*", f"{'label' if by_label else 0} AS _apart")
+        figures = {"key": "min(draw)", "weight": "double(count(1))", "label": mean("label")}
+        cells = store(aggregate(rows, ["bins", "_apart"], figures))
+        features = F.arrow_udf(as_numbers, "array<double>")("bins").alias("features")
+        laid_out = train.lay_out(cells.frame, cells.n_rows).select(*figures, features)
+        return checkpoint(laid_out), [cuts.tolist() for cuts in thresholds]
+
+    return train.once(("cells", by_label), build)
+
+
+def bin_numbers(thresholds: Sequence[Sequence[float]]) -> Column:
+    """The bin of each of a row's `features`. Bins count from 1, because MLlib's sampling can overlook zeros."""
+
+    def number(matrix: np.ndarray) -> np.ndarray:
+        return np.column_stack(list(map(np.searchsorted, thresholds, matrix.T))) + 1.0
+
+    return map_features(number, several=True, chunk_rows=_BLOCK_ROWS)
+
+
 def _shard_key(train: TrainingSet, thresholds: Sequence[np.ndarray], n_shards: int) -> Column:
     """Keep a cell's rows together, so that a pass routes it once. Those of a large cell are dealt over all shards."""
     if n_shards == 1:
@@ -77,13 +112,13 @@ def _sample(train: TrainingSet, n_rows: int) -> DataFrame:
     return train.rows.where(f"{uniform_draw('key', _THRESHOLD_SEED)} < {literal(n_rows / train.n_rows)}")
 
 
-def _thresholds(train: TrainingSet) -> list[np.ndarray]:
-    rows = _sample(train, _THRESHOLD_ROWS)
+def _thresholds(train: TrainingSet, n_rows: int, choose: Callable[..., np.ndarray]) -> list[np.ndarray]:
+    rows = _sample(train, n_rows)
     counted = rows.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature", "value").count()
     table = counted.toArrow().sort_by([("feature", "ascending"), ("value", "ascending")])
     features, values, counts = (column.to_numpy() for column in table.columns)
     starts = np.searchsorted(features, np.arange(1, train.width))
-    return list(map(_midpoints, np.split(values, starts), np.split(counts, starts)))
+    return list(map(choose, np.split(values, starts), np.split(counts, starts)))
 
 
 def _midpoints(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -95,6 +130,17 @@ def _midpoints(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return middles[np.unique(np.abs(counts.cumsum()[:-1] - quantiles[:, None]).argmin(axis=1))]
 
 
+def _equal_steps(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Like `_midpoints`, but a quantile whose nearest gap is taken gets the next one, as in MLlib's trees."""
+    middles = values[:-1] / 2 + values[1:] / 2
+    if len(values) <= _N_BINS:
+        return middles
+    steps, centres = np.arange(1, _N_BINS), (counts.cumsum() - counts / 2)[1:]
+    nearest = np.searchsorted(centres, steps * counts.sum() / _N_BINS, "right")
+    gaps = np.maximum.accumulate(nearest - steps) + steps
+    return middles[gaps[gaps < len(middles)]]
+
+
 def _binned(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
     drawn = rows.selectExpr("xxhash64(key) AS draw", "label", "features")
     return drawn.mapInArrow(partial(_bin, thresholds), "draw bigint, label double, bins binary")

@@ -19,7 +19,7 @@ from pricewright.functions.sql import doubles, literal, total
 from pricewright.models.bagging import Growth, grow_trees
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.batches import map_features
-from pricewright.models.binned import binned_rows
+from pricewright.models.binned import bin_numbers, binned_rows, weighted_cells
 from pricewright.models.nodes import Tree
 from pricewright.models.pruning import Node
 from pricewright.runtime import map_concurrently
@@ -27,6 +27,8 @@ from pricewright.sources.folders import Folder
 
 # MLlib's depth limit, which stands in for "no limit".
 DEEPEST = 30
+# More than a cell's features have, so that MLlib keeps every bin apart.
+CELL_BINS = 256
 # Forests are saved and loaded in parts of this many trees, side by side.
 _TREES_PER_PART = 25
 _ROUTED_ROWS = 4096
@@ -61,10 +63,11 @@ def tree_settings(part: int, max_depth: int | None, seed: int) -> dict[str, Any]
 
 @dataclass(frozen=True)
 class TreeEnsemble(Predictor):
-    """The weighted mean of the predictions of MLlib tree models."""
+    """The weighted mean of the predictions of MLlib tree models, which read bin numbers if there are `thresholds`."""
 
     parts: Sequence[Model]
     shares: Sequence[float] = (1.0,)
+    thresholds: Sequence[Sequence[float]] = ()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         mean = total([f"_part{i} * {literal(share)}" for i, share in enumerate(self.shares)])
@@ -78,7 +81,8 @@ class TreeEnsemble(Predictor):
     def save(self, folder: Folder) -> None:
         numbers = range(len(self.parts))
         map_concurrently(folder.spark, lambda i: self.parts[i].save((folder / f"part{i}").path), numbers)
-        folder.write_document("parts", {"classes": [type(p).__name__ for p in self.parts], "shares": self.shares})
+        classes = [type(part).__name__ for part in self.parts]
+        folder.write_document("parts", {"classes": classes, "shares": self.shares, "thresholds": self.thresholds})
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
@@ -87,10 +91,12 @@ class TreeEnsemble(Predictor):
         def load_part(number: int) -> Model:
             return _MODEL_CLASSES[saved["classes"][number]].load((folder / f"part{number}").path)
 
-        return cls(map_concurrently(folder.spark, load_part, range(len(saved["classes"]))), saved["shares"])
+        parts = map_concurrently(folder.spark, load_part, range(len(saved["classes"])))
+        return cls(parts, saved["shares"], saved.get("thresholds", ()))
 
     def _with_part_outputs(self, rows: DataFrame) -> DataFrame:
-        rows = with_vectors(rows)
+        features = bin_numbers(self.thresholds) if self.thresholds else "features"
+        rows = rows.withColumn("_vector", array_to_vector(features))
         for part in self.parts:
             rows = part.transform(rows)
         return rows
@@ -151,7 +157,7 @@ class DecisionTree(Estimator):
         return self._cut_back(*self._grow(train, self.max_depth), train.width)
 
     def _grow(self, train: TrainingSet, depth: int | None) -> tuple[Model, Node]:
-        rows, leaves = _learner_input(train, self.min_samples_leaf)
+        rows, leaves = with_vectors(train.points().frame), _weighted_leaves(train, self.min_samples_leaf)
         # Only MLlib's forests can draw features, so this is a forest of one tree without resampling.
         model = regression.RandomForestRegressor(
             **tree_settings(0, depth, self.seed) | leaves | {"predictionCol": "", "leafCol": "_leaf"},
@@ -296,7 +302,11 @@ class GradientBoosting(Estimator):
     seed: int = 42
 
     def _fit(self, train: TrainingSet) -> TreeEnsemble:
-        rows, leaves = _learner_input(train, self.min_samples_leaf, draws_rows=self.subsample < 1)
+        if self.subsample < 1:
+            rows, thresholds, leaves = train.shuffled, (), {"minInstancesPerNode": self.min_samples_leaf}
+        else:
+            rows, thresholds = weighted_cells(train, by_label=False)
+            leaves = _weighted_leaves(train, self.min_samples_leaf) | {"maxBins": CELL_BINS}
         learner = regression.GBTRegressor(
             **tree_settings(0, self.max_depth, self.seed),
             **leaves,
@@ -306,7 +316,7 @@ class GradientBoosting(Estimator):
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.max_features),
         )
-        return TreeEnsemble([learner.fit(rows)])
+        return TreeEnsemble([learner.fit(with_vectors(rows))], thresholds=thresholds)
 
 
 @dataclass(frozen=True)
@@ -354,11 +364,7 @@ def _leaf_number() -> Column:
     return vector_to_array("_leaf")[0].cast("int")
 
 
-def _learner_input(
-    train: TrainingSet, min_samples_leaf: int, draws_rows: bool = False
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Weighted points, or single rows for a learner that draws them, and the settings that size a leaf in rows."""
-    if draws_rows:
-        return with_vectors(train.shuffled), {"minInstancesPerNode": min_samples_leaf}
+def _weighted_leaves(train: TrainingSet, min_samples_leaf: int) -> dict[str, Any]:
+    """The settings that size a leaf in rows, for a learner that reads them merged and weighted."""
     share = min((min_samples_leaf - 0.5) / train.n_rows, math.nextafter(0.5, 0))
-    return with_vectors(train.points().frame), {"weightCol": "weight", "minWeightFractionPerNode": share}
+    return {"weightCol": "weight", "minWeightFractionPerNode": share}
