@@ -7,60 +7,71 @@ That adds `min_samples_split`, which MLlib lacks, and lets a search grow one tre
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
+import numpy as np
+
+from pricewright.models.nodes import Tree
+
 # A tree's description lists its nodes depth first, and is MLlib's only export that needs no file.
 SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
-@dataclass(frozen=True)
-class Node:
-    """The training rows under a node: their number and mean label, and over how many grown leaves they lie."""
+@dataclass(frozen=True, eq=False)
+class GrownTree:
+    """Nodes depth first, each with its training rows' number and mean label, and the number of leaves under it."""
 
-    n_rows: float
-    mean: float
-    n_leaves: int = 1
-    feature: int | None = None
-    children: tuple[Node, ...] = ()
+    width: int
+    level: np.ndarray
+    parent: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    n_rows: np.ndarray
+    mean: np.ndarray
+    n_leaves: np.ndarray
 
     @classmethod
-    def read(cls, description: str, leaf_rows: Mapping[int, float]) -> Node:
-        """The root of a described tree, given the rows in each leaf as MLlib numbers them."""
-        nodes, leaves = iter(SPLIT_OR_LEAF.findall(description)), count()
+    def read(cls, description: str, width: int, leaf_rows: Mapping[int, float]) -> GrownTree:
+        """A described tree, given the rows in each leaf as MLlib numbers them."""
+        described, leaves, nodes = iter(SPLIT_OR_LEAF.findall(description)), count(), []
 
-        def subtree() -> Node:
-            feature, _, value = next(nodes)
+        def subtree(level: int, parent: int) -> list[float]:
+            (feature, threshold, value), own = next(described), len(nodes)
+            nodes.append([level, parent, int(feature or 0), float(threshold or "inf")])
             if value:
-                return cls(leaf_rows.get(next(leaves), 0.0), float(value))
-            left, right = subtree(), subtree()
-            n_rows = left.n_rows + right.n_rows
-            mean = left.mean + (right.mean - left.mean) * right.n_rows / n_rows
-            return cls(n_rows, mean, left.n_leaves + right.n_leaves, int(feature), (left, right))
-
-        return subtree()
-
-    def pruned(self, depth: int, min_split: int) -> Node:
-        """Without the splits below `depth` and those of fewer than `min_split` rows."""
-        kept = self.children if depth and self.n_rows >= min_split else ()
-        return replace(self, children=tuple(child.pruned(depth - 1, min_split) for child in kept))
+                nodes[own] += [leaf_rows.get(next(leaves), 0.0), float(value), 1]
+            else:
+                n_left, left, left_leaves = subtree(level + 1, own)
+                n_right, right, right_leaves = subtree(level + 1, own)
+                n_rows = n_left + n_right
+                nodes[own] += [n_rows, left + (right - left) * n_right / (n_rows or 1), left_leaves + right_leaves]
+            return nodes[own][-3:]
 
-    def leaf_values(self) -> list[float]:
-        """What is now predicted for each leaf of the grown tree."""
-        return [node.mean for node in self._walk() if not node.children for _ in range(node.n_leaves)]
+        subtree(0, 0)
+        return cls(width, *map(np.array, zip(*nodes)))
 
-    def gains(self, width: int) -> list[float]:
-        """Each feature's share of the squared error that the splits remove."""
-        gains = [0.0] * width
-        for node in self._walk():
-            for child in node.children:
-                gains[node.feature] += child.n_rows * (child.mean - node.mean) ** 2
-        whole = sum(gains) or 1.0
-        return [gain / whole for gain in gains]
+    def with_leaf_values(self, values: Sequence[float]) -> GrownTree:
+        """The same splits with other predictions in the leaves."""
+        mean = self.mean.copy()
+        mean[self.n_leaves == 1] = values
+        return replace(self, mean=mean)
 
-    def _walk(self) -> Iterator[Node]:
-        pending = [self]
-        while pending:
-            yield (node := pending.pop())
-            pending += reversed(node.children)
+    def pruned(self, depth: int, min_split: int) -> tuple[Tree, np.ndarray]:
+        """The tree without the splits below `depth` or of fewer than `min_split` rows, and its value per grown leaf."""
+        # Levels rise and rows dwindle along a path, so every split above a kept one is kept too.
+        splits = (self.n_leaves > 1) & (self.level < depth) & (self.n_rows >= min_split)
+        reached = splits[self.parent] | (self.level == 0)
+        gain = np.bincount(self.parent, self.n_rows * np.square(self.mean - self.mean[self.parent]), len(splits))
+        kept = np.flatnonzero(reached)[np.argsort(self.level[reached], kind="stable")]
+        tree = Tree(
+            self.width,
+            self.level[kept],
+            self.feature[kept],
+            np.where(splits, self.threshold, np.inf)[kept],
+            np.where(splits[kept], 2 * splits[kept].cumsum() - 1, np.arange(len(kept))),
+            np.where(splits, gain, 0.0)[kept],
+            self.mean[kept, None],
+        )
+        return tree, np.repeat(self.mean, self.n_leaves * (reached & ~splits))

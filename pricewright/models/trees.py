@@ -15,13 +15,13 @@ from pyspark.ml import Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 
-from pricewright.functions.sql import doubles, literal, total
+from pricewright.functions.sql import literal, total
 from pricewright.models.bagging import Growth, grow_trees
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.batches import map_features
 from pricewright.models.binned import bin_numbers, binned_rows, weighted_cells
 from pricewright.models.nodes import Tree
-from pricewright.models.pruning import Node
+from pricewright.models.pruning import GrownTree
 from pricewright.runtime import map_concurrently
 from pricewright.sources.folders import Folder
 
@@ -102,17 +102,22 @@ class TreeEnsemble(Predictor):
         return rows
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PrunedTree(Predictor):
-    """An MLlib tree that finds a row's leaf, and what the tree predicts there once it is cut back."""
+    """An MLlib tree, the `tree` that is left once it is cut back, and what that predicts for each grown leaf.
+
+    Only the nodes that are left travel to the tasks, so the many cuts of a large tree are cheap to score.
+    """
 
     grown: Model
-    values: Sequence[float]
+    tree: Tree
+    values: np.ndarray
     gains: Sequence[float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        in_leaves = self.grown.transform(with_vectors(rows)).withColumn("_leaf", _leaf_number())
-        return in_leaves.selectExpr(*rows.columns, f"{doubles(self.values)}[_leaf] AS prediction")
+        tree = self.tree
+        values = map_features(lambda matrix: tree.value.take(tree.leaves(matrix)), chunk_rows=_ROUTED_ROWS)
+        return rows.withColumn("prediction", values)
 
     def importances(self) -> list[float]:
         """Each feature's share of the error reduction of the splits."""
@@ -120,12 +125,14 @@ class PrunedTree(Predictor):
 
     def save(self, folder: Folder) -> None:
         self.grown.save((folder / "grown").path)
-        folder.write_document("leaves", {"values": self.values, "gains": self.gains})
+        folder.write_document("leaves", {"values": self.values.tolist(), "gains": self.gains})
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
         grown = regression.RandomForestRegressionModel.load((folder / "grown").path)
-        return cls(grown, **folder.read_document("leaves"))
+        saved = folder.read_document("leaves")
+        nodes = GrownTree.read(grown.toDebugString, grown.numFeatures, {}).with_leaf_values(saved["values"])
+        return cls(grown, *nodes.pruned(DEEPEST, 0), saved["gains"])
 
 
 @dataclass(frozen=True)
@@ -147,16 +154,16 @@ class DecisionTree(Estimator):
         for tree in estimators:
             depths[tree._unpruned] = max(depths.get(tree._unpruned, 0), _depth(tree.max_depth))
         grown = dict(zip(depths, map_concurrently(train.spark, lambda tree: tree._grow(train, depths[tree]), depths)))
-        return [tree._cut_back(*grown[tree._unpruned], train.width) for tree in estimators]
+        return [tree._cut_back(*grown[tree._unpruned]) for tree in estimators]
 
     @property
     def _unpruned(self) -> Self:
         return replace(self, max_depth=None, min_samples_split=2)
 
     def _fit(self, train: TrainingSet) -> PrunedTree:
-        return self._cut_back(*self._grow(train, self.max_depth), train.width)
+        return self._cut_back(*self._grow(train, self.max_depth))
 
-    def _grow(self, train: TrainingSet, depth: int | None) -> tuple[Model, Node]:
+    def _grow(self, train: TrainingSet, depth: int | None) -> tuple[Model, GrownTree]:
         rows, leaves = with_vectors(train.points().frame), _weighted_leaves(train, self.min_samples_leaf)
         # Only MLlib's forests can draw features, so this is a forest of one tree without resampling.
         model = regression.RandomForestRegressor(
@@ -166,11 +173,11 @@ class DecisionTree(Estimator):
             featureSubsetStrategy=str(self.max_features),
         ).fit(rows)
         leaf_rows = model.transform(rows).groupBy(_leaf_number()).sum("weight")
-        return model, Node.read(model.toDebugString, dict(leaf_rows.collect()))
+        return model, GrownTree.read(model.toDebugString, train.width, dict(leaf_rows.collect()))
 
-    def _cut_back(self, grown: Model, root: Node, width: int) -> PrunedTree:
-        root = root.pruned(_depth(self.max_depth), self.min_samples_split)
-        return PrunedTree(grown, root.leaf_values(), root.gains(width))
+    def _cut_back(self, grown: Model, nodes: GrownTree) -> PrunedTree:
+        tree, values = nodes.pruned(_depth(self.max_depth), self.min_samples_split)
+        return PrunedTree(grown, tree, values, tree.featureImportances.toArray().tolist())
 
 
 @dataclass(frozen=True)

@@ -126,6 +126,20 @@ def test_a_tree_that_is_cut_back_equals_one_grown_to_those_limits(spark):
     np.testing.assert_allclose(cut.importances(), grown.grown.featureImportances.toArray())
 
 
+def test_a_cut_tree_scores_without_the_grown_one_and_loads_alike(spark, output, monkeypatch):
+    random = np.random.default_rng(9)
+    x = random.normal(size=(400, 3))
+    y = x @ [5, 3, 1] + random.normal(size=400)
+    train = training_set(spark, x, y)
+    cut, _ = DecisionTree.fit_all([DecisionTree(6, min_samples_split=19), DecisionTree(max_depth=None)], train)
+    cut.save(output)
+    monkeypatch.setattr(type(cut.grown), "transform", lambda *_: pytest.fail("the grown tree was sent to the tasks"))
+    found, loaded = (to_pandas(tree.transform(train.rows), "key") for tree in (cut, type(cut).load(output)))
+    np.testing.assert_array_equal(found.prediction, loaded.prediction)
+    np.testing.assert_allclose(found.prediction, found.groupby("prediction").label.transform("mean"))
+    assert 16 < found.prediction.nunique() < 64
+
+
 def test_a_node_with_too_few_rows_is_not_split_and_depths_are_not_clamped(spark):
     train = training_set(spark, np.repeat([[0.0], [1.0], [2.0]], [2, 2, 6], axis=0), np.repeat([0, 2, 50], [2, 2, 6]))
     trees = DecisionTree.fit_all([DecisionTree(min_samples_split=size) for size in (4, 5, 11)], train)
