@@ -15,20 +15,24 @@ from pricewright.operators.ranking import running_totals
 from pricewright.runtime import store
 
 
-def classification_metrics(scored: DataFrame, groups: Sequence[str], scores: Mapping[Any, str]) -> DataFrame:
+def classification_metrics(
+    scored: DataFrame, groups: Sequence[str], scores: Mapping[Any, str], n_rows: str = "1"
+) -> DataFrame:
     """Score rows of `label` and `prediction` per group: n_rows, accuracy, f1, roc_aucs and roc_auc.
 
     `scores` gives, for each class value, the expression of a row's score for it. `f1` weights the
     classes by their rows. `roc_aucs` lists each class's area against the rest in the order of `scores`,
-    null where one side is empty, and `roc_auc` is their plain mean.
+    null where one side is empty, and `roc_auc` is their plain mean. A row counts as often as the expression
+    `n_rows` says.
     """
-    metrics = attach(_agreement(scored, groups), store(_roc_areas(scored, groups, scores)), groups)
+    metrics = attach(_agreement(scored, groups, n_rows), store(_roc_areas(scored, groups, scores, n_rows)), groups)
     areas = [f"roc_aucs[{number}]" for number in range(len(scores))]
     return metrics.selectExpr("*", f"{total(areas)} / {len(areas)} AS roc_auc")
 
 
-def _agreement(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    roles = [("label", "1", "0", "int(label = prediction)"), ("prediction", "0", "1", "0")]
+def _agreement(scored: DataFrame, groups: Sequence[str], n_rows: str) -> DataFrame:
+    n = f"bigint({n_rows})"
+    roles = [("label", n, "0L", f"{n} * int(label = prediction)"), ("prediction", "0L", n, "0L")]
     tallies = scored.selectExpr(*quoted(groups), stacked(roles, ["class", "actual", "guessed", "hits"]))
     classes = aggregate(tallies, [*groups, "class"], {name: f"sum({name})" for name in ("actual", "guessed", "hits")})
     metrics = {
@@ -39,14 +43,14 @@ def _agreement(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return aggregate(classes, groups, metrics)
 
 
-def _roc_areas(scored: DataFrame, groups: Sequence[str], scores: Mapping[Any, str]) -> DataFrame:
+def _roc_areas(scored: DataFrame, groups: Sequence[str], scores: Mapping[Any, str], n_rows: str) -> DataFrame:
     """The chance that a class member outscores a non-member, from running counts per distinct score."""
     cells = [
         (str(number), finite(score), f"label = {literal(value)}")
         for number, (value, score) in enumerate(scores.items())
     ]
-    rows = scored.selectExpr(*quoted(groups), stacked(cells, ["class", "score", "member"]))
-    curves, sides = [*groups, "class"], {"members": "count_if(member)", "others": "count_if(NOT member)"}
+    rows = scored.selectExpr(*quoted(groups), f"{n_rows} AS _n", stacked(cells, ["class", "score", "member"]))
+    curves, sides = [*groups, "class"], {"members": "sum(IF(member, _n, 0))", "others": "sum(IF(NOT member, _n, 0))"}
     counts = store(aggregate(rows.where("score IS NOT NULL"), [*curves, "score"], sides))
     area = "try_divide(sum(members * (others_before + others / 2)), double(sum(members)) * sum(others))"
     areas = aggregate(running_totals(counts, curves, ["score"], ["others"]), curves, {"area": area})

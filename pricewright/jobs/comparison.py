@@ -15,7 +15,8 @@ from pricewright.models.catalog import REGRESSORS, pick
 from pricewright.models.fitted import FittedModel
 from pricewright.models.linear import ElasticNet, Lasso, LeastSquares
 from pricewright.models.preprocessing import Dataset
-from pricewright.runtime import JOB_ERRORS, checkpoint, describe_error, map_concurrently, small_frame
+from pricewright.operators.frames import aggregate
+from pricewright.runtime import JOB_ERRORS, checkpoint, describe_error, map_concurrently, small_frame, spread, store
 from pricewright.sources.folders import Folder, safe_name
 
 LEADERBOARD: Mapping[str, Estimator] = {
@@ -42,13 +43,16 @@ class Outcome:
         return as_loss(metric, self.scores.get(f"test_{metric}"))
 
 
-def split_scores(scored: DataFrame, classes: Sequence[str] | None = None) -> dict[str, float | None]:
-    """`n_train`, `n_test` and every metric as `train_<metric>` and `test_<metric>`."""
+def split_scores(scored: DataFrame, classes: Sequence[str] | None = None, copies: str = "1") -> dict[str, float | None]:
+    """`n_train`, `n_test` and every metric as `train_<metric>` and `test_<metric>`.
+
+    With `classes`, a row counts as often as the expression `copies` says.
+    """
     if classes:
         # With two classes both curves have the same area, so one is enough.
         curves = [1] if len(classes) == 2 else range(len(classes))
         chances = {number: f"get(probabilities, {number})" for number in curves}
-        metrics = classification_metrics(checkpoint(scored.drop("key", "features")), ["split"], chances)
+        metrics = classification_metrics(checkpoint(scored.drop("key", "features")), ["split"], chances, copies)
     else:
         metrics = regression_metrics(scored, ["split"])
     scores = {"n_train": 0, "n_test": 0}
@@ -70,17 +74,22 @@ def compare_models(
     With `predictions`, each model's labels, predictions and residuals are written there. With
     `keep_going`, a model that fails gets an outcome with its error instead of raising it.
     """
+    rows, copies = dataset.rows, "1"
+    if classes and not predictions:
+        # Rows of equal features and class score alike, so every classifier predicts and ranks them once.
+        merged = store(aggregate(rows, ["split", "label", "features"], {"key": "min(key)", "copies": "count(1)"}))
+        rows, copies = spread(merged.frame, merged.n_rows, ["key"]), "copies"
 
     def train(name: str) -> Outcome:
         started = time.perf_counter()
         predictor = estimators[name].fit(dataset.train)
         seconds = time.perf_counter() - started
-        scored = predictor.transform(dataset.rows)
+        scored = predictor.transform(rows)
         if predictions:
-            rows = scored.selectExpr("key", "split", "label", "prediction", f"{RESIDUAL} AS residual")
-            scored = predictions.write_table(safe_name(name), rows)
+            pairs = scored.selectExpr("key", "split", "label", "prediction", f"{RESIDUAL} AS residual")
+            scored = predictions.write_table(safe_name(name), pairs)
         model = FittedModel(dataset.preprocessor, predictor, classes)
-        return Outcome(name, model, split_scores(scored, classes), seconds)
+        return Outcome(name, model, split_scores(scored, classes, copies), seconds)
 
     def attempt(name: str) -> Outcome:
         try:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pricewright.functions.columns import as_category
 from pricewright.functions.sql import array, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
+from pricewright.models.binned import weighted_cells
 from pricewright.models.linear import LinearModel
-from pricewright.models.trees import Forest, RandomForest, TreeEnsemble, tree_settings, with_vectors
+from pricewright.models.trees import CELL_BINS, Forest, RandomForest, TreeEnsemble, tree_settings, with_vectors
 from pricewright.runtime import map_concurrently
 
 
@@ -125,7 +126,7 @@ class RandomForestClassifier(RandomForest):
 
 @dataclass(frozen=True)
 class GradientBoostingClassifier(Estimator):
-    """Boosted trees that tell each class from the rest, trained side by side on the distinct rows."""
+    """Boosted trees that tell each class from the rest, trained side by side on the rows' weighted cells."""
 
     n_estimators: int = 100
     max_depth: int | None = 3
@@ -134,19 +135,21 @@ class GradientBoostingClassifier(Estimator):
 
     def _fit(self, train: TrainingSet) -> OneAgainstRest:
         n_classes = _count_classes(train)
-        points = with_vectors(train.points(apart="label").frame)
+        cells, thresholds = weighted_cells(train, by_label=True)
 
         def boost(number: int) -> Model:
             learner = classification.GBTClassifier(
                 **tree_settings(number, self.max_depth, self.seed),
                 weightCol="weight",
+                maxBins=CELL_BINS,
                 maxIter=self.n_estimators,
                 stepSize=self.learning_rate,
             )
-            against_rest = points.selectExpr("_vector", "weight", f"double(label = {number}) AS label")
+            against_rest = with_vectors(cells).selectExpr("_vector", "weight", f"double(label = {number}) AS label")
             return learner.setProbabilityCol(f"_chance{number}").setRawPredictionCol("").fit(against_rest)
 
-        return OneAgainstRest(map_concurrently(train.spark, boost, range(n_classes)), [1 / n_classes] * n_classes)
+        parts = map_concurrently(train.spark, boost, range(n_classes))
+        return OneAgainstRest(parts, [1 / n_classes] * n_classes, thresholds)
 
 
 def _count_classes(train: TrainingSet) -> int:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
+from pricewright.jobs.comparison import compare_models, split_scores
+from pricewright.models.classifiers import GradientBoostingClassifier, OneAgainstRest
+from pricewright.models.preprocessing import prepare
 from pricewright.models.trees import GradientBoosting, with_vectors
 from tests.support import to_pandas, training_set
 
@@ -31,3 +36,26 @@ def test_boosting_reads_one_row_per_cell_and_learns_the_same(spark, monkeypatch)
     found = GradientBoosting(n_estimators=4, min_samples_leaf=150).fit(train).transform(train.rows)
     np.testing.assert_allclose(to_pandas(found, "key").prediction, to_pandas(expected, "key").prediction)
     assert len(sizes) == 1 and sizes[0] <= 32 * 32
+
+
+def test_a_boosted_classifier_reads_one_row_per_cell_and_class_and_learns_the_same(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    x = distinct_features(random)
+    train = training_set(spark, x, (x.sum(axis=1) > random.normal(size=len(x))).astype(float))
+    rows = with_vectors(train.rows)
+    expected = GBTClassifier(featuresCol="_vector", maxIter=3, maxDepth=3).fit(rows).transform(rows).orderBy("key")
+    sizes = rows_read_by(GBTClassifier, monkeypatch)
+    found = to_pandas(GradientBoostingClassifier(n_estimators=3).fit(train).transform(train.rows), "key")
+    np.testing.assert_allclose(np.stack(found.probabilities), [row.probability.toArray() for row in expected.collect()])
+    assert len(sizes) == 2 and max(sizes) <= 2 * 32 * 32
+
+
+def test_a_classifier_scores_equal_rows_once_and_counts_them_all(any_size, monkeypatch):
+    rows = any_size.range(900).selectExpr("id", "id % 7 AS x", "(id % 7 DIV 3 + int(id % 11 < 3)) % 3 AS y")
+    dataset, classes = prepare(rows, "id", "y", ["x"], is_test="id % 5 = 0"), ["a", "b", "c"]
+    sizes, transform = [], OneAgainstRest.transform
+    monkeypatch.setattr(OneAgainstRest, "transform", lambda self, df: sizes.append(df.count()) or transform(self, df))
+    (outcome,) = compare_models(dataset, {"boosted": GradientBoostingClassifier(n_estimators=1)}, classes)
+    expected = split_scores(transform(outcome.model.predictor, dataset.rows), classes)
+    assert outcome.scores == {name: pytest.approx(score, rel=1e-12) for name, score in expected.items()}
+    assert sizes == [2 * 7 * 2] and (outcome.scores["n_train"], outcome.scores["n_test"]) == (720, 180)
