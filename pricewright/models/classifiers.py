@@ -15,7 +15,7 @@ from pricewright.functions.sql import array, literal, total
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.binned import weighted_cells
 from pricewright.models.linear import LinearModel
-from pricewright.models.trees import CELL_BINS, Forest, RandomForest, TreeEnsemble, tree_settings, with_vectors
+from pricewright.models.trees import Forest, RandomForest, TreeEnsemble, bin_settings, tree_settings, with_vectors
 from pricewright.runtime import map_concurrently
 
 
@@ -141,7 +141,7 @@ class GradientBoostingClassifier(Estimator):
             learner = classification.GBTClassifier(
                 **tree_settings(number, self.max_depth, self.seed),
                 weightCol="weight",
-                maxBins=CELL_BINS,
+                **bin_settings(thresholds),
                 maxIter=self.n_estimators,
                 stepSize=self.learning_rate,
             )

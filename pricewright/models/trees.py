@@ -28,7 +28,7 @@ from pricewright.sources.folders import Folder
 # MLlib's depth limit, which stands in for "no limit".
 DEEPEST = 30
 # More than a cell's features have, so that MLlib keeps every bin apart.
-CELL_BINS = 256
+_CELL_BINS = 256
 # Forests are saved and loaded in parts of this many trees, side by side.
 _TREES_PER_PART = 25
 _ROUTED_ROWS = 4096
@@ -61,6 +61,11 @@ def tree_settings(part: int, max_depth: int | None, seed: int) -> dict[str, Any]
     }
 
 
+def bin_settings(thresholds: Sequence[Sequence[float]]) -> dict[str, Any]:
+    """What an MLlib tree learner is given if its features are already binned by `thresholds`."""
+    return {"maxBins": _CELL_BINS} if thresholds else {}
+
+
 @dataclass(frozen=True)
 class TreeEnsemble(Predictor):
     """The weighted mean of the predictions of MLlib tree models, which read bin numbers if there are `thresholds`."""
@@ -313,7 +318,7 @@ class GradientBoosting(Estimator):
             rows, thresholds, leaves = train.shuffled, (), {"minInstancesPerNode": self.min_samples_leaf}
         else:
             rows, thresholds = weighted_cells(train, by_label=False)
-            leaves = _weighted_leaves(train, self.min_samples_leaf) | {"maxBins": CELL_BINS}
+            leaves = _weighted_leaves(train, self.min_samples_leaf) | bin_settings(thresholds)
         learner = regression.GBTRegressor(
             **tree_settings(0, self.max_depth, self.seed),
             **leaves,

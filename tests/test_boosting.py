@@ -8,12 +8,19 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
 from pricewright.jobs.comparison import compare_models, split_scores
+from pricewright.models import binned
 from pricewright.models.classifiers import GradientBoostingClassifier, OneAgainstRest
 from pricewright.models.preprocessing import prepare
 from pricewright.models.trees import GradientBoosting, with_vectors
 from tests.support import to_pandas, training_set
 
 
+@pytest.fixture(autouse=True)
+def always_merged(monkeypatch):
+    """Small inputs take the path meant for large ones."""
+    monkeypatch.setattr(binned, "_FEWEST_MERGED_ROWS", 0)
+
+
 def rows_read_by(learner, monkeypatch):
     """A list that gains the number of input rows of every further fit of an MLlib learner."""
     sizes, fit = [], learner.fit
