@@ -7,8 +7,10 @@ import pickle
 import numpy as np
 import pytest
 
-from pricewright.models import binned
-from tests.support import training_set
+from pricewright.evaluation.validation import CrossValidation
+from pricewright.models import bagging, binned
+from pricewright.models.trees import RandomForest
+from tests.support import to_pandas, training_set
 
 
 @pytest.fixture
@@ -17,6 +19,14 @@ def small_shards(monkeypatch):
     monkeypatch.setattr(binned, "_SHARD_BYTES", 34_000)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """A list that gains an entry with every pass of a forest over its rows."""
+    made, find_splits = [], bagging._find_splits
+    monkeypatch.setattr(bagging, "_find_splits", lambda rows, *more: made.append(rows) or find_splits(rows, *more))
+    return made
+
+
 def test_a_cell_is_stored_once_unless_it_would_crowd_its_shard(spark, small_shards):
     grid = np.indices((20, 20), float).reshape(2, -1).T
     x = np.vstack([np.tile(grid, (5, 1)), np.zeros((2000, 2))])
@@ -25,3 +35,15 @@ def test_a_cell_is_stored_once_unless_it_would_crowd_its_shard(spark, small_shar
     assert sorted(label for block in blocks for label in block["labels"]) == list(range(4000))
     assert len(blocks) == 4 and max(len(block["labels"]) for block in blocks) < 1250
     assert sum(len(block["starts"]) for block in blocks) == 399 + 4
+
+
+def test_a_grid_of_sizes_and_depths_grows_one_forest_per_fold(spark, passes):
+    random = np.random.default_rng(1)
+    x = random.integers(0, 6, (600, 2)).astype(float)
+    train = training_set(spark, x, x @ [5, 3] + random.normal(size=600))
+    grid = [RandomForest(size, depth) for size in (3, 6) for depth in (1, 2)]
+    smallest, *_ = CrossValidation(train, "key % 2").score(grid)
+    assert len(passes) == 2 * 2
+    alone = to_pandas(grid[0].fit(train.subset("key % 2 = 1")).transform(train.rows), "key")
+    errors = np.square(alone.label - alone.prediction).groupby(alone.index % 2).mean()
+    assert [smallest.folds[0].held_out, smallest.folds[0].fitted] == pytest.approx(errors.tolist())
