@@ -9,6 +9,7 @@ import pytest
 
 from pricewright.evaluation.validation import CrossValidation
 from pricewright.models import bagging, binned
+from pricewright.models.base import TrainingSet
 from pricewright.models.trees import RandomForest
 from tests.support import to_pandas, training_set
 
@@ -47,3 +48,14 @@ def test_a_grid_of_sizes_and_depths_grows_one_forest_per_fold(spark, passes):
     alone = to_pandas(grid[0].fit(train.subset("key % 2 = 1")).transform(train.rows), "key")
     errors = np.square(alone.label - alone.prediction).groupby(alone.index % 2).mean()
     assert [smallest.folds[0].held_out, smallest.folds[0].fitted] == pytest.approx(errors.tolist())
+
+
+def test_a_hundred_trees_take_one_pass_per_level_however_the_rows_arrive(spark, small_shards, passes):
+    random = np.random.default_rng(2)
+    x = random.integers(0, 2, (3000, 2)).astype(float)
+    rows = training_set(spark, x, x @ [100, 10] + random.normal(size=3000)).rows
+    forests = [RandomForest(max_depth=2).fit(TrainingSet(rows.repartition(n), 2)) for n in (1, 5)]
+    found, again = (to_pandas(forest.transform(rows), "key").prediction for forest in forests)
+    assert len(passes) == 2 * 2 and len({tree.value[0, 0] for tree in forests[0].trees}) == 100
+    np.testing.assert_array_equal(found, again)
+    np.testing.assert_allclose(found, x @ [100, 10], atol=0.2)
