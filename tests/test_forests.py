@@ -59,3 +59,14 @@ def test_a_hundred_trees_take_one_pass_per_level_however_the_rows_arrive(spark,
     assert len(passes) == 2 * 2 and len({tree.value[0, 0] for tree in forests[0].trees}) == 100
     np.testing.assert_array_equal(found, again)
     np.testing.assert_allclose(found, x @ [100, 10], atol=0.2)
+
+
+def test_a_one_hot_block_costs_a_pass_one_column_and_keeps_every_value_apart(spark, small_shards, passes):
+    kind, size = np.arange(1200) % 8, np.arange(1200) // 8 % 30
+    y = 10.0 * kind
+    train = training_set(spark, np.column_stack([np.eye(8)[kind], size]), y)
+    forest = RandomForest(n_estimators=2).fit(train)
+    np.testing.assert_allclose(to_pandas(forest.transform(train.rows), "key").prediction, y)
+    blocks = [pickle.loads(row.block) for row in passes[0].blocks.collect()]
+    assert [len(block["codes"]) for block in blocks] == [2, 2]
+    assert sum(len(block["starts"]) for block in blocks) == 8 * 30
