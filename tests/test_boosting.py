@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
-from pricewright.jobs.comparison import compare_models, split_scores
+from pricewright.jobs.comparison import compare_models, run_leaderboard, split_scores
 from pricewright.models import binned
 from pricewright.models.classifiers import GradientBoostingClassifier, OneAgainstRest
+from pricewright.models.fitted import FittedModel
 from pricewright.models.preprocessing import prepare
 from pricewright.models.trees import GradientBoosting, with_vectors
 from tests.support import to_pandas, training_set
@@ -66,3 +67,12 @@ def test_a_classifier_scores_equal_rows_once_and_counts_them_all(any_size, monke
     expected = split_scores(transform(outcome.model.predictor, dataset.rows), classes)
     assert outcome.scores == {name: pytest.approx(score, rel=1e-12) for name, score in expected.items()}
     assert sizes == [2 * 7 * 2] and (outcome.scores["n_train"], outcome.scores["n_test"]) == (720, 180)
+
+
+def test_the_leaderboard_boosts_on_cells_and_its_saved_winner_prices_raw_rows(spark, output, monkeypatch):
+    rows = spark.range(2000).selectExpr("id", "sqrt(id) AS x", "sin(x / 7) AS label")
+    dataset, sizes = prepare(rows, "id", "label", ["x"], is_test="id % 5 = 0"), rows_read_by(GBTRegressor, monkeypatch)
+    (result,) = run_leaderboard(dataset, output, ["gradient_boosting"]).collect()
+    test = to_pandas(FittedModel.load(output / "best_model").predict(rows.where("id % 5 = 0")), "id")
+    assert sizes == [32] and result.n_train == 1600 and result.test_r2 > 0.95
+    assert (test.label - test.prediction).abs().mean() == pytest.approx(result.test_mae)
