@@ -70,3 +70,15 @@ def test_a_one_hot_block_costs_a_pass_one_column_and_keeps_every_value_apart(spa
     blocks = [pickle.loads(row.block) for row in passes[0].blocks.collect()]
     assert [len(block["codes"]) for block in blocks] == [2, 2]
     assert sum(len(block["starts"]) for block in blocks) == 8 * 30
+
+
+def test_passes_read_no_rows_of_large_cells_and_grow_the_same_trees(spark, passes, monkeypatch):
+    random = np.random.default_rng(3)
+    x = np.vstack([random.integers(0, 2, (20_000, 2)), random.integers(2, 6, (25, 2))]).astype(float)
+    rows = training_set(spark, x, x @ [7, 2] + random.normal(size=len(x))).rows
+    stored = RandomForest(8, 3).fit(TrainingSet(rows, 2))
+    assert sum(len(row.block) for row in passes[-1].blocks.collect()) < len(x)
+    monkeypatch.setattr("pricewright.models.resamples._STORED_BYTES_PER_ROW", 0)
+    for found, drawn_anew in zip(stored.trees, RandomForest(8, 3).fit(TrainingSet(rows, 2)).trees, strict=True):
+        np.testing.assert_array_equal(found.threshold, drawn_anew.threshold)
+        np.testing.assert_array_equal(found.value, drawn_anew.value)
