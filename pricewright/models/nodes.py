@@ -37,10 +37,14 @@ class Tree:
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The node in which each row of a feature matrix ends."""
+        return self.descend(matrix, np.zeros(len(matrix), np.intp), 0)
+
+    def descend(self, matrix: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        """`leaves` for rows that have each come to their `node` by the splits above `level`."""
         values, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        node = np.zeros(len(matrix), np.intp)
-        for _ in range(self.level.max()):
-            node = self.left.take(node) + (values.take(starts + self.feature.take(node)) > self.threshold.take(node))
+        for _ in range(level, self.level.max()):
+            goes_right = gather(values, starts + gather(self.feature, node)) > gather(self.threshold, node)
+            node = gather(self.left, node) + goes_right
         return node
 
     def cut(self, depth: int) -> Tree:

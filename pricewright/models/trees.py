@@ -20,7 +20,8 @@ from pricewright.models.bagging import Growth, grow_trees
 from pricewright.models.base import Estimator, Predictor, TrainingSet
 from pricewright.models.batches import map_features
 from pricewright.models.binned import bin_numbers, binned_rows, weighted_cells
-from pricewright.models.nodes import Tree
+from pricewright.models.crowns import MOST_LEVELS, Crowns
+from pricewright.models.nodes import Tree, gather
 from pricewright.models.pruning import GrownTree
 from pricewright.runtime import map_concurrently
 from pricewright.sources.folders import Folder
@@ -32,6 +33,7 @@ _CELL_BINS = 256
 # Forests are saved and loaded in parts of this many trees, side by side.
 _TREES_PER_PART = 25
 _ROUTED_ROWS = 4096
+_FOREST_ROWS = 16_384
 _NODE_FIELDS = ("level", "feature", "threshold", "left", "gain", "value")
 
 _MODEL_CLASSES = {
@@ -240,12 +242,9 @@ class Forest(Predictor):
 
     @property
     def _mean_values(self) -> Column:
-        trees, bounds = self.trees, self.bounds
-
-        def mean(matrix: np.ndarray) -> np.ndarray:
-            return np.clip(sum(tree.value.take(tree.leaves(matrix), axis=0) for tree in trees) / len(trees), *bounds)
-
-        return map_features(mean, several=True, chunk_rows=_ROUTED_ROWS)
+        crowns = Crowns.of(self.trees, [tree.level.max() for tree in self.trees])
+        mean = partial(_mean_of_trees, self.trees, crowns, self.bounds)
+        return map_features(mean, several=True, chunk_rows=_FOREST_ROWS)
 
 
 @dataclass(frozen=True)
@@ -347,6 +346,14 @@ class LightGBMStyle(GradientBoosting):
     min_samples_leaf: int = 20
 
 
+def _mean_of_trees(trees: Sequence[Tree], crowns: Crowns, bounds: Sequence[float], matrix: np.ndarray) -> np.ndarray:
+    outcomes, summed = crowns.outcomes(len(matrix), lambda feature, cuts: matrix[:, feature].copy() > cuts), 0
+    for number, tree in enumerate(trees):
+        node = gather(crowns.ends[number], crowns.paths(number, outcomes, len(matrix)))
+        summed += tree.value.take(tree.descend(matrix, node, MOST_LEVELS), axis=0, mode="wrap")
+    return np.clip(summed / len(trees), *bounds)
+
+
 def _depth(max_depth: int | None) -> int:
     if max_depth is not None and not 0 <= max_depth <= DEEPEST:
         raise ValueError(f"max_depth must be None or from 0 to {DEEPEST}, not {max_depth}")

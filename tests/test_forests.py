@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -82,3 +83,26 @@ def test_passes_read_no_rows_of_large_cells_and_grow_the_same_trees(spark, passe
     for found, drawn_anew in zip(stored.trees, RandomForest(8, 3).fit(TrainingSet(rows, 2)).trees, strict=True):
         np.testing.assert_array_equal(found.threshold, drawn_anew.threshold)
         np.testing.assert_array_equal(found.value, drawn_anew.value)
+
+
+def test_a_forest_routes_its_upper_levels_by_bits_and_predicts_the_mean_of_its_trees(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    x = random.integers(0, 20, (1003, 3)).astype(float)
+    grown = RandomForest(4).fit(training_set(spark, x, np.exp(x[:, 0] / 4) + random.normal(size=len(x))))
+    on_thresholds = x + random.integers(-1, 2, x.shape) / 2
+
+    def by_hand(tree, row):
+        node = 0
+        while tree.left[node] != node:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.threshold[node])
+        return tree.value[node, 0]
+
+    def without_lookups(tree, matrix):
+        raise AssertionError("Every row was looked up on every level")
+
+    monkeypatch.setattr(type(grown.trees[0]), "leaves", without_lookups)
+    rows = training_set(spark, on_thresholds, np.zeros(len(x))).rows
+    for depths in ([0, 3, 8, 10], [0]):
+        forest = replace(grown, trees=[tree.cut(depth) for tree, depth in zip(grown.trees, depths)])
+        expected = [np.mean([by_hand(tree, row) for tree in forest.trees]) for row in on_thresholds]
+        np.testing.assert_allclose(to_pandas(forest.transform(rows), "key").prediction, expected, rtol=1e-12)
