@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from pricewright.models.binned import N_CODES, BinnedRows
+from pricewright.models.crowns import Crowns
 from pricewright.models.nodes import Tree, gather
 from pricewright.models.resamples import drawn_totals, resampled
 from pricewright.runtime import collect
@@ -26,6 +27,8 @@ from pricewright.runtime import collect
 # A level whose totals are more than this for one tree is split in several passes.
 _MOST_TOTALS = 1 << 22
 _ROUNDING_GAIN = 1e-20
+# Below this level, a bit per node and cell of a block would no longer fit the processor's cache.
+_CROWN_LEVELS = 6
 
 
 @dataclass(frozen=True)
@@ -99,14 +102,22 @@ def _total(step: _Pass, trees: Mapping[int, Tree], batches: Iterator[pa.RecordBa
     goes_left = (bins[step.feature] <= step.bin[:, None]).astype(float)
     by_bundle = [goes_left[bundle[step.feature] == number].T for number in range(len(blocks[0]["codes"]))]
     # Under each code, the largest value that a feature can have.
-    edges = (np.append(step.threshold[step.feature == feature], np.inf) for feature in range(len(bins)))
+    edges = [np.append(step.threshold[step.feature == feature], np.inf) for feature in range(len(bins))]
     tops = np.array([of_bins.take(of_codes, mode="clip") for of_bins, of_codes in zip(edges, bins)])
-    for number, tree in trees.items():
+    levels = [tree.level[step.nodes[number][-1]] for number, tree in trees.items()]
+    crowns = Crowns.of(list(trees.values()), np.minimum(levels, _CROWN_LEVELS))
+    outcomes = [crowns.outcomes(len(block["starts"]), partial(_is_above, block, edges)) for block in blocks]
+    for place, (number, tree) in enumerate(trees.items()):
         onward = tree.left[:, None] + (tops[tree.feature] > tree.threshold[:, None])
         shape = len(by_bundle), step.growth.n_classes or 1, len(step.nodes[number]), N_CODES
         by_code = np.zeros(shape, float if step.growth.n_classes else complex)
-        for block in blocks:
-            _add_block(by_code, block, step, number, tree, onward)
+        for block, of_block in zip(blocks, outcomes):
+            weights, sums = drawn_totals(block, number)
+            cells, offsets = np.flatnonzero(weights > 0), bundle[tree.feature] * len(weights)
+            node = gather(crowns.ends[place], gather(crowns.paths(place, of_block, len(weights)), cells))
+            for _ in range(_CROWN_LEVELS, levels[place]):
+                node = gather(onward, node * N_CODES + gather(block["codes"], gather(offsets, node) + cells))
+            _add_cells(by_code, block, cells, node - step.nodes[number].start, weights, sums)
         if not step.growth.n_classes:
             by_code = np.concatenate([by_code.real, by_code.imag], axis=1)
         sides = [part @ left for part, left in zip(by_code, by_bundle)]
@@ -116,27 +127,28 @@ def _total(step: _Pass, trees: Mapping[int, Tree], batches: Iterator[pa.RecordBa
         yield pa.record_batch({"tree": [number], "content": [pickle.dumps((blocks[0]["salt"], totals))]})
 
 
-def _add_block(
-    by_code: np.ndarray, block: Mapping[str, Any], step: _Pass, number: int, tree: Tree, onward: np.ndarray
+def _is_above(block: Mapping[str, Any], edges: Sequence[np.ndarray], feature: int, cuts: np.ndarray) -> np.ndarray:
+    bins = gather(block["bins"][feature], block["codes"][block["bundle"][feature]])
+    return bins >= np.searchsorted(edges[feature], cuts, "right").astype(np.uint8)
+
+
+def _add_cells(
+    by_code: np.ndarray, block: Mapping[str, Any], cells: np.ndarray, node: np.ndarray, *drawn: np.ndarray
 ) -> None:
-    """Add the cells that a tree draws from a block to the totals by (bundle, class, node, code).
+    """Add cells to the totals by (bundle, class, node, code). Those whose `node` has no totals are left out.
 
-    A regression has one class, and adds weights and label sums in one step as the parts of complex numbers.
+    A regression has one class, and adds the `drawn` weights and label sums in one step as parts of complex numbers.
     """
-    nodes, (weights, sums) = step.nodes[number], drawn_totals(block, number)
-    cells = np.flatnonzero(weights > 0)
-    node, offsets = np.zeros(len(cells), np.intp), block["bundle"][tree.feature] * len(weights)
-    for _ in range(tree.level[nodes[-1]]):
-        node = gather(onward, node * N_CODES + gather(block["codes"], gather(offsets, node) + cells))
-    if not (is_open := (node >= nodes.start) & (node < nodes.stop)).all():
+    (weights, sums), n_nodes = drawn, by_code.shape[2]
+    if not (is_open := (node >= 0) & (node < n_nodes)).all():
         cells, node = cells[is_open], node[is_open]
     # `add.at` is some 30 times slower unless both sides have the very same dtype object, which unpickled arrays lack.
-    slots, amounts = (node - nodes.start) * N_CODES, np.empty(len(cells), by_code.dtype)
+    slots, amounts = node * N_CODES, np.empty(len(cells), by_code.dtype)
     amounts.real = gather(weights, cells)
-    if step.growth.n_classes:
-        slots += gather(block["labels"], cells).astype(np.intp) * (len(nodes) * N_CODES)
-    else:
+    if np.iscomplexobj(by_code):
         amounts.imag = gather(sums, cells)
+    else:
+        slots += gather(block["labels"], cells).astype(np.intp) * (n_nodes * N_CODES)
     for totals, codes in zip(by_code.reshape(len(by_code), -1), block["codes"]):
         np.add.at(totals, slots + gather(codes, cells), amounts)
 

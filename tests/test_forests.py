@@ -106,3 +106,23 @@ def test_a_forest_routes_its_upper_levels_by_bits_and_predicts_the_mean_of_its_t
         forest = replace(grown, trees=[tree.cut(depth) for tree, depth in zip(grown.trees, depths)])
         expected = [np.mean([by_hand(tree, row) for tree in forest.trees]) for row in on_thresholds]
         np.testing.assert_allclose(to_pandas(forest.transform(rows), "key").prediction, expected, rtol=1e-12)
+
+
+def test_a_pass_does_not_walk_the_upper_levels_cell_by_cell_and_totals_the_right_nodes(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(2001, 3))
+    made, find_splits, lookups, gather = [], bagging._find_splits, [], bagging.gather
+
+    def recorded(rows, step, trees):
+        made.append((rows, step, trees[0]))
+        return find_splits(rows, step, trees)
+
+    monkeypatch.setattr(bagging, "_find_splits", recorded)
+    RandomForest(1, 9).fit(training_set(spark, x, 50 + x @ [3, 2, 1]))
+    monkeypatch.setattr(bagging, "gather", lambda table, at: lookups.append((level, table.ndim)) or gather(table, at))
+    blocks = made[0][0].blocks.toArrow().to_batches()
+    for level, (_, step, tree) in enumerate(made[1:], 1):
+        (found,) = bagging._total(step, {0: tree}, iter(blocks))
+        weights, sums = pickle.loads(found["content"][0].as_py())[1][:, :, -1]
+        np.testing.assert_allclose(sums / weights, tree.value[step.nodes[0], 0])
+    walked = {level for level, n_axes in lookups if n_axes == 2}
+    assert len(made) == 9 and walked == {7, 8}
