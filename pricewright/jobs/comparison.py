@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.evaluation.classification import classification_metrics
 from pricewright.evaluation.regression import RESIDUAL, as_loss, regression_metrics
 from pricewright.models.base import Estimator
+from pricewright.models.batches import labels_by_features
 from pricewright.models.catalog import REGRESSORS, pick
 from pricewright.models.fitted import FittedModel
 from pricewright.models.linear import ElasticNet, Lasso, LeastSquares
@@ -68,23 +69,29 @@ def compare_models(
     classes: Sequence[str] | None = None,
     predictions: Folder | None = None,
     keep_going: bool = False,
+    merge_equal: bool = False,
 ) -> list[Outcome]:
     """Train the estimators side by side and score each on both splits; `classes` makes them classifiers.
 
     With `predictions`, each model's labels, predictions and residuals are written there. With
-    `keep_going`, a model that fails gets an outcome with its error instead of raising it.
+    `keep_going`, a model that fails gets an outcome with its error instead of raising it. `merge_equal` spends
+    a pass on merging rows of equal features, which regressors then predict together; every label is still scored.
     """
     rows, copies = dataset.rows, "1"
     if classes and not predictions:
         # Rows of equal features and class score alike, so every classifier predicts and ranks them once.
         merged = store(aggregate(rows, ["split", "label", "features"], {"key": "min(key)", "copies": "count(1)"}))
         rows, copies = spread(merged.frame, merged.n_rows, ["key"]), "copies"
+    elif merge_equal and not predictions:
+        rows = checkpoint(labels_by_features(rows))
 
     def train(name: str) -> Outcome:
         started = time.perf_counter()
         predictor = estimators[name].fit(dataset.train)
         seconds = time.perf_counter() - started
         scored = predictor.transform(rows)
+        if "labels" in rows.columns:
+            scored = scored.selectExpr("split", "prediction", "explode(labels) AS label")
         if predictions:
             pairs = scored.selectExpr("key", "split", "label", "prediction", f"{RESIDUAL} AS residual")
             scored = predictions.write_table(safe_name(name), pairs)
@@ -135,7 +142,7 @@ def save_with_importances(model: FittedModel, folder: Folder) -> None:
 def run_leaderboard(dataset: Dataset, output: Folder, models: Sequence[str] | None = None) -> DataFrame:
     """Rank the standard regressors, or those named, by test R2; write `results` and save `best_model`."""
     estimators = pick(sorted(models or LEADERBOARD), {**REGRESSORS, **LEADERBOARD})
-    ranked = best_first(compare_models(dataset.spread_out(), estimators), "r2")
+    ranked = best_first(compare_models(dataset.spread_out(), estimators, merge_equal=True), "r2")
     results = results_table(output.spark, ranked, HEADLINE_METRICS).drop("status", "is_best")
     output.write_csv("results", results)
     save_with_importances(ranked[0].model, output / "best_model")

@@ -17,6 +17,7 @@ _MERGE_FAN_IN = 64
 _MOST_COLLECTED = 8
 _CHUNK_ROWS = 512
 _VALUES_PER_ROW = 1 << 15
+_MERGED_BYTES = 64 << 20
 
 
 def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,6 +48,36 @@ def map_features(
     return F.arrow_udf(on_batch, "array<double>" if several else "double")("features")
 
 
+def labels_by_features(rows: DataFrame) -> DataFrame:
+    """Rows of (split, features, labels), in which rows of equal split and features are merged and keep every label.
+
+    Tasks merge a bounded stretch of rows at a time. Nothing is shuffled, and no list grows with the table.
+    """
+    return rows.select("split", "features", "label").mapInArrow(
+        lambda batches: map(_merged, _stretches(batches)), "split string, features array<double>, labels array<double>"
+    )
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= _MERGED_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _merged(rows: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.column_stack([feature_matrix(rows["features"]), rows["split"].dictionary_encode().indices])
+    packed = pa.Array.from_buffers(pa.binary(keys[0].nbytes), len(keys), [None, pa.py_buffer(keys.ravel())])
+    groups = packed.dictionary_encode().indices.to_numpy()
+    order, starts = groups.argsort(kind="stable"), np.append(0, np.bincount(groups).cumsum())
+    labels = pa.ListArray.from_arrays(starts, rows["label"].take(order))
+    return rows.select(["split", "features"]).take(order[starts[:-1]]).append_column("labels", labels)
+
+
 def indexed_values(spark: SparkSession, values: Sequence[float]) -> DataFrame:
     """A model's weights as rows of `index` and `value`. They travel in long arrays, which the tasks take apart."""
     starts = np.append(np.arange(0, len(values), _VALUES_PER_ROW), len(values))
